@@ -17,7 +17,14 @@ from ebbline.features.labels import (
 from ebbline.features.lifetime import DAYS_ACTIVE
 from ebbline.features.window import Period, compact_features, observation_periods
 from ebbline.functions.clock import DAY, SECOND, elapsed, shifted, week_start
-from ebbline.functions.events import first_known, first_view, last_known, or_unknown, views
+from ebbline.functions.events import (
+    EVENT_POSITION,
+    first_known,
+    first_view,
+    last_known,
+    or_unknown,
+    views,
+)
 from ebbline.functions.formulas import derive, flag, summarize
 from ebbline.operators.joins import join_blocks
 from ebbline.operators.ordering import exact_quantiles
@@ -70,8 +77,17 @@ def cancel_to_churn_lag(events: DataFrame) -> DataFrame:
 
 def churner_breakdown(events: DataFrame) -> DataFrame:
     """The number and share of churners by their last plan and by gender."""
-    attributes = {"level": or_unknown(last_known("level")), "gender": or_unknown(first_known("gender"))}
-    users = summarize(user_events(events), USER, {"churn": LABEL_AGGREGATES["churn"], **attributes})
+    seen = {
+        "churn": LABEL_AGGREGATES["churn"],
+        "earliest": f"min({EVENT_POSITION})",
+        "latest": f"max({EVENT_POSITION})",
+    }
+    attributes = {
+        "level": or_unknown(last_known("level", "latest")),
+        "gender": or_unknown(first_known("gender", "earliest")),
+    }
+    variants = summarize(user_events(events), [*USER, *attributes], seen)
+    users = summarize(variants, USER, {"churn": "max(churn)", **attributes})
     segments = materialize(summarize(users.where("churn = 1"), attributes, {"users": "count(*)"}))
     values = segments.unpivot("users", None, "attribute", "value")
     counts = summarize(values, ["attribute", "value"], {"users": "sum(users)"})

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ebbline.analysis.statistics import feature_values
 from ebbline.features.labels import LABEL_AGGREGATES, user_events
 from ebbline.features.lifetime import SONG_LENGTH_CAP
 from ebbline.features.window import WINDOW_DAYS
@@ -27,6 +26,7 @@ IDENTITY_COLUMNS = ("user_id", "session_id", "song", "artist", "location")
 
 _SPLIT = ("split",)
 _ACCOUNT = ("split", "user_id")
+_PROFILED = ("count", "mean", "std", "min", "max")
 _NULL_GROUPINGS = {
     "all": "'all'",
     "page_kind": f"IF(page = {SONG_PAGE!r}, 'song', 'other')",
@@ -126,27 +126,28 @@ def approximate_cardinalities(
 
 
 def numeric_profile(logs: DataFrame) -> DataFrame:
-    """Per log and numeric column: exact moments and range, and sketched quartiles."""
+    """Per log and numeric column: the number of values, their mean, deviation and range."""
     columns = [name for name, kind in logs.dtypes if kind in ("int", "bigint", "double")]
-    summary = {"filled": "count(value)", **_sketched_summary("value")}
-    return summarize(feature_values(logs, columns, _SPLIT), ["split", "feature"], summary)
+    summaries = {
+        name: f"struct({', '.join(f'{f}(double({quoted(name)})) AS {f}' for f in _PROFILED)})"
+        for name in columns
+    }
+    per_column = summarize(logs, _SPLIT, summaries).unpivot("split", None, "column_name", "summary")
+    return per_column.select("split", "column_name", "summary.*")
 
 
 def song_length_summary(logs: DataFrame) -> DataFrame:
-    """Per log: the distribution of song lengths, and how few plays the length cap touches."""
-    counts = {"filled": "count(length)", "over_cap": f"count_if(length > {SONG_LENGTH_CAP})"}
-    splits = small_table(logs.sparkSession, zip(SPLITS), {"split": "string"})
-    summary = summarize(logs, _SPLIT, counts | _sketched_summary("length"))
-    return splits.join(summary, "split", "left").fillna(0, list(counts))
-
-
-def _sketched_summary(column: str) -> dict[str, str]:
+    """Per log: exact moments and sketched quartiles of song lengths, and how few the cap touches."""
     levels = ", ".join(map(str, QUARTILES.values()))
-    sketch = f"percentile_approx({column}, array({levels}), {SKETCH_ACCURACY})"
-    return {
-        "mean": f"avg({column})",
-        "std": f"stddev_samp({column})",
-        f"min_{column}": f"min({column})",
+    sketch = f"percentile_approx(length, array({levels}), {SKETCH_ACCURACY})"
+    counts = {"filled": "count(length)", "over_cap": f"count_if(length > {SONG_LENGTH_CAP})"}
+    spread = {
+        "mean": "avg(length)",
+        "std": "stddev_samp(length)",
+        "min_length": "min(length)",
         **{name: f"{sketch}[{place}]" for place, name in enumerate(QUARTILES)},
-        f"max_{column}": f"max({column})",
+        "max_length": "max(length)",
     }
+    splits = small_table(logs.sparkSession, zip(SPLITS), {"split": "string"})
+    summary = summarize(logs, _SPLIT, counts | spread)
+    return splits.join(summary, "split", "left").fillna(0, list(counts))

@@ -19,7 +19,14 @@ from ebbline.features.labels import (
     user_events,
 )
 from ebbline.functions.clock import DAY, EPOCH, micros_between, shifted, whole_elapsed
-from ebbline.functions.events import EVENT_ORDER, extract_state, first_known, or_unknown, views
+from ebbline.functions.events import (
+    EVENT_POSITION,
+    extract_state,
+    first_known,
+    last_known,
+    or_unknown,
+    views,
+)
 from ebbline.functions.formulas import clip, derive, flag, named, ratio_or_zero, summarize
 from ebbline.operators.joins import join_blocks, join_lookup
 from ebbline.runtime import materialize
@@ -100,12 +107,17 @@ def activity_totals(events: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
 
 def account_details(events: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
     """The first known ``gender``, ``state`` and ``registration``."""
+    variants = summarize(
+        user_events(events),
+        [*keys, "gender", "location", "registration"],
+        {"debut": f"min({EVENT_POSITION})"},
+    )
     details = {
-        "gender": or_unknown(first_known("gender")),
-        "state": extract_state(first_known("location")),
-        "registration": first_known("registration"),
+        "gender": or_unknown(first_known("gender", "debut")),
+        "state": extract_state(first_known("location", "debut")),
+        "registration": first_known("registration", "debut"),
     }
-    return summarize(user_events(events), keys, details)
+    return summarize(variants, keys, details)
 
 
 def session_sizes(events: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
@@ -167,16 +179,16 @@ def plan_history(
         [*keys, "piece"],
         {
             "runs": "count(*)",
-            "opening": f"min_by(level, {EVENT_ORDER})",
-            "closing": f"max_by(level, {EVENT_ORDER})",
-            "paid": f"max_by(level = 'paid', {EVENT_ORDER}) FILTER (WHERE level IS NOT NULL)",
+            "opening": f"min_by(level, {EVENT_POSITION})",
+            "closing": f"max_by(level, {EVENT_POSITION})",
+            "last_level": last_known("level", EVENT_POSITION),
         },
     )
     in_history = f"OVER (PARTITION BY {history} ORDER BY piece)"
     continues = f"lag(piece) {in_history} IS NOT NULL AND opening <=> lag(closing) {in_history}"
     plans = {
         "level_changes": "sum(runs) - count_if(continues) - 1",
-        "is_paid": flag("max_by(paid, piece) FILTER (WHERE paid IS NOT NULL)"),
+        "is_paid": flag(f"{last_known('last_level', 'piece')} = 'paid'"),
     }
     return summarize(derive(pieces, {"continues": continues}), keys, plans)
 

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from ebbline.features.labels import user_events
-from ebbline.features.window import WINDOW_DAYS
-from ebbline.functions.clock import DAY, EPOCH, HOUR, shifted, whole_elapsed
-from ebbline.functions.events import EVENT_ORDER
+from ebbline.features.window import WINDOW_DAYS, observation_window
+from ebbline.functions.clock import EPOCH, HOUR, whole_elapsed
+from ebbline.functions.events import EVENT_POSITION
 from ebbline.functions.formulas import derive, flag, named, summarize
 from ebbline.operators.joins import join_lookup
 from ebbline.operators.ordering import with_rank
@@ -19,9 +18,8 @@ _IN_ORDER = "OVER (PARTITION BY user_id ORDER BY ts, event_id)"
 
 def page_vocabulary(events: DataFrame) -> DataFrame:
     """A ``token`` for every page, from 1 in order of first appearance; 0 is left for padding."""
-    firsts = summarize(events, ["page"], {"debut": f"min({EVENT_ORDER})"})
-    ranked = with_rank(firsts.select("page", "debut.*"), ["ts", "event_id", "page"])
-    return ranked.selectExpr("page", "int(rank) AS token", "ts AS first_ts")
+    firsts = summarize(events, ["page"], {"debut": f"min({EVENT_POSITION})", "first_ts": "min(ts)"})
+    return with_rank(firsts, ["debut", "page"]).selectExpr("page", "int(rank) AS token", "first_ts")
 
 
 def event_sequences(
@@ -36,14 +34,9 @@ def event_sequences(
     """
     gap = whole_elapsed(f"lag(ts) {_IN_ORDER}", "ts", HOUR)
     steps = derive(
-        _first_events(events, length),
-        {
-            "gap": f"int(least(coalesce({gap}, 0), {LONGEST_GAP_HOURS}))",
-            "first_ts": f"first(ts) {_IN_ORDER}",
-        },
+        _first_events(observation_window(events, days), length),
+        {"gap": f"int(least(coalesce({gap}, 0), {LONGEST_GAP_HOURS}))"},
     )
-    if days is not None:
-        steps = steps.where(f"ts <= {shifted('first_ts', round(days * DAY))}")
     tokens = join_lookup(steps, vocabulary.select("page", "token"), ["page"], "left")
     in_order = "sort_array(collect_list(struct(step, coalesce(token, 0) AS token, gap)))"
     arrays = {"seq_length": "size(steps)", "tokens": "steps.token", "gap_hours": "steps.gap"}
@@ -67,7 +60,7 @@ def _first_events(events: DataFrame, length: int) -> DataFrame:
     a large account never arrives whole. Longer sequences get the same effect from a first
     selection within each hour.
     """
-    rows = user_events(events).select("user_id", "ts", "event_id", "page")
+    rows = events.select("user_id", "ts", "event_id", "page")
     threshold = events.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
     if length > int(threshold):
         hourly = f"PARTITION BY user_id, {whole_elapsed(EPOCH, 'ts', HOUR)} ORDER BY ts, event_id"

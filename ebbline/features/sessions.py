@@ -7,7 +7,7 @@ A shared account can have millions of them, so they too are never ordered in a s
 from pyspark.sql import DataFrame
 
 from ebbline.functions.clock import EPOCH, HOUR, MINUTE, elapsed, on_weekend, whole_elapsed
-from ebbline.functions.events import EVENT_ORDER, views
+from ebbline.functions.events import EVENT_POSITION, views
 from ebbline.functions.formulas import derive, summarize
 from ebbline.operators.ordering import with_rank
 from ebbline.schema import USER
@@ -24,7 +24,9 @@ _SESSION_TOTALS = {
     "thumbs_down": views("Thumbs Down"),
     "errors": views("Error"),
     "ads": views("Roll Advert"),
-    "ended_with_logout": f"max_by(page = 'Logout', {EVENT_ORDER})",
+    "ended_with_logout": (
+        f"max({EVENT_POSITION}) <=> max(IF(page = 'Logout', {EVENT_POSITION}, NULL))"
+    ),
 }
 _DURATION_SPREAD = "coalesce(stddev_samp(duration_minutes), 0)"
 _QUALITY = {

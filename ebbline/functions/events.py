@@ -1,8 +1,11 @@
 """Expressions over the columns of an event log."""
 
+from ebbline.functions.clock import EPOCH, micros_between
 from ebbline.schema import UNKNOWN
 
-EVENT_ORDER = "struct(ts, event_id)"
+# One number that orders events by ts and then event_id. Its minimum and maximum fit a hash
+# aggregate, whereas those of a struct make Spark sort the whole input first.
+EVENT_POSITION = f"(CAST({micros_between(EPOCH, 'ts')} AS DECIMAL(19)) * {1 << 64} + event_id)"
 
 
 def views(page: str) -> str:
@@ -15,14 +18,14 @@ def first_view(page: str) -> str:
     return f"min(IF(page = {page!r}, ts, NULL))"
 
 
-def first_known(column: str) -> str:
-    """Aggregate: the earliest non-null value of a column."""
-    return f"min_by({column}, {EVENT_ORDER}) FILTER (WHERE {column} IS NOT NULL)"
+def first_known(column: str, order: str) -> str:
+    """Aggregate: the non-null value of a column that comes first in an order."""
+    return f"min_by({column}, {order}) FILTER (WHERE {column} IS NOT NULL)"
 
 
-def last_known(column: str) -> str:
-    """Aggregate: the latest non-null value of a column."""
-    return f"max_by({column}, {EVENT_ORDER}) FILTER (WHERE {column} IS NOT NULL)"
+def last_known(column: str, order: str) -> str:
+    """Aggregate: the non-null value of a column that comes last in an order."""
+    return f"max_by({column}, {order}) FILTER (WHERE {column} IS NOT NULL)"
 
 
 def or_unknown(text: str) -> str:

@@ -2,8 +2,9 @@
 
 import math
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Protocol
 
 from pyspark.ml import Estimator, Model
@@ -17,7 +18,8 @@ from ebbline.runtime import CONCURRENT_JOBS, materialize, shared_folder
 
 # Partition sizes of a training table, in rows. Fits make hundreds of passes, so a task must be
 # worth its launch; and MLlib caches a binned copy of each partition, so it must not be huge.
-_SMALLEST_PARTITION = 2_000
+_SMALLEST_PARTITION = 500
+_SMALLEST_LIGHT_PARTITION = 15_000
 _LARGEST_PARTITION = 250_000
 
 # Ensembles fit their members inside folds that already run side by side. Every running fit caches
@@ -60,6 +62,10 @@ class ClassSizes(NamedTuple):
             raise SingleClassError(f"training needs both classes, but has {sizes}")
         return sizes
 
+    def light_tasks(self) -> int:
+        """The most tasks worth launching for a pass that does little work per row."""
+        return max(sum(self) // _SMALLEST_LIGHT_PARTITION, 1)
+
     def balanced_weight(self) -> str:
         """Weights with mean 1 that give both classes the same total."""
         stayer, churner = (number(sum(self) / (2 * size)) for size in self)
@@ -70,28 +76,31 @@ class ClassSizes(NamedTuple):
         return f"IF(churn = 1, {number(self.stayers / self.churners)}, 1D)"
 
 
-def training_table(vectors: DataFrame) -> DataFrame:
+def training_table(vectors: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Lay labelled vectors out for repeated fitting, and fail unless they hold both classes.
 
-    Rows are placed and ordered by user, because MLlib's seeded sampling follows row positions:
-    the same users then give the same model whatever the layout of the input files.
+    ``steps`` add columns such as folds. Rows are placed and ordered by user, because MLlib's
+    seeded sampling follows row positions: the same users then give the same model whatever the
+    layout of the input files.
     """
-    stored = materialize(vectors)
-    rows = sum(ClassSizes.of(stored))
+    table = materialize(vectors)
+    rows = sum(ClassSizes.of(table))
+    for step in steps:
+        table = step(table)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     partitions = max(min(cores, rows // _SMALLEST_PARTITION), math.ceil(rows / _LARGEST_PARTITION))
     order = [name for name in ("user_id", "slice") if name in vectors.columns]
-    return materialize(stored.repartition(partitions, "user_id").sortWithinPartitions(*order))
+    return materialize(table.repartition(partitions, "user_id").sortWithinPartitions(*order))
 
 
 def with_folds(vectors: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """A training table with stratified folds. Tables of the same users get the same folds."""
-    return training_table(stratified_folds(materialize(vectors), folds, seed))
+    return training_table(vectors, partial(stratified_folds, folds=folds, seed=seed))
 
 
 def with_holdout(vectors: DataFrame, seed: int = SEED) -> DataFrame:
     """A training table in which a stratified fifth of the users has ``part`` ``valid``."""
-    return training_table(stratified_split(materialize(vectors), seed=seed))
+    return training_table(vectors, partial(stratified_split, seed=seed))
 
 
 def weighted(examples: DataFrame, weight: str) -> DataFrame:

@@ -44,7 +44,8 @@ class Logistic:
     standardize: bool = True
 
     def fit(self, examples: DataFrame) -> LogisticModel:
-        weight = ClassSizes.of(examples).balanced_weight()
+        sizes = ClassSizes.of(examples)
+        examples, weight = examples.coalesce(sizes.light_tasks()), sizes.balanced_weight()
         centre, scale = self._scaling(examples)
         size = len(centre) + 1
         row = F.concat(F.expr(f"array(double(churn), {weight})"), vector_to_array("features"))

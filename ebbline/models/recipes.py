@@ -1,8 +1,9 @@
 """The model settings that the jobs use, in a full and a quick edition.
 
 MLlib runs one Spark job per level of every boosted tree, at a fixed cost of around a tenth of a
-second however small the table. ``FULL`` is the default of every job. ``QUICK`` replaces long
-boosting runs by a few trees with larger steps, for exploring and testing; it changes no forest.
+second however small the table. ``FULL`` is the default of every job. ``QUICK`` is for exploring
+and testing: it boosts a few shallow trees with larger steps, draws fewer settings in the search,
+and enters smaller ensembles in model selection.
 """
 
 from dataclasses import dataclass, replace
@@ -16,10 +17,8 @@ from ebbline.operators.decisions import BLEND_WEIGHTS
 
 FOREST = Forest(trees=100, depth=10)
 WINDOW_FOREST = Forest(trees=100, depth=10, leaf_size=5)
-RANDOMIZED_TREES = Forest(trees=100, depth=10, bootstrap=False)
 
 _BLEND_FOREST = Forest(trees=250, depth=12, leaf_size=6, seed=43)
-_STACK_FOREST = Forest(trees=50, depth=6)
 
 
 def _differing(booster: Boosting) -> tuple[Boosting, Boosting, Boosting]:
@@ -32,11 +31,14 @@ def _differing(booster: Boosting) -> tuple[Boosting, Boosting, Boosting]:
 
 @dataclass(frozen=True)
 class Recipes:
-    """The boosters from which the jobs' ensembles are put together."""
+    """The parts from which the jobs' ensembles are put together."""
 
     blend_booster: Boosting
     booster: Boosting
     stack_booster: Boosting
+    stack_forest: Forest
+    randomized_trees: Forest
+    balanced_forest: BalancedForest
     adaboost: AdaBoost
     early_stopping: EarlyStopping
     search: RandomSearch
@@ -48,7 +50,7 @@ class Recipes:
 
     def stack(self) -> Stack:
         """Two boosters and a forest under a logistic model."""
-        return Stack((*_differing(self.stack_booster)[:2], _STACK_FOREST))
+        return Stack((*_differing(self.stack_booster)[:2], self.stack_forest))
 
     def contenders(self) -> dict[str, Learner]:
         """The tree ensembles among which model selection chooses."""
@@ -56,9 +58,9 @@ class Recipes:
             "boosted": self.booster,
             "weighted_boosted": replace(self.booster, balanced=True),
             "voting": Blend(_differing(self.booster)),
-            "randomized_trees": RANDOMIZED_TREES,
+            "randomized_trees": self.randomized_trees,
             "adaboost": self.adaboost,
-            "balanced_forest": BalancedForest(),
+            "balanced_forest": self.balanced_forest,
             "stacked": self.stack(),
         }
 
@@ -67,6 +69,9 @@ FULL = Recipes(
     blend_booster=Boosting(rounds=400, depth=7, rate=0.03, row_share=0.85, leaf_size=3),
     booster=Boosting(rounds=100, depth=6, rate=0.1),
     stack_booster=Boosting(rounds=50, depth=4, rate=0.1),
+    stack_forest=Forest(trees=50, depth=6),
+    randomized_trees=Forest(trees=100, depth=10, bootstrap=False),
+    balanced_forest=BalancedForest(Forest(trees=100, depth=10), samples=5),
     adaboost=AdaBoost(rounds=100, rate=0.1),
     early_stopping=EarlyStopping(),
     search=RandomSearch(
@@ -85,10 +90,13 @@ FULL = Recipes(
 
 QUICK = Recipes(
     blend_booster=replace(FULL.blend_booster, rounds=20, depth=4, rate=0.15),
-    booster=Boosting(rounds=8, depth=3, rate=0.3),
-    stack_booster=Boosting(rounds=4, depth=3, rate=0.4),
-    adaboost=AdaBoost(rounds=15, rate=0.5),
-    early_stopping=EarlyStopping(replace(FULL.early_stopping.booster, rounds=20, rate=0.2), 5),
+    booster=Boosting(rounds=6, depth=3, rate=0.3),
+    stack_booster=Boosting(rounds=3, depth=2, rate=0.5),
+    stack_forest=Forest(trees=20, depth=4),
+    randomized_trees=Forest(trees=25, depth=8, bootstrap=False),
+    balanced_forest=BalancedForest(Forest(trees=30, depth=6), samples=2),
+    adaboost=AdaBoost(rounds=10, rate=0.5),
+    early_stopping=EarlyStopping(replace(FULL.early_stopping.booster, rounds=40, rate=0.1), 10),
     search=replace(
         FULL.search,
         grid={**FULL.search.grid, "rate": (0.2, 0.3, 0.4), "rounds": (5, 10), "depth": (2, 3, 4)},

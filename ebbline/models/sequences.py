@@ -69,7 +69,8 @@ class SparseLogistic:
             maxIter=self.passes,
             tol=1e-5,
         )
-        return Classifier(fit_estimator(regression, weighted(examples, sizes.churner_weight())))
+        rows = weighted(examples, sizes.churner_weight()).coalesce(sizes.light_tasks())
+        return Classifier(fit_estimator(regression, rows))
 
 
 def shape_vectors(series: DataFrame, kernels: int = 32, seed: int = SEED) -> DataFrame:

@@ -73,11 +73,12 @@ class Boosting:
             weightCol="weight",
             seed=self.seed,
         )
-        return Classifier(fit_estimator(booster, weighted(examples, self.weight(examples))))
-
-    def weight(self, examples: DataFrame) -> str:
-        """The formula for a row's weight when fitting on these examples."""
         sizes = ClassSizes.of(examples)
+        rows = weighted(examples, self.weight(sizes)).coalesce(sizes.light_tasks())
+        return Classifier(fit_estimator(booster, rows))
+
+    def weight(self, sizes: ClassSizes) -> str:
+        """The formula for a row's weight when fitting on classes of these sizes."""
         return sizes.churner_weight() if self.balanced else "1"
 
 
@@ -86,7 +87,13 @@ class EarlyStopping:
     """Boosting that stops once ``patience`` further trees have not lowered the validation loss."""
 
     booster: Boosting = Boosting(
-        rounds=500, depth=5, rate=0.05, leaf_size=20, row_share=0.8, feature_share=0.8, balanced=True
+        rounds=500,
+        depth=5,
+        rate=0.05,
+        leaf_size=20,
+        row_share=0.8,
+        feature_share=0.8,
+        balanced=True,
     )
     patience: int = 50
 
@@ -96,7 +103,7 @@ class EarlyStopping:
         MLlib's own stopping has no patience, and a fit cannot be continued. But a longer fit with
         the same seed starts with the same trees, so the length doubles until the stop lies inside.
         """
-        held_out = weighted(validation, self.booster.weight(examples))
+        held_out = weighted(validation, self.booster.weight(ClassSizes.of(examples)))
         length = self.patience
         while True:
             length = min(2 * length, self.booster.rounds)

@@ -58,7 +58,7 @@ def baseline_models_job(
 ) -> DataFrame:
     """Set a logistic regression against a random forest, on a hold-out and over five folds."""
     users, out = read_features(spark, train_features), JobOutput(spark, output)
-    examples = with_folds(stratified_split(as_vectors(users)))
+    examples = with_folds(stratified_split(materialize(as_vectors(users))))
     learners = {"logistic": Logistic(), "forest": forest}
     fitting = examples.where("part = 'train'")
     logistic, trees = concurrently(spark, lambda learner: learner.fit(fitting), learners.values())

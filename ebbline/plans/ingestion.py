@@ -58,7 +58,7 @@ def refresh_features_job(spark: SparkSession, log: str, feed: str, output: str)
     reflected, latest = store.versions()[-1], events.versions()[-1]
     history = user_events(events.read())
     touched = materialize(history.where(f"version > {reflected}").select("user_id").distinct())
-    affected = materialize(join_lookup(history, touched, schema.USER, "left_semi").drop("auth"))
+    affected = join_lookup(history, touched, schema.USER, "left_semi")
     versions = {"first_version": "min(version)", "last_version": "max(version)"}
     features = lifetime_features(affected, extra=["churn"])
     store.upsert(latest, features.join(summarize(affected, schema.USER, versions), "user_id"))

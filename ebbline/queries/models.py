@@ -1,6 +1,6 @@
 """Single models, scored on users that they were not fitted on.
 
-Those that boost trees use the ``QUICK`` recipes unless they are given others.
+Those that boost trees take ``recipes``, and default to ``QUICK`` where ``FULL`` runs for minutes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +9,11 @@ from ebbline.features.labels import attach_labels, churn_labels
 from ebbline.features.window import daily_series, observation_window
 from ebbline.functions.formulas import derive, sigmoid
 from ebbline.models import importance
-from ebbline.models.adaboost import AdaBoost
 from ebbline.models.base import Learner, with_folds, with_holdout
 from ebbline.models.discriminant import discriminant_log_odds
-from ebbline.models.ensembles import BalancedForest
 from ebbline.models.linear import Logistic
 from ebbline.models.networks import Network
-from ebbline.models.recipes import FOREST, QUICK, RANDOMIZED_TREES, Recipes
+from ebbline.models.recipes import FOREST, FULL, QUICK, Recipes
 from ebbline.models.sequences import SHAPE_LEARNER, SparseLogistic, shape_vectors
 from ebbline.models.validation import compare_discriminants, holdout_scores, out_of_fold_scores
 from ebbline.operators import sampling
@@ -56,17 +54,17 @@ def forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def randomized_trees_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of randomised trees that each see all of the same 80% of the training users."""
-    return _holdout(spark, data_dir, RANDOMIZED_TREES)
+    return _holdout(spark, data_dir, FULL.randomized_trees)
 
 
 def balanced_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of a forest grown on class-balanced samples from 80% of the training users."""
-    return _holdout(spark, data_dir, BalancedForest())
+    return _holdout(spark, data_dir, FULL.balanced_forest)
 
 
 def adaboost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of a weighted vote of 100 stumps fitted on 80% of the training users."""
-    return _holdout(spark, data_dir, AdaBoost())
+    return _holdout(spark, data_dir, FULL.adaboost)
 
 
 def network_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +82,7 @@ def voting_model(spark: SparkSession, data_dir: str, recipes: Recipes = QUICK) -
     return _holdout(spark, data_dir, recipes.contenders()["voting"])
 
 
-def stacked_model(spark: SparkSession, data_dir: str, recipes: Recipes = QUICK) -> DataFrame:
+def stacked_model(spark: SparkSession, data_dir: str, recipes: Recipes = FULL) -> DataFrame:
     """Scores of two boosters and a forest under a logistic model, fitted on 80% of the users."""
     return _holdout(spark, data_dir, recipes.stack())
 

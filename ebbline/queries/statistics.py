@@ -1,5 +1,7 @@
 """Statistics of the stored feature files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.analysis import correlation, statistics
@@ -11,7 +13,7 @@ from ebbline.transforms.categories import coded
 _FEATURES = list(LIFETIME_FEATURES)
 
 
-def _unpivoted_sql(columns: list[str] | tuple[str, ...]) -> str:
+def _unpivoted_sql(columns: Sequence[str]) -> str:
     values = ", ".join(f"{name}::DOUBLE" for name in columns)
     return f"SELECT *, unnest({list(columns)}) AS feature, unnest([{values}]) AS x FROM {{users}}"
 
@@ -99,9 +101,12 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlation_matrix(users, [*_FEATURES, "churn"])
 
 
+_VARIABLES = [*_FEATURES, "churn"]
 CORRELATION_MATRIX_SQL = f"""
 WITH cells AS (
-    SELECT user_id, feature, x FROM ({_unpivoted_sql([*_FEATURES, "churn"]).format(users=_CODED_SQL)})
+    SELECT user_id::VARCHAR AS user_id, feature, x
+    FROM ({_unpivoted_sql(_VARIABLES).format(users=_CODED_SQL)})
+    UNION ALL SELECT 'keeps every pair', unnest({_VARIABLES}), NULL
 )
 SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.x + b.x) AS users,
        if(isfinite(corr(a.x, b.x)), corr(a.x, b.x), NULL) AS correlation

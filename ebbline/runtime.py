@@ -63,9 +63,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep the frame in executor memory for the length of an iterative computation."""
-    frame.persist()
-    try:
+    if frame.is_cached:
         yield frame
+        return
+    try:
+        yield frame.persist()
     finally:
         frame.unpersist()
 

@@ -24,6 +24,11 @@ def _category(column: str) -> Column:
     return F.expr(or_unknown(quoted(column)))
 
 
+def _position(values: list[str], value: Column) -> Column:
+    """The value's place in the list, from 1; 0 if it is not there."""
+    return F.array_position(F.lit(values).cast("array<string>"), value)
+
+
 def _distinct_values(column: str, frames: Sequence[DataFrame]) -> DataFrame:
     return union_all(frame.select(_category(column).alias("_value")) for frame in frames).distinct()
 
@@ -56,8 +61,7 @@ class CategoryCodes:
         if isinstance(self.dictionary, DataFrame):
             coded = join_lookup(frame.withColumn("_value", value), self.dictionary, ["_value"], "left")
         else:
-            position = F.array_position(F.lit(self.dictionary).cast("array<string>"), value)
-            coded = frame.withColumn("_code", F.nullifzero(position) - 1)
+            coded = frame.withColumn("_code", F.nullifzero(_position(self.dictionary, value)) - 1)
         code = F.expr(f"int(coalesce(_code, {self.unseen_code}))")
         result = coded.withColumn(into or self.column, code)
         return result.select(*dict.fromkeys([*frame.columns, into or self.column]))
@@ -97,5 +101,7 @@ class Indicators:
 
     def row(self) -> Column:
         """The indicators as an array of doubles."""
-        values, own = F.lit(self.values).cast("array<string>"), _category(self.column)
-        return F.transform(values, lambda value: (value == own).cast("double"))
+        position, size = _position(self.values, _category(self.column)), len(self.values)
+        # The 1 goes behind `position` zeros, and the first slot, which stands for none, is cut off.
+        slots = F.array_insert(F.array_repeat(F.lit(0.0), size), position.cast("int") + 1, 1.0)
+        return F.slice(slots, 2, size)

@@ -1,10 +1,14 @@
 """Comparing tables regardless of row order, and running SQL on a folder of tables."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -47,3 +51,26 @@ def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-8, abs_tol=2e-9)
     return got == wanted
+
+
+def to_pandas(frame: DataFrame, *index: str) -> pd.DataFrame:
+    table = frame.toArrow().to_pandas()
+    return table.set_index(list(index)).sort_index() if index else table
+
+
+def read_csv(folder: Path) -> pd.DataFrame:
+    """The CSV files that a job wrote to a folder, as one table."""
+    parts = [pd.read_csv(part) for part in sorted(folder.glob("*.csv"))]
+    return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
+
+
+def roc_auc(labels: pd.Series, scores: pd.Series) -> float:
+    """The share of rightly ordered pairs, by looking at every pair."""
+    ahead = np.subtract.outer(scores[labels == 1].to_numpy(), scores[labels == 0].to_numpy())
+    return (np.sign(ahead).mean() + 1) / 2
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
