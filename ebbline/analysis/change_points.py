@@ -49,7 +49,7 @@ def _best_cuts(series: np.ndarray, penalty: float) -> tuple[list[list[int]], np.
     """The cheapest segmentation of every row, by dynamic programming from the last day back.
 
     Going backwards lets a tie take the fewest cuts and then the earliest. Memory is linear in the
-    number of days: ``similarity[:, end]`` is the kernel sum of the segment from ``start`` to ``end``.
+    number of days: ``similarity[:, end]`` is the kernel sum of the days from ``start`` to ``end``.
     """
     users, days = series.shape
     everyone = np.arange(users)

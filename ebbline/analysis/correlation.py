@@ -106,9 +106,8 @@ def label_correlation(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each feature's point-biserial correlation with churn and its t-test, strongest first."""
     varied = "min(value) < max(value) AND min(churn) < max(churn)"
     pearson = _pearson("covar_pop(value, churn)", "var_pop(value)", "var_pop(churn)")
-    values = derive(feature_values(frame, columns, ["churn"]), {"churn": "nvl2(value, churn, NULL)"})
     correlations = summarize(
-        values,
+        derive(feature_values(frame, columns, ["churn"]), {"churn": "nvl2(value, churn, NULL)"}),
         ["feature"],
         {"users": "count(value)", "correlation": f"IF({varied}, {pearson}, NULL)"},
     )

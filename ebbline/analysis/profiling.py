@@ -13,7 +13,7 @@ from ebbline.features.lifetime import SONG_LENGTH_CAP
 from ebbline.features.window import WINDOW_DAYS
 from ebbline.functions.clock import DAY, shifted
 from ebbline.functions.events import or_unknown
-from ebbline.functions.formulas import derive, named, quoted, summarize
+from ebbline.functions.formulas import derive, named, number, quoted, summarize
 from ebbline.operators.decisions import SKETCH_ACCURACY
 from ebbline.operators.joins import join_blocks, join_lookup
 from ebbline.operators.ordering import QUARTILES, with_rank
@@ -40,6 +40,7 @@ def log_overview(logs: DataFrame, window_days: float = WINDOW_DAYS) -> DataFrame
     window_end = shifted("first_ts", round(window_days * DAY))
     ends = users.selectExpr(*_ACCOUNT, f"{window_end} AS window_end")
     in_window = join_lookup(user_events(logs), ends, _ACCOUNT).where("ts <= window_end")
+    extent = {"events": "count(*)", "first_ts": "min(ts)", "last_ts": "max(ts)"}
     cardinalities = {
         "sessions": "count(DISTINCT session_id)",
         "songs": "count(DISTINCT song)",
@@ -48,7 +49,7 @@ def log_overview(logs: DataFrame, window_days: float = WINDOW_DAYS) -> DataFrame
     overview = join_blocks(
         _SPLIT,
         user_overlap(users),
-        summarize(logs, _SPLIT, {"events": "count(*)", "first_ts": "min(ts)", "last_ts": "max(ts)"}),
+        summarize(logs, _SPLIT, extent),
         summarize(logs, _SPLIT, cardinalities),
         summarize(users, _SPLIT, {"churners": "sum(churn)"}),
         summarize(in_window, _SPLIT, {"window_events": "count(*)"}),
@@ -118,7 +119,8 @@ def approximate_cardinalities(
     hashes = {name: f"nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL)" for name in columns}
     values = logs.select("split", *named(hashes)).unpivot("split", None, "column_name", "value")
     keys = {"split": "string", "column_name": "string"}
-    counts = {"filled": "count(value)", "estimate": f"approx_count_distinct(value, {relative_error}D)"}
+    estimate = f"approx_count_distinct(value, {number(relative_error)})"
+    counts = {"filled": "count(value)", "estimate": estimate}
     wanted = [(split, name) for split in SPLITS for name in columns]
     return join_blocks(
         list(keys), small_table(logs.sparkSession, wanted, keys), summarize(values, keys, counts)
@@ -137,7 +139,7 @@ def numeric_profile(logs: DataFrame) -> DataFrame:
 
 
 def song_length_summary(logs: DataFrame) -> DataFrame:
-    """Per log: exact moments and sketched quartiles of song lengths, and how few the cap touches."""
+    """Per log: moments and sketched quartiles of song lengths, and the plays over the cap."""
     levels = ", ".join(map(str, QUARTILES.values()))
     sketch = f"percentile_approx(length, array({levels}), {SKETCH_ACCURACY})"
     counts = {"filled": "count(length)", "over_cap": f"count_if(length > {SONG_LENGTH_CAP})"}

@@ -10,6 +10,7 @@ A churner's log stops early, so these features leak the label; see ``window`` fo
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ebbline.features.labels import (
     CANCEL_CUTOFF_HOURS,
@@ -18,7 +19,7 @@ from ebbline.features.labels import (
     safe_cancel_visits,
     user_events,
 )
-from ebbline.functions.clock import DAY, EPOCH, micros_between, shifted, whole_elapsed
+from ebbline.functions.clock import DAY, micros_between, shifted, whole_elapsed
 from ebbline.functions.events import (
     EVENT_POSITION,
     extract_state,
@@ -28,14 +29,15 @@ from ebbline.functions.events import (
     views,
 )
 from ebbline.functions.formulas import clip, derive, flag, named, ratio_or_zero, summarize
-from ebbline.operators.joins import join_blocks, join_lookup
+from ebbline.operators.joins import fair_share, join_blocks, join_lookup
+from ebbline.operators.ordering import in_ranges
 from ebbline.runtime import materialize
 from ebbline.schema import LIFETIME_FEATURES, PAGE_COLUMNS, SONG_PAGE, USER
 
 # Seconds. Longer plays are mostly streams left running.
 SONG_LENGTH_CAP = 1200
-# A longer history is put in order in pieces rather than by one task.
-LARGEST_WHOLE_HISTORY = 20_000
+# A history of up to this many events is not worth splitting, whatever its share of the log.
+SHORT_HISTORY = 50_000
 
 DAYS_ACTIVE = f"(1 + {whole_elapsed('first_ts', 'last_ts', DAY)})"
 
@@ -164,7 +166,7 @@ def plan_history(
     events: DataFrame,
     totals: DataFrame,
     keys: Sequence[str] = USER,
-    largest_whole: int = LARGEST_WHOLE_HISTORY,
+    always_whole: int = SHORT_HISTORY,
 ) -> DataFrame:
     """``level_changes`` from one event to the next, and whether the last known plan is paid.
 
@@ -173,7 +175,7 @@ def plan_history(
     history = ", ".join(keys)
     in_piece = f"OVER (PARTITION BY {history}, piece ORDER BY ts, event_id)"
     starts_run = f"lag(ts) {in_piece} IS NULL OR NOT level <=> lag(level) {in_piece}"
-    marked = derive(_in_pieces(events, totals, keys, largest_whole), {"starts_run": starts_run})
+    marked = derive(_in_pieces(events, totals, keys, always_whole), {"starts_run": starts_run})
     pieces = summarize(
         marked.where("starts_run"),
         [*keys, "piece"],
@@ -194,15 +196,19 @@ def plan_history(
 
 
 def _in_pieces(
-    events: DataFrame, totals: DataFrame, keys: Sequence[str], largest_whole: int
+    events: DataFrame, totals: DataFrame, keys: Sequence[str], always_whole: int
 ) -> DataFrame:
-    """Add ``piece``, a stretch of time that rises along a history; 0 throughout a short one.
+    """Add ``piece``, which rises along a hot account's history and is 0 throughout any other.
 
-    A history of n events gets about sqrt(n) pieces a month, so neither the events of a piece nor
-    the pieces of an account outgrow a task.
+    The pieces are ranges of distinct events, so neither a burst nor a flood of copies fills one.
     """
-    long_histories = totals.where(f"total_events > {largest_whole}").selectExpr(
-        *keys, f"ceil({30 * DAY} / sqrt(total_events)) AS piece_length"
-    )
-    piece = f"IF(piece_length IS NULL, 0, {micros_between(EPOCH, 'ts')} DIV piece_length)"
-    return derive(join_lookup(user_events(events), long_histories, keys, "left"), {"piece": piece})
+    rows = user_events(events).select(*keys, "ts", "event_id", "level")
+    everyone, longest = totals.selectExpr("sum(total_events)", "max(total_events)").first()
+    limit = max(always_whole, fair_share(events.sparkSession, everyone or 0))
+    whole = derive(rows, {"piece": "0"})
+    if (longest or 0) <= limit:
+        return whole
+    hot = F.broadcast(totals.where(f"total_events > {limit}").select(*keys))
+    hot_rows = rows.join(hot, list(keys), "left_semi").distinct()
+    pieces = in_ranges(hot_rows, [*keys, "ts", "event_id"], "piece")
+    return whole.join(hot, list(keys), "left_anti").unionByName(pieces)

@@ -1,102 +1,86 @@
 """How activity is spread over an observation window: its trajectory, sessions and absences.
 
-All of it is derived from one roll-up of the window, so the events are read once for the three.
+All of it is derived from one table of the window's sessions, so the events are read only once.
 """
 
 from pyspark.sql import DataFrame
 
-from ebbline.features.sessions import SESSION, session_gaps, session_quality
+from ebbline.features.sessions import SESSION, SESSION_TOTALS, session_gaps, session_quality
 from ebbline.features.window import WINDOW_DAYS, window_features
-from ebbline.functions.clock import MINUTE, elapsed
-from ebbline.functions.events import views
 from ebbline.functions.formulas import derive, flag, number, summarize
 from ebbline.operators.joins import join_blocks
 from ebbline.runtime import materialize
 from ebbline.schema import USER
 
+_DAYS_PER_MASK = 64
 
-def session_days(window: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """The window's events rolled up by user, session (or none), day and half of the window."""
-    place = {"day": "floor(days_since_start)", "late": f"days_since_start > {number(days / 2)}"}
-    totals = {
-        "start_ts": "min(ts)",
-        "end_ts": "max(ts)",
-        "events": "count(*)",
-        "songs": "count(song)",
-        "thumbs_down": views("Thumbs Down"),
-        "errors": views("Error"),
-    }
-    return summarize(derive(window, place), [*SESSION, *place], totals)
 
+def _ratio(count: str) -> str:
+    return f"(sum(late_{count}) + 1) / (sum({count} - late_{count}) + 1)"
 
-def trajectory_features(rollup: DataFrame) -> DataFrame:
-    """The late half of the window against the early half; ratios under 1 show fading use."""
-    counts = {
-        "events": "sum(events)",
-        "songs": "sum(songs)",
-        "sessions": "count(DISTINCT session_id)",
-        "thumbs_down": "sum(thumbs_down)",
-    }
 
-    def ratio(count: str) -> str:
-        return f"(sum(IF(late, {count}, 0)) + 1) / (sum(IF(late, 0, {count})) + 1)"
+_TRAJECTORY = {
+    "events_trajectory": _ratio("events"),
+    "songs_trajectory": _ratio("songs"),
+    "sessions_trajectory": (
+        "(count(session_id) FILTER (WHERE late_events > 0) + 1)"
+        " / (count(session_id) FILTER (WHERE late_events < events) + 1)"
+    ),
+    "events_change": "sum(2 * late_events - events)",
+    "songs_change": "sum(2 * late_songs - songs)",
+    "thumbs_down_trajectory": _ratio("thumbs_down"),
+    "has_late_activity": flag("sum(late_events) > 0"),
+}
+
 
-    def change(count: str) -> str:
-        return f"sum(IF(late, {count}, -{count}))"
+def _day_masks(days: int) -> list[str]:
+    return [f"day_mask_{part}" for part in range(days // _DAYS_PER_MASK + 1)]
 
-    trajectory = {
-        "events_trajectory": ratio("events"),
-        "songs_trajectory": ratio("songs"),
-        "sessions_trajectory": ratio("sessions"),
-        "events_change": change("events"),
-        "songs_change": change("songs"),
-        "thumbs_down_trajectory": ratio("thumbs_down"),
-        "has_late_activity": flag("bool_or(late)"),
+
+def window_sessions(window: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """Each session's totals, the part of them in the window's late half, and a bit per active day.
+
+    A user's events without a session form a row of their own, with a null ``session_id``.
+    """
+    in_late_half = f"FILTER (WHERE days_since_start > {number(days / 2)})"
+    late = {
+        f"late_{count}": f"{SESSION_TOTALS[count]} {in_late_half}"
+        for count in ("events", "songs", "thumbs_down")
+    }
+    bit = f"shiftleft(1L, day % {_DAYS_PER_MASK})"
+    masks = {
+        mask: f"bit_or(IF(day DIV {_DAYS_PER_MASK} = {part}, {bit}, 0))"
+        for part, mask in enumerate(_day_masks(days))
     }
-    return summarize(summarize(rollup, [*USER, "late"], counts), USER, trajectory)
+    dated = derive(window, {"day": "int(floor(days_since_start))"})
+    sessions = summarize(dated, SESSION, {**SESSION_TOTALS, **late, **masks})
+    return sessions.drop("thumbs_up", "ads", "ended_with_logout")
 
 
-def active_days(rollup: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+def trajectory_features(sessions: DataFrame) -> DataFrame:
+    """The late half of the window against the early half; ratios under 1 show fading use."""
+    return summarize(sessions, USER, _TRAJECTORY)
+
+
+def active_days(sessions: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """Days with and without activity. The window's last instant opens a day of its own."""
-    active = "count(DISTINCT day)"
+    active = f"bigint({' + '.join(f'bit_count(bit_or({mask}))' for mask in _day_masks(days))})"
     coverage = {
         "days_with_activity": active,
         "days_inactive": f"{days} - {active}",
         "pct_days_active": f"{active} / {number(days)}",
     }
-    return summarize(rollup, USER, coverage)
+    return summarize(sessions, USER, coverage)
 
 
-def quality_features(rollup: DataFrame) -> DataFrame:
-    """Session quality for every user; all 0 for a user without a session."""
-    users = rollup.select("user_id").distinct()
-    return join_blocks(USER, users, session_quality(_sessions(rollup)))
-
-
-def gap_features(rollup: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+def gap_features(sessions: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """Hours between sessions and days of activity for every user; 0 where undefined."""
-    gaps, coverage = session_gaps(_sessions(rollup)), active_days(rollup, days)
+    gaps, coverage = session_gaps(sessions), active_days(sessions, days)
     return join_blocks(USER, coverage, gaps).select(*gaps.columns, *coverage.columns[1:])
 
 
 def enhanced_features(window: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """The 52 features: the base features with trajectory, session quality and gaps."""
-    rollup = materialize(session_days(window, days))
-    sessions = _sessions(rollup)
-    return join_blocks(
-        USER,
-        window_features(window),
-        trajectory_features(rollup),
-        session_quality(sessions),
-        session_gaps(sessions),
-        active_days(rollup, days),
-    )
-
-
-def _sessions(rollup: DataFrame) -> DataFrame:
-    totals = {
-        "start_ts": "min(start_ts)",
-        "duration_minutes": elapsed("min(start_ts)", "max(end_ts)", MINUTE),
-        **{count: f"sum({count})" for count in ("songs", "thumbs_down", "errors")},
-    }
-    return summarize(rollup.where("session_id IS NOT NULL"), SESSION, totals)
+    sessions = materialize(window_sessions(window, days))
+    blocks = trajectory_features(sessions), session_quality(sessions), gap_features(sessions, days)
+    return join_blocks(USER, window_features(window), *blocks)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ebbline.features.window import WINDOW_DAYS, observation_window
-from ebbline.functions.clock import EPOCH, HOUR, whole_elapsed
+from ebbline.functions.clock import HOUR, whole_elapsed
 from ebbline.functions.events import EVENT_POSITION
 from ebbline.functions.formulas import derive, flag, named, summarize
 from ebbline.operators.joins import join_lookup
@@ -57,12 +57,12 @@ def _first_events(events: DataFrame, length: int) -> DataFrame:
     """Each user's first events, numbered by ``step``.
 
     Up to a threshold, Spark applies such a limit in every input partition before it shuffles, so
-    a large account never arrives whole. Longer sequences get the same effect from a first
-    selection within each hour.
+    a large account never arrives whole. For longer sequences that first cut is spelled out.
     """
     rows = events.select("user_id", "ts", "event_id", "page")
     threshold = events.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
     if length > int(threshold):
-        hourly = f"PARTITION BY user_id, {whole_elapsed(EPOCH, 'ts', HOUR)} ORDER BY ts, event_id"
-        rows = derive(rows, {"step": f"row_number() OVER ({hourly})"}).where(f"step <= {length}")
+        locally = "row_number() OVER (PARTITION BY user_id, source ORDER BY ts, event_id)"
+        sourced = derive(rows, {"source": "spark_partition_id()"})
+        rows = derive(sourced, {"step": locally}).where(f"step <= {length}")
     return derive(rows, {"step": f"row_number() {_IN_ORDER}"}).where(f"step <= {length}")

@@ -6,15 +6,16 @@ A shared account can have millions of them, so they too are never ordered in a s
 
 from pyspark.sql import DataFrame
 
-from ebbline.functions.clock import EPOCH, HOUR, MINUTE, elapsed, on_weekend, whole_elapsed
+from ebbline.functions.clock import HOUR, MINUTE, elapsed, on_weekend
 from ebbline.functions.events import EVENT_POSITION, views
 from ebbline.functions.formulas import derive, summarize
-from ebbline.operators.ordering import with_rank
+from ebbline.operators.ordering import in_ranges, with_rank
+from ebbline.runtime import materialize
 from ebbline.schema import USER
 
 SESSION = ("user_id", "session_id")
 
-_SESSION_TOTALS = {
+SESSION_TOTALS = {
     "start_ts": "min(ts)",
     "end_ts": "max(ts)",
     "duration_minutes": elapsed("min(ts)", "max(ts)", MINUTE),
@@ -64,36 +65,37 @@ def _in_sessions(events: DataFrame) -> DataFrame:
 
 def session_table(events: DataFrame) -> DataFrame:
     """One row per session: its span, songs, votes, errors and ads. Works on a stream too."""
-    return summarize(_in_sessions(events), SESSION, _SESSION_TOTALS)
+    return summarize(_in_sessions(events), SESSION, SESSION_TOTALS)
 
 
 def session_quality(sessions: DataFrame) -> DataFrame:
-    """Per user with a session: how long, how steady and how troubled the sessions are."""
-    return summarize(sessions, USER, _QUALITY)
+    """Per user: how long, how steady and how troubled the sessions are; all 0 without any."""
+    measures = ("duration_minutes", "songs", "errors", "thumbs_down")
+    real = derive(sessions, {name: f"nvl2(session_id, {name}, NULL)" for name in measures})
+    return summarize(real, USER, _QUALITY).fillna(0)
 
 
 def session_gaps(sessions: DataFrame) -> DataFrame:
     """Per user with several sessions: statistics of the hours from one start to the next.
 
-    A gap lies either inside a clock hour, or between the last start of one hour and the first of
-    a later one. The two kinds are found separately, so no window is larger than an hour of one
-    account or than the number of hours.
+    The starts are cut into ranges. A gap lies inside a range or at the seam between two, and the
+    two kinds are found separately.
     """
-    hour = whole_elapsed(EPOCH, "start_ts", HOUR)
-    starts = sessions.selectExpr("user_id", "start_ts", f"{hour} AS hour")
-    previous = "lag(start_ts) OVER (PARTITION BY user_id, hour ORDER BY start_ts)"
+    order = ["user_id", "start_ts", "session_id"]
+    starts = materialize(in_ranges(_in_sessions(sessions).select(*order), order, "piece"))
+    previous = "lag(start_ts) OVER (PARTITION BY user_id, piece ORDER BY start_ts)"
     inside = starts.selectExpr("user_id", f"{elapsed(previous, 'start_ts', HOUR)} AS hours")
 
     edges = {"opening": "min(start_ts)", "closing": "max(start_ts)"}
-    previous = "lag(closing) OVER (PARTITION BY user_id ORDER BY hour)"
-    between = summarize(starts, [*USER, "hour"], edges).selectExpr(
+    previous = "lag(closing) OVER (PARTITION BY user_id ORDER BY piece)"
+    at_seams = summarize(starts, [*USER, "piece"], edges).selectExpr(
         "user_id", f"{elapsed(previous, 'opening', HOUR)} AS hours"
     )
-    return summarize(inside.unionByName(between).where("hours IS NOT NULL"), USER, _GAPS)
+    return summarize(inside.unionByName(at_seams).where("hours IS NOT NULL"), USER, _GAPS)
 
 
 def session_trends(events: DataFrame) -> DataFrame:
     """Per user with a session: whether sessions shrink, frustrate, and end with a logout."""
-    totals = {**_SESSION_TOTALS, "weekend_events": f"count_if({on_weekend('ts')})"}
+    totals = {**SESSION_TOTALS, "weekend_events": f"count_if({on_weekend('ts')})"}
     sessions = summarize(_in_sessions(events), SESSION, totals)
     return summarize(with_rank(sessions, ["start_ts", "session_id"], USER), USER, _TRENDS)

@@ -140,7 +140,7 @@ def _shrunk_covariance(group: _Spread) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QuadraticDiscriminant:
-    """Normal classes, each with its covariance S regularised to ``(1 - strength) S + strength I``."""
+    """Normal classes, each with its covariance S softened to ``(1 - strength) S + strength I``."""
 
     strength: float = 0.0
 
@@ -155,7 +155,8 @@ class QuadraticDiscriminant:
         covariance = (1 - self.strength) * sample + self.strength * np.eye(len(sample))
         precision, log_determinant = _pseudo_inverse(covariance)
         pull = precision @ group.mean
-        return -precision / 2, pull, math.log(group.size) - (log_determinant + pull @ group.mean) / 2
+        offset = math.log(group.size) - (log_determinant + pull @ group.mean) / 2
+        return -precision / 2, pull, offset
 
 
 Discriminant = LinearDiscriminant | QuadraticDiscriminant

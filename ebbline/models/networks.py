@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from ebbline.functions.events import seeded_share
 from ebbline.functions.formulas import derive, named
 from ebbline.models.base import Classifier, ClassSizes, fit_estimator
-from ebbline.operators.sampling import SEED
+from ebbline.operators.sampling import SEED, VALID_SHARE
+from ebbline.runtime import concurrently
 
 
 @dataclass(frozen=True)
@@ -72,9 +73,31 @@ class JointOutcomes:
 
     @classmethod
     def fit(cls, network: Network, examples: DataFrame, outcomes: Sequence[str]) -> "JointOutcomes":
-        """Fit on ``features`` and a 0/1 column per outcome."""
+        """Fit on ``features`` and a 0/1 column per outcome.
+
+        The perceptron has no regularisation, and grows overconfident on few users. So it makes a
+        quarter, half or all of the network's passes, whichever does best on a held-out fifth.
+        """
         combination = " + ".join(f"{name} * {1 << bit}" for bit, name in enumerate(outcomes))
-        return cls(outcomes, network.fit_classes(examples, combination, 1 << len(outcomes)))
+        held_out = f"{seeded_share(network.seed, 'stopping', 'user_id')} < {VALID_SHARE}"
+
+        def trained(passes: int, rows: DataFrame) -> "JointOutcomes":
+            shortened = replace(network, passes=passes)
+            return cls(outcomes, shortened.fit_classes(rows, combination, 1 << len(outcomes)))
+
+        def held_out_loss(passes: int) -> tuple[float, int]:
+            model = trained(passes, examples.where(f"NOT {held_out}"))
+            return model.log_loss(examples.where(held_out)), passes
+
+        lengths = {math.ceil(network.passes / divisor) for divisor in (4, 2, 1)}
+        _, passes = min(concurrently(examples.sparkSession, held_out_loss, lengths))
+        return trained(passes, examples)
+
+    def log_loss(self, examples: DataFrame) -> float:
+        """The log loss, summed over the users and outcomes."""
+        chances = [f"IF({name} = 1, {name}_score, 1 - {name}_score)" for name in self.outcomes]
+        loss = f"-ln(greatest({' * '.join(chances)}, 1e-300))"
+        return self.score(examples).selectExpr(f"coalesce(sum({loss}), 0)").first()[0]
 
     def score(self, frame: DataFrame) -> DataFrame:
         """Add ``<outcome>_score`` for every outcome."""

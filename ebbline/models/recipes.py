@@ -18,8 +18,6 @@ from ebbline.operators.decisions import BLEND_WEIGHTS
 FOREST = Forest(trees=100, depth=10)
 WINDOW_FOREST = Forest(trees=100, depth=10, leaf_size=5)
 
-_BLEND_FOREST = Forest(trees=250, depth=12, leaf_size=6, seed=43)
-
 
 def _differing(booster: Boosting) -> tuple[Boosting, Boosting, Boosting]:
     """Three class-balanced boosters that err differently: plain, with large leaves, and sampled."""
@@ -34,6 +32,7 @@ class Recipes:
     """The parts from which the jobs' ensembles are put together."""
 
     blend_booster: Boosting
+    blend_forest: Forest
     booster: Boosting
     stack_booster: Boosting
     stack_forest: Forest
@@ -46,7 +45,7 @@ class Recipes:
     def blend(self) -> Blend:
         """Boosted trees blended with a forest: the most accurate recipe on new users."""
         weights = (BLEND_WEIGHTS["boosted"], BLEND_WEIGHTS["forest"])
-        return Blend((self.blend_booster, _BLEND_FOREST), weights)
+        return Blend((self.blend_booster, self.blend_forest), weights)
 
     def stack(self) -> Stack:
         """Two boosters and a forest under a logistic model."""
@@ -67,6 +66,7 @@ class Recipes:
 
 FULL = Recipes(
     blend_booster=Boosting(rounds=400, depth=7, rate=0.03, row_share=0.85, leaf_size=3),
+    blend_forest=Forest(trees=250, depth=12, leaf_size=6, seed=43),
     booster=Boosting(rounds=100, depth=6, rate=0.1),
     stack_booster=Boosting(rounds=50, depth=4, rate=0.1),
     stack_forest=Forest(trees=50, depth=6),
@@ -90,6 +90,7 @@ FULL = Recipes(
 
 QUICK = Recipes(
     blend_booster=replace(FULL.blend_booster, rounds=20, depth=4, rate=0.15),
+    blend_forest=FULL.blend_forest,
     booster=Boosting(rounds=6, depth=3, rate=0.3),
     stack_booster=Boosting(rounds=3, depth=2, rate=0.5),
     stack_forest=Forest(trees=20, depth=4),

@@ -20,7 +20,6 @@ from ebbline.operators.sampling import SEED
 SHAPE_LEARNER = Logistic(penalty=300.0)
 
 _PATTERN_SLOTS = 1 << 14
-_KERNEL_TAPS = 3
 
 # What is looked for in a sequence. Each pattern is a text, and each step of the sequence is `i`.
 _STEP_PATTERNS = (
@@ -76,7 +75,7 @@ class SparseLogistic:
 def shape_vectors(series: DataFrame, kernels: int = 32, seed: int = SEED) -> DataFrame:
     """Add ``features`` that describe equally long daily ``series`` to a linear model.
 
-    They are the log counts and, for each random convolution kernel, its strongest response and the
+    They are the log counts and, for each random three-day kernel, its strongest response and the
     share of days on which it responds (ROCKET: Dempster, Petitjean and Webb 2020).
     """
 
@@ -85,13 +84,13 @@ def shape_vectors(series: DataFrame, kernels: int = 32, seed: int = SEED) -> Dat
         random = np.random.default_rng(seed)
         features = [levels]
         for _ in range(kernels):
-            taps = random.normal(size=_KERNEL_TAPS)
+            taps = random.normal(size=3)
             spacing = int(2 ** random.uniform(0, math.log2(max(days / 2, 1))))
-            offsets = spacing * (np.arange(_KERNEL_TAPS) - _KERNEL_TAPS // 2)
-            kernel = sum(tap * np.eye(days, k=k) for tap, k in zip(taps - taps.mean(), offsets))
-            response = levels @ kernel + random.uniform(-1, 1)
+            padded = np.pad(levels, [(0, 0), (spacing, spacing)])
+            response = random.uniform(-1, 1)
+            for place, tap in enumerate(taps - taps.mean()):
+                response = response + tap * padded[:, place * spacing :][:, :days]
             features += [response.max(axis=1), (response > 0).mean(axis=1)]
-        # Rounding removes last-digit differences between a row's places in the matrix product.
-        return np.column_stack(features).round(9)
+        return np.column_stack(features)
 
     return series.withColumn("features", array_to_vector(map_rows(F.col("series"), describe)))

@@ -57,7 +57,7 @@ class ProportionalHazards:
         return hazard.first()[0] or 0.0
 
     def predict(self, users: DataFrame, horizon: int) -> DataFrame:
-        """Per user, ``relative_hazard`` and ``survival_<horizon>``, the chance to last that long."""
+        """Per user, ``relative_hazard`` and ``survival_<horizon>``, the chance to last."""
         centred = users.select("user_id", *named(_centring(self.covariates, self.means)))
         hazards = centred.selectExpr(
             "user_id", f"exp({_predictor(self.coefficients)}) AS relative_hazard"

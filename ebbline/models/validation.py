@@ -7,6 +7,7 @@ import itertools
 import logging
 from collections.abc import Mapping
 from contextlib import ExitStack
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +42,9 @@ def holdout_scores(learner: Learner, examples: DataFrame) -> DataFrame:
 
 def out_of_fold_scores(learner: Learner, examples: DataFrame) -> DataFrame:
     """Score every user with a model that was fitted on the other folds."""
-    trial = Trial(learner, examples)
+    score_fold = partial(_score_fold, Trial(learner, examples))
     with cached(examples):
-        folds = _folds(examples)
-        return union_all(concurrently(examples.sparkSession, lambda f: _score_fold(trial, f), folds))
+        return union_all(concurrently(examples.sparkSession, score_fold, _folds(examples)))
 
 
 def compare_models(trials: Mapping[tuple, Trial], labels: Layout) -> DataFrame:

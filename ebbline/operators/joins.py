@@ -3,15 +3,15 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.functions.formulas import derive, quoted
+from ebbline.functions.formulas import derive, quoted, summarize
 from ebbline.runtime import materialize
 
 BROADCAST_SETTING = "spark.ebbline.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
-_LANES_PER_PARTITION = 4
+_SHARES_PER_PARTITION = 4
 
 
 def join_lookup(
@@ -41,19 +41,26 @@ def _size_in_bytes(frame: DataFrame) -> int:
     return frame.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
 
 
+def fair_share(spark: SparkSession, rows: int) -> int:
+    """The most rows that one key may have before it holds up a shuffle of so many rows.
+
+    At most a few keys per shuffle partition can have more, so a list of them is safe to broadcast.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows // (_SHARES_PER_PARTITION * partitions) + 1
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Give each key as many lanes as it has fair shares of the rows, and join lane by lane.
 
-    Fewer than ``shares`` keys can hold more than one share, which bounds the broadcast. A row's
-    lane comes from its input partition, so even exact copies of one row are spread.
+    A row's lane comes from its input partition, so even exact copies of one row are spread.
     """
-    shares = _LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = rows.count() // shares + 1
-    key_sizes = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {fair_share}) AS _lanes"))
-    hot_keys = F.broadcast(materialize(key_sizes.where("_lanes > 1")))
+    lanes = f"ceil(count(*) / {fair_share(rows.sparkSession, rows.count())})"
+    hot_keys = materialize(summarize(rows, keys, {"_lanes": lanes}).where("_lanes > 1"))
 
     def in_lanes(side: DataFrame, lane: str) -> DataFrame:
-        return derive(side.join(hot_keys, keys, "left"), {"_lane": lane}).drop("_lanes")
+        marked = side.join(F.broadcast(hot_keys), keys, "left")
+        return derive(marked, {"_lane": lane}).drop("_lanes")
 
     spread = in_lanes(rows, "spark_partition_id() % coalesce(_lanes, 1)")
     repeated = in_lanes(lookup, "explode(sequence(0L, coalesce(_lanes, 1) - 1))")

@@ -11,6 +11,14 @@ from ebbline.runtime import materialize
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 
+def in_ranges(frame: DataFrame, order: Sequence[str], into: str) -> DataFrame:
+    """Cut an order into runs of similar size, however the values lie, and number them in ``into``.
+
+    The bounds are sampled. Materialize the result if more than one branch of a plan reads it.
+    """
+    return derive(frame.repartitionByRange(*map(F.expr, order)), {into: "spark_partition_id()"})
+
+
 def running_totals(
     frame: DataFrame,
     order: Sequence[str],
@@ -27,12 +35,10 @@ def running_totals(
         order: Expressions that sort a group ascending and without ties; negate one to descend.
         groups: Columns without nulls. There may be one huge group or billions of small ones.
         block: An expression that never decreases along the order and spreads rows evenly. Without
-            one, blocks come from range partitioning, which adapts to any distribution.
+            one, blocks come from ``in_ranges``, at the price of one more shuffle.
     """
     if block is None:
-        ranged = frame.repartitionByRange(*groups, *map(F.expr, order))
-        # Range bounds are sampled, so both readers below must see the same evaluation.
-        blocks = materialize(derive(ranged, {"_block": "spark_partition_id()"}))
+        blocks = materialize(in_ranges(frame, [*groups, *order], "_block"))
     else:
         blocks = derive(frame, {"_block": block})
 

@@ -64,8 +64,8 @@ def baseline_models_job(
     logistic, trees = concurrently(spark, lambda learner: learner.fit(fitting), learners.values())
 
     valid = examples.where("part = 'valid'")
-    scores = union_tagged({"logistic": logistic.score(valid), "forest": trees.score(valid)}, "model")
-    confusion = materialize(confusion_matrix(scores, ["model"]))
+    scores = {"logistic": logistic.score(valid), "forest": trees.score(valid)}
+    confusion = materialize(confusion_matrix(union_tagged(scores, "model"), ["model"]))
     coefficients = coefficient_table(spark, logistic, feature_columns(users))
     importances = tree_importance(spark, trees, feature_columns(users))
 
@@ -160,8 +160,8 @@ def _compare_feature_sets(
         for statistic in ("mean", "std")
     }
     table = summarize(compare_models(trials, {**sets, "model": "string"}), sets, accuracies)
-    ranked = derive(with_gain(table, "rf_mean", "place = 0"), {"best": is_best("rf_mean", ["place"])})
-    return ranked.drop("place")
+    gains = with_gain(table, "rf_mean", "place = 0")
+    return derive(gains, {"best": is_best("rf_mean", ["place"])}).drop("place")
 
 
 def _folded[Key](spark: SparkSession, tables: dict[Key, DataFrame]) -> dict[Key, DataFrame]:

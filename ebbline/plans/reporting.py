@@ -32,16 +32,19 @@ KEY_FEATURES = (
 )
 
 
-def log_exploration_job(spark: SparkSession, train_log: str, test_log: str, output: str) -> DataFrame:
+def log_exploration_job(
+    spark: SparkSession, train_log: str, test_log: str, output: str
+) -> DataFrame:
     """Profile both logs and the behaviour of churners, and return the overview of the logs."""
     train = read_log(spark, train_log)
     logs = union_tagged({"train": train, "test": read_log(spark, test_log)})
     out = JobOutput(spark, output)
+    columns = small_table(spark, train.dtypes, {"name": "string", "type": "string"})
     overview = materialize(log_overview(logs))
     out.reports(
         {
             "overview": lambda: overview,
-            "columns": lambda: small_table(spark, train.dtypes, {"name": "string", "type": "string"}),
+            "columns": lambda: columns,
             "numbers": lambda: numeric_profile(logs),
             "nulls": lambda: null_profile(logs),
             "categories": lambda: category_counts(logs),
@@ -54,7 +57,11 @@ def log_exploration_job(spark: SparkSession, train_log: str, test_log: str, outp
 
 
 def report_data_job(
-    spark: SparkSession, train_features: str, output: str, *, forest: Forest = Forest(balanced=False)
+    spark: SparkSession,
+    train_features: str,
+    output: str,
+    *,
+    forest: Forest = Forest(balanced=False),
 ) -> DataFrame:
     """Write the numbers behind the report's charts, and return the days-active histogram."""
     users, out = read_features(spark, train_features), JobOutput(spark, output)

@@ -36,7 +36,7 @@ def usable_scores(scores: DataFrame) -> DataFrame:
 
 def with_outcomes(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """The usable scores of the users whose outcome is known, with ``churn``."""
-    return usable_scores(scores.join(labels, "user_id"))
+    return usable_scores(scores).join(labels, "user_id")
 
 
 def blended_scores(scores: DataFrame, feature_set: str = "base") -> DataFrame:

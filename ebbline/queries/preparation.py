@@ -225,7 +225,8 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ENCODE_CATEGORIES_SQL = f"""
 WITH users AS (
-    SELECT split, user_id, coalesce(gender, 'Unknown') AS gender, coalesce(state, 'Unknown') AS state
+    SELECT split, user_id, coalesce(gender, 'Unknown') AS gender,
+           coalesce(state, 'Unknown') AS state
     FROM ({BOTH_COHORTS_SQL})
 )
 SELECT split, user_id, gender, state,

@@ -142,7 +142,8 @@ WITH bins AS (
            unnest(range(30))::INT AS bin
     FROM train_cohort WHERE days_active IS NOT NULL GROUP BY churn
 )
-SELECT churn, bin, lo + bin * (hi - lo) / 30 AS bin_start, lo + (bin + 1) * (hi - lo) / 30 AS bin_end,
+SELECT churn, bin, lo + bin * (hi - lo) / 30 AS bin_start,
+       lo + (bin + 1) * (hi - lo) / 30 AS bin_end,
        count(days_active) FILTER (bin = least(floor(30 * (days_active - lo) / (hi - lo)), 29))
            AS users,
        class_users, class_mean

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.features import rhythm, sequences, window
+from ebbline.features import rhythm, sequences, sessions, window
 from ebbline.operators.joins import union_tagged
 from ebbline.plans import feature_store
 from ebbline.plans.steps import labelled_window_features
@@ -101,7 +101,7 @@ FROM ({WINDOW_FEATURES_SQL})
 
 def trajectory_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late half of each training user's first week against the early half."""
-    return rhythm.trajectory_features(rhythm.session_days(observation_window(spark, data_dir)))
+    return rhythm.trajectory_features(rhythm.window_sessions(observation_window(spark, data_dir)))
 
 
 _TRAJECTORY_SQL = f"""
@@ -122,8 +122,7 @@ TRAJECTORY_FEATURES_SQL = _TRAJECTORY_SQL.format(log="train_log")
 
 def session_quality_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length, steadiness and trouble of the sessions in each training user's first week."""
-    rollup = rhythm.session_days(observation_window(spark, data_dir))
-    return rhythm.quality_features(materialize(rollup))
+    return sessions.session_quality(rhythm.window_sessions(observation_window(spark, data_dir)))
 
 
 _QUALITY_SQL = f"""
@@ -148,8 +147,8 @@ SESSION_QUALITY_FEATURES_SQL = _QUALITY_SQL.format(log="train_log")
 
 def session_gap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours between sessions, and days with and without activity, in each first week."""
-    rollup = rhythm.session_days(observation_window(spark, data_dir))
-    return rhythm.gap_features(materialize(rollup))
+    first_week = rhythm.window_sessions(observation_window(spark, data_dir))
+    return rhythm.gap_features(materialize(first_week))
 
 
 _GAPS_SQL = f"""
@@ -160,7 +159,8 @@ FROM (
     SELECT user_id, count(DISTINCT floor(days_since_start)) AS days_with_activity
     FROM ({_WEEK_SQL}) GROUP BY user_id
 ) LEFT JOIN (
-    SELECT user_id, (opened - lag(opened) OVER (PARTITION BY user_id ORDER BY opened)) / 3600e6 AS gap
+    SELECT user_id,
+           (opened - lag(opened) OVER (PARTITION BY user_id ORDER BY opened)) / 3600e6 AS gap
     FROM (SELECT user_id, epoch_us(min(ts)) AS opened FROM ({_WEEK_SQL})
           WHERE session_id IS NOT NULL GROUP BY user_id, session_id)
 ) USING (user_id) GROUP BY user_id, days_with_activity

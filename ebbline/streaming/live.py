@@ -10,7 +10,9 @@ from ebbline import schema
 from ebbline.sources.versioned import KeyedTable
 
 
-def read_log_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def read_log_stream(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream of events."""
     reader = spark.readStream.schema(schema.ddl(schema.LOG))
     if files_per_batch is not None:

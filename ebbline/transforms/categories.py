@@ -45,7 +45,7 @@ class CategoryCodes:
     def fit(
         cls, column: str, *frames: DataFrame, inline_limit: int = INLINE_CATEGORIES
     ) -> "CategoryCodes":
-        """Learn the values of the frames. Others will code as ``Unknown``, or as one past the end."""
+        """Learn the frames' values. Others will code as ``Unknown``, or as one past the end."""
         values = _distinct_values(column, frames)
         few = sorted(value for (value,) in values.take(inline_limit + 1))
         if len(few) <= inline_limit:
@@ -59,7 +59,8 @@ class CategoryCodes:
         """Replace the column by its codes, or add them as ``into``."""
         value = _category(self.column)
         if isinstance(self.dictionary, DataFrame):
-            coded = join_lookup(frame.withColumn("_value", value), self.dictionary, ["_value"], "left")
+            valued = frame.withColumn("_value", value)
+            coded = join_lookup(valued, self.dictionary, ["_value"], "left")
         else:
             coded = frame.withColumn("_code", F.nullifzero(_position(self.dictionary, value)) - 1)
         code = F.expr(f"int(coalesce(_code, {self.unseen_code}))")

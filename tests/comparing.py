@@ -30,8 +30,8 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     assert _layout(actual) == _layout(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        wrong = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
-        assert not wrong, f"{wrong} in {got}"
+        wrong = {name: value for name, value in wanted.items() if not _same(got[name], value)}
+        assert not wrong, f"expected {wrong} in {got}"
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:

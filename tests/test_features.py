@@ -9,7 +9,7 @@ from ebbline.queries.histories import LIFETIME_TEMPLATE
 from ebbline.runtime import materialize
 from ebbline.sources.tables import read_log
 from tests import made_up
-from tests.comparing import assert_same_table, run_sql, to_pandas
+from tests.comparing import assert_same_table, physical_plan, run_sql, to_pandas
 
 # Made up so that every value can be worked out by hand. User 1 has events exactly on the window's
 # middle and end and exactly 12 hours before the churn; user 2 has one event; user 3 has a tie.
@@ -109,7 +109,8 @@ def test_sequences_beyond_the_group_limit_are_selected_alike(spark, odd_dir):
 
 
 def test_unlabelled_users_are_dropped_or_count_as_stayers(events):
-    users, known = window.first_event_times(events), labels.churn_labels(events).where("user_id < 3")
+    users = window.first_event_times(events)
+    known = labels.churn_labels(events).where("user_id < 3")
     assert_columns(labels.attach_labels(users, known), churn=[1, 0])
     assert_columns(labels.attach_labels(users, known, keep_unlabelled=True), churn=[1, 0, 0])
 
@@ -125,10 +126,23 @@ def test_a_snapshot_of_chosen_users_includes_its_cutoff(spark, events):
     assert_columns(past, total_events=[5, 1], days_since_last_activity=[0, 4])
 
 
-def test_cutting_histories_into_pieces_changes_no_plan_history(odd_log):
-    totals = materialize(lifetime.activity_totals(odd_log))
-    in_pieces = lifetime.plan_history(odd_log, totals, largest_whole=0)
-    assert_same_table(in_pieces, lifetime.plan_history(odd_log, totals))
+def test_cutting_hot_histories_into_pieces_changes_no_plan_history(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    log = read_log(session, str(odd_dir / "train_log.parquet"))
+    totals = materialize(lifetime.activity_totals(log))
+    in_pieces = lifetime.plan_history(log, totals, always_whole=0)
+    assert "rangepartitioning" in physical_plan(in_pieces)
+    assert_same_table(in_pieces, lifetime.plan_history(log, totals))
+
+
+def test_active_days_are_counted_in_windows_of_any_length(spark):
+    days = [0, 31, 32, 63, 63, 64, 127, 128]
+    rows = [{"user_id": 1, "ts": made_up.START + timedelta(days=day)} for day in days]
+    inside = window.observation_window(made_up.frame(spark, rows, schema.LOG), 128)
+    coverage = rhythm.active_days(rhythm.window_sessions(inside, 128), 128)
+    assert_columns(coverage, days_with_activity=[7], days_inactive=[121])
 
 
 def test_slices_hold_the_features_of_the_events_before_their_cutoffs(odd_log, tmp_path):

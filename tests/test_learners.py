@@ -1,4 +1,4 @@
-"""Models with randomness, judged on users that they were not fitted on."""
+"""Models with randomness, measured on users that they were not fitted on."""
 
 from dataclasses import dataclass, replace
 
@@ -127,13 +127,13 @@ def test_no_user_is_scored_by_a_model_that_saw_them(folded):
     assert sorted(scored.user_id) == list(range(900)) and set(scored.score) == {0}
 
 
-def test_a_stack_judges_unseen_scores_and_refits_on_everyone(split):
+def test_a_stack_combines_unseen_scores_and_refits_on_everyone(split):
     class Witness:
         def fit(self, examples):
             return [row.features[0] for row in examples.collect()]
 
-    model = Stack([Recogniser()], judge=Witness()).fit(split)
-    assert model.judge == [0] * 900 and len(model.bases[0].seen) == 900
+    model = Stack([Recogniser()], combiner=Witness()).fit(split)
+    assert model.combiner == [0] * 900 and len(model.bases[0].seen) == 900
 
 
 def test_blends_weigh_their_members_and_can_be_nested(split):
