@@ -37,7 +37,7 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     sums per pair by matrix products, so nothing is shuffled per user.
     """
     means = by_feature(feature_summary(frame, columns).select("feature", "mean"))
-    centre = np.array([means[name].mean or 0.0 if means else 0.0 for name in columns])
+    centre = np.array([means[name].mean or 0.0 for name in columns])
     names = np.array(columns)
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ These functions take the logs stacked under a ``split`` column (see ``union_tagg
 every row, also repeats and rows without a user.
 """
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from ebbline.features.lifetime import SONG_LENGTH_CAP
 from ebbline.features.window import WINDOW_DAYS
 from ebbline.functions.clock import DAY, shifted
 from ebbline.functions.events import or_unknown
-from ebbline.functions.formulas import derive, named, number, quoted, summarize
+from ebbline.functions.formulas import Formulas, derive, quoted, summarize
 from ebbline.operators.decisions import SKETCH_ACCURACY
 from ebbline.operators.joins import join_blocks, join_lookup
 from ebbline.operators.ordering import QUARTILES, with_rank
@@ -26,7 +27,7 @@ IDENTITY_COLUMNS = ("user_id", "session_id", "song", "artist", "location")
 
 _SPLIT = ("split",)
 _ACCOUNT = ("split", "user_id")
-_PROFILED = ("count", "mean", "std", "min", "max")
+_SKETCH_SIZE_BITS = 16
 _NULL_GROUPINGS = {
     "all": "'all'",
     "page_kind": f"IF(page = {SONG_PAGE!r}, 'song', 'other')",
@@ -113,29 +114,33 @@ def _value_counts(logs: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approximate_cardinalities(
-    logs: DataFrame, columns: Sequence[str] = IDENTITY_COLUMNS, relative_error: float = 0.01
+    logs: DataFrame, columns: Sequence[str] = IDENTITY_COLUMNS
 ) -> DataFrame:
-    """Distinct values per column by HyperLogLog++: one scan, and only sketches are shuffled."""
-    hashes = {name: f"nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL)" for name in columns}
-    values = logs.select("split", *named(hashes)).unpivot("split", None, "column_name", "value")
+    """Distinct values per column, to about 0.4%, in one scan that shuffles only sketches.
+
+    A theta sketch keeps the smallest hashes, so neither order nor repeats change its estimate. It
+    would skip empty text, which hashing the values first prevents.
+    """
+    sketch = f"theta_sketch_agg(nvl2({{x}}, xxhash64({{x}}), NULL), {_SKETCH_SIZE_BITS})"
+    counts = {"filled": "count({x})", "estimate": f"theta_sketch_estimate({sketch})"}
     keys = {"split": "string", "column_name": "string"}
-    estimate = f"approx_count_distinct(value, {number(relative_error)})"
-    counts = {"filled": "count(value)", "estimate": estimate}
-    wanted = [(split, name) for split in SPLITS for name in columns]
-    return join_blocks(
-        list(keys), small_table(logs.sparkSession, wanted, keys), summarize(values, keys, counts)
-    )
+    wanted = small_table(logs.sparkSession, itertools.product(SPLITS, columns), keys)
+    return join_blocks(list(keys), wanted, _per_column(logs, columns, counts))
 
 
 def numeric_profile(logs: DataFrame) -> DataFrame:
     """Per log and numeric column: the number of values, their mean, deviation and range."""
     columns = [name for name, kind in logs.dtypes if kind in ("int", "bigint", "double")]
-    summaries = {
-        name: f"struct({', '.join(f'{f}(double({quoted(name)})) AS {f}' for f in _PROFILED)})"
-        for name in columns
-    }
-    per_column = summarize(logs, _SPLIT, summaries).unpivot("split", None, "column_name", "summary")
-    return per_column.select("split", "column_name", "summary.*")
+    summary = {name: f"{name}(double({{x}}))" for name in ("count", "mean", "std", "min", "max")}
+    return _per_column(logs, columns, summary)
+
+
+def _per_column(logs: DataFrame, columns: Sequence[str], aggregates: Formulas) -> DataFrame:
+    """One row per log and column, with aggregates of the column ``{x}``."""
+    fields = ", ".join(f"{formula} AS {name}" for name, formula in aggregates.items())
+    summaries = {name: f"struct({fields.format(x=quoted(name))})" for name in columns}
+    stacked = summarize(logs, _SPLIT, summaries).unpivot("split", None, "column_name", "summary")
+    return stacked.select("split", "column_name", "summary.*")
 
 
 def song_length_summary(logs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from ebbline.runtime import materialize
 
 _SUMMARY = {
     "filled": "count(value)",
-    "nulls": "count_if(value IS NULL)",
+    "nulls": "count_if(value IS NULL) - 1",
     "mean": "avg(value)",
     "std": "stddev_samp(value)",
     "population_std": "stddev_pop(value)",
@@ -23,9 +23,14 @@ _SUMMARY = {
 
 
 def feature_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The columns as rows of ``feature`` and ``value``, so one aggregate serves them all."""
+    """The columns as rows of ``feature`` and ``value``, so one aggregate serves them all.
+
+    Every feature gets one null more, so that it has a row in the result even without any users.
+    """
     doubles = frame.select(*keep, *named({name: f"double({quoted(name)})" for name in columns}))
-    return doubles.unpivot(list(keep), None, "feature", "value")
+    blank = frame.sparkSession.range(1, numPartitions=1).select()
+    padded = doubles.unionByName(blank, allowMissingColumns=True)
+    return padded.unpivot(list(keep), None, "feature", "value")
 
 
 def by_feature(statistics: DataFrame) -> dict[str, Row]:

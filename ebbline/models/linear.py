@@ -33,8 +33,10 @@ class LogisticModel:
 
 @dataclass(frozen=True)
 class Logistic:
-    """Minimises the class-balanced sum of log losses plus ``penalty / 2`` times the squared length
-    of the coefficients. The intercept is free.
+    """Logistic regression with a free intercept.
+
+    It minimises the class-balanced sum of log losses plus ``penalty / 2`` times the squared length
+    of the coefficients.
 
     The features are few and nearly collinear. MLlib's L-BFGS needs well over a hundred passes on
     such data, so the Hessian is summed along with the gradient and about six passes suffice.

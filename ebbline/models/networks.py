@@ -21,8 +21,8 @@ from ebbline.runtime import concurrently
 class Network:
     """A multilayer perceptron in which churners weigh as much as stayers in total.
 
-    MLlib's perceptron takes no weights, so a row is repeated as often as it weighs, and a seeded
-    draw settles the fraction.
+    MLlib's perceptron takes no weights, so a row of the smaller class is repeated as often as it
+    weighs, and a seeded draw settles the fraction.
     """
 
     hidden: Sequence[int] = (128, 64)
@@ -30,7 +30,8 @@ class Network:
     seed: int = SEED
 
     def fit(self, examples: DataFrame) -> Classifier:
-        weight = ClassSizes.of(examples).churner_weight()
+        sizes = ClassSizes.of(examples)
+        weight = f"{max(sizes)} / IF(churn = 1, {sizes.churners}, {sizes.stayers})"
         copies = f"int(floor({weight} + {seeded_share(self.seed, 'copies', 'user_id')}))"
         return Classifier(self.fit_classes(examples, "churn", 2, copies))
 

@@ -9,14 +9,23 @@ from pyspark.sql import DataFrame
 from ebbline.models.base import Classifier, ClassSizes, fit_estimator, weighted
 from ebbline.operators.sampling import SEED
 
-# MLlib grows no deeper; a tree of this depth can have a billion leaves.
+# MLlib grows no deeper.
 UNLIMITED_DEPTH = 30
 
+_MOST_LEAVES = 1 << 13
+
+
+def _smallest_leaf_share(depth: int) -> float:
+    """A model is sent to every task, so a deep tree must not keep growing with the users."""
+    return 1 / _MOST_LEAVES if 2**depth > _MOST_LEAVES else 0.0
+
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. Without ``bootstrap`` every tree sees all users, and the trees differ only
-    in the features drawn as split candidates.
+    """A random forest.
+
+    Without ``bootstrap`` every tree sees all users, and the trees differ only in the features
+    drawn as split candidates.
     """
 
     trees: int = 100
@@ -37,6 +46,7 @@ class Forest:
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.leaf_size,
+            minWeightFractionPerNode=_smallest_leaf_share(self.depth),
             bootstrap=self.bootstrap,
             maxBins=self.bins,
             featureSubsetStrategy="sqrt",
@@ -67,6 +77,7 @@ class Boosting:
             maxDepth=self.depth,
             stepSize=self.rate,
             minInstancesPerNode=self.leaf_size,
+            minWeightFractionPerNode=_smallest_leaf_share(self.depth),
             subsamplingRate=self.row_share,
             featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
             maxBins=self.bins,

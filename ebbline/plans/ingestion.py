@@ -8,7 +8,7 @@ from ebbline.features.lifetime import lifetime_features
 from ebbline.functions.formulas import derive, summarize
 from ebbline.operators.joins import join_lookup
 from ebbline.runtime import materialize, small_table
-from ebbline.sources.feed import check_feed, rejected_rows, usable_events
+from ebbline.sources.feed import check_feed, rejected_rows, unknown_events, usable_events
 from ebbline.sources.outputs import JobOutput
 from ebbline.sources.tables import read_export, read_log, read_table
 from ebbline.sources.versioned import AppendTable, KeyedTable
@@ -86,11 +86,8 @@ def _merge(spark: SparkSession, log: str, feed: str, out: JobOutput) -> AppendTa
     version = events.versions()[-1] + 1
 
     usable = usable_events(checked)
-    # Asking the log which of the delivered ids it has spares it a shuffle when those are few.
-    stored_ids = events.read().select("event_id")
-    known = join_lookup(stored_ids, usable.select("event_id"), ["event_id"], "left_semi").distinct()
     rejected = AppendTable(spark, out.path("rejected")).write(version, rejected_rows(checked))
-    added = events.write(version, usable.join(known, "event_id", "left_anti")).count()
+    added = events.write(version, unknown_events(usable, events.read())).count()
 
     counts = {"added": added, "skipped": usable.count() - added, "rejected": rejected.count()}
     out.report("merge", small_table(spark, [[*counts.values()]], dict.fromkeys(counts, "bigint")))

@@ -15,7 +15,10 @@ _FEATURES = list(LIFETIME_FEATURES)
 
 def _unpivoted_sql(columns: Sequence[str]) -> str:
     values = ", ".join(f"{name}::DOUBLE" for name in columns)
-    return f"SELECT *, unnest({list(columns)}) AS feature, unnest([{values}]) AS x FROM {{users}}"
+    return f"""
+    SELECT *, unnest({list(columns)}) AS feature, unnest([{values}]) AS x
+    FROM (SELECT * FROM {{users}} UNION ALL BY NAME SELECT NULL AS user_id)
+    """
 
 
 _VALUES_SQL = _unpivoted_sql(NUMERIC_FEATURES)
@@ -32,7 +35,7 @@ def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DESCRIBE_FEATURES_SQL = f"""
-SELECT feature, count(x) AS filled, count(*) - count(x) AS nulls, avg(x) AS mean,
+SELECT feature, count(x) AS filled, count(user_id) - count(x) AS nulls, avg(x) AS mean,
        stddev_samp(x) AS std, min(x) AS min_value, quantile_cont(x, 0.25) AS q25,
        median(x) AS median, quantile_cont(x, 0.75) AS q75, max(x) AS max_value,
        count(DISTINCT x) < 2 AS is_constant
@@ -101,16 +104,11 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlation_matrix(users, [*_FEATURES, "churn"])
 
 
-_VARIABLES = [*_FEATURES, "churn"]
 CORRELATION_MATRIX_SQL = f"""
-WITH cells AS (
-    SELECT user_id::VARCHAR AS user_id, feature, x
-    FROM ({_unpivoted_sql(_VARIABLES).format(users=_CODED_SQL)})
-    UNION ALL SELECT 'keeps every pair', unnest({_VARIABLES}), NULL
-)
+WITH cells AS ({_unpivoted_sql([*_FEATURES, "churn"]).format(users=_CODED_SQL)})
 SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.x + b.x) AS users,
        if(isfinite(corr(a.x, b.x)), corr(a.x, b.x), NULL) AS correlation
-FROM cells a JOIN cells b USING (user_id) GROUP BY a.feature, b.feature
+FROM cells a JOIN cells b ON a.user_id IS NOT DISTINCT FROM b.user_id GROUP BY a.feature, b.feature
 """
 
 

@@ -1,11 +1,13 @@
 """Checking raw deliveries of events before they enter the log."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ebbline import schema
 from ebbline.functions.clock import from_epoch_millis
 from ebbline.functions.events import parse_account
 from ebbline.functions.formulas import derive
+from ebbline.operators.joins import join_lookup
 
 _STATUS = """
     CASE WHEN user_id IS NULL THEN 'bad_user'
@@ -39,3 +41,16 @@ def rejected_rows(checked: DataFrame) -> DataFrame:
     """The other rows as they were delivered, with the reason, ready to be repaired and resent."""
     delivered = checked.drop("user_id").withColumnRenamed("raw_user_id", "user_id")
     return delivered.where("status != 'ok'").select(*schema.FEED, "status")
+
+
+def unknown_events(delivered: DataFrame, log: DataFrame) -> DataFrame:
+    """The (materialized) delivered events whose id the log does not have.
+
+    The log is asked which of the delivered ids it knows. That skips its files outside their range,
+    and spares it a shuffle when they are few.
+    """
+    ids = delivered.select("event_id")
+    lowest, highest = ids.selectExpr("min(event_id)", "max(event_id)").first()
+    in_range = log.select("event_id").where(F.col("event_id").between(lowest, highest))
+    known = join_lookup(in_range, ids, ["event_id"], "left_semi").distinct()
+    return delivered.join(known, "event_id", "left_anti")

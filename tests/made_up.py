@@ -92,6 +92,10 @@ def odd_events(seed: int = 1, users: range = range(-2, 40), count: int = 1500) -
     rows.append(event(next(ids), users.stop + 1, page=schema.CHURN_PAGE, **blank))
     rows += [event(next(ids), users.stop + 2, ts=START) for _ in range(3)]
     rows += [event(extreme, users.stop + 3, ts=START) for extreme in (2**63 - 1, -(2**63))]
+    for steady_churner in range(users.stop + 4, users.stop + 8):
+        times = [START + step * timedelta(hours=12) for step in range(rng.randint(24, 40))]
+        rows += [event(next(ids), steady_churner, ts=ts) for ts in times]
+        rows[-1]["page"] = schema.CHURN_PAGE
     rows += rng.choices(rows, k=count // 10)
     rng.shuffle(rows)
     return rows

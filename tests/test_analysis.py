@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from ebbline import schema
-from ebbline.analysis import change_points, correlation, matching, statistics
+from ebbline.analysis import change_points, correlation, matching, profiling, statistics
 from ebbline.queries import profiles
 from ebbline.queries import statistics as cohort_queries
 from ebbline.queries.folder import Tables
@@ -41,6 +41,11 @@ def test_label_correlation_matches_pandas(spark, folder):
     assert list(got["rank"].sort_values().index) == list(strongest_first.index)
 
 
+def test_every_feature_keeps_its_row_without_users(spark, empty_dir):
+    table = to_pandas(cohort_queries.label_correlation(spark, str(empty_dir)))
+    assert list(table.users) == [0] * 43 and not table.significant.any()
+
+
 def test_perfect_and_tiny_correlations_have_no_t_value(spark):
     users = spark.range(9).selectExpr(
         "int(id % 2) AS churn", "id % 2 * -0.3D AS perfect", "IF(id < 2, id, NULL) AS tiny"
@@ -118,6 +123,15 @@ def test_estimated_cardinalities_are_close(spark, folder):
         assert row.estimate == pytest.approx(values.nunique(), rel=0.05, abs=2)
 
 
+def test_large_cardinalities_are_close_and_unmoved_by_repeats(spark):
+    log = spark.range(0, 300_000, 1, 1).selectExpr("'train' AS split", "string(id) AS song")
+    once, repeated = (
+        to_pandas(profiling.approximate_cardinalities(rows, ["song"]), "split").estimate
+        for rows in (log, log.unionByName(log).repartition(5))
+    )
+    assert list(once) == list(repeated) == pytest.approx([0, 300_000], rel=0.02)
+
+
 def test_sketched_quartiles_are_close_in_rank(spark, folder):
     rows = profiles.approx_length_quantiles(spark, str(folder)).collect()
     assert len(rows) == 2

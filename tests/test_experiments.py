@@ -13,6 +13,8 @@ from ebbline.queries.histories import CHURN_LABELS_SQL, LIFETIME_FEATURE_JOB_SQL
 from tests import made_up
 from tests.comparing import read_csv, run_sql, to_pandas
 
+pytestmark = pytest.mark.slow
+
 SMALL_FOREST = Forest(trees=15, depth=3)
 
 

@@ -151,7 +151,7 @@ def test_slices_hold_the_features_of_the_events_before_their_cutoffs(odd_log, tm
     churn_times = to_pandas(labels.churn_labels(odd_log), "user_id").churn_ts
     churners, stayers = slices[slices.churn == 1], slices[slices.churn == 0]
     assert list(churners.slice) == [1, 2, 3] * churn_times.count()
-    assert set(churners.days_before) == set(range(1, 11))
+    assert set(churners.days_before) == set(range(1, 11)) and churners.kept.sum() >= 5
     waits = churners.user_id.map(churn_times) - churners.cutoff
     assert list(waits / timedelta(days=1)) == list(churners.days_before)
     assert list(stayers.user_id) == list(churn_times.index[churn_times.isna()])

@@ -15,6 +15,8 @@ from ebbline.queries.histories import CHURN_LABELS_SQL
 from tests import made_up
 from tests.comparing import read_csv, roc_auc, run_sql, to_pandas
 
+pytestmark = pytest.mark.slow
+
 HELD_OUT = "md5_number(user_id::VARCHAR) % 5::UHUGEINT = 0"
 
 
