@@ -60,6 +60,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Write the frame to the shared folder as Parquet, and read it back.
+
+    Like a checkpoint, the table outlives any executor. It is also read by column and has a true
+    size, so Spark broadcasts it only while it is small and splits the hot keys of a join to it.
+    """
+    spark = frame.sparkSession
+    path = new_run_folder(spark)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep the frame in executor memory for the length of an iterative computation."""
