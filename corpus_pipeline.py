@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.llm import queries
 from ebbline.llm.simhash import simhash_duplicates
-from ebbline.llm.tables import keep_once, stored
+from ebbline.llm.tables import keep_once
+from ebbline.runtime import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
