@@ -1,7 +1,7 @@
 """A bitwise language model by online logistic context mixing (Mahoney 2005).
 
-Four predictors give the odds of each bit: from the last one, two and four bytes and from the word
-so far. Their statistics are summed over the whole training corpus into one hashed table of fixed
+Three predictors give the odds of each bit: from the last two bytes, the last four, and the word so
+far. Their statistics are summed over the whole training corpus into one hashed table of fixed
 size. A mixer adds their log-odds with weights chosen by a gate, and an adaptive probability map
 refines the sum. Both start afresh in each text and learn from it while they read it, so a score
 depends on neither the other texts being scored nor the partitioning.
@@ -21,17 +21,23 @@ from ebbline.llm.texts import readable_texts
 from ebbline.llm.token_counts import SPACE, spelled
 
 # The predictors' context lengths, before the word's, and every predictor's first weight.
-_ORDERS = (1, 2, 4)
-_TRUST = np.array([0.01, 0.09, 0.35, 0.55], np.float32)
+_ORDERS = (2, 4)
+_TRUST = np.array([0.2, 0.35, 0.5], np.float32)
 _PREDICTORS = len(_TRUST)
-
-# Weights are updated after every so many bytes, which lets many texts advance in step.
-UPDATE_BYTES = 128
-_MIXER_RATE = 0.002
-_MAP_RATE = 0.01
-_MAP_LEVELS = 8
 _GATES = 8
 
+# Learning follows each stretch of a text, which lets many texts advance in step. The stretches
+# grow with what has been read, as the weights settle.
+_SHORTEST_STRETCH = 128
+_LONGEST_STRETCH = 4096
+_MIXER_RATE = 0.02
+_MAP_RATE = 0.1
+
+# The map works on the mixed log-odds rounded to these levels, and shifts each band of them.
+_LEVELS_PER_UNIT, _TOP_LEVEL = 4, 48
+_LEVELS = np.arange(-_TOP_LEVEL, _TOP_LEVEL + 1) / _LEVELS_PER_UNIT
+_BANDS = np.sign(_LEVELS) * (np.minimum(abs(_LEVELS), 7).astype(int) == np.arange(8)[:, None])
+
 _LOGIT_UNIT = 1 / 12
 _SEEN_FROM = 2
 _STRIPE_CELLS = 1 << 14
@@ -82,7 +88,7 @@ def _first_weights() -> np.ndarray:
     gates = np.arange(_GATES)
     weights = np.tile(_TRUST[:, None], _GATES)
     weights[-2:] *= np.array([gates & 1, gates >> 1 & 1], np.float32)
-    return weights / weights.sum(axis=0)
+    return weights * _TRUST.sum() / weights.sum(axis=0)
 
 
 @dataclass(frozen=True)
@@ -132,19 +138,20 @@ class ContextMixer:
         """The bits that the model needs for each of some texts of at least one byte."""
         columns, lengths = (texts.values, *_surroundings(texts)), texts.lengths
         weights = np.tile(_first_weights()[:, None, :], (1, len(texts), 1))
-        maps = np.zeros((len(texts), _MAP_LEVELS), np.float32)
-        bits, together = np.zeros(len(texts)), _BYTES_AT_ONCE // UPDATE_BYTES
-        for read in range(0, lengths.max(), UPDATE_BYTES):
-            unfinished = np.flatnonzero(lengths > read)
+        maps, bits, read = np.zeros((len(texts), len(_BANDS))), np.zeros(len(texts)), 0
+        while len(unfinished := np.flatnonzero(lengths > read)):
+            stretch = min(max(read // 3, _SHORTEST_STRETCH), _LONGEST_STRETCH)
+            together = _BYTES_AT_ONCE // stretch
             for start in range(0, len(unfinished), together):
                 rows = unfinished[start : start + together]
-                sizes = np.minimum(lengths[rows] - read, UPDATE_BYTES)
+                sizes = np.minimum(lengths[rows] - read, stretch)
                 at = np.repeat(texts.bounds[rows] + read, sizes) + places(sizes)
                 part = [column.take(at) for column in columns]
                 spent, weights[:, rows], maps[rows] = self._advance(
                     part, sizes, weights[:, rows], maps[rows]
                 )
                 bits[rows] += spent
+            read += stretch
         return bits
 
     def _advance(
@@ -163,18 +170,20 @@ class ContextMixer:
         known = self.seen.take(cells[-2:, 0] >> 4)
         gates = owners * _GATES + (known[0] + 2 * known[1] + 4 * (columns[2] >= 4).view(np.uint8))
         chosen = weights.reshape(_PREDICTORS, -1).take(gates, axis=1) * np.float32(_LOGIT_UNIT)
-        mixed = np.clip(np.einsum("pbn,pn->bn", inputs, chosen), -15, 15)
+        mixed = np.einsum("pbn,pn->bn", inputs, chosen).clip(*_LEVELS[[0, -1]].tolist())
 
-        sides = np.sign(mixed)
-        levels = np.minimum(np.abs(mixed), _MAP_LEVELS - 1).astype(np.intp) + owners * _MAP_LEVELS
-        surprise = 1 + np.exp(-mixed - sides * maps.take(levels))
-        spent = np.bincount(owners, np.log2(surprise).sum(axis=0))
+        rounded = np.rint(mixed * _LEVELS_PER_UNIT).astype(np.int32)
+        rounded += (owners * len(_LEVELS) + _TOP_LEVEL).astype(np.int32)
+        met = np.bincount(rounded.ravel(), minlength=len(sizes) * len(_LEVELS))
+        met = met.reshape(len(sizes), -1)
+        refined = 1 / (1 + np.exp(-_LEVELS - maps @ _BANDS))
+        spent = -np.vecdot(met, np.log2(refined))
 
         pulls = np.einsum("pbn,bn->pn", inputs, 1 / (1 + np.exp(mixed)))
         slopes = np.array([np.bincount(gates, pull, weights[0].size) for pull in pulls])
-        steps = np.clip(_MIXER_RATE * _LOGIT_UNIT * slopes, -0.1, 0.1).reshape(weights.shape)
-        misses = np.bincount(levels.ravel(), (sides - sides / surprise).ravel(), maps.size)
-        shifts = np.clip(_MAP_RATE * misses, -1, 1).reshape(maps.shape)
+        pace = sizes[:, None] ** -0.5
+        steps = np.clip(_MIXER_RATE * _LOGIT_UNIT * pace * slopes.reshape(weights.shape), -0.1, 0.1)
+        shifts = np.clip(_MAP_RATE * pace * ((met * (1 - refined)) @ _BANDS.T), -1, 1)
         return spent, weights + steps, np.clip(maps + shifts, -15, 15)
 
 

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.llm.domains import DomainClassifier
-from ebbline.llm.tables import stored, whole_row
+from ebbline.llm.tables import whole_row
 from ebbline.llm.texts import WORD, text_or_empty
 from ebbline.operators.joins import join_lookup
 from ebbline.operators.sampling import SEED
-from ebbline.runtime import small_table
+from ebbline.runtime import small_table, stored
 
 logger = logging.getLogger(__name__)
 

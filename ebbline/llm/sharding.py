@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.formulas import quoted
-from ebbline.llm.tables import stored, whole_row
+from ebbline.llm.tables import whole_row
 from ebbline.operators.joins import union_all
 from ebbline.operators.ordering import with_rank
 from ebbline.operators.sampling import SEED
+from ebbline.runtime import stored
 
 _CIPHER_STAGES = 6
 

@@ -1,22 +1,10 @@
-"""Intermediate tables in the shared folder, and the application of decisions to documents."""
+"""Applying decisions to documents, whatever columns those have."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.operators.joins import join_lookup
-from ebbline.runtime import new_run_folder
-
-
-def stored(frame: DataFrame) -> DataFrame:
-    """Write the frame to the shared folder as Parquet, and read it back.
-
-    Like a checkpoint, the table outlives any executor. It also has a true size, so Spark
-    broadcasts it only while it is small, and splits the hot keys of a join between two of them.
-    """
-    spark = frame.sparkSession
-    path = new_run_folder(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+from ebbline.runtime import stored
 
 
 def whole_row() -> Column:

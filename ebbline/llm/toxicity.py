@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.batches import Ragged, chunks, map_last_column
 from ebbline.llm.characters import NUMBER, class_table, code_points
-from ebbline.llm.tables import stored
 from ebbline.llm.texts import text_or_empty
 from ebbline.llm.training import ParameterMixing, labelled_sample
 from ebbline.operators.sampling import SEED
+from ebbline.runtime import stored
 
 # Beginnings of words are terms too, so that the forms of one stem share what is learned.
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
@@ -49,10 +49,10 @@ def hashed_terms(texts: pa.Array, classes: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(rows), (np.concatenate(hashes) >> 64 - _TERM_BITS).view(np.int64)
 
 
-def _distinct(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(rows << _TERM_BITS | terms)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return pairs >> _TERM_BITS, pairs & (1 << _TERM_BITS) - 1
+def _distinct(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text's terms once, with how often they occur there."""
+    pairs, counts = np.unique(rows << _TERM_BITS | terms, return_counts=True)
+    return pairs >> _TERM_BITS, pairs & (1 << _TERM_BITS) - 1, counts
 
 
 @dataclass(frozen=True)
@@ -63,37 +63,42 @@ class Terms:
     cues: int
     classes: np.ndarray
 
-    def found_in(self, texts: pa.Array) -> Ragged:
-        """The numbers of the terms that each text holds."""
+    def found_in(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
+        """The numbers of the terms that each text holds, and their inputs to the model.
+
+        A cue's input grows slowly with its count, and no length of text dilutes it. The context
+        terms of a text share a unit length.
+        """
         rows, hashes = hashed_terms(texts, self.classes)
         numbers = pd.Index(self.hashes).get_indexer(hashes)
-        rows, numbers = _distinct(rows[numbers >= 0], numbers[numbers >= 0])
-        return Ragged.of_lengths(numbers.astype(np.int32), np.bincount(rows, minlength=len(texts)))
+        known = np.flatnonzero(numbers >= 0)
+        rows, numbers, counts = _distinct(rows[known], numbers[known])
+        found = Ragged.of_lengths(numbers.astype(np.int32), np.bincount(rows, minlength=len(texts)))
+        context = numbers >= self.cues
+        shares = np.maximum(found.sums(context), 1) ** -0.5
+        inputs = np.where(context, shares[rows], 1 + np.log(counts))
+        return found, Ragged(inputs.astype(np.float32), found.bounds)
 
 
-def _forward(parameters: np.ndarray, found: Ragged, cues: int) -> tuple[np.ndarray, ...]:
-    """Each text's probability, each term's input, and each text's sums of scaled parameters.
+def _forward(parameters: np.ndarray, found: Ragged, inputs: Ragged) -> tuple[np.ndarray, ...]:
+    """Each text's probability, the terms' scaled parameters, and their sums per text.
 
-    A row of ``parameters`` is a term's weight and vector; the last row starts with the bias. A
-    cue's input is 1, so no length of text dilutes it. The context terms share a unit length.
+    A row of ``parameters`` is a term's weight and vector; the last row starts with the bias.
     """
-    context = found.values >= cues
-    shares = np.maximum(found.sums(context), 1) ** -0.5
-    inputs = np.where(context, np.repeat(shares, found.lengths), 1.0)
-    scaled = parameters[found.values] * inputs[:, None]
+    scaled = parameters.take(found.values, axis=0) * inputs.values[:, None]
     sums = found.sums(scaled)
     squares = found.sums(np.einsum("tf,tf->t", scaled[:, 1:], scaled[:, 1:]))
     log_odds = parameters[-1, 0] + sums[:, 0] + ((sums[:, 1:] ** 2).sum(axis=1) - squares) / 2
-    return np.exp(-np.logaddexp(0, -log_odds)), inputs, sums
+    return np.exp(-np.logaddexp(0, -log_odds)), scaled, sums
 
 
-def _gradient(cues: int, decay: np.ndarray, parameters: np.ndarray, batch: pa.Table) -> np.ndarray:
-    found = Ragged.of_lists(batch["terms"])
-    probability, inputs, sums = _forward(parameters, found, cues)
+def _gradient(decay: np.ndarray, parameters: np.ndarray, batch: pa.Table) -> np.ndarray:
+    found, inputs = Ragged.of_lists(batch["terms"]), Ragged.of_lists(batch["inputs"])
+    probability, scaled, sums = _forward(parameters, found, inputs)
     errors, owners = (probability - batch["label"].to_numpy()) / len(found), found.owners()
-    slopes = sums[owners] - parameters[found.values] * inputs[:, None]
+    slopes = sums.take(owners, axis=0) - scaled
     slopes[:, 0] = 1
-    slopes *= (errors[owners] * inputs)[:, None]
+    slopes *= (errors[owners] * inputs.values)[:, None]
     totals = [np.bincount(found.values, column, len(parameters)) for column in slopes.T]
     gradient = np.column_stack(totals) + decay * parameters
     gradient[-1, 0] = errors.sum()
@@ -117,7 +122,7 @@ class ToxicityModel:
         def toxicity(texts: pa.Array) -> pa.Array:
             parts = chunks([pa.record_batch({"text": texts})])
             found = (self.terms.found_in(part["text"]) for part in parts)
-            scores = [_forward(self.parameters, terms, self.terms.cues)[0] for terms in found]
+            scores = [_forward(self.parameters, *terms)[0] for terms in found]
             return pa.array(np.concatenate([np.empty(0), *scores]))
 
         return toxicity(F.make_valid_utf8(text_or_empty(text)))
@@ -134,7 +139,7 @@ class FactorizationMachine:
     Attributes:
         max_examples: The bound on the labelled documents that are fitted on.
         max_cues: The most terms chosen for being at least twice as common in toxic texts.
-        min_evidence: The G statistic that a cue needs, lest chance words be learned by heart.
+        min_evidence: The G statistic that a cue needs. One chance term in 1,000 has the default.
         context_terms: How many of the most common other terms take part as well.
         factors: The length of a term's vector. With 0 the model is additive.
         weight_penalty: The L2 penalty on the weights, against the summed log loss.
@@ -143,11 +148,11 @@ class FactorizationMachine:
 
     max_examples: int = 50_000
     max_cues: int = 16_384
-    min_evidence: float = 15.0
+    min_evidence: float = 10.83
     context_terms: int = 1_024
     factors: int = 8
-    weight_penalty: float = 0.05
-    factor_penalty: float = 1.0
+    weight_penalty: float = 0.02
+    factor_penalty: float = 2.0
     optimizer: ParameterMixing = ParameterMixing(rate=0.1)
     seed: int = SEED
 
@@ -166,13 +171,15 @@ class FactorizationMachine:
 
         terms = self._choose_terms(sample, clean, toxic)
         examples = map_last_column(
-            sample, lambda texts: [terms.found_in(texts).to_lists()], "terms array<int>"
+            sample,
+            lambda texts: [part.to_lists() for part in terms.found_in(texts)],
+            "terms array<int>, inputs array<float>",
         )
         shape = (len(terms.hashes) + 1, 1 + self.factors)
         start = np.random.default_rng(self.seed).normal(0, 0.01, shape)
         start[:, 0], start[-1, 0] = 0, math.log(toxic / clean)
         penalties = np.array([self.weight_penalty] + [self.factor_penalty] * self.factors)
-        gradient = partial(_gradient, terms.cues, penalties / (clean + toxic))
+        gradient = partial(_gradient, penalties / (clean + toxic))
         return ToxicityModel(terms, self.optimizer.minimize(stored(examples), start, gradient))
 
     def _choose_terms(self, sample: DataFrame, clean: int, toxic: int) -> Terms:
