@@ -205,5 +205,5 @@ def _sum_stripe(
             planes = np.frombuffer(pa.decompress(packed, 4 * _STRIPE_CELLS, "zstd"), np.uint8)
             total += planes.reshape(4, -1).T.ravel().view(np.uint32)
     seen = total.reshape(-1, 16).sum(axis=1) >= _SEEN_FROM
-    row = {"stripe": key[0].as_py(), "logits": _path_logits(total).tobytes(), "seen": seen.tobytes()}
-    yield pa.RecordBatch.from_pylist([row])
+    tables = {"logits": _path_logits(total).tobytes(), "seen": seen.tobytes()}
+    yield pa.RecordBatch.from_pylist([{"stripe": key[0].as_py(), **tables}])

@@ -19,9 +19,8 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     filled = [text_or_empty(name).alias(name) for name in ("role", "text")]
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     numbered = turns.select("conv_id", "turn", *filled).withColumn("id", F.row_number().over(order))
-    return numbered.selectExpr(
-        "conv_id", "id AS message_id", "nullif(id - 1, 0) AS parent_id", "role", "text", "0D AS score"
-    )
+    ids = ("conv_id", "id AS message_id", "nullif(id - 1, 0) AS parent_id")
+    return numbered.selectExpr(*ids, "role", "text", "0D AS score")
 
 
 def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:

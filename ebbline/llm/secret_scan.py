@@ -29,7 +29,7 @@ KINDS = (*DETECTORS, UNSCANNED)
 _WORTH_SCANNING = "|".join(
     [*(pattern for pattern, _ in DETECTORS.values()), PERCENT_ESCAPE, UNICODE_ESCAPE, BASE64_RUN]
 )
-_FINDINGS = "findings array<struct<kind: string, start: bigint, end: bigint, layers: array<string>>>"
+_FINDINGS = "findings array<struct<kind string, start bigint, end bigint, layers array<string>>>"
 
 
 def scan_secrets(documents: DataFrame, max_expansion: int = 1 << 24) -> DataFrame:

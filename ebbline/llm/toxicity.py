@@ -187,7 +187,7 @@ class FactorizationMachine:
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches):
-                rows, hashes = _distinct(*hashed_terms(chunk["text"], classes))
+                rows, hashes, _ = _distinct(*hashed_terms(chunk["text"], classes))
                 numbers, terms = pd.factorize(hashes)
                 cells = 2 * numbers + chunk["label"].to_numpy()[rows]
                 counts = np.bincount(cells, minlength=2 * len(terms))

@@ -27,7 +27,7 @@ def labelled_sample(
     known = labels.select("doc_id", "label").dropna()
     present = known.join(documents.select("doc_id"), "doc_id", "left_semi")
     drawn = present.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "label").limit(max_examples)
-    texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    texts = documents.select("doc_id", "text").join(F.broadcast(stored(drawn)), "doc_id")
     distinct = readable_texts(texts, "label").distinct()
     return stored(distinct.select(F.xxhash64(F.lit(seed), "label", "text").alias("draw"), "*"))
 
