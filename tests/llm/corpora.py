@@ -53,7 +53,8 @@ def documents(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
 
 
 def with_clashing_columns(frame: DataFrame) -> DataFrame:
-    return frame.withColumns({name: F.lit("other") for name in CLASHING if name not in frame.columns})
+    free = [name for name in CLASHING if name not in frame.columns]
+    return frame.withColumns(dict.fromkeys(free, F.lit("other")))
 
 
 def folded(text: str | None) -> bytes:

@@ -68,7 +68,8 @@ def test_odd_documents_encode_with_offsets_and_decode_again(spark, ranks):
         expected[doc_id, str(ids), str(offsets), (text or "").encode()] += 1
 
     encoded = bpe.encode(documents(spark, rows), ranks, round_trip=True)
-    assert Counter((i, str(ids), str(at), data) for i, ids, at, data in encoded.collect()) == expected
+    found = Counter((i, str(ids), str(at), data) for i, ids, at, data in encoded.collect())
+    assert found == expected
     decoded = Counter((i, str(at), data) for i, at, data in bpe.decode(encoded, ranks).collect())
     assert decoded == {(i, at, data): count for (i, _, at, data), count in expected.items()}
     assert bpe.decode(bpe.encode(documents(spark, []), ranks), ranks).collect() == []

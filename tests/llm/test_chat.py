@@ -101,11 +101,11 @@ def test_hostile_turns_read_back_unchanged(spark):
     turns = small_table(spark, rows, {"conv_id": "bigint", "turn": "bigint", **SAID})
     text, spans = F.col("text"), F.col("loss_spans")
     formatted = format_reply_trees(as_reply_chains(with_clashing_columns(turns)))
-    read = formatted.select("conv_id", text, read_turns(text), read_loss_texts(text, spans)).collect()
+    read = formatted.select("conv_id", text, read_turns(text), read_loss_texts(text, spans))
 
     filled = sorted((c, 9 if t is None else t, role or "", said or "") for c, t, role, said in rows)
-    assert len(read) == 81
-    for conv_id, whole, read_back, trained in read:
+    assert len(conversations := read.collect()) == 81
+    for conv_id, whole, read_back, trained in conversations:
         given = [row[2:] for row in filled if row[0] == conv_id]
         assert read_back == given and whole.count("<|") == 2 * len(given)
         assert trained == [said for role, said in given if role == "assistant"]

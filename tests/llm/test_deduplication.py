@@ -70,7 +70,7 @@ def drifting_copies() -> list[tuple[int, str]]:
 
 
 @pytest.mark.parametrize(("size", "radius", "task_rows"), [(3, 2, 1000), (5, 4, 30)])
-def test_simhash_groups_are_those_of_all_pairs(spark_at_scale, monkeypatch, size, radius, task_rows):
+def test_simhash_groups_match_all_pairs(spark_at_scale, monkeypatch, size, radius, task_rows):
     monkeypatch.setattr(simhash, "_PANEL_ROWS", 64)
     rows = [*ODD, *drifting_copies()]
     prints = {text: fingerprint(text, size) for _, text in rows}
