@@ -2,11 +2,13 @@
 
 import math
 import threading
+from collections import ChainMap, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Protocol
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -14,13 +16,13 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.formulas import number
 from ebbline.operators.sampling import FOLDS, SEED, stratified_folds, stratified_split
-from ebbline.runtime import CONCURRENT_JOBS, materialize, shared_folder
+from ebbline.runtime import CONCURRENT_JOBS, concurrently, materialize, shared_folder
 
 # Partition sizes of a training table, in rows. Fits make hundreds of passes, so a task must be
 # worth its launch; and MLlib caches a binned copy of each partition, so it must not be huge.
 _SMALLEST_PARTITION = 500
-_SMALLEST_LIGHT_PARTITION = 15_000
 _LARGEST_PARTITION = 250_000
+_PARTITIONS_WHEN_SMALL = 8
 
 # Ensembles fit their members inside folds that already run side by side. Every running fit caches
 # its own copy of the data, so their number is limited here rather than at each level.
@@ -38,7 +40,10 @@ class Scorer(Protocol):
 
 
 class Learner(Protocol):
-    """The settings of a model."""
+    """The settings of a model.
+
+    A class that can share passes among fits also has ``fit_together``, which works as ``fit_all``.
+    """
 
     def fit(self, examples: DataFrame) -> Scorer:
         """Fit on rows of ``user_id``, ``churn`` and a ``features`` vector."""
@@ -57,14 +62,20 @@ class ClassSizes(NamedTuple):
     @classmethod
     def of(cls, examples: DataFrame) -> "ClassSizes":
         """Count the classes, and fail unless there are both."""
-        sizes = cls(*examples.selectExpr("count_if(churn = 0)", "count_if(churn = 1)").first())
-        if not all(sizes):
-            raise SingleClassError(f"training needs both classes, but has {sizes}")
-        return sizes
+        return cls.of_subsets(examples, ["true"])[0]
 
-    def light_tasks(self) -> int:
-        """The most tasks worth launching for a pass that does little work per row."""
-        return max(sum(self) // _SMALLEST_LIGHT_PARTITION, 1)
+    @classmethod
+    def of_subsets(cls, examples: DataFrame, subsets: Sequence[str]) -> list["ClassSizes"]:
+        """The same, in one pass, for the rows that meet each of several conditions."""
+        counts = [
+            f"array(count_if(churn = 0 AND ({subset})), count_if(churn = 1 AND ({subset})))"
+            for subset in subsets
+        ]
+        found = [cls(*pair) for pair in examples.selectExpr(*counts).first()]
+        for sizes in found:
+            if not all(sizes):
+                raise SingleClassError(f"training needs both classes, but has {sizes}")
+        return found
 
     def balanced_weight(self) -> str:
         """Weights with mean 1 that give both classes the same total."""
@@ -81,14 +92,14 @@ def training_table(vectors: DataFrame, *steps: Callable[[DataFrame], DataFrame])
 
     ``steps`` add columns such as folds. Rows are placed and ordered by user, because MLlib's
     seeded sampling follows row positions: the same users then give the same model whatever the
-    layout of the input files.
+    layout of the input files and the size of the cluster.
     """
     table = materialize(vectors)
     rows = sum(ClassSizes.of(table))
     for step in steps:
         table = step(table)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, rows // _SMALLEST_PARTITION), math.ceil(rows / _LARGEST_PARTITION))
+    few = min(_PARTITIONS_WHEN_SMALL, rows // _SMALLEST_PARTITION)
+    partitions = max(few, math.ceil(rows / _LARGEST_PARTITION))
     order = [name for name in ("user_id", "slice") if name in vectors.columns]
     return materialize(table.repartition(partitions, "user_id").sortWithinPartitions(*order))
 
@@ -109,6 +120,32 @@ def weighted(examples: DataFrame, weight: str) -> DataFrame:
     return examples.select("features", label, F.expr(f"double({weight}) AS weight"))
 
 
+def fit_all(
+    learners: Sequence[Learner], examples: DataFrame, subsets: Sequence[str]
+) -> list[list[Scorer]]:
+    """Per learner, its model for each subset: a condition on the examples, such as on folds."""
+    spark = examples.sparkSession
+
+    def fit_team(team: list[int]) -> dict[int, list[Scorer]]:
+        first = learners[team[0]]
+        if hasattr(first, "fit_together"):
+            models = first.fit_together([learners[place] for place in team], examples, subsets)
+        else:
+            models = [concurrently(spark, first.fit, map(examples.where, subsets))]
+        return dict(zip(team, models, strict=True))
+
+    fitted = ChainMap(*concurrently(spark, fit_team, teams(learners)))
+    return [fitted[place] for place in range(len(learners))]
+
+
+def teams(learners: Sequence[Learner]) -> list[list[int]]:
+    """The places of the learners, grouped where they can be fitted together."""
+    grouped = defaultdict(list)
+    for place, learner in enumerate(learners):
+        grouped[type(learner) if hasattr(learner, "fit_together") else place].append(place)
+    return list(grouped.values())
+
+
 def fit_estimator[Fitted: Model](estimator: Estimator[Fitted], rows: DataFrame) -> Fitted:
     """Fit an MLlib estimator, letting it checkpoint long lineages to the shared folder."""
     shared_folder(rows.sparkSession)
@@ -122,6 +159,10 @@ class Classifier:
 
     model: Model
 
+    def importances(self) -> np.ndarray:
+        """For a model of trees, each feature's share of the impurity reduction."""
+        return self.model.featureImportances.toArray()
+
     def score(self, frame: DataFrame, into: str = "score") -> DataFrame:
         probability = vector_to_array("probability")[1].alias(into)
         return self.model.transform(frame).select(*frame.columns, probability)

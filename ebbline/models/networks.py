@@ -39,12 +39,15 @@ class Network:
         self, examples: DataFrame, label: str, classes: int, copies: str = "1"
     ) -> PipelineModel:
         """Scaling and network for a label formula with values from 0 to ``classes - 1``."""
-        scaler = StandardScaler(inputCol="features", outputCol="_centred", withMean=True)
+        scaler = StandardScaler(
+            inputCol="features", outputCol="_centred", withMean=True, withStd=False
+        )
         centring = scaler.fit(examples)
         rows, inputs = examples.count(), centring.mean.size
-        # The scaler divides by the sample deviation; this factor makes that the population one.
-        correction = ElementwiseProduct(
-            scalingVec=[math.sqrt(rows / max(rows - 1, 1))] * inputs,
+        # MLlib would divide by the sample deviation, and zero an input that was constant.
+        deviations = centring.std.toArray() * math.sqrt((rows - 1) / rows)
+        scaling = ElementwiseProduct(
+            scalingVec=[1 / (deviation or 1) for deviation in deviations],
             inputCol="_centred",
             outputCol="_standardised",
         )
@@ -55,10 +58,10 @@ class Network:
             seed=self.seed,
         )
         repeated = derive(
-            correction.transform(centring.transform(examples)),
+            scaling.transform(centring.transform(examples)),
             {"label": f"explode(array_repeat(double({label}), {copies}))"},
         )
-        return PipelineModel([centring, correction, fit_estimator(perceptron, repeated)])
+        return PipelineModel([centring, scaling, fit_estimator(perceptron, repeated)])
 
 
 @dataclass(frozen=True)

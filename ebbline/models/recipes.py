@@ -1,18 +1,13 @@
-"""The model settings that the jobs use, in a full and a quick edition.
-
-MLlib runs one Spark job per level of every boosted tree, at a fixed cost of around a tenth of a
-second however small the table. ``FULL`` is the default of every job. ``QUICK`` is for exploring
-and testing: it boosts a few shallow trees with larger steps, draws fewer settings in the search,
-and enters smaller ensembles in model selection.
-"""
+"""The model settings that the jobs use."""
 
 from dataclasses import dataclass, replace
 
 from ebbline.models.adaboost import AdaBoost
 from ebbline.models.base import Learner
+from ebbline.models.boosting import Boosting, EarlyStopping
 from ebbline.models.ensembles import BalancedForest, Blend, Stack
 from ebbline.models.search import RandomSearch
-from ebbline.models.trees import UNLIMITED_DEPTH, Boosting, EarlyStopping, Forest
+from ebbline.models.trees import Forest
 from ebbline.operators.decisions import BLEND_WEIGHTS
 
 FOREST = Forest(trees=100, depth=10)
@@ -79,7 +74,8 @@ FULL = Recipes(
         grid={
             "rate": (0.01, 0.05, 0.1),
             "rounds": (100, 200, 300),
-            "depth": (5, 10, 15, UNLIMITED_DEPTH),
+            "depth": (5, 10, 15, None),
+            "leaves": (15, 31, 63, 127),
             "leaf_size": (10, 20, 50),
             "row_share": (0.7, 0.8, 0.9, 1.0),
             "feature_share": (0.7, 0.8, 0.9, 1.0),
@@ -87,20 +83,3 @@ FULL = Recipes(
         draws=30,
     ),
 )
-
-QUICK = Recipes(
-    blend_booster=replace(FULL.blend_booster, rounds=20, depth=4, rate=0.15),
-    blend_forest=FULL.blend_forest,
-    booster=Boosting(rounds=6, depth=3, rate=0.3),
-    stack_booster=Boosting(rounds=3, depth=2, rate=0.5),
-    stack_forest=Forest(trees=20, depth=4),
-    randomized_trees=Forest(trees=25, depth=8, bootstrap=False),
-    balanced_forest=BalancedForest(Forest(trees=30, depth=6), samples=2),
-    adaboost=AdaBoost(rounds=10, rate=0.5),
-    early_stopping=EarlyStopping(replace(FULL.early_stopping.booster, rounds=40, rate=0.1), 10),
-    search=replace(
-        FULL.search,
-        grid={**FULL.search.grid, "rate": (0.2, 0.3, 0.4), "rounds": (5, 10), "depth": (2, 3, 4)},
-        draws=8,
-    ),
-)

@@ -10,10 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ebbline.features.labels import log_end
-from ebbline.functions.clock import DAY, elapsed
 from ebbline.functions.formulas import Formulas, derive, named, number, quoted, summarize
 from ebbline.models.newton import Expansion, minimize
 from ebbline.operators.ordering import running_totals
@@ -23,12 +20,6 @@ from ebbline.runtime import materialize
 _BLOCKS_PER_DAY = 96
 
 
-def with_durations(labels: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``duration``: days from the first event to the churn, or to the end of the log."""
-    ended = labels.withColumn("_end", F.coalesce("churn_ts", log_end(events)))
-    return derive(ended, {"duration": elapsed("first_ts", "_end", DAY)}).drop("_end")
-
-
 @dataclass(frozen=True)
 class ProportionalHazards:
     """Coefficients around the mean covariates, and the centred users behind the baseline hazard."""
@@ -58,12 +49,28 @@ class ProportionalHazards:
 
     def predict(self, users: DataFrame, horizon: int) -> DataFrame:
         """Per user, ``relative_hazard`` and ``survival_<horizon>``, the chance to last."""
-        centred = users.select("user_id", *named(_centring(self.covariates, self.means)))
-        hazards = centred.selectExpr(
-            "user_id", f"exp({_predictor(self.coefficients)}) AS relative_hazard"
-        )
         survival = f"exp(-{number(self.baseline_hazard(horizon))} * relative_hazard)"
-        return derive(hazards, {f"survival_{horizon}": survival})
+        return derive(self._relative_hazards(users), {f"survival_{horizon}": survival})
+
+    def predict_each(self, users: DataFrame) -> DataFrame:
+        """Per user, ``survival``: the chance to last the user's own ``horizon_days``.
+
+        The users are sorted in among the steps of the baseline hazard, and a running total of the
+        steps gives each the hazard so far. Neither side is collected or broadcast.
+        """
+        risk_sets = _risk_sets(self.fitted_users, self.coefficients, {"s": "1"}, {})
+        steps = risk_sets.selectExpr("duration AS horizon_days", "churned / s AS step")
+        asked = self._relative_hazards(users, "horizon_days")
+        merged = materialize(asked.unionByName(steps, allowMissingColumns=True))
+        totals = running_totals(merged, ["horizon_days", "user_id"], {"hazard": "nvl(step, 0)"})
+        return totals.where("user_id IS NOT NULL").selectExpr(
+            "user_id", "horizon_days", "exp(-hazard * relative_hazard) AS survival"
+        )
+
+    def _relative_hazards(self, users: DataFrame, *carried: str) -> DataFrame:
+        centred = users.select("user_id", *carried, *named(_centring(self.covariates, self.means)))
+        hazard = f"exp({_predictor(self.coefficients)}) AS relative_hazard"
+        return centred.selectExpr("user_id", *carried, hazard)
 
 
 def _centring(covariates: Sequence[str], means: Sequence[float]) -> Formulas:

@@ -1,9 +1,8 @@
-"""Random forests and gradient-boosted trees."""
+"""Random forests."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 
 from ebbline.models.base import Classifier, ClassSizes, fit_estimator, weighted
@@ -12,20 +11,14 @@ from ebbline.operators.sampling import SEED
 # MLlib grows no deeper.
 UNLIMITED_DEPTH = 30
 
-_MOST_LEAVES = 1 << 13
-
-
-def _smallest_leaf_share(depth: int) -> float:
-    """A model is sent to every task, so a deep tree must not keep growing with the users."""
-    return 1 / _MOST_LEAVES if 2**depth > _MOST_LEAVES else 0.0
-
 
 @dataclass(frozen=True)
 class Forest:
     """A random forest.
 
     Without ``bootstrap`` every tree sees all users, and the trees differ only in the features
-    drawn as split candidates.
+    drawn as split candidates. Deep trees keep growing with the users; ``leaf_share``, the least
+    share of the weight in a leaf, can bound them.
     """
 
     trees: int = 100
@@ -34,6 +27,7 @@ class Forest:
     balanced: bool = True
     bootstrap: bool = True
     bins: int = 32
+    leaf_share: float = 0.0
     seed: int = SEED
 
     def fit(self, examples: DataFrame) -> Classifier:
@@ -46,7 +40,7 @@ class Forest:
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.leaf_size,
-            minWeightFractionPerNode=_smallest_leaf_share(self.depth),
+            minWeightFractionPerNode=self.leaf_share,
             bootstrap=self.bootstrap,
             maxBins=self.bins,
             featureSubsetStrategy="sqrt",
@@ -55,84 +49,3 @@ class Forest:
             seed=self.seed,
         )
         return Classifier(fit_estimator(forest, weighted(examples, weight)))
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """Gradient-boosted trees on log loss."""
-
-    rounds: int = 100
-    depth: int = 6
-    rate: float = 0.1
-    leaf_size: int = 1
-    row_share: float = 1.0
-    feature_share: float = 1.0
-    balanced: bool = False
-    bins: int = 32
-    seed: int = SEED
-
-    def fit(self, examples: DataFrame) -> Classifier:
-        booster = GBTClassifier(
-            maxIter=self.rounds,
-            maxDepth=self.depth,
-            stepSize=self.rate,
-            minInstancesPerNode=self.leaf_size,
-            minWeightFractionPerNode=_smallest_leaf_share(self.depth),
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
-            maxBins=self.bins,
-            weightCol="weight",
-            seed=self.seed,
-        )
-        sizes = ClassSizes.of(examples)
-        rows = weighted(examples, self.weight(sizes)).coalesce(sizes.light_tasks())
-        return Classifier(fit_estimator(booster, rows))
-
-    def weight(self, sizes: ClassSizes) -> str:
-        """The formula for a row's weight when fitting on classes of these sizes."""
-        return sizes.churner_weight() if self.balanced else "1"
-
-
-@dataclass(frozen=True)
-class EarlyStopping:
-    """Boosting that stops once ``patience`` further trees have not lowered the validation loss."""
-
-    booster: Boosting = Boosting(
-        rounds=500,
-        depth=5,
-        rate=0.05,
-        leaf_size=20,
-        row_share=0.8,
-        feature_share=0.8,
-        balanced=True,
-    )
-    patience: int = 50
-
-    def fit(self, examples: DataFrame, validation: DataFrame) -> tuple[Classifier, int]:
-        """The booster cut at its best tree, and the number of trees kept.
-
-        MLlib's own stopping has no patience, and a fit cannot be continued. But a longer fit with
-        the same seed starts with the same trees, so the length doubles until the stop lies inside.
-        """
-        held_out = weighted(validation, self.booster.weight(ClassSizes.of(examples)))
-        length = self.patience
-        while True:
-            length = min(2 * length, self.booster.rounds)
-            fitted = replace(self.booster, rounds=length).fit(examples)
-            kept = best_length(fitted.model.evaluateEachIteration(held_out), self.patience)
-            if length - kept >= self.patience or length == self.booster.rounds:
-                break
-        if kept < length:
-            fitted = replace(self.booster, rounds=kept).fit(examples)
-        return fitted, kept
-
-
-def best_length(losses: Sequence[float], patience: int) -> int:
-    """The number of trees with the lowest loss seen before the patience runs out."""
-    best = 0
-    for place, loss in enumerate(losses):
-        if loss < losses[best]:
-            best = place
-        elif place - best >= patience:
-            break
-    return best + 1

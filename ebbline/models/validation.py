@@ -5,15 +5,15 @@ Every model is fitted once per fold, and all metrics come from the same out-of-f
 
 import itertools
 import logging
+from collections import defaultdict
 from collections.abc import Mapping
 from contextlib import ExitStack
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.functions.formulas import sigmoid
-from ebbline.models.base import Learner
+from ebbline.models.base import Learner, Scorer, fit_all, teams
 from ebbline.models.discriminant import Discriminant, power_sums, with_log_odds
 from ebbline.operators.joins import union_all
 from ebbline.operators.metrics import METRIC_COLUMNS, fold_summary
@@ -42,41 +42,49 @@ def holdout_scores(learner: Learner, examples: DataFrame) -> DataFrame:
 
 def out_of_fold_scores(learner: Learner, examples: DataFrame) -> DataFrame:
     """Score every user with a model that was fitted on the other folds."""
-    score_fold = partial(_score_fold, Trial(learner, examples))
     with cached(examples):
-        return union_all(concurrently(examples.sparkSession, score_fold, _folds(examples)))
+        return _out_of_fold([learner], examples, _folds(examples))[0]
 
 
-def compare_models(trials: Mapping[tuple, Trial], labels: Layout) -> DataFrame:
-    """One row per trial: its key under the ``labels`` columns, its metrics and an ``error``.
+def compare_models(
+    trials: Mapping[tuple, Trial], labels: Layout, tolerate_failures: bool = False
+) -> DataFrame:
+    """One row per trial: its key under the ``labels`` columns, and its metrics.
 
-    A trial that fails does not stop the others. It keeps its row, with null metrics.
+    A fit that fails raises its error. With ``tolerate_failures`` its trial keeps its row instead,
+    with null metrics and the cause in a further column, ``error``.
     """
-    entries = list(trials.values())
-    tables = {id(trial.examples): trial.examples for trial in entries}
+    entries, by_table, errors = list(trials.values()), defaultdict(list), {}
     spark = entries[0].examples.sparkSession
-    errors: dict[int, str] = {}
+    for place, trial in enumerate(entries):
+        by_table[id(trial.examples)].append(place)
 
-    def attempt(task: tuple[int, int]) -> DataFrame | None:
-        place, fold = task
+    def validate(team: list[int]) -> list[DataFrame]:
+        examples, learners = entries[team[0]].examples, [entries[place].learner for place in team]
         try:
-            scores = _score_fold(entries[place], fold)
+            scores = _out_of_fold(learners, examples, folds[id(examples)])
         except Exception as error:
-            logger.warning("%s failed in fold %d", list(trials)[place], fold, exc_info=True)
-            errors[place] = _describe(error)
-            return None
-        return scores.selectExpr(f"{place} AS trial", "fold", "churn", "score")
+            if not tolerate_failures:
+                raise
+            if len(team) > 1:
+                return [frame for place in team for frame in validate([place])]
+            logger.warning("%s failed", list(trials)[team[0]], exc_info=True)
+            errors[team[0]] = _describe(error)
+            return []
+        return [
+            frame.selectExpr(f"{place} AS trial", "fold", "churn", "score")
+            for place, frame in zip(team, scores, strict=True)
+        ]
 
     with ExitStack() as caches:
-        folds = {key: _folds(caches.enter_context(cached(table))) for key, table in tables.items()}
-        tasks = [
-            (place, fold)
-            for place, trial in enumerate(entries)
-            for fold in folds[id(trial.examples)]
-        ]
-        results = concurrently(spark, attempt, tasks)
-    scores = [result for (place, _), result in zip(tasks, results) if place not in errors]
-    return _comparison(spark, list(trials), labels, scores, errors)
+        folds, work = {}, []
+        for key, places in by_table.items():
+            folds[key] = _folds(caches.enter_context(cached(entries[places[0]].examples)))
+            for team in teams([entries[place].learner for place in places]):
+                work.append([places[member] for member in team])
+        scores = list(itertools.chain(*concurrently(spark, validate, work)))
+    comparison = _comparison(spark, list(trials), labels, scores, errors)
+    return comparison if tolerate_failures else comparison.drop("error")
 
 
 def compare_discriminants(
@@ -111,10 +119,16 @@ def _folds(examples: DataFrame) -> list[int]:
     return sorted(row.fold for row in examples.select("fold").distinct().collect())
 
 
-def _score_fold(trial: Trial, fold: int) -> DataFrame:
-    """Scores are stored at once, so that no later task has to carry every fold's model."""
-    model = trial.learner.fit(trial.examples.where(f"fold != {fold}"))
-    return materialize(model.score(trial.examples.where(f"fold = {fold}")).drop("features"))
+def _out_of_fold(learners: list[Learner], examples: DataFrame, folds: list[int]) -> list[DataFrame]:
+    """Each learner's scores are stored at once, so that no later task has to carry its models."""
+
+    def score(models: list[Scorer]) -> DataFrame:
+        pairs = zip(models, folds, strict=True)
+        scored = union_all(model.score(examples.where(f"fold = {fold}")) for model, fold in pairs)
+        return materialize(scored.drop("features"))
+
+    fitted = fit_all(learners, examples, [f"fold != {fold}" for fold in folds])
+    return concurrently(examples.sparkSession, score, fitted)
 
 
 def _describe(error: Exception) -> str:

@@ -6,22 +6,30 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.models.base import SingleClassError, training_table, with_folds, with_holdout
-from ebbline.models.ensembles import Blend, Stack
+from ebbline.models.adaboost import AdaBoost
+from ebbline.models.base import SingleClassError, fit_all, training_table, with_folds, with_holdout
+from ebbline.models.boosting import Boosting
+from ebbline.models.ensembles import BalancedForest, Blend, Stack
 from ebbline.models.importance import top_features, tree_importance
 from ebbline.models.linear import Logistic
 from ebbline.models.networks import JointOutcomes, Network
-from ebbline.models.recipes import FULL, QUICK
+from ebbline.models.recipes import FULL
 from ebbline.models.search import RandomSearch
 from ebbline.models.sequences import SHAPE_LEARNER, SparseLogistic, pattern_vectors, shape_vectors
-from ebbline.models.trees import Boosting, EarlyStopping, Forest, best_length
+from ebbline.models.trees import Forest
 from ebbline.models.validation import Trial, compare_models, holdout_scores, out_of_fold_scores
 from ebbline.plans.steps import as_vectors
 from tests.comparing import assert_same_table, roc_auc, to_pandas
 from tests.made_up import from_pandas, planted_users
 
 LEARNERS = {
-    **QUICK.contenders(),
+    **replace(
+        FULL,
+        booster=Boosting(rounds=20, depth=3),
+        balanced_forest=BalancedForest(Forest(trees=30, depth=6), samples=2),
+        adaboost=AdaBoost(rounds=10, rate=0.5),
+    ).contenders(),
+    "boosted_on_all_rows": Boosting(rounds=3, depth=3, rate=0.3, balanced=True, fit_rows=None),
     "logistic": Logistic(),
     "forest": Forest(trees=20, depth=4),
     "network": Network(hidden=(8,), passes=15),
@@ -77,21 +85,35 @@ def test_a_forest_ignores_the_input_layout_and_ranks_the_signal_first(spark, vec
     assert [row.feature for row in ranked.collect()] == ["x0", "x1"]
 
 
+def test_the_layout_for_training_ignores_the_number_of_cores(spark, monkeypatch):
+    users, layouts = from_pandas(spark, planted_users(2500)), []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        layouts.append(training_table(users).select("user_id", F.spark_partition_id()).collect())
+    assert layouts[0] == layouts[1] and len({partition for _, partition in layouts[0]}) == 5
+
+
 @pytest.mark.parametrize(
-    ("losses", "kept"), [([3, 2, 1], 3), ([1, 1, 1], 1), ([3, 2, 4, 1], 4), ([3, 2, 4, 4, 1], 2)]
+    "learner", [Logistic(), AdaBoost(rounds=4), Boosting(rounds=10, row_share=0.7)], ids=type
 )
-def test_patience_bridges_only_short_plateaus(losses, kept):
-    assert best_length(losses, patience=2) == kept
+def test_a_fit_over_several_partitions_equals_that_over_one(folded, learner):
+    models = [learner.fit(folded.repartition(partitions)) for partitions in (1, 5)]
+    assert_same_table(*(model.score(folded).drop("features") for model in models))
+
+
+def test_fits_that_share_their_passes_learn_only_from_their_own_subset(folded):
+    learners = [AdaBoost(rounds=4), Boosting(rounds=5), Blend([Boosting(2), Boosting(3, 2)])]
+    relabelled = folded.withColumn("churn", F.expr("IF(fold = 1, 1 - churn, churn)"))
+    together = fit_all(learners, folded, ["fold != 0", "fold != 1"])
+    for (_, shared), (alone,) in zip(together, fit_all(learners, relabelled, ["fold != 1"])):
+        assert_same_table(*(model.score(folded).drop("features") for model in (shared, alone)))
 
 
-def test_early_stopping_keeps_the_best_prefix_of_a_long_fit(split):
-    train, valid = split.where("part = 'train'"), split.where("part = 'valid'")
-    booster = Boosting(rounds=24, depth=2, rate=0.4, row_share=0.8)
-    model, kept = EarlyStopping(booster, patience=2).fit(train, valid)
-    rows = valid.selectExpr("features", "double(churn) AS label", "1D AS weight")
-    losses = list(booster.fit(train).model.evaluateEachIteration(rows))
-    assert kept == best_length(losses, patience=2) < 24
-    assert list(model.model.evaluateEachIteration(rows)) == pytest.approx(losses[:kept])
+def test_the_network_centres_a_constant_input_without_erasing_it(spark, split):
+    centring, scaling, _ = Network(hidden=(2,), passes=1).fit(split).model.stages
+    shifted = as_vectors(from_pandas(spark, planted_users().assign(constant=2.1)))
+    inputs = np.array([row[-1] for row in scaling.transform(centring.transform(shifted)).collect()])
+    assert inputs[:, -1] == pytest.approx(2) and inputs[:, :-1].std(axis=0) == pytest.approx(1)
 
 
 @dataclass(frozen=True)
@@ -143,7 +165,7 @@ def test_blends_weigh_their_members_and_can_be_nested(split):
 
 def test_a_failing_model_keeps_its_row_and_stops_no_other(folded):
     trials = {("broken",): Trial(Fixed(-1.0), folded), ("never",): Trial(Fixed(0.0), folded)}
-    table = to_pandas(compare_models(trials, {"model": "string"}), "model")
+    table = to_pandas(compare_models(trials, {"model": "string"}, tolerate_failures=True), "model")
     assert table.error.to_dict() == {"broken": "ValueError: negative on purpose", "never": None}
     assert table.loc["broken"].drop("error").isna().all()
     stayers = 1 - planted_users().churn.mean()
@@ -151,8 +173,21 @@ def test_a_failing_model_keeps_its_row_and_stops_no_other(folded):
     assert (table.f1_mean["never"], table.roc_auc_mean["never"]) == (0, 0.5)
 
 
+def test_a_failing_model_is_an_error_unless_tolerated(folded):
+    with pytest.raises(ValueError, match="negative on purpose"):
+        compare_models({("broken",): Trial(Fixed(-1.0), folded)}, {"model": "string"})
+    with pytest.raises(ValueError, match="negative on purpose"):
+        RandomSearch(Fixed(0.0), {"value": (-1.0, 0.1)}).run(folded)
+
+
+def test_a_failing_booster_does_not_take_down_those_that_share_its_job(folded):
+    trials = {(rounds,): Trial(Boosting(rounds), folded) for rounds in (0, 3)}
+    table = to_pandas(compare_models(trials, {"rounds": "int"}, tolerate_failures=True), "rounds")
+    assert list(table.error.notna()) == list(table.roc_auc_mean.isna()) == [True, False]
+
+
 def test_the_search_takes_the_earliest_of_the_most_accurate(folded):
-    search = RandomSearch(Fixed(0.0), {"value": (-1.0, 0.1, 0.2, 0.3, 0.8, 0.9)})
+    search = RandomSearch(Fixed(0.0), {"value": (0.6, 0.1, 0.2, 0.3, 0.8, 0.9)})
     best, results = search.run(folded)
     drawn = [setting["value"] for setting in search.settings()]
     assert best.value == next(value for value in drawn if 0 < value < 0.5)
@@ -162,6 +197,14 @@ def test_the_search_takes_the_earliest_of_the_most_accurate(folded):
 def test_the_full_search_draws_thirty_distinct_settings_by_its_seed():
     settings = FULL.search.settings()
     assert len({tuple(setting.values()) for setting in settings}) == 30
+    assert {name: {setting[name] for setting in settings} for name in settings[0]} == {
+        "rate": {0.01, 0.05, 0.1},
+        "rounds": {100, 200, 300},
+        "depth": {5, 10, 15, None},
+        "leaves": {15, 31, 63, 127},
+        "leaf_size": {10, 20, 50},
+        **dict.fromkeys(["row_share", "feature_share"], {0.7, 0.8, 0.9, 1.0}),
+    }
     assert settings == FULL.search.settings() != replace(FULL.search, seed=1).settings()
 
 
