@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.clock import DAY, HOUR, shifted
+from ebbline.functions.clock import DAY, HOUR, elapsed, shifted
 from ebbline.functions.events import first_view
-from ebbline.functions.formulas import flag, summarize
+from ebbline.functions.formulas import derive, flag, summarize
 from ebbline.operators.joins import join_blocks, join_lookup
 from ebbline.runtime import materialize
 from ebbline.schema import CANCEL_PAGE, CHURN_PAGE, USER
 
 CANCEL_CUTOFF_HOURS = 12
+HISTORY_EVENTS = "history_events"
 
 LABEL_AGGREGATES = {
     "churn": flag(f"{first_view(CHURN_PAGE)} IS NOT NULL"),
@@ -20,6 +21,13 @@ LABEL_AGGREGATES = {
     "first_ts": "min(ts)",
     "last_ts": "max(ts)",
 }
+# The same, of the labels of several parts of a history.
+MERGED_LABELS = {
+    "churn": "max(churn)",
+    "churn_ts": "min(churn_ts)",
+    "first_ts": "min(first_ts)",
+    "last_ts": "max(last_ts)",
+}
 
 
 def user_events(events: DataFrame) -> DataFrame:
@@ -43,6 +51,15 @@ def churn_labels(events: DataFrame) -> DataFrame:
     return summarize(user_events(events), USER, LABEL_AGGREGATES)
 
 
+def counted_labels(events: DataFrame) -> DataFrame:
+    """The churn labels, materialized, with ``history_events``: each user's number of rows.
+
+    One scan thus gives the labels, the windows' anchors, and the hot keys of joins to the log.
+    """
+    aggregates = {**LABEL_AGGREGATES, HISTORY_EVENTS: "count(*)"}
+    return materialize(summarize(user_events(events), USER, aggregates))
+
+
 def attach_labels(
     features: DataFrame, labels: DataFrame, keep_unlabelled: bool = False
 ) -> DataFrame:
@@ -56,26 +73,30 @@ def survivors(labels: DataFrame, days: float) -> DataFrame:
     return labels.where(f"churn = 0 OR churn_ts > {shifted('first_ts', round(days * DAY))}")
 
 
-def safe_cancel_visits(cutoff_hours: float | None) -> str:
-    """Aggregate over events with ``churn_ts``: Cancel views well before the cancellation.
+def with_durations(labels: DataFrame, events: DataFrame) -> DataFrame:
+    """Add ``duration``: days from the first event to the churn, or to the end of the log."""
+    ended = labels.withColumn("_end", F.coalesce("churn_ts", log_end(events)))
+    return derive(ended, {"duration": elapsed("first_ts", "_end", DAY)}).drop("_end")
+
+
+def is_safe_cancel_visit(cutoff_hours: float | None) -> str:
+    """Whether an event with ``churn_ts`` is a Cancel view well before the cancellation.
 
     Nearly every cancellation starts on the Cancel page minutes earlier, so those last views are
     the label in disguise. Without a cutoff, or for a user who stays, every view counts.
     """
     visit = f"page = {CANCEL_PAGE!r}"
     if cutoff_hours is None:
-        return f"count_if({visit})"
+        return visit
     deadline = shifted("churn_ts", -round(cutoff_hours * HOUR))
-    return f"count_if({visit} AND (churn_ts IS NULL OR ts < {deadline}))"
+    return f"{visit} AND (churn_ts IS NULL OR ts < {deadline})"
 
 
 def leak_safe_visits(events: DataFrame, cutoffs_hours: Sequence[int] = (12, 48)) -> DataFrame:
     """Per user: ``churn``, ``all_visits`` of the Cancel page, and ``visits_<n>h`` per cutoff."""
     labels = materialize(churn_labels(events).select("user_id", "churn", "churn_ts"))
     cancels = filter_pages(user_events(events), [CANCEL_PAGE])
-    counts = {
-        "all_visits": safe_cancel_visits(None),
-        **{f"visits_{hours}h": safe_cancel_visits(hours) for hours in cutoffs_hours},
-    }
+    cutoffs = {"all_visits": None, **{f"visits_{hours}h": hours for hours in cutoffs_hours}}
+    counts = {name: f"count_if({is_safe_cancel_visit(hours)})" for name, hours in cutoffs.items()}
     dated = join_lookup(cancels, labels.where("churn = 1"), USER, "left")
     return join_blocks(USER, labels.drop("churn_ts"), summarize(dated, USER, counts))

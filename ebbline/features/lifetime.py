@@ -1,8 +1,8 @@
 """The 43 features of a user's whole history.
 
-They are built in blocks. Each block scans only its own columns and aggregates before it shuffles,
-and none gathers a large account's events in one task. ``keys`` identify a history: the user, or
-the user and a snapshot.
+They take four scans: totals, sessions, variety, and the signals that depend on order. Each reads
+only its own columns, all but the last aggregate before they shuffle, and none gathers a large
+account's events in one task. ``keys`` identify a history: the user, or the user and a snapshot.
 
 A churner's log stops early, so these features leak the label; see ``window`` for fair ones.
 """
@@ -10,16 +10,16 @@ A churner's log stops early, so these features leak the label; see ``window`` fo
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ebbline.features.labels import (
     CANCEL_CUTOFF_HOURS,
     LABEL_AGGREGATES,
+    MERGED_LABELS,
     filter_pages,
-    safe_cancel_visits,
+    is_safe_cancel_visit,
     user_events,
 )
-from ebbline.functions.clock import DAY, micros_between, shifted, whole_elapsed
+from ebbline.functions.clock import DAY, EPOCH, MINUTE, micros_between, shifted, whole_elapsed
 from ebbline.functions.events import (
     EVENT_POSITION,
     extract_state,
@@ -29,8 +29,7 @@ from ebbline.functions.events import (
     views,
 )
 from ebbline.functions.formulas import clip, derive, flag, named, ratio_or_zero, summarize
-from ebbline.operators.joins import fair_share, join_blocks, join_lookup
-from ebbline.operators.ordering import in_ranges
+from ebbline.operators.joins import hot_keys, join_blocks, join_in_lanes
 from ebbline.runtime import materialize
 from ebbline.schema import LIFETIME_FEATURES, PAGE_COLUMNS, SONG_PAGE, USER
 
@@ -52,6 +51,23 @@ _TOTALS = {
     "paid_ratio": "count_if(level = 'paid') / count(*)",
     **LABEL_AGGREGATES,
 }
+_SCATTER_WITHIN = "sum(pow(std_song_length, 2) * (plays - 1))"
+_SCATTER_BETWEEN = """IF(stddev_pop(IF(plays > 0, avg_song_length, NULL)) > 1e-9,
+    sum(total_listen_time * avg_song_length) - pow(sum(total_listen_time), 2) / sum(plays), 0)"""
+_MERGED_TOTALS = {
+    **{name: f"sum({name})" for name in _TOTALS},
+    "avg_song_length": ratio_or_zero("sum(total_listen_time)", "sum(plays)"),
+    "std_song_length": (
+        f"sqrt(greatest({_SCATTER_WITHIN} + {_SCATTER_BETWEEN}, 0) / greatest(sum(plays) - 1, 1))"
+    ),
+    "paid_ratio": "sum(paid_events) / sum(total_events)",
+    **MERGED_LABELS,
+}
+_DETAILS = {
+    "gender": or_unknown(first_known("gender", "debut")),
+    "state": extract_state(first_known("location", "debut")),
+    "registration": first_known("registration", "debut"),
+}
 _RATIOS = {
     "days_active": DAYS_ACTIVE,
     "days_since_registration": f"coalesce({whole_elapsed('registration', 'last_ts', DAY)}, 0)",
@@ -81,24 +97,20 @@ def lifetime_features(
             ``None`` for a log that is to be scored.
         extra: Any of ``churn``, ``churn_ts``, ``first_ts`` and ``last_ts``, which come for free.
     """
-    totals = materialize(activity_totals(events, keys))
+    totals = materialize(totals_and_details(events, keys))
     blocks = join_blocks(
         keys,
         totals,
-        account_details(events, keys),
         session_sizes(events, keys),
         listening_variety(events, keys),
-        plan_history(events, totals, keys),
-        timing_signals(events, totals, cancel_cutoff_hours, keys),
+        ordered_signals(events, totals, cancel_cutoff_hours, keys),
     )
     return derive(blocks, _RATIOS).select(*keys, *LIFETIME_FEATURES, *extra)
 
 
 def lifetime_ratios(events: DataFrame) -> DataFrame:
     """Per user: tenure, daily rates, plan flags and behaviour per song played."""
-    blocks = join_blocks(
-        USER, activity_totals(events), account_details(events), listening_variety(events)
-    )
+    blocks = join_blocks(USER, totals_and_details(events), listening_variety(events))
     return blocks.select("user_id", *named(_RATIOS))
 
 
@@ -107,19 +119,24 @@ def activity_totals(events: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
     return summarize(user_events(events), keys, _TOTALS)
 
 
+def totals_and_details(events: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
+    """The ``activity_totals``, and the first known ``gender``, ``state`` and ``registration``.
+
+    Both roll up from one hash aggregate over each variant of an account's details.
+    """
+    parts = {
+        **_TOTALS,
+        "plays": f"count({_PLAYED})",
+        "paid_events": "count_if(level = 'paid')",
+        "debut": f"min({EVENT_POSITION})",
+    }
+    variants = summarize(user_events(events), [*keys, "gender", "location", "registration"], parts)
+    return summarize(variants, keys, _MERGED_TOTALS | _DETAILS)
+
+
 def account_details(events: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
     """The first known ``gender``, ``state`` and ``registration``."""
-    variants = summarize(
-        user_events(events),
-        [*keys, "gender", "location", "registration"],
-        {"debut": f"min({EVENT_POSITION})"},
-    )
-    details = {
-        "gender": or_unknown(first_known("gender", "debut")),
-        "state": extract_state(first_known("location", "debut")),
-        "registration": first_known("registration", "debut"),
-    }
-    return summarize(variants, keys, details)
+    return totals_and_details(events, keys).select(*keys, *_DETAILS)
 
 
 def session_sizes(events: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
@@ -141,74 +158,59 @@ def listening_variety(events: DataFrame, keys: Sequence[str] = USER) -> DataFram
     return summarize(filter_pages(user_events(events), [SONG_PAGE]), keys, variety)
 
 
-def timing_signals(
+def ordered_signals(
     events: DataFrame,
     totals: DataFrame,
     cancel_cutoff_hours: float | None = CANCEL_CUTOFF_HOURS,
     keys: Sequence[str] = USER,
+    always_whole: int = SHORT_HISTORY,
 ) -> DataFrame:
-    """The counts that depend on where an event lies in its history, as told by ``totals``.
+    """What depends on where an event lies in its history, from one shuffle of the events.
 
-    ``activity_trend`` is the growth from the first half of the history's span to the second, and
-    ``cancel_page_visits`` counts the Cancel views that do not give the label away.
+    ``level_changes`` counts changes of plan from one event to the next, and ``is_paid`` tells the
+    last known plan. ``activity_trend`` is the growth from the first half of the history's span to
+    the second. ``cancel_page_visits`` counts the Cancel views that do not give the label away.
+
+    A hot account is cut into pieces of a minute, which are counted apart and joined at the seams.
     """
+    minute = f"({micros_between(EPOCH, 'ts')} DIV {MINUTE})"
     midpoint = shifted("first_ts", f"{micros_between('first_ts', 'last_ts')} DIV 2")
     landmarks = totals.selectExpr(*keys, "churn_ts", f"{midpoint} AS midpoint")
-    early = "count_if(ts <= midpoint)"
-    signals = {
-        "activity_trend": f"IF(count(*) = 1, 0, (count(*) - 2 * {early}) / {early})",
-        "cancel_page_visits": safe_cancel_visits(cancel_cutoff_hours),
-    }
-    return summarize(join_lookup(user_events(events), landmarks, keys), keys, signals)
-
-
-def plan_history(
-    events: DataFrame,
-    totals: DataFrame,
-    keys: Sequence[str] = USER,
-    always_whole: int = SHORT_HISTORY,
-) -> DataFrame:
-    """``level_changes`` from one event to the next, and whether the last known plan is paid.
+    hot = hot_keys(totals, keys, "total_events", always_whole)
+    placed = join_in_lanes(user_events(events), landmarks, hot, minute).selectExpr(
+        *(*keys, "_lane", "ts", "event_id", "level"),
+        f"IF(_lane = 0, 0, {minute}) AS piece",
+        "ts <= midpoint AS early",
+        f"{is_safe_cancel_visit(cancel_cutoff_hours)} AS safe_cancel",
+    )
 
-    Changes are counted inside every piece of a history, and then at the seams between pieces.
-    """
-    history = ", ".join(keys)
-    in_piece = f"OVER (PARTITION BY {history}, piece ORDER BY ts, event_id)"
-    starts_run = f"lag(ts) {in_piece} IS NULL OR NOT level <=> lag(level) {in_piece}"
-    marked = derive(_in_pieces(events, totals, keys, always_whole), {"starts_run": starts_run})
+    piece = [*keys, "_lane", "piece"]
+    in_piece = f"OVER (PARTITION BY {', '.join(piece)} ORDER BY ts, event_id)"
+    marks = {
+        "place": f"row_number() {in_piece}",
+        "differs": f"NOT level <=> lag(level) {in_piece}",
+        "ends_half": f"NOT early <=> lead(early) {in_piece}",
+    }
     pieces = summarize(
-        marked.where("starts_run"),
-        [*keys, "piece"],
+        derive(placed, marks).where("place = 1 OR differs OR ends_half OR safe_cancel"),
+        piece,
         {
-            "runs": "count(*)",
-            "opening": f"min_by(level, {EVENT_POSITION})",
-            "closing": f"max_by(level, {EVENT_POSITION})",
-            "last_level": last_known("level", EVENT_POSITION),
+            "events": "max(place)",
+            "early": "max(IF(early, place, 0))",
+            "safe_cancels": "count_if(safe_cancel)",
+            "changes": "count_if(differs AND place > 1)",
+            "opening": "min_by(level, place)",
+            "closing": "max_by(level, place)",
+            "last_level": last_known("level", "place"),
         },
     )
-    in_history = f"OVER (PARTITION BY {history} ORDER BY piece)"
-    continues = f"lag(piece) {in_history} IS NOT NULL AND opening <=> lag(closing) {in_history}"
-    plans = {
-        "level_changes": "sum(runs) - count_if(continues) - 1",
+
+    in_history = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY piece)"
+    at_seam = f"lag(piece) {in_history} IS NOT NULL AND NOT opening <=> lag(closing) {in_history}"
+    signals = {
+        "level_changes": "sum(changes) + count_if(changes_at_seam)",
         "is_paid": flag(f"{last_known('last_level', 'piece')} = 'paid'"),
+        "activity_trend": "IF(sum(events) = 1, 0, sum(events - early - early) / sum(early))",
+        "cancel_page_visits": "sum(safe_cancels)",
     }
-    return summarize(derive(pieces, {"continues": continues}), keys, plans)
-
-
-def _in_pieces(
-    events: DataFrame, totals: DataFrame, keys: Sequence[str], always_whole: int
-) -> DataFrame:
-    """Add ``piece``, which rises along a hot account's history and is 0 throughout any other.
-
-    The pieces are ranges of distinct events, so neither a burst nor a flood of copies fills one.
-    """
-    rows = user_events(events).select(*keys, "ts", "event_id", "level")
-    everyone, longest = totals.selectExpr("sum(total_events)", "max(total_events)").first()
-    limit = max(always_whole, fair_share(events.sparkSession, everyone or 0))
-    whole = derive(rows, {"piece": "0"})
-    if (longest or 0) <= limit:
-        return whole
-    hot = F.broadcast(totals.where(f"total_events > {limit}").select(*keys))
-    hot_rows = rows.join(hot, list(keys), "left_semi").distinct()
-    pieces = in_ranges(hot_rows, [*keys, "ts", "event_id"], "piece")
-    return whole.join(hot, list(keys), "left_anti").unionByName(pieces)
+    return summarize(derive(pieces, {"changes_at_seam": at_seam}), keys, signals)

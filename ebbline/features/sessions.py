@@ -29,6 +29,15 @@ SESSION_TOTALS = {
         f"max({EVENT_POSITION}) <=> max(IF(page = 'Logout', {EVENT_POSITION}, NULL))"
     ),
 }
+# The same, of the totals of several parts of a session, each with its ``last_position``.
+MERGED_SESSIONS = {
+    **{name: f"sum({name})" for name in SESSION_TOTALS},
+    "start_ts": "min(start_ts)",
+    "end_ts": "max(end_ts)",
+    "duration_minutes": elapsed("min(start_ts)", "max(end_ts)", MINUTE),
+    "ended_with_logout": "max_by(ended_with_logout, last_position)",
+    "last_position": "max(last_position)",
+}
 _DURATION_SPREAD = "coalesce(stddev_samp(duration_minutes), 0)"
 _QUALITY = {
     "avg_session_duration": "avg(duration_minutes)",

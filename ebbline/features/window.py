@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ebbline.features.labels import user_events
+from ebbline.features.labels import HISTORY_EVENTS, user_events
 from ebbline.functions.clock import DAY, elapsed, shifted
 from ebbline.functions.events import views
 from ebbline.functions.formulas import derive, named, number, summarize
@@ -121,17 +121,18 @@ def observation_window(
 
     Args:
         days: The window's length, its end included; ``None`` keeps whole histories.
-        anchors: A materialized table with ``first_ts`` per user, such as the churn labels. It
+        anchors: A materialized table with ``first_ts`` per user, at best ``counted_labels``. It
             saves a scan, and users who are not in it are dropped.
     """
     if anchors is None:
-        anchors = materialize(first_event_times(events))
-    bounds = anchors.select("user_id", "first_ts")
-    if days is None:
-        inside = join_lookup(user_events(events), bounds, USER)
-    else:
+        extent = {"first_ts": "min(ts)", HISTORY_EVENTS: "count(*)"}
+        anchors = materialize(summarize(user_events(events), USER, extent))
+    counted = [HISTORY_EVENTS] if HISTORY_EVENTS in anchors.columns else []
+    bounds = anchors.select("user_id", "first_ts", *counted)
+    if days is not None:
         bounds = derive(bounds, {"window_end": shifted("first_ts", round(days * DAY))})
-        inside = join_lookup(user_events(events), bounds, USER).where("ts <= window_end")
+    joined = join_lookup(user_events(events), bounds, USER, "inner", *counted)
+    inside = joined if days is None else joined.where("ts <= window_end")
     aged = derive(inside, {"days_since_start": elapsed("first_ts", "ts", DAY)})
     return aged.select(*events.columns, "days_since_start")
 
@@ -165,22 +166,38 @@ def window_features(window: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
 
 def compact_features(window: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
     """The 18 features that carry over best from training users to new ones."""
-    return derive(summarize(window, keys, _COMPACT_COUNTS), _COMPACT_RATES)
+    return compact_parts(window, keys).drop("first_ts", "last_ts")
 
 
-def daily_series(window: DataFrame, length: int | None = None) -> DataFrame:
-    """Per user, ``series``: the events on each day since the first, with 0 for an idle day.
+def compact_parts(part: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
+    """The compact features of some of a window's events, with the times that those span."""
+    span = {"first_ts": "min(ts)", "last_ts": "max(ts)"}
+    return derive(summarize(part, keys, _COMPACT_COUNTS | span), _COMPACT_RATES)
 
-    The series has ``length`` entries, or runs to the user's last day. Events are counted before
-    they are gathered, so the calendar bounds a series and the size of the account does not.
+
+def merge_compact_parts(parts: DataFrame) -> DataFrame:
+    """Add up each user's ``compact_parts``. A session must have been counted in only one."""
+    merged = {
+        **{name: f"sum({name})" for name in _COMPACT_COUNTS},
+        "actual_days": _days_spanned("first_ts", "last_ts"),
+        "first_ts": "min(first_ts)",
+        "last_ts": "max(last_ts)",
+    }
+    return derive(summarize(parts, USER, merged), _COMPACT_RATES)
+
+
+def daily_counts(window: DataFrame) -> DataFrame:
+    """Per user, ``counts``: the ``day`` since the first and the ``events`` of each active day.
+
+    Events are counted before they are gathered, so the size of an account does not matter.
     """
     dated = derive(window, {"day": "int(floor(days_since_start))"})
     days = summarize(dated, [*USER, "day"], {"events": "count(*)"})
-    gathered = summarize(
-        days,
-        USER,
-        {"counts": "map_from_entries(collect_list(struct(day, events)))", "last_day": "max(day)"},
-    )
-    last_day = "last_day" if length is None else length - 1
-    series = f"transform(sequence(0, {last_day}), day -> coalesce(counts[day], 0))"
-    return gathered.selectExpr("user_id", f"{series} AS series")
+    return summarize(days, USER, {"counts": "sort_array(collect_list(struct(day, events)))"})
+
+
+def daily_series(window: DataFrame, length: int) -> DataFrame:
+    """Per user, ``series``: the events on each of the first ``length`` days, 0 if idle."""
+    by_day = derive(daily_counts(window), {"counts": "map_from_entries(counts)"})
+    series = f"transform(sequence(0, {length - 1}), day -> coalesce(counts[day], 0))"
+    return by_day.selectExpr("user_id", f"{series} AS series")

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from ebbline.functions.formulas import derive, quoted, summarize
 from ebbline.runtime import materialize
@@ -15,30 +16,55 @@ _SHARES_PER_PARTITION = 4
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counted: str | None = None,
 ) -> DataFrame:
-    """Join rows to a lookup of scalar columns without sending a hot key to one task.
+    """Join rows to a lookup without sending a hot key to one task.
 
     The lookup is measured, and broadcast if it fits ``spark.ebbline.broadcastBytes``; otherwise
     the hot keys are salted. Adaptive execution cannot be left to do this, because it does not
-    split a join that an aggregate on the same key feeds or follows. The lookup is read twice, so
-    materialize a costly one. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    split a join that an aggregate on the same key feeds or follows. The lookup is read more than
+    once, so materialize a costly one. Its columns must be scalars or structs of them.
+
+    Args:
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        counted: A column of the lookup with each key's number of rows. Without one, salting takes
+            a pass over the rows' keys to count them.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    if _size_in_bytes(lookup) <= limit:
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how)
+    counts = lookup if counted else materialize(summarize(rows, keys, {"_rows": "count(*)"}))
+    hot = hot_keys(counts, keys, counted or "_rows")
+    # A row's lane comes from its input partition, so even exact copies of one row are spread.
+    spread, repeated = _in_lanes(rows, lookup, hot, "spark_partition_id()")
+    return spread.join(repeated, [*keys, "_lane"], how).drop("_lane")
+
+
+def join_in_lanes(rows: DataFrame, lookup: DataFrame, hot: DataFrame, spread_by: str) -> DataFrame:
+    """An inner ``join_lookup`` that deals the rows of ``hot_keys`` by an integer formula.
+
+    The result keeps ``_lane``, which is 0 unless the key is hot. Work that is grouped by the keys
+    and the lane needs no further shuffle after a join that had one.
+    """
+    spread, repeated = _in_lanes(rows, lookup, hot, spread_by)
+    keys = [*hot.columns[:-1], "_lane"]
+    return spread.join(F.broadcast(repeated) if _fits_broadcast(lookup) else repeated, keys)
+
 
+def _fits_broadcast(frame: DataFrame) -> bool:
+    def size(column: str, kind: DataType) -> str:
+        if isinstance(kind, StructType):
+            fields = (size(f"{column}.{quoted(field.name)}", field.dataType) for field in kind)
+            return " + ".join(["8L", *fields])
+        sized = isinstance(kind, StringType | BinaryType)
+        return f"8L + coalesce(octet_length({column}), 0)" if sized else "8L"
 
-def _size_in_bytes(frame: DataFrame) -> int:
-    fixed = 8 * (len(frame.columns) + 1)
-    texts = [
-        f"coalesce(octet_length({quoted(name)}), 0)"
-        for name, kind in frame.dtypes
-        if kind == "string"
-    ]
-    row_size = " + ".join([f"{fixed}L", *texts])
-    return frame.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+    total = f"coalesce(sum({size('lookup', frame.schema)}), 0)"
+    limit = frame.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+    return frame.alias("lookup").selectExpr(total).first()[0] <= int(limit)
 
 
 def fair_share(spark: SparkSession, rows: int) -> int:
@@ -50,21 +76,27 @@ def fair_share(spark: SparkSession, rows: int) -> int:
     return rows // (_SHARES_PER_PARTITION * partitions) + 1
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Give each key as many lanes as it has fair shares of the rows, and join lane by lane.
+def hot_keys(counts: DataFrame, keys: Sequence[str], counted: str, above: int = 0) -> DataFrame:
+    """The keys with over a fair share and ``above`` rows, and ``_lanes``: how many shares each."""
+    total = counts.selectExpr(f"coalesce(sum({counted}), 0)").first()[0]
+    share = fair_share(counts.sparkSession, total)
+    hot = counts.where(f"{counted} > {max(share, above)}")
+    return materialize(summarize(hot, keys, {"_lanes": f"ceil(max({counted}) / {share})"}))
 
-    A row's lane comes from its input partition, so even exact copies of one row are spread.
-    """
-    lanes = f"ceil(count(*) / {fair_share(rows.sparkSession, rows.count())})"
-    hot_keys = materialize(summarize(rows, keys, {"_lanes": lanes}).where("_lanes > 1"))
+
+def _in_lanes(
+    rows: DataFrame, lookup: DataFrame, hot: DataFrame, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each row in one lane of its key, and each row of the lookup in all of them."""
 
     def in_lanes(side: DataFrame, lane: str) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), keys, "left")
+        marked = side.join(F.broadcast(hot), hot.columns[:-1], "left")
         return derive(marked, {"_lane": lane}).drop("_lanes")
 
-    spread = in_lanes(rows, "spark_partition_id() % coalesce(_lanes, 1)")
-    repeated = in_lanes(lookup, "explode(sequence(0L, coalesce(_lanes, 1) - 1))")
-    return spread.join(repeated, [*keys, "_lane"], how).drop("_lane")
+    return (
+        in_lanes(rows, f"coalesce(1 + pmod({spread_by}, _lanes), 0)"),
+        in_lanes(lookup, "explode(coalesce(sequence(1L, _lanes), array(0L)))"),
+    )
 
 
 def join_blocks(keys: Sequence[str], base: DataFrame, *blocks: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ import pytest
 
 from ebbline import schema
 from ebbline.features import labels, lifetime, rhythm, sequences, snapshots, window
+from ebbline.operators.joins import hot_keys
 from ebbline.queries.histories import LIFETIME_TEMPLATE
 from ebbline.runtime import materialize
 from ebbline.sources.tables import read_log
 from tests import made_up
-from tests.comparing import assert_same_table, physical_plan, run_sql, to_pandas
+from tests.comparing import assert_same_table, run_sql, to_pandas
 
 # Made up so that every value can be worked out by hand. User 1 has events exactly on the window's
 # middle and end and exactly 12 hours before the churn; user 2 has one event; user 3 has a tie.
@@ -126,15 +127,15 @@ def test_a_snapshot_of_chosen_users_includes_its_cutoff(spark, events):
     assert_columns(past, total_events=[5, 1], days_since_last_activity=[0, 4])
 
 
-def test_cutting_hot_histories_into_pieces_changes_no_plan_history(spark, odd_dir):
+def test_cutting_hot_histories_into_pieces_changes_no_ordered_signal(spark, odd_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 40)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     log = read_log(session, str(odd_dir / "train_log.parquet"))
     totals = materialize(lifetime.activity_totals(log))
-    in_pieces = lifetime.plan_history(log, totals, always_whole=0)
-    assert "rangepartitioning" in physical_plan(in_pieces)
-    assert_same_table(in_pieces, lifetime.plan_history(log, totals))
+    assert dict(hot_keys(totals, schema.USER, "total_events").collect())[made_up.SHARED_ACCOUNT] > 9
+    in_pieces = lifetime.ordered_signals(log, totals, always_whole=0)
+    assert_same_table(in_pieces, lifetime.ordered_signals(log, totals))
 
 
 def test_active_days_are_counted_in_windows_of_any_length(spark):

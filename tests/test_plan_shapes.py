@@ -51,3 +51,37 @@ def test_totals_are_combined_in_a_hash_table_before_one_shuffle(events, build):
 def test_sequences_are_cut_to_length_before_they_are_shuffled(events):
     built = sequences.event_sequences(events, materialize(sequences.page_vocabulary(events)))
     assert "row_number(), 200, Partial" in physical_plan(built)
+
+
+@pytest.fixture
+def log_scans(events, monkeypatch) -> list[int]:
+    """The number of Parquet scans in each plan that is run while a result is being built."""
+    scans = []
+
+    def counting(action):
+        def counted(frame):
+            scans.append(len(columns_read(frame)))
+            return action(frame)
+
+        return counted
+
+    for name in ("checkpoint", "collect", "count"):
+        monkeypatch.setattr(type(events), name, counting(getattr(type(events), name)))
+    return scans
+
+
+def test_lifetime_features_scan_the_log_four_times(events, log_scans):
+    features = lifetime.lifetime_features(events)
+    assert sum(log_scans) + len(columns_read(features)) == 4
+
+
+def test_split_accounts_take_one_scan_and_share_the_shuffle_of_the_join(events):
+    totals = materialize(lifetime.activity_totals(events))
+    signals = lifetime.ordered_signals(events, totals, always_whole=0)
+    shuffled = re.findall(r"\) Exchange\nInput.*", physical_plan(signals))
+    assert len(columns_read(signals)) == sum("event_id" in columns for columns in shuffled) == 1
+
+
+def test_a_salted_window_needs_no_pass_to_count_its_keys(events, log_scans):
+    inside = window.observation_window(events)
+    assert sum(log_scans) + len(columns_read(inside)) == 2 and "_lane" in physical_plan(inside)
