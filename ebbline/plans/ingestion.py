@@ -7,7 +7,7 @@ from ebbline.features.labels import user_events
 from ebbline.features.lifetime import lifetime_features
 from ebbline.functions.formulas import derive, summarize
 from ebbline.operators.joins import join_lookup
-from ebbline.runtime import materialize, small_table
+from ebbline.runtime import materialize, small_table, stored
 from ebbline.sources.feed import check_feed, rejected_rows, unknown_events, usable_events
 from ebbline.sources.outputs import JobOutput
 from ebbline.sources.tables import read_export, read_log, read_table
@@ -35,10 +35,11 @@ def merge_feed_job(spark: SparkSession, log: str, feed: str, output: str) -> Dat
 
     The store starts as a copy of ``log``. Each merge appends one version, so old events are never
     rewritten and a merge that stops half way leaves no trace. Returns the stored log, with
-    ``origin`` telling the copied events from the delivered ones.
+    ``origin`` telling the copied events from the delivered ones. Unusable rows go to ``rejected``,
+    which holds each event once as well.
     """
-    stored = _merge(spark, log, feed, JobOutput(spark, output)).read()
-    return stored.selectExpr(*schema.LOG, "IF(version = 0, 'log', 'feed') AS origin")
+    merged = _merge(spark, log, feed, JobOutput(spark, output)).read()
+    return merged.selectExpr(*schema.LOG, "IF(version = 0, 'log', 'feed') AS origin")
 
 
 def refresh_features_job(spark: SparkSession, log: str, feed: str, output: str) -> DataFrame:
@@ -51,14 +52,14 @@ def refresh_features_job(spark: SparkSession, log: str, feed: str, output: str)
     out = JobOutput(spark, output)
     events = _merge(spark, log, feed, out)
     store = KeyedTable(spark, out.path("features"), schema.USER)
-    if not store.versions():
+    if store.latest() is None:
         initial = lifetime_features(events.read([0]), extra=["churn"])
         store.upsert(0, derive(initial, {"first_version": "0", "last_version": "0"}))
 
-    reflected, latest = store.versions()[-1], events.versions()[-1]
+    reflected, latest = store.latest(), events.latest()
     history = user_events(events.read())
     touched = materialize(history.where(f"version > {reflected}").select("user_id").distinct())
-    affected = join_lookup(history, touched, schema.USER, "left_semi")
+    affected = stored(join_lookup(history, touched, schema.USER, "left_semi"))
     versions = {"first_version": "min(version)", "last_version": "max(version)"}
     features = lifetime_features(affected, extra=["churn"])
     store.upsert(latest, features.join(summarize(affected, schema.USER, versions), "user_id"))
@@ -81,14 +82,19 @@ def _checked_feed(spark: SparkSession, feed: str) -> DataFrame:
 def _merge(spark: SparkSession, log: str, feed: str, out: JobOutput) -> AppendTable:
     checked = _checked_feed(spark, feed)
     events = AppendTable(spark, out.path("events"))
-    if not events.versions():
+    if events.latest() is None:
         events.write(0, read_log(spark, log))
-    version = events.versions()[-1] + 1
-
-    usable = usable_events(checked)
-    rejected = AppendTable(spark, out.path("rejected")).write(version, rejected_rows(checked))
-    added = events.write(version, unknown_events(usable, events.read())).count()
+    usable, rejected = usable_events(checked), rejected_rows(checked)
+    _append_unknown(AppendTable(spark, out.path("rejected")), rejected)
+    added = _append_unknown(events, usable).count()
 
     counts = {"added": added, "skipped": usable.count() - added, "rejected": rejected.count()}
     out.report("merge", small_table(spark, [[*counts.values()]], dict.fromkeys(counts, "bigint")))
     return events
+
+
+def _append_unknown(table: AppendTable, rows: DataFrame) -> DataFrame:
+    """Store, as the next version, the rows whose ``event_id`` the table lacks."""
+    if (latest := table.latest()) is None:
+        return table.write(0, rows)
+    return table.write(latest + 1, unknown_events(rows, table.read()))

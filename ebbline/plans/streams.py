@@ -45,7 +45,7 @@ def stream_sessions_job(
 ) -> DataFrame:
     """Keep the table of sessions current."""
     events = read_log_stream(spark, arrivals, files_per_batch)
-    return maintain_sessions(events, output, interval).finish()
+    return maintain_sessions(events, output, interval).finish().drop("last_position")
 
 
 def stream_window_features_job(
@@ -59,7 +59,8 @@ def stream_window_features_job(
 ) -> DataFrame:
     """Keep every user's 18 compact window features current."""
     events = read_log_stream(spark, arrivals, files_per_batch)
-    return maintain_window_features(events, output, window_days, interval).finish().drop("first_ts")
+    features = maintain_window_features(events, output, window_days, interval).finish()
+    return features.drop("first_ts", "last_ts")
 
 
 def stream_risk_job(

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ebbline.operators.joins import join_lookup
 from ebbline.sources import folders
 
 
@@ -22,11 +23,15 @@ class AppendTable:
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
-        return sorted(
-            int(name.removeprefix("version="))
-            for name in folders.list_names(self.spark, self.path)
-            if folders.is_complete(self.spark, f"{self.path}/{name}")
-        )
+        return [*filter(self.holds, self._begun())]
+
+    def latest(self) -> int | None:
+        """The newest complete version, found without probing the older ones."""
+        return next(filter(self.holds, reversed(self._begun())), None)
+
+    def holds(self, version: int) -> bool:
+        """Whether a version is complete."""
+        return folders.is_complete(self.spark, self._folder(version))
 
     def write(self, version: int, rows: DataFrame) -> DataFrame:
         """Store the rows as a version and return them as stored."""
@@ -42,6 +47,10 @@ class AppendTable:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
         return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, versions))
 
+    def _begun(self) -> list[int]:
+        names = folders.list_names(self.spark, self.path)
+        return sorted(int(name.partition("=")[2]) for name in names if name.startswith("version="))
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
@@ -50,7 +59,7 @@ class KeyedTable:
     """A table of one row per key, whose every version inserts or replaces some rows.
 
     An upsert writes only the changed rows. After ``snapshot_every`` of them the whole table is
-    written once more, which bounds the number of versions that a reader has to merge.
+    written once more in key order, which bounds the versions that a reader probes and merges.
     """
 
     def __init__(
@@ -61,34 +70,43 @@ class KeyedTable:
         self._changes = AppendTable(spark, f"{path}/changes")
         self._snapshots = AppendTable(spark, f"{path}/snapshots")
 
-    def versions(self) -> list[int]:
-        """The complete versions, oldest first."""
-        return self._changes.versions()
+    def latest(self) -> int | None:
+        """The newest complete version."""
+        return self._changes.latest()
 
     def upsert(self, version: int, changed: DataFrame) -> DataFrame:
         """Store new rows for some keys and return them as stored."""
         stored = self._changes.write(version, changed)
-        last_snapshot = max(self._snapshots.versions(), default=0)
-        if version - last_snapshot >= self._snapshot_every:
-            self._snapshots.write(version, self.read(as_of=version))
+        if len(self._sources(version)[-1]) >= self._snapshot_every:
+            self._snapshots.write(version, self.read(version).orderBy(*self._keys))
         return stored
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The newest row of every key, now or as of a version."""
-
-        def known(table: AppendTable) -> list[int]:
-            return [version for version in table.versions() if as_of is None or version <= as_of]
-
-        changes, snapshots = known(self._changes), known(self._snapshots)
-        if snapshots:
-            base = self._snapshots.read(snapshots[-1:])
-            later = [version for version in changes if version > snapshots[-1]]
-        else:
-            base, later = self._changes.read(changes[:1]), changes[1:]
-        if not later:
-            return base.drop("version")
-
-        recent = self._changes.read(later)
+    def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The newest row of every key, now or as of a version.
+
+        With ``only``, a materialized table of keys, the other rows are dropped before any shuffle.
+        """
+        table, first, later = self._sources((self.latest() or 0) if as_of is None else as_of)
+        base = table.read([first])
+        recent = self._changes.read(later) if later else base.limit(0)
+        if only is not None:
+            rows, wanted = base.unionByName(recent), only.select(*self._keys)
+            return self._newest(join_lookup(rows, wanted, self._keys, "left_semi"))
+        unchanged = base.join(recent, self._keys, "left_anti").drop("version")
+        return self._newest(recent).unionByName(unchanged)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("version")))
-        newest = recent.withColumn("_age", age).where("_age = 1").drop("_age")
-        return newest.unionByName(base.join(recent, self._keys, "left_anti")).drop("version")
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age", "version")
+
+    def _sources(self, as_of: int) -> tuple[AppendTable, int, list[int]]:
+        """The table and version that last held all rows, and the versions of the changes since."""
+        later = []
+        for version in range(as_of, -1, -1):
+            if self._snapshots.holds(version):
+                return self._snapshots, version, later
+            if self._changes.holds(version):
+                later.append(version)
+        if not later:
+            raise FileNotFoundError(f"nothing has been stored in {self._changes.path}")
+        return self._changes, later.pop(), later

@@ -1,17 +1,19 @@
-"""Labels and sessions as streaming aggregates.
+"""Labels and sessions that follow the stream.
 
-They use the same formulas as their batch forms. Every one of them is a count, a minimum or a
-maximum, so a batch is combined before it is shuffled, the state is one fixed-size row per key, and
-the order of arrival does not matter. There is no watermark, because no event is too late to count.
+Every column is a count, a minimum or a maximum. So a batch is aggregated on its own and merged
+into the stored rows of its keys, and the order of arrival does not matter. The stored table is the
+only state. There is no watermark, because no event is too late to count.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ebbline.features.labels import LABEL_AGGREGATES, user_events
-from ebbline.features.sessions import SESSION, session_table
-from ebbline.functions.formulas import summarize
+from ebbline.features.labels import LABEL_AGGREGATES, MERGED_LABELS
+from ebbline.features.sessions import MERGED_SESSIONS, SESSION, SESSION_TOTALS
+from ebbline.functions.events import EVENT_POSITION
+from ebbline.functions.formulas import Formulas, summarize
+from ebbline.runtime import cached
 from ebbline.schema import USER
 from ebbline.sources.outputs import JobOutput
 from ebbline.sources.versioned import KeyedTable
@@ -20,23 +22,34 @@ from ebbline.streaming.live import LiveTable, start_updates
 
 def maintain_labels(events: DataFrame, output: str, interval: str | None = None) -> LiveTable:
     """Keep ``labels``: each user's churn label, first and last activity, and number of events."""
-    labels = summarize(user_events(events), USER, {**LABEL_AGGREGATES, "events": "count(*)"})
-    return _maintain(labels, USER, "labels", output, interval)
+    totals = {**LABEL_AGGREGATES, "events": "count(*)"}
+    merged = {**MERGED_LABELS, "events": "sum(events)"}
+    return _maintain(events, USER, totals, merged, "labels", output, interval)
 
 
 def maintain_sessions(events: DataFrame, output: str, interval: str | None = None) -> LiveTable:
-    """Keep ``sessions``: each session's span, songs, votes, errors and ads."""
-    return _maintain(session_table(events), SESSION, "sessions", output, interval)
+    """Keep ``sessions``: each one's span, songs, votes, errors, ads and ``last_position``."""
+    totals = {**SESSION_TOTALS, "last_position": f"max({EVENT_POSITION})"}
+    return _maintain(events, SESSION, totals, MERGED_SESSIONS, "sessions", output, interval)
 
 
 def _maintain(
-    aggregate: DataFrame, keys: Sequence[str], name: str, output: str, interval: str | None
+    events: DataFrame,
+    keys: Sequence[str],
+    totals: Formulas,
+    merged: Formulas,
+    name: str,
+    output: str,
+    interval: str | None,
 ) -> LiveTable:
-    out = JobOutput(aggregate.sparkSession, output)
+    out = JobOutput(events.sparkSession, output)
     table = KeyedTable(out.spark, out.path(name), keys)
 
-    def apply_batch(changed: DataFrame, version: int) -> None:
-        table.upsert(version, changed)
+    def apply_batch(batch: DataFrame, version: int) -> None:
+        with cached(summarize(batch.dropna(subset=keys), keys, totals)) as parts:
+            if version > 0:
+                parts = parts.unionByName(table.read(version - 1, only=parts))
+            table.upsert(version, summarize(parts, keys, merged))
 
     checkpoint = out.path("checkpoints", name)
-    return LiveTable(table, start_updates(aggregate, apply_batch, checkpoint, interval))
+    return LiveTable(table, start_updates(events, apply_batch, checkpoint, interval))

@@ -1,8 +1,9 @@
 """Window features and risk scores that follow the stream, even when a late event moves a window.
 
-A window that moves back drops events that used to count, so totals alone cannot be updated. The
-events inside the windows are therefore kept in a table, rather than in per-user state where a
-large account would not fit. A window never moves forward, so events beyond it are let go at once.
+While a window stays put, a batch's totals are added to the stored ones. A window that moves back
+drops events that used to count, so it is rebuilt from the events retained for that purpose. Those
+are kept in a table, rather than in per-user state where a large account would not fit. A window
+never moves forward, so events beyond it are let go at once.
 """
 
 from pyspark.sql import DataFrame
@@ -11,63 +12,80 @@ from ebbline.features.labels import user_events
 from ebbline.features.window import (
     COMPACT_FEATURES,
     WINDOW_DAYS,
-    compact_features,
+    compact_parts,
     first_event_times,
-    observation_window,
+    merge_compact_parts,
 )
-from ebbline.functions.clock import DAY, moment, shifted
+from ebbline.functions.clock import DAY, shifted
+from ebbline.functions.formulas import summarize
 from ebbline.models.base import Scorer
 from ebbline.operators.decisions import THRESHOLD, flag_threshold
-from ebbline.operators.joins import join_lookup
-from ebbline.runtime import cached
+from ebbline.operators.joins import join_blocks, join_lookup, union_all
+from ebbline.runtime import cached, materialize
 from ebbline.schema import USER
 from ebbline.sources.outputs import JobOutput
-from ebbline.sources.versioned import AppendTable, KeyedTable
+from ebbline.sources.versioned import KeyedTable
 from ebbline.streaming.live import LiveTable, start_updates
+from ebbline.streaming.retention import RetainedEvents
 from ebbline.transforms.design import Design
 
 _NEEDED = ("user_id", "session_id", "ts", "page", "song")
+_ANCHOR = (
+    "user_id",
+    "least(first_ts, known_ts) AS anchor",
+    "(first_ts < known_ts) IS TRUE AS moved",
+)
+# A session has been counted for the window with one anchor, and is counted anew if that moves.
+_COUNTED_SESSION = ["user_id", "session_id", "anchor"]
 
 
 class WindowTracker:
-    """The compact features and ``first_ts`` of every user, and the events behind them."""
+    """Every user's compact features with the window's span, and what it takes to update them."""
 
     def __init__(self, out: JobOutput, name: str, days: float = WINDOW_DAYS):
         self.features = KeyedTable(out.spark, out.path(name), USER)
-        self._events = AppendTable(out.spark, out.path(f"{name}_events"))
+        self._sessions = KeyedTable(out.spark, out.path(f"{name}_sessions"), _COUNTED_SESSION)
+        self._events = RetainedEvents(out.spark, out.path(f"{name}_events"))
         self._days = days
 
     def update(self, batch: DataFrame, version: int) -> DataFrame:
         """Take in a batch of events, and return the rows of the users whose windows it touched."""
-        with (
-            cached(user_events(batch).select(*_NEEDED)) as arrived,
-            cached(self._touched_windows(arrived, version)) as anchors,
-        ):
-            self._events.write(version, observation_window(arrived, self._days, anchors))
-            # Touched windows are mostly recent, and this lets the scan skip all older files.
-            earliest = anchors.selectExpr("min(first_ts)").toArrow()[0][0].as_py()
-            kept = self._events.read().select(*_NEEDED).where(f"ts >= {moment(earliest)}")
-            features = compact_features(observation_window(kept, self._days, anchors))
-            return self.features.upsert(version, features.join(anchors, "user_id"))
-
-    def _touched_windows(self, arrived: DataFrame, version: int) -> DataFrame:
-        """The new ``first_ts`` of the users who have an event in or before their window."""
-        arrivals = first_event_times(arrived)
-        if version == 0:
-            return arrivals
-        known = self.features.read(as_of=version - 1).selectExpr("user_id", "first_ts AS known_ts")
-        known_end = shifted("known_ts", round(self._days * DAY))
-        return (
-            arrivals.join(join_lookup(known, arrivals, USER, "left_semi"), "user_id", "left")
-            .where(f"known_ts IS NULL OR first_ts <= {known_end}")
-            .selectExpr("user_id", "least(first_ts, known_ts) AS first_ts")
+        with cached(user_events(batch).select(*_NEEDED)) as arrived:
+            arrivals = materialize(first_event_times(arrived))
+            if version == 0:
+                known = compact_parts(arrived.limit(0))
+            else:
+                known = materialize(self.features.read(version - 1, only=arrivals))
+            starts = known.selectExpr("user_id", "first_ts AS known_ts")
+            anchors = materialize(arrivals.join(starts, "user_id", "left").selectExpr(*_ANCHOR))
+            inside = materialize(self._inside(arrived, anchors))
+        self._events.add(version, inside.select(*_NEEDED))
+
+        moved, added = anchors.where("moved"), inside.where("NOT moved")
+        rebuilt = materialize(self._inside(self._events.near(moved, version), moved))
+        opened = materialize(added.select(*_COUNTED_SESSION).distinct())
+        if version > 0:
+            counted = self._sessions.read(version - 1, only=opened)
+            opened = materialize(opened.join(counted, _COUNTED_SESSION, "left_anti"))
+        self._sessions.upsert(version, opened.union(rebuilt[_COUNTED_SESSION].distinct()).dropna())
+
+        gained = join_blocks(
+            USER,
+            compact_parts(added).drop("sessions"),
+            summarize(opened, USER, {"sessions": "count(session_id)"}),
         )
+        parts = [gained, known.join(gained, "user_id", "left_semi"), compact_parts(rebuilt)]
+        return self.features.upsert(version, merge_compact_parts(union_all(parts)))
+
+    def _inside(self, events: DataFrame, anchors: DataFrame) -> DataFrame:
+        window_end = shifted("anchor", round(self._days * DAY))
+        return join_lookup(events, anchors, USER).where(f"ts <= {window_end}")
 
 
 def maintain_window_features(
     events: DataFrame, output: str, days: float = WINDOW_DAYS, interval: str | None = None
 ) -> LiveTable:
-    """Keep ``window_features``: each user's 18 compact features and the window's ``first_ts``."""
+    """Keep ``window_features``: each user's 18 compact features and the times that they span."""
     out = JobOutput(events.sparkSession, output)
     tracker = WindowTracker(out, "window_features", days)
     checkpoint = out.path("checkpoints", "window_features")

@@ -7,6 +7,7 @@ from ebbline import schema
 from ebbline.plans import ingestion
 from ebbline.queries import deliveries
 from ebbline.sources.tables import read_log
+from ebbline.sources.versioned import AppendTable
 from tests import made_up
 from tests.comparing import assert_same_table, read_csv, run_sql
 from tests.stopping import stopped_before_completing
@@ -28,6 +29,11 @@ def report(tmp_path, name):
     return read_csv(tmp_path / "out" / "reports" / name)
 
 
+def assert_rejected_once(spark, output, statuses):
+    rejected = Counter(AppendTable(spark, f"{output}/rejected").read().select("event_id").collect())
+    assert len(rejected) == rejected.total() == statuses.total() - statuses["ok"]
+
+
 def test_ingestion_sets_unusable_rows_aside_as_they_came(spark, paths, statuses, tmp_path):
     _, feed, output = paths
     for _ in range(2):
@@ -51,15 +57,17 @@ def test_a_merge_survives_a_stop_and_a_repeat(spark, odd_dir, paths, statuses, t
             "skipped": statuses["ok"] - added,
             "rejected": statuses.total() - statuses["ok"],
         }
+        assert_rejected_once(spark, paths[-1], statuses)
 
 
-def test_a_feed_may_come_in_overlapping_pieces_in_any_order(spark, odd_dir, paths, tmp_path):
+def test_a_feed_may_come_in_overlapping_pieces(spark, odd_dir, paths, statuses, tmp_path):
     log, feed, output = paths
     pieces = {"late": pq.read_table(feed).slice(150), "early": pq.read_table(feed).slice(0, 200)}
     made_up.write_tables(tmp_path, pieces)
     for name in pieces:
         merged = ingestion.merge_feed_job(spark, log, str(tmp_path / f"{name}.parquet"), output)
     assert_same_table(merged, run_sql(deliveries.MERGE_FEED_INTO_LOG_SQL, odd_dir))
+    assert_rejected_once(spark, output, statuses)
 
 
 def test_a_refresh_survives_a_stop_and_writes_only_touched_users(spark, odd_dir, paths, tmp_path):

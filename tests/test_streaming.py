@@ -15,8 +15,10 @@ from ebbline.operators.decisions import flag_threshold
 from ebbline.plans import streams
 from ebbline.queries import behaviour, histories, windows
 from ebbline.sources.tables import read_log
+from ebbline.sources.versioned import KeyedTable
 from ebbline.streaming.aggregates import maintain_labels
 from ebbline.streaming.live import read_log_stream
+from ebbline.streaming.retention import RetainedEvents
 from ebbline.transforms.design import Design
 from tests.comparing import assert_same_table, run_sql
 from tests.stopping import stopped_before_completing
@@ -64,6 +66,22 @@ def test_a_stopped_stream_resumes_to_the_batch_result(spark, odd_dir, tmp_path,
     assert_same_table(resumed, run_sql(statement, odd_dir))
 
 
+@pytest.mark.slow
+def test_the_files_that_a_batch_reads_do_not_pile_up_with_the_history(spark, tmp_path):
+    events = RetainedEvents(spark, str(tmp_path / "events"))
+    rows = KeyedTable(spark, str(tmp_path / "rows"), ["user_id"], snapshot_every=8)
+    oldest, files = spark.range(1).toDF("user_id"), []
+    for version in range(33):
+        batch = spark.sql(f"SELECT {version}L AS user_id, {version} AS ts")
+        events.add(version, batch)
+        rows.upsert(version, batch)
+        files.append([len(t.inputFiles()) for t in (events.near(oldest, version), rows.read())])
+    assert all(retained <= 5 and keyed <= 8 for retained, keyed in files) and files[-1] == [2, 1]
+    assert events.near(oldest, 32).collect() == rows.read(only=oldest).collect() == [(0, 0)]
+    everyone = spark.range(33).toDF("user_id")
+    assert sorted(events.near(everyone, 30).collect()) == [(n, n) for n in range(31)]
+
+
 def test_a_running_stream_takes_in_new_files(spark, odd_dir, tmp_path):
     batches = batches_of(odd_dir / "train_log.parquet")
     events = read_log_stream(spark, deliver(tmp_path / "in", batches[:2]))
