@@ -1,12 +1,13 @@
 """When and how a user's behaviour changes, since churners tend to fade before they leave."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from ebbline.features.window import daily_series, observation_window
+from ebbline.features.window import daily_counts, observation_window
 
 CUT_PENALTY = 10.0
 
@@ -19,22 +20,42 @@ def activity_change_points(events: DataFrame, penalty: float = CUT_PENALTY) -> D
     """Per user, the days on which daily activity enters a new regime, and the cost of that fit.
 
     This is exact kernel change-point detection (Arlot, Celisse and Harchaoui 2019) with a Gaussian
-    kernel. Spark reduces each history to its daily counts; a task then solves all series of one
-    length together.
+    kernel. Spark reduces each history to the counts of its active days, and a task solves series
+    of equal size together. The work does not depend on how long the idle stretches are.
     """
 
     def detect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for days, users in batch.groupby(batch.series.map(len)):
-                cuts, costs = _best_cuts(np.stack(users.series).astype(float), penalty)
-                yield users[["user_id"]].assign(days=days, change_days=cuts, cost=costs)
-
-    return daily_series(observation_window(events, days=None)).mapInPandas(detect, _RESULT)
+            by_size = defaultdict(list)
+            for user_id, days, counts in batch.itertuples(index=False):
+                bounds, levels = _blocks(days.tolist(), counts.tolist())
+                by_size[len(levels)].append((user_id, bounds, levels))
+            for group in by_size.values():
+                users, bounds, levels = map(np.array, zip(*group, strict=True))
+                cuts, costs = _best_cuts(bounds, levels, penalty)
+                yield pd.DataFrame(
+                    {"user_id": users, "days": bounds[:, -1], "change_days": cuts, "cost": costs}
+                )
+
+    active = daily_counts(observation_window(events, days=None))
+    return active.select("user_id", "counts.day", "counts.events").mapInPandas(detect, _RESULT)
+
+
+def _blocks(days: list[int], events: list[int]) -> tuple[list[int], list[float]]:
+    """The bounds of the stretches that no best cut divides, and the daily count in each.
+
+    A segment's cost is concave in the number of idle days added to it. So the best cut in an idle
+    stretch lies at one of its ends, or a day inside where a segment would else be too short.
+    """
+    counts, length = dict(zip(days, events, strict=True)), days[-1] + 1
+    bounds = sorted({min(max(day + step, 0), length) for day in days for step in (-1, 0, 1, 2)})
+    return bounds, [float(counts.get(day, 0)) for day in bounds[:-1]]
 
 
-def _bandwidth(series: np.ndarray) -> float:
+def _bandwidth(levels: np.ndarray, days: np.ndarray) -> float:
     """The median squared difference between two days, or 1 where that is 0 or undefined."""
-    values, counts = np.unique(series, return_counts=True)
+    values, kinds = np.unique(levels, return_inverse=True)
+    counts = np.bincount(kinds, days).astype(int)
     pairs = (np.outer(counts, counts) - np.diag(counts)).ravel()
     squares = (np.subtract.outer(values, values) ** 2).ravel()
     order = np.argsort(squares)
@@ -45,38 +66,42 @@ def _bandwidth(series: np.ndarray) -> float:
     return squares[order[middle]].mean() or 1.0
 
 
-def _best_cuts(series: np.ndarray, penalty: float) -> tuple[list[list[int]], np.ndarray]:
-    """The cheapest segmentation of every row, by dynamic programming from the last day back.
+def _best_cuts(
+    bounds: np.ndarray, levels: np.ndarray, penalty: float
+) -> tuple[list[list[int]], np.ndarray]:
+    """The cheapest segmentation of every row, by dynamic programming from the last block back.
 
     Going backwards lets a tie take the fewest cuts and then the earliest. Memory is linear in the
-    number of days: ``similarity[:, end]`` is the kernel sum of the days from ``start`` to ``end``.
+    blocks: ``scatter[:, end]`` sums 1 less the kernel over the days from ``start`` to ``end``.
     """
-    users, days = series.shape
-    everyone = np.arange(users)
-    bandwidth = np.array([[_bandwidth(row)] for row in series])
-    similarity = np.zeros((users, days + 1))
-    cost = np.full((users, days + 1), np.inf)
-    cost[:, days] = -penalty
-    segments, next_start = np.zeros((2, users, days + 1), dtype=int)
-
-    for start in reversed(range(days)):
+    users, blocks = levels.shape
+    everyone, days = np.arange(users), np.diff(bounds)
+    bandwidth = np.array([*map(_bandwidth, levels, days)])[:, None]
+    shortest = np.minimum(_SHORTEST_SEGMENT, bounds[:, -1:])
+    scatter = np.zeros((users, blocks + 1))
+    cost = np.full((users, blocks + 1), np.inf)
+    cost[:, blocks] = -penalty
+    segments, next_start = np.zeros((2, users, blocks + 1), dtype=int)
+
+    for start in reversed(range(blocks)):
         ends = slice(start + 1, None)
-        kernel = np.exp(-((series[:, start:] - series[:, [start]]) ** 2) / bandwidth)
-        similarity[:, ends] += 2 * np.cumsum(kernel, axis=1) - 1
-        lengths = np.arange(1, days - start + 1)
-        totals = lengths - similarity[:, ends] / lengths + (penalty + cost[:, ends])
-        totals[:, : min(_SHORTEST_SEGMENT, days) - 1] = np.inf
+        unlike = -np.expm1(-((levels[:, start:] - levels[:, [start]]) ** 2) / bandwidth)
+        scatter[:, ends] += 2 * days[:, [start]] * np.cumsum(unlike * days[:, start:], axis=1)
+        lengths = bounds[:, ends] - bounds[:, [start]]
+        totals = scatter[:, ends] / lengths + (penalty + cost[:, ends])
+        totals[lengths < shortest] = np.inf
         tied = totals <= totals.min(axis=1, keepdims=True) + _TIE
-        choice = np.where(tied, segments[:, ends], days + 1).argmin(axis=1)
+        choice = np.where(tied, segments[:, ends], blocks + 1).argmin(axis=1)
         next_start[:, start] = start + 1 + choice
         cost[:, start] = totals[everyone, choice]
         segments[:, start] = segments[everyone, next_start[:, start]] + 1
 
-    return [list(_follow(links)) for links in next_start.tolist()], cost[:, 0]
+    routes = zip(bounds.tolist(), next_start.tolist(), strict=True)
+    return [[starts[block] for block in _follow(links)] for starts, links in routes], cost[:, 0]
 
 
 def _follow(next_start: list[int]) -> Iterator[int]:
-    day = next_start[0]
-    while day < len(next_start) - 1:
-        yield day
-        day = next_start[day]
+    block = next_start[0]
+    while block < len(next_start) - 1:
+        yield block
+        block = next_start[block]

@@ -10,6 +10,7 @@ from ebbline.analysis.statistics import class_balance
 from ebbline.features.labels import (
     LABEL_AGGREGATES,
     churn_labels,
+    counted_labels,
     filter_pages,
     log_end,
     user_events,
@@ -119,7 +120,7 @@ def tenure_comparison(events: DataFrame, tenures: Sequence[int] = TENURES) -> Da
     A user counts at a tenure that the log is long enough to show and that they were still there
     for.
     """
-    labels = materialize(churn_labels(events))
+    labels = counted_labels(events)
     periods = observation_periods(events, {days: Period(days) for days in tenures}, labels)
     activity = compact_features(periods, [*USER, "period"]).join(labels, "user_id")
     dated = derive(

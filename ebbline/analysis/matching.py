@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from ebbline.functions.events import or_unknown
 from ebbline.functions.formulas import derive, flag, named, summarize
 from ebbline.operators.joins import join_lookup
-from ebbline.runtime import collect_at_most, materialize
+from ebbline.runtime import materialize
 
 BEHAVIOURS = ("thumbs_down_ratio", "ad_ratio", "error_rate", "events_per_day")
 
 _PROFILE = ("age", "is_paid", "gender")
-_MOST_PLANS = 1_000
 _DISTANCE = (
     "(age - match.age) * (age - match.age)"
     " + (is_paid - match.is_paid) * (is_paid - match.is_paid)"
@@ -51,7 +50,6 @@ def _nearest_by_profile(churners: DataFrame, stayers: DataFrame) -> DataFrame:
     """
     whole = f"struct(user_id, {', '.join((*_PROFILE, *BEHAVIOURS))})"
     offers = materialize(summarize(stayers, _PROFILE, {"stayer": f"min({whole})"}))
-    plans = collect_at_most(offers.select("is_paid").distinct(), _MOST_PLANS, "values of is_paid")
 
     on_lines = {"line_gender": "explode(array(gender, NULL))"}
     stops = summarize(
@@ -59,7 +57,7 @@ def _nearest_by_profile(churners: DataFrame, stayers: DataFrame) -> DataFrame:
         ["line_plan", "line_gender", "age"],
         {"stayer": "min(stayer)"},
     )
-    every_plan = F.lit([row.is_paid for row in plans]).cast("array<bigint>")
+    every_plan = offers.agg(F.collect_set("is_paid")).scalar()
     profiles = churners.select(*_PROFILE).distinct().withColumn("line_plan", F.explode(every_plan))
     lines = derive(profiles, on_lines).unionByName(stops, allowMissingColumns=True)
 

@@ -27,7 +27,8 @@ IDENTITY_COLUMNS = ("user_id", "session_id", "song", "artist", "location")
 
 _SPLIT = ("split",)
 _ACCOUNT = ("split", "user_id")
-_SKETCH_SIZE_BITS = 16
+_SKETCH_SIZE_BITS = 14
+_SKETCH_LANES = 512
 _NULL_GROUPINGS = {
     "all": "'all'",
     "page_kind": f"IF(page = {SONG_PAGE!r}, 'song', 'other')",
@@ -116,16 +117,20 @@ def _value_counts(logs: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approximate_cardinalities(
     logs: DataFrame, columns: Sequence[str] = IDENTITY_COLUMNS
 ) -> DataFrame:
-    """Distinct values per column, to about 0.4%, in one scan that shuffles only sketches.
+    """Distinct values per column, to about 0.8%, in one scan that shuffles only sketches.
 
     A theta sketch keeps the smallest hashes, so neither order nor repeats change its estimate. It
-    would skip empty text, which hashing the values first prevents.
+    would skip empty text, which hashing the values first prevents. The tasks' sketches are merged
+    in two levels, so that no reducer gets them all.
     """
     sketch = f"theta_sketch_agg(nvl2({{x}}, xxhash64({{x}}), NULL), {_SKETCH_SIZE_BITS})"
-    counts = {"filled": "count({x})", "estimate": f"theta_sketch_estimate({sketch})"}
+    in_lanes = derive(logs, {"lane": f"spark_partition_id() % {_SKETCH_LANES}"})
+    parts = _per_column(in_lanes, columns, {"filled": "count({x})", "sketch": sketch}, "lane")
+    estimate = f"theta_sketch_estimate(theta_union_agg(sketch, {_SKETCH_SIZE_BITS}))"
     keys = {"split": "string", "column_name": "string"}
+    counts = summarize(parts, keys, {"filled": "sum(filled)", "estimate": estimate})
     wanted = small_table(logs.sparkSession, itertools.product(SPLITS, columns), keys)
-    return join_blocks(list(keys), wanted, _per_column(logs, columns, counts))
+    return join_blocks(list(keys), wanted, counts)
 
 
 def numeric_profile(logs: DataFrame) -> DataFrame:
@@ -135,12 +140,15 @@ def numeric_profile(logs: DataFrame) -> DataFrame:
     return _per_column(logs, columns, summary)
 
 
-def _per_column(logs: DataFrame, columns: Sequence[str], aggregates: Formulas) -> DataFrame:
-    """One row per log and column, with aggregates of the column ``{x}``."""
+def _per_column(
+    logs: DataFrame, columns: Sequence[str], aggregates: Formulas, *further_keys: str
+) -> DataFrame:
+    """One row per log, further key and column, with aggregates of the column ``{x}``."""
     fields = ", ".join(f"{formula} AS {name}" for name, formula in aggregates.items())
     summaries = {name: f"struct({fields.format(x=quoted(name))})" for name in columns}
-    stacked = summarize(logs, _SPLIT, summaries).unpivot("split", None, "column_name", "summary")
-    return stacked.select("split", "column_name", "summary.*")
+    keys = [*_SPLIT, *further_keys]
+    stacked = summarize(logs, keys, summaries).unpivot(keys, None, "column_name", "summary")
+    return stacked.select(*keys, "column_name", "summary.*")
 
 
 def song_length_summary(logs: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Text categories as numbers. Null is the category ``Unknown``; order is by code point."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +11,12 @@ from ebbline.functions.events import or_unknown
 from ebbline.functions.formulas import quoted
 from ebbline.operators.joins import join_lookup, union_all
 from ebbline.operators.ordering import with_rank
-from ebbline.runtime import collect_at_most, materialize
+from ebbline.runtime import materialize
 from ebbline.schema import UNKNOWN
 from ebbline.transforms.columns import category_columns
 
 # A dictionary up to this size is written into the query; a larger one is joined.
 INLINE_CATEGORIES = 256
-# Every indicator is a model input of its own, which puts a limit on how many make sense.
-MOST_INDICATORS = 100_000
 
 
 def _category(column: str) -> Column:
@@ -86,23 +85,30 @@ def coded(frame: DataFrame) -> DataFrame:
 class Indicators:
     """A 0/1 input for each training value of a column but the first, which the rest imply."""
 
-    column: str
-    values: list[str]
+    codes: CategoryCodes
+    size: int
 
     @classmethod
     def fit(cls, column: str, train: DataFrame) -> "Indicators":
-        """Learn the values. One that training lacks will set no indicator."""
-        distinct = _distinct_values(column, [train])
-        rows = collect_at_most(distinct, MOST_INDICATORS, f"values of {column}")
-        return cls(column, sorted(value for (value,) in rows)[1:])
+        """Learn the values, however many. One that training lacks will set no indicator."""
+        codes = replace(CategoryCodes.fit(column, train), unseen_code=0)
+        known = codes.dictionary
+        values = known.count() if isinstance(known, DataFrame) else len(known)
+        return cls(codes, max(values - 1, 0))
 
     def names(self) -> list[str]:
         """The names of the indicators, in order."""
-        return [f"{self.column}_{value}" for value in self.values]
-
-    def row(self) -> Column:
-        """The indicators as an array of doubles."""
-        position, size = _position(self.values, _category(self.column)), len(self.values)
-        # The 1 goes behind `position` zeros, and the first slot, which stands for none, is cut off.
-        slots = F.array_insert(F.array_repeat(F.lit(0.0), size), position.cast("int") + 1, 1.0)
-        return F.slice(slots, 2, size)
+        values = self.codes.dictionary
+        if isinstance(values, DataFrame):
+            values = values.orderBy("_code").toArrow()["_value"].to_pylist()
+        return [f"{self.codes.column}_{value}" for value in values[1:]]
+
+    def apply(self, frame: DataFrame) -> DataFrame:
+        """Replace the column by a sparse vector of its indicators, of which there must be some."""
+        # MLlib leaves out the last category, so the first value is rotated there.
+        place = F.expr(f"pmod(_place - 1, {self.size + 1})")
+        kinds = {"ml_attr": {"type": "nominal", "num_vals": self.size + 1}}
+        coded = self.codes.apply(frame, "_place").drop(self.codes.column)
+        placed = coded.withColumn("_place", place.alias("_place", metadata=kinds))
+        encoder = OneHotEncoder(inputCol="_place", outputCol=self.codes.column)
+        return encoder.fit(placed).transform(placed).drop("_place")

@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +29,26 @@ class Design:
         """The name of each position."""
         return [*self.numeric, *(name for block in self.indicators for name in block.names())]
 
-    def arrays(self, frame: DataFrame) -> DataFrame:
-        """Replace the feature columns by one array, ``features``."""
-        row = F.concat(row_of(self.numeric, fill=0), *(block.row() for block in self.indicators))
-        used = {*self.numeric, *(block.column for block in self.indicators)}
+    def vectors(self, frame: DataFrame) -> DataFrame:
+        """Replace the feature columns by one MLlib vector, ``features``: sparse where that pays."""
+        used = {*self.numeric, *(block.codes.column for block in self.indicators)}
         others = [name for name in frame.columns if name not in used]
-        return frame.select(*others, row.alias("features"))
+        numbers = array_to_vector(row_of(self.numeric, fill=0))
+        blocks = [block for block in self.indicators if block.size]
+        if not blocks:
+            return frame.select(*others, numbers.alias("features"))
+
+        width = {"ml_attr": {"num_attrs": len(self.numeric)}}
+        parts = frame.select("*", numbers.alias("_numbers", metadata=width))
+        for block in blocks:
+            parts = block.apply(parts)
+        inputs = ["_numbers"] * bool(self.numeric) + [block.codes.column for block in blocks]
+        assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(parts)
+        # The assembler describes every position, and each later plan would have to carry that.
+        size = len(self.numeric) + sum(block.size for block in blocks)
+        features = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": size}})
+        return assembled.select(*others, features)
 
-    def vectors(self, frame: DataFrame) -> DataFrame:
-        """Replace the feature columns by one MLlib vector, ``features``."""
-        return self.arrays(frame).withColumn("features", array_to_vector("features"))
+    def arrays(self, frame: DataFrame) -> DataFrame:
+        """Replace the feature columns by one dense array, ``features``."""
+        return self.vectors(frame).withColumn("features", vector_to_array("features"))

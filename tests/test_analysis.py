@@ -187,3 +187,18 @@ def test_change_points_are_the_cheapest_of_all_segmentations(spark, penalty):
 def test_a_lasting_drop_is_found_at_the_default_penalty(spark):
     found = change_points.activity_change_points(log_of(spark, [[9] * 24 + [1] * 26])).first()
     assert (found.change_days, found.cost) == ([24], pytest.approx(10))
+
+
+@pytest.mark.parametrize("penalty", [0.0, 0.4])
+def test_long_idle_stretches_are_cut_as_if_day_by_day(spark, penalty):
+    all_series = [[4, *[0] * 12, 1], [1, 1, *[0] * 9, 2, 2, 2], [3, *[0] * 6, 3, *[0] * 6, 5]]
+    for row in change_points.activity_change_points(log_of(spark, all_series), penalty).collect():
+        cuts, cost = cheapest_cuts(all_series[row.user_id], penalty)
+        assert (row.change_days, row.cost) == (cuts, pytest.approx(cost, abs=1e-9))
+
+
+def test_a_stray_event_millennia_later_is_kept_and_costs_little(spark):
+    series = [9] * 24 + [0] * 2_900_000 + [9]
+    found = change_points.activity_change_points(log_of(spark, [series])).first()
+    scatter = 2 * (1 - math.exp(-81)) * 2_900_000 / 2_900_001
+    assert found[1:] == (len(series), [24], pytest.approx(10 + scatter, abs=1e-9))

@@ -54,12 +54,6 @@ def test_caching_is_undone_unless_the_caller_asked_for_it(spark):
     assert not frame.is_cached
 
 
-def test_a_bounded_collect_fails_rather_than_truncates(spark):
-    assert len(runtime.collect_at_most(spark.range(3), 3, "rows")) == 3
-    with pytest.raises(ValueError, match="more than 2 rows"):
-        runtime.collect_at_most(spark.range(3), 2, "rows")
-
-
 def test_concurrent_work_keeps_its_order_and_its_errors(spark):
     assert runtime.concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

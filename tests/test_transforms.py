@@ -44,6 +44,14 @@ def test_the_first_and_unseen_categories_set_no_indicator(spark):
     assert [row.features for row in rows] == [[0, 0], [1, 0], [0, 1], [0, 0]]
 
 
+def test_very_many_categories_become_sparse_vectors(spark):
+    users = spark.range(120_000).selectExpr("id AS user_id", "1.5D x", "lpad(id, 6, '0') state")
+    design = Design.fit(users)
+    vectors = dict(design.vectors(users).where("user_id IN (0, 1, 119999)").collect())
+    assert {vector.size for vector in vectors.values()} == {len(design.names())} == {120_000}
+    assert [list(vectors[user].indices) for user in sorted(vectors)] == [[0], [0, 1], [0, 119_999]]
+
+
 def test_one_sided_columns_are_filled_or_dropped(spark):
     train = spark.sql("SELECT 1 user_id, 1 churn, 2 shared, 3 ours, 'F' gender")
     test = spark.sql("SELECT 4.5D theirs, 6 shared, 2 user_id")
