@@ -6,11 +6,11 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 
-from ebbline.models.recipes import FULL, QUICK, Recipes
 from ebbline.plans import (
     cohort_scoring,
     experiments,
     feature_store,
+    forecasting,
     ingestion,
     log_scoring,
     reporting,
@@ -35,6 +35,9 @@ COMMANDS: dict[str, Callable] = {
     "neural-scoring": log_scoring.neural_scoring_job,
     "window-ensemble": log_scoring.window_ensemble_job,
     "survival": log_scoring.survival_job,
+    "survival-decision": log_scoring.survival_decision_job,
+    "forecast": forecasting.forecast_job,
+    "survivor-window": forecasting.survivor_window_job,
     "multi-outcome": log_scoring.multi_outcome_job,
     "lifetime-forest": cohort_scoring.lifetime_forest_job,
     "discriminant": cohort_scoring.discriminant_job,
@@ -73,11 +76,6 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     kind = (*typing.get_args(parameter.annotation), parameter.annotation)[0]
     if parameter.kind is not parameter.KEYWORD_ONLY:
         command.add_argument(parameter.name)
-    elif kind is Recipes:
-        text = "fit small, fast models instead of the full ones"
-        command.add_argument(
-            "--quick", dest="recipes", action="store_const", const=QUICK, default=FULL, help=text
-        )
     elif kind is bool:
         command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
     elif kind in (int, float, str):

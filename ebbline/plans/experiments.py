@@ -10,7 +10,13 @@ from ebbline.analysis.correlation import (
     label_correlation,
     variance_inflation,
 )
-from ebbline.features.labels import attach_labels, churn_labels, leak_safe_visits, survivors
+from ebbline.features.labels import (
+    attach_labels,
+    counted_labels,
+    leak_safe_visits,
+    survivors,
+    with_durations,
+)
 from ebbline.features.snapshots import SNAPSHOT_FEATURES, temporal_slices
 from ebbline.features.window import (
     WINDOW_DAYS,
@@ -214,14 +220,22 @@ def window_sweep_job(
     output: str,
     *,
     lengths: Sequence[int] = WINDOW_LENGTHS,
+    survivors_only: bool = False,
     forest: Forest = WINDOW_FOREST,
     recipes: Recipes = FULL,
 ) -> DataFrame:
-    """Compare observation windows of several lengths, each with a forest and boosted trees."""
+    """Compare observation windows of several lengths, each with a forest and boosted trees.
+
+    With ``survivors_only``, each length is validated on the users who outlast it.
+    """
     events, out = read_log(spark, train_log), JobOutput(spark, output)
-    labels = materialize(churn_labels(events))
+    labels = counted_labels(events)
     periods = observation_periods(events, {days: Period(days) for days in lengths}, labels)
-    features = materialize(attach_labels(window_features(periods, [*USER, "period"]), labels))
+    features = attach_labels(window_features(periods, [*USER, "period"]), labels)
+    if survivors_only:
+        durations = with_durations(labels, events).select("user_id", "duration")
+        features = features.join(durations, "user_id").where("duration > period").drop("duration")
+    features = materialize(features)
     tables = {days: features.where(f"period = {days}").drop("period") for days in lengths}
     trials = {
         (days, model): Trial(learner, examples)
@@ -233,10 +247,10 @@ def window_sweep_job(
     comparison = (
         compare_models(trials, {"window_days": "int", "model": "string"})
         .join(windows, "window_days")
-        .select("window_days", "model", *sizes, *METRIC_COLUMNS, "error")
+        .select("window_days", "model", *sizes, *METRIC_COLUMNS)
     )
     out.report("comparison", comparison)
-    return comparison.drop("error")
+    return comparison
 
 
 def leakage_ablation_job(
@@ -244,7 +258,7 @@ def leakage_ablation_job(
 ) -> DataFrame:
     """Measure how much of a forest's accuracy is leakage, by taking the leaks away one by one."""
     events, out = read_log(spark, train_log), JobOutput(spark, output)
-    labels = materialize(churn_labels(events))
+    labels = counted_labels(events)
     lifetime = labelled_lifetime_features(events)
     first_week = materialize(window_features(observation_window(events, WINDOW_DAYS, labels)))
     variants = {
@@ -260,4 +274,4 @@ def leakage_ablation_job(
     layout = {"variant": "string", "n_features": "int", "users": "bigint", "churners": "bigint"}
     comparison = compare_models(trials, layout)
     out.report("comparison", comparison)
-    return comparison.drop("error")
+    return comparison

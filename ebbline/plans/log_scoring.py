@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.features.labels import attach_labels, churn_labels
+from ebbline.features.labels import attach_labels, churn_labels, counted_labels, log_end
 from ebbline.features.outcomes import OUTCOMES, later_outcomes
 from ebbline.features.rhythm import enhanced_features
 from ebbline.features.smoothed import modal_profile, smoothed_features
@@ -18,13 +18,14 @@ from ebbline.features.window import (
     observation_window,
     window_features,
 )
-from ebbline.functions.formulas import derive, summarize
+from ebbline.functions.clock import DAY, elapsed
+from ebbline.functions.formulas import derive, flag, number, summarize
 from ebbline.models.base import Learner, training_table, with_folds
 from ebbline.models.importance import top_features, tree_importance
 from ebbline.models.networks import JointOutcomes, Network
 from ebbline.models.recipes import FULL, WINDOW_FOREST, Recipes
 from ebbline.models.sequences import SparseLogistic
-from ebbline.models.survival import ProportionalHazards, with_durations
+from ebbline.models.survival import ProportionalHazards
 from ebbline.models.trees import Forest
 from ebbline.models.validation import Trial, compare_models, out_of_fold_scores
 from ebbline.operators.decisions import (
@@ -34,6 +35,7 @@ from ebbline.operators.decisions import (
     flag_threshold,
     flag_top_fraction,
     flag_top_percents,
+    prediction_summary,
 )
 from ebbline.operators.joins import join_blocks, union_tagged
 from ebbline.operators.metrics import top_fraction_accuracy
@@ -42,6 +44,7 @@ from ebbline.plans.steps import (
     as_vectors,
     labelled_lifetime_features,
     labelled_window_features,
+    outlasting,
     publish,
     publish_percents,
     sequence_vectors,
@@ -66,17 +69,22 @@ def top_fraction_job(
     window_days: float = WINDOW_DAYS,
     all_fractions: bool = False,
     cross_validate: bool = False,
+    label_file: str | None = None,
+    survivors_only: bool = False,
     name: str = PREDICTIONS,
     recipes: Recipes = FULL,
 ) -> DataFrame:
     """Flag the share of test users who are most likely to churn, judged by their first days.
 
     A fixed share needs only the order of the scores to be right, so it survives a shift between
-    the logs that would move a probability threshold.
+    the logs that would move a probability threshold. ``label_file`` names a feature file to take
+    the labels from, and ``survivors_only`` trains only on users who outlast the window.
     """
     train_events, test_events = read_log(spark, train_log), read_log(spark, test_log)
     out, learner = JobOutput(spark, output), recipes.blend()
-    train = labelled_window_features(train_events, compact_features, window_days)
+    train = labelled_window_features(
+        train_events, compact_features, window_days, label_file, survivors_only
+    )
     test = compact_features(observation_window(test_events, window_days))
     design = Design.fit(train)
     examples = training_table(design.vectors(train))
@@ -100,14 +108,22 @@ def fixed_window_job(
     window_days: int = WINDOW_DAYS,
     threshold: float = THRESHOLD,
     enhanced: bool = False,
+    label_file: str | None = None,
+    survivors_only: bool = False,
     name: str = PREDICTIONS,
     forest: Forest = WINDOW_FOREST,
 ) -> DataFrame:
-    """Validate and fit a forest on the 29 (or 52 enhanced) window features, and flag test users."""
+    """Validate and fit a forest on the 29 (or 52 enhanced) window features, and flag test users.
+
+    ``label_file`` names a feature file to take the labels from, and ``survivors_only`` trains only
+    on users who outlast the window.
+    """
     logs = {"train": read_log(spark, train_log), "test": read_log(spark, test_log)}
     out = JobOutput(spark, output)
     build = partial(enhanced_features, days=window_days) if enhanced else window_features
-    train = materialize(labelled_window_features(logs["train"], build, window_days))
+    train = materialize(
+        labelled_window_features(logs["train"], build, window_days, label_file, survivors_only)
+    )
     test = materialize(build(observation_window(logs["test"], window_days)))
     design = Design.fit(train)
     examples = with_folds(design.vectors(train))
@@ -197,7 +213,7 @@ def window_ensemble_job(
     """Flag test users by the mean of models of the first week, both weeks and the second week."""
     train_events, test_events = read_log(spark, train_log), read_log(spark, test_log)
     out, design = JobOutput(spark, output), Design(WINDOW_FEATURES)
-    labels = materialize(churn_labels(train_events))
+    labels = counted_labels(train_events)
     windows = (
         observation_periods(train_events, ENSEMBLE_PERIODS, labels),
         observation_periods(test_events, ENSEMBLE_PERIODS),
@@ -232,16 +248,48 @@ def survival_job(
     """
     train_events, test_events = read_log(spark, train_log), read_log(spark, test_log)
     out = JobOutput(spark, output)
-    labels = materialize(churn_labels(train_events))
-    features = compact_features(observation_window(train_events, window_days, labels))
-    lasting = with_durations(labels, train_events).where(f"duration > {window_days}")
-    model = ProportionalHazards.fit(features.join(lasting, "user_id"), HAZARD_COVARIATES)
+    model = _fit_hazards(train_events, window_days, out)
+    test = compact_features(observation_window(test_events, window_days))
+    return out.table("survival", model.predict(test, horizon_days))
 
+
+def survival_decision_job(
+    spark: SparkSession,
+    train_log: str,
+    test_log: str,
+    output: str,
+    *,
+    window_days: float = WINDOW_DAYS,
+    threshold: float = THRESHOLD,
+    name: str = PREDICTIONS,
+) -> DataFrame:
+    """Flag the test users whose chance of lasting until their log ends is below the threshold."""
+    train_events, test_events = read_log(spark, train_log), read_log(spark, test_log)
+    out = JobOutput(spark, output)
+    model, anchors = _fit_hazards(train_events, window_days, out), counted_labels(test_events)
+    horizons = anchors.withColumn("log_end", log_end(test_events)).selectExpr(
+        "user_id", f"{elapsed('first_ts', 'log_end', DAY)} AS horizon_days"
+    )
+    test = compact_features(observation_window(test_events, window_days, anchors))
+    chances = model.predict_each(test.join(horizons, "user_id"))
+    flagged = materialize(derive(chances, {"target": flag(f"survival < {number(threshold)}")}))
+
+    out.predictions(name, flagged)
+    summary = prediction_summary(flagged.withColumnRenamed("survival", "score"))
+    ends = {f"{end}_score": f"{end}_survival" for end in ("lowest", "highest")}
+    out.report(f"{name}_summary", summary.withColumnsRenamed(ends))
+    return flagged.withColumnRenamed("user_id", "id")
+
+
+def _fit_hazards(events: DataFrame, window_days: float, out: JobOutput) -> ProportionalHazards:
+    labels = counted_labels(events)
+    features = compact_features(observation_window(events, window_days, labels))
+    users = features.join(outlasting(labels, events, window_days), "user_id")
+    model = ProportionalHazards.fit(users, HAZARD_COVARIATES)
     coefficients = zip(HAZARD_COVARIATES, model.coefficients.tolist(), strict=True)
     layout = {"covariate": "string", "coefficient": "double"}
-    out.report("coefficients", small_table(spark, coefficients, layout))
-    test = compact_features(observation_window(test_events, window_days))
-    return out.table("survival", model.predict(test, horizon_days))
+    out.report("coefficients", small_table(out.spark, coefficients, layout))
+    return model
 
 
 def multi_outcome_job(
@@ -266,7 +314,7 @@ def multi_outcome_job(
 
 def outcome_vectors(events: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """The window features, as vectors, of the users whose later outcomes are known, with those."""
-    labels = materialize(churn_labels(events))
+    labels = counted_labels(events)
     vectors = _log_scaled_vectors(observation_window(events, window_days, labels))
     return vectors.join(later_outcomes(events, labels, window_days), "user_id")
 

@@ -5,10 +5,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.features.labels import attach_labels, churn_labels
+from ebbline.features.labels import attach_labels, churn_labels, counted_labels, with_durations
 from ebbline.features.lifetime import lifetime_features
 from ebbline.features.sequences import event_sequences, page_vocabulary
 from ebbline.features.window import observation_window
+from ebbline.functions.formulas import number
 from ebbline.models.sequences import pattern_vectors
 from ebbline.operators.decisions import prediction_summary, targets_by_percent
 from ebbline.runtime import materialize
@@ -39,9 +40,31 @@ def read_cohorts(
     return Cohorts(*align_columns(train, test, common_only))
 
 
-def labelled_window_features(events: DataFrame, build: WindowFeatures, days: float) -> DataFrame:
+def training_labels(events: DataFrame, label_file: str | None = None) -> DataFrame:
+    """The log's ``counted_labels``; or, for the users of a feature file, with that file's churn."""
+    labels = counted_labels(events)
+    if label_file is None:
+        return labels
+    given = read_features(events.sparkSession, label_file)
+    return materialize(attach_labels(labels.drop("churn"), given))
+
+
+def outlasting(labels: DataFrame, events: DataFrame, days: float) -> DataFrame:
+    """The labels of the users whom the log follows, without a churn, beyond their first days."""
+    return with_durations(labels, events).where(f"duration > {number(days)}")
+
+
+def labelled_window_features(
+    events: DataFrame,
+    build: WindowFeatures,
+    days: float,
+    label_file: str | None = None,
+    survivors_only: bool = False,
+) -> DataFrame:
     """Window features with ``churn``. One scan gives both the labels and the windows' anchors."""
-    labels = materialize(churn_labels(events))
+    labels = training_labels(events, label_file)
+    if survivors_only:
+        labels = materialize(outlasting(labels, events, days))
     return attach_labels(build(observation_window(events, days, labels)), labels)
 
 

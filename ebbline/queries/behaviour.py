@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.analysis import change_points, churners, matching
-from ebbline.features import labels, outcomes, sessions
+from ebbline.analysis import change_points, churners, journeys, matching
+from ebbline.features import disengagement, labels, outcomes, sessions
 from ebbline.queries.folder import Tables
 from ebbline.queries.histories import CHURN_LABELS_SQL, LIFETIME_RATIOS_SQL, USER_PROFILE_SQL
 from ebbline.runtime import materialize
@@ -196,3 +196,68 @@ QUALIFY row_number() OVER (PARTITION BY c.user_id ORDER BY distance, s.user_id)
 def activity_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which each user's daily activity changes regime."""
     return change_points.activity_change_points(Tables(spark, data_dir).log())
+
+
+def early_late_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's listening, session frequency and approval in the first and last 40% of events."""
+    return disengagement.early_late_change(Tables(spark, data_dir).log())
+
+
+EARLY_LATE_CHANGE_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id) AS place,
+           count(*) OVER (PARTITION BY user_id) AS n
+    FROM train_log WHERE user_id IS NOT NULL
+), periods AS (
+    SELECT user_id, place <= 2 * n // 5 AS early, count(*) AS events,
+           greatest((epoch_us(max(ts)) - epoch_us(min(ts))) / 86400e6, 0.1) AS spanned,
+           count(song) / spanned AS songs, 7 * count(DISTINCT session_id) / spanned AS visits,
+           count_if(page = 'Thumbs Up') / (count_if(page IN ('Thumbs Up', 'Thumbs Down')) + 1) AS up
+    FROM ranked WHERE place <= 2 * n // 5 OR place > n - 2 * n // 5 GROUP BY 1, 2
+), sides AS (
+    SELECT u.user_id, coalesce(e.events, 0) AS period_events,
+           coalesce(e.songs, 0) AS early_songs_per_day, coalesce(l.songs, 0) AS late_songs_per_day,
+           coalesce(e.visits, 0) AS early_sessions_per_week,
+           coalesce(l.visits, 0) AS late_sessions_per_week,
+           coalesce(e.up, 0) AS early_thumbs_up_ratio, coalesce(l.up, 0) AS late_thumbs_up_ratio
+    FROM (SELECT DISTINCT user_id FROM ranked) u
+    LEFT JOIN periods e ON e.user_id = u.user_id AND e.early
+    LEFT JOIN periods l ON l.user_id = u.user_id AND NOT l.early
+)
+SELECT *, late_songs_per_day - early_songs_per_day AS songs_per_day_change,
+       late_sessions_per_week - early_sessions_per_week AS session_frequency_change,
+       late_thumbs_up_ratio - early_thumbs_up_ratio AS thumbs_ratio_change,
+       songs_per_day_change / (early_songs_per_day + 1) AS songs_per_day_pct_change
+FROM sides
+"""
+
+
+def churn_journey_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many churners and other users go from Upgrade to Downgrade to Cancel, and how fast."""
+    return journeys.journey_funnel(Tables(spark, data_dir).log())
+
+
+_FIRST_SQL = "QUALIFY row_number() OVER (PARTITION BY v.user_id ORDER BY v.ts, v.event_id) = 1"
+_NEXT_STEP_SQL = f"""
+SELECT v.*, (epoch_us(v.ts) - epoch_us(b.ts)) / 3600e6 AS hours
+FROM seen v JOIN {{before}} b ON v.user_id = b.user_id
+WHERE v.page = '{{page}}' AND (v.ts, v.event_id) > (b.ts, b.event_id) {_FIRST_SQL}
+"""
+CHURN_JOURNEY_FUNNEL_SQL = f"""
+WITH people AS ({CHURN_LABELS_SQL}),
+seen AS (FROM train_log JOIN people USING (user_id) WHERE churn = 0 OR ts <= churn_ts),
+one AS (SELECT v.*, NULL::DOUBLE AS hours FROM seen v WHERE page = 'Upgrade' {_FIRST_SQL}),
+two AS ({_NEXT_STEP_SQL.format(before="one", page="Downgrade")}),
+three AS ({_NEXT_STEP_SQL.format(before="two", page="Cancel")}),
+counted AS (
+    SELECT churn, step, page, count(user_id) AS users, median(hours) AS median_hours
+    FROM (VALUES (0, 1, 'Upgrade'), (0, 2, 'Downgrade'), (0, 3, 'Cancel'),
+                 (1, 1, 'Upgrade'), (1, 2, 'Downgrade'), (1, 3, 'Cancel')) steps(churn, step, page)
+    LEFT JOIN (FROM one UNION ALL FROM two UNION ALL FROM three) USING (churn, page) GROUP BY ALL
+)
+SELECT churn, step, page, users,
+       users / nullif((SELECT count(*) FROM people WHERE people.churn = counted.churn), 0) AS share,
+       users / nullif(lag(users) OVER (PARTITION BY churn ORDER BY step), 0) AS conversion,
+       median_hours
+FROM counted
+"""

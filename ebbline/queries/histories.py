@@ -53,7 +53,7 @@ LEAK_SAFE_CANCEL_VISITS_SQL = _VISITS_SQL.format(log="train_log")
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's events, sessions, views of 13 pages, gender and home state."""
     events = Tables(spark, data_dir).log()
-    blocks = (lifetime.activity_totals, lifetime.session_sizes, lifetime.account_details)
+    blocks = (lifetime.totals_and_details, lifetime.session_sizes)
     return join_blocks(USER, *(block(events) for block in blocks)).select(
         "user_id", "total_events", "total_sessions", *PAGE_COLUMNS, "gender", "state"
     )
@@ -125,8 +125,7 @@ def level_and_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's plan switches, paid share, current plan, and rise or fall in activity."""
     events = Tables(spark, data_dir).log()
     totals = materialize(lifetime.activity_totals(events))
-    blocks = lifetime.plan_history(events, totals), lifetime.timing_signals(events, totals)
-    return join_blocks(USER, totals, *blocks).select(
+    return join_blocks(USER, totals, lifetime.ordered_signals(events, totals)).select(
         "user_id", "level_changes", "paid_ratio", "is_paid", "activity_trend"
     )
 

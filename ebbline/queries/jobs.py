@@ -1,21 +1,17 @@
-"""The modelling jobs, run on a folder of tables.
-
-Those that boost trees use the ``QUICK`` recipes unless they are given others.
-"""
+"""The modelling jobs with their default settings, run on a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.models.recipes import QUICK, Recipes
-from ebbline.plans import cohort_scoring, experiments, log_scoring
+from ebbline.plans import cohort_scoring, experiments, forecasting, log_scoring
 from ebbline.queries.folder import Tables
 
 _LOGS = ("train_log", "test_log")
 _COHORTS = ("train_cohort", "test_cohort")
 
 
-def top_fraction_job(spark: SparkSession, data_dir: str, recipes: Recipes = QUICK) -> DataFrame:
+def top_fraction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30% of test users who are most likely to churn, judged by their first seven days."""
-    return Tables(spark, data_dir).run(log_scoring.top_fraction_job, *_LOGS, recipes=recipes)
+    return Tables(spark, data_dir).run(log_scoring.top_fraction_job, *_LOGS)
 
 
 def fixed_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +19,9 @@ def fixed_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).run(log_scoring.fixed_window_job, *_LOGS)
 
 
-def smoothed_blend_job(spark: SparkSession, data_dir: str, recipes: Recipes = QUICK) -> DataFrame:
+def smoothed_blend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 46% of test users by a blend of models on smoothed lifetime features."""
-    return Tables(spark, data_dir).run(log_scoring.smoothed_blend_job, *_LOGS, recipes=recipes)
+    return Tables(spark, data_dir).run(log_scoring.smoothed_blend_job, *_LOGS)
 
 
 def neural_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +39,21 @@ def survival_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).run(log_scoring.survival_job, *_LOGS)
 
 
+def survival_decision_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test users flagged by their chance of lasting until the test log ends."""
+    return Tables(spark, data_dir).run(log_scoring.survival_decision_job, *_LOGS)
+
+
+def ten_day_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who will churn within ten days: at the end of the test log, and at four past cutoffs."""
+    return Tables(spark, data_dir).run(forecasting.forecast_job, *_LOGS)
+
+
+def survivor_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of four window designs, each trained only on the users who outlast its window."""
+    return Tables(spark, data_dir).run(forecasting.survivor_window_job, *_LOGS)
+
+
 def multi_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test user's risks of churn, downgrade, halved engagement and a long absence."""
     return Tables(spark, data_dir).run(log_scoring.multi_outcome_job, *_LOGS)
@@ -58,16 +69,14 @@ def discriminant_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).run(cohort_scoring.discriminant_job, *_COHORTS)
 
 
-def model_selection_job(spark: SparkSession, data_dir: str, recipes: Recipes = QUICK) -> DataFrame:
+def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven tree ensembles cross-validated on base and enriched features."""
-    tables = Tables(spark, data_dir)
-    return tables.run(cohort_scoring.model_selection_job, *_COHORTS, recipes=recipes)
+    return Tables(spark, data_dir).run(cohort_scoring.model_selection_job, *_COHORTS)
 
 
-def tuned_boosting_job(spark: SparkSession, data_dir: str, recipes: Recipes = QUICK) -> DataFrame:
+def tuned_boosting_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test cohort flagged by the best of randomly drawn settings of boosted trees."""
-    tables = Tables(spark, data_dir)
-    return tables.run(cohort_scoring.tuned_boosting_job, *_COHORTS, recipes=recipes)
+    return Tables(spark, data_dir).run(cohort_scoring.tuned_boosting_job, *_COHORTS)
 
 
 def baseline_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +94,9 @@ def sliced_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).run(experiments.sliced_training_job, "train_log")
 
 
-def window_length_sweep(spark: SparkSession, data_dir: str, recipes: Recipes = QUICK) -> DataFrame:
+def window_length_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest and boosted trees cross-validated on windows of 7, 10 and 14 days."""
-    return Tables(spark, data_dir).run(experiments.window_sweep_job, "train_log", recipes=recipes)
+    return Tables(spark, data_dir).run(experiments.window_sweep_job, "train_log")
 
 
 def leakage_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

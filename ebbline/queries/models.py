@@ -1,11 +1,8 @@
-"""Single models, scored on users that they were not fitted on.
-
-Those that boost trees take ``recipes``, and default to ``QUICK`` where ``FULL`` runs for minutes.
-"""
+"""Single models, scored on users that they were not fitted on."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.features.labels import attach_labels, churn_labels
+from ebbline.features.labels import attach_labels, counted_labels
 from ebbline.features.window import daily_series, observation_window
 from ebbline.functions.formulas import derive, sigmoid
 from ebbline.models import importance
@@ -13,14 +10,13 @@ from ebbline.models.base import Learner, with_folds, with_holdout
 from ebbline.models.discriminant import discriminant_log_odds
 from ebbline.models.linear import Logistic
 from ebbline.models.networks import Network
-from ebbline.models.recipes import FOREST, FULL, QUICK, Recipes
+from ebbline.models.recipes import FOREST, FULL
 from ebbline.models.sequences import SHAPE_LEARNER, SparseLogistic, shape_vectors
 from ebbline.models.validation import compare_discriminants, holdout_scores, out_of_fold_scores
 from ebbline.operators import sampling
 from ebbline.plans.cohort_scoring import DISCRIMINANTS, normalised
 from ebbline.plans.steps import as_vectors, sequence_vectors
 from ebbline.queries.folder import Tables
-from ebbline.runtime import materialize
 from ebbline.transforms.columns import feature_columns
 
 SAMPLE_SIZE = 3_000
@@ -72,29 +68,34 @@ def network_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout(spark, data_dir, Network())
 
 
-def boosted_model(spark: SparkSession, data_dir: str, recipes: Recipes = QUICK) -> DataFrame:
+def boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of unweighted boosted trees fitted on 80% of the training users."""
-    return _holdout(spark, data_dir, recipes.booster)
+    return _holdout(spark, data_dir, FULL.booster)
+
+
+def weighted_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of class-weighted boosted trees fitted on 80% of the users, with the tree count."""
+    examples = with_holdout(as_vectors(Tables(spark, data_dir).cohort()))
+    model = FULL.contenders()["weighted_boosted"].fit(examples.where("part = 'train'"))
+    return derive(model.score(examples).drop("features"), {"rounds": str(model.rounds)})
 
 
-def voting_model(spark: SparkSession, data_dir: str, recipes: Recipes = QUICK) -> DataFrame:
+def voting_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean score of three class-balanced boosters fitted on 80% of the training users."""
-    return _holdout(spark, data_dir, recipes.contenders()["voting"])
+    return _holdout(spark, data_dir, FULL.contenders()["voting"])
 
 
-def stacked_model(spark: SparkSession, data_dir: str, recipes: Recipes = FULL) -> DataFrame:
+def stacked_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of two boosters and a forest under a logistic model, fitted on 80% of the users."""
-    return _holdout(spark, data_dir, recipes.stack())
+    return _holdout(spark, data_dir, FULL.stack())
 
 
-def early_stopped_boosting(
-    spark: SparkSession, data_dir: str, recipes: Recipes = QUICK
-) -> DataFrame:
+def early_stopped_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of boosted trees cut where the loss on the held-out 20% stops improving."""
     examples = with_holdout(as_vectors(Tables(spark, data_dir).cohort()))
     train, valid = examples.where("part = 'train'"), examples.where("part = 'valid'")
-    model, rounds = recipes.early_stopping.fit(train, valid)
-    return derive(model.score(examples).drop("features"), {"rounds": str(rounds)})
+    model = FULL.early_stopping.fit(train, valid)
+    return derive(model.score(examples).drop("features"), {"rounds": str(model.rounds)})
 
 
 def combined_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +135,7 @@ def sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_series_model(spark: SparkSession, data_dir: str, days: int = SERIES_DAYS) -> DataFrame:
     """Out-of-fold churn scores from the shape of each user's activity over the first days."""
     events = Tables(spark, data_dir).log()
-    labels = materialize(churn_labels(events))
+    labels = counted_labels(events)
     series = attach_labels(daily_series(observation_window(events, days, labels), days), labels)
     scores = out_of_fold_scores(SHAPE_LEARNER, with_folds(shape_vectors(series)))
     return derive(scores, {"series": "CAST(series AS ARRAY<INT>)"})

@@ -4,7 +4,6 @@ import logging
 import pytest
 
 from ebbline import cli
-from ebbline.models.recipes import FULL, QUICK
 from tests.comparing import read_csv
 
 
@@ -13,15 +12,16 @@ def test_every_command_calls_its_job_with_valid_arguments(command):
     signature = inspect.signature(cli.COMMANDS[command])
     paths = [p.name for p in signature.parameters.values() if p.kind is not p.KEYWORD_ONLY][1:]
     options = vars(cli.build_parser().parse_args([command, *paths]))
-    assert options.pop("job") is cli.COMMANDS[command] and options.get("recipes", FULL) is FULL
+    assert options.pop("job") is cli.COMMANDS[command] and "recipes" not in options
     signature.bind("spark", **options)
 
 
 def test_options_take_the_types_of_the_parameters():
     parse = cli.build_parser().parse_args
-    options = parse("top-fraction a b c --fraction 0.4 --all-fractions --quick".split())
-    assert (options.fraction, options.all_fractions, options.recipes) == (0.4, True, QUICK)
+    options = parse("top-fraction a b c --fraction 0.4 --all-fractions --label-file d".split())
+    assert (options.fraction, options.all_fractions, options.label_file) == (0.4, True, "d")
     assert parse("window-sweep a b --lengths 3 5".split()).lengths == [3, 5]
+    assert parse("survivor-window a b c --designs days_3".split()).designs == ["days_3"]
     assert parse("stream-labels a b --files-per-batch 2".split()).files_per_batch == 2
 
 

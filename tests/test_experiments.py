@@ -5,8 +5,10 @@ from dataclasses import replace
 import pandas as pd
 import pytest
 
-from ebbline.models.recipes import QUICK, Recipes
-from ebbline.models.trees import Boosting, Forest
+from ebbline.models.base import SingleClassError
+from ebbline.models.boosting import Boosting
+from ebbline.models.recipes import FULL, Recipes
+from ebbline.models.trees import Forest
 from ebbline.plans import experiments
 from ebbline.plans.cohort_scoring import model_selection_job
 from ebbline.queries.histories import CHURN_LABELS_SQL, LIFETIME_FEATURE_JOB_SQL
@@ -50,6 +52,18 @@ def test_baselines(spark, folder, tmp_path):
     assert not ranking.loc["page_add_friend"].drop("rank").any()
 
 
+def test_a_comparison_fails_if_a_fold_lacks_a_class(spark, folder, tmp_path):
+    lone = "FROM train_cohort QUALIFY row_number() OVER (PARTITION BY churn) <= 99 - 98 * churn"
+    cohort = made_up.write_tables(tmp_path, {"cohort": run_sql(lone, folder)}) / "cohort.parquet"
+    with pytest.raises(SingleClassError):
+        experiments.baseline_models_job(spark, str(cohort), f"{tmp_path}/out", forest=SMALL_FOREST)
+
+
+def test_a_comparison_fails_if_its_learner_is_broken(spark, log, tmp_path):
+    with pytest.raises(Exception, match="maxDepth"):
+        experiments.leakage_ablation_job(spark, log, str(tmp_path), forest=Forest(depth=-1))
+
+
 def test_feature_sets_built_on_a_stored_table(spark, folder, log, tmp_path):
     lifetime = run_sql(f"FROM ({LIFETIME_FEATURE_JOB_SQL}) WHERE split = 'train'", folder)
     stored = made_up.write_tables(tmp_path, {"features": lifetime}) / "features.parquet"
@@ -76,7 +90,7 @@ def test_sliced_training(spark, log, users, tmp_path):
 
 
 def test_window_sweep(spark, log, users, tmp_path):
-    recipes = replace(QUICK, booster=Boosting(rounds=2, depth=2))
+    recipes = replace(FULL, booster=Boosting(rounds=2, depth=2))
     result = experiments.window_sweep_job(
         spark, log, str(tmp_path), lengths=[7, 14], forest=SMALL_FOREST, recipes=recipes
     )
@@ -87,6 +101,14 @@ def test_window_sweep(spark, log, users, tmp_path):
     assert list(table.window_events) == [(ages <= days).sum() for days in table.window_days]
 
 
+def test_window_sweep_among_survivors(spark, log, users, tmp_path):
+    result = experiments.window_sweep_job(
+        spark, log, str(tmp_path), lengths=[3], survivors_only=True, forest=SMALL_FOREST
+    )
+    followed = users.churn_ts.fillna(pd.read_parquet(log).ts.max()) - users.first_ts
+    assert set(to_pandas(result).users) == {(followed > pd.Timedelta(days=3)).sum()} != {len(users)}
+
+
 def test_leakage_ablation(spark, log, users, tmp_path):
     result = experiments.leakage_ablation_job(spark, log, str(tmp_path), forest=SMALL_FOREST)
     table = to_pandas(result).set_index("variant")

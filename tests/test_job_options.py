@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from ebbline.models.base import SingleClassError
-from ebbline.models.recipes import QUICK
-from ebbline.models.trees import Boosting, Forest
+from ebbline.models.boosting import Boosting
+from ebbline.models.recipes import FULL
+from ebbline.models.trees import Forest
 from ebbline.plans import cohort_scoring, feature_store, log_scoring, reporting, stored_scores
 from ebbline.queries.windows import OBSERVATION_WINDOW_SQL
 from tests import made_up
@@ -34,7 +35,7 @@ def test_all_fractions_and_their_validation_are_written_on_request(spark, odd_di
         all_fractions=True,
         cross_validate=True,
         name="spring",
-        recipes=replace(QUICK, blend_booster=Boosting(2, 2), blend_forest=SMALL_FOREST),
+        recipes=replace(FULL, blend_booster=Boosting(2, 2), blend_forest=SMALL_FOREST),
     )
     users = flagged.count()
     assert read_csv(tmp_path / "spring").target.sum() == users // 10

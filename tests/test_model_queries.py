@@ -3,7 +3,6 @@
 import pandas as pd
 import pytest
 
-from ebbline.models.recipes import QUICK
 from ebbline.queries import models
 from tests.comparing import roc_auc, to_pandas
 
@@ -17,6 +16,7 @@ WITH_HOLDOUT = (
     "adaboost_model",
     "network_model",
     "boosted_model",
+    "weighted_boosted_model",
     "voting_model",
     "stacked_model",
     "early_stopped_boosting",
@@ -46,7 +46,14 @@ def test_a_fifth_of_each_class_is_held_out_and_scored_well(outcome, folder):
 @pytest.mark.parametrize("case", ["early_stopped_boosting"])
 def test_the_number_of_trees_kept_is_reported(outcome):
     [kept] = outcome["rounds"].unique()
-    assert 1 <= kept <= QUICK.early_stopping.booster.rounds
+    assert 1 <= kept <= 500
+
+
+@pytest.mark.parametrize("case", ["weighted_boosted_model"])
+def test_the_weighted_booster_has_its_full_size_and_balances_the_classes(outcome):
+    train = outcome[outcome.part == "train"]
+    assert set(outcome["rounds"]) == {100} and roc_auc(train.churn, train.score) >= 0.9
+    assert 0.9 <= train.groupby("churn").score.mean().sum() <= 1.1
 
 
 @pytest.mark.parametrize("case", OUT_OF_FOLD)

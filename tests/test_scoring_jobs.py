@@ -8,7 +8,6 @@ from typing import NamedTuple
 import pandas as pd
 import pytest
 
-from ebbline.models.recipes import QUICK
 from ebbline.plans import cohort_scoring, log_scoring
 from ebbline.queries.behaviour import LATER_OUTCOMES_SQL
 from ebbline.queries.histories import CHURN_LABELS_SQL
@@ -30,12 +29,8 @@ class Case(NamedTuple):
 
 
 CASES = {
-    "top_fraction": Case(
-        log_scoring.top_fraction_job, "log", 0.65, fraction=0.30, options={"recipes": QUICK}
-    ),
-    "smoothed_blend": Case(
-        log_scoring.smoothed_blend_job, "log", 0.75, fraction=0.46, options={"recipes": QUICK}
-    ),
+    "top_fraction": Case(log_scoring.top_fraction_job, "log", 0.65, fraction=0.30),
+    "smoothed_blend": Case(log_scoring.smoothed_blend_job, "log", 0.75, fraction=0.46),
     "fixed_window": Case(
         log_scoring.fixed_window_job,
         "log",
@@ -59,11 +54,7 @@ CASES = {
         options={"analyse": True},
     ),
     "tuned_boosting": Case(
-        cohort_scoring.tuned_boosting_job,
-        "cohort",
-        0.7,
-        {"search": QUICK.search.draws, "importance": 15},
-        options={"recipes": QUICK},
+        cohort_scoring.tuned_boosting_job, "cohort", 0.7, {"search": 30, "importance": 15}
     ),
 }
 
