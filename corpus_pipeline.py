@@ -14,9 +14,9 @@ from ebbline.runtime import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labels rejects. Each row is judged by its own text."""
-    model = queries.toxicity_model(docs, queries.read_table(spark, sf_dir, "labels"))
-    return docs.where(model.probability() < queries.TOXIC_FROM)
+    """Drop what a model of the folder's labelled documents rejects, each row by its own text."""
+    labelled = (queries.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return docs.where(queries.toxicity_model(*labelled).probability() < queries.TOXIC_FROM)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
