@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.schema import Layout, ddl
+from ebbline.sources import folders
 
 CONCURRENT_JOBS = 8
 
@@ -63,12 +64,14 @@ def materialize(frame: DataFrame) -> DataFrame:
 def stored(frame: DataFrame) -> DataFrame:
     """Write the frame to the shared folder as Parquet, and read it back.
 
-    Like a checkpoint, the table outlives any executor. It is also read by column and has a true
-    size, so Spark broadcasts it only while it is small and splits the hot keys of a join to it.
+    Like a checkpoint, the table outlives any executor but not the application. It is also read by
+    column and has a true size, so Spark broadcasts it only while it is small, and can split the
+    hot keys of a join to it.
     """
     spark = frame.sparkSession
     path = new_run_folder(spark)
     frame.write.parquet(path)
+    folders.remove_at_exit(spark, path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -33,3 +33,9 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the folder has been marked complete."""
     system, marker = _locate(spark, f"{folder}/{_COMPLETE}")
     return system.exists(marker)
+
+
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this run has just made removed when the application ends."""
+    system, location = _locate(spark, folder)
+    system.deleteOnExit(location)
