@@ -68,44 +68,60 @@ class Bins:
         placed = np.column_stack([*map(np.searchsorted, ends, rows.T)]) + sizes.cumsum() - sizes
         return cls(np.repeat(np.arange(len(ends)), sizes), np.concatenate(ends), placed)
 
-    def sums_up_to(self, members: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        """Per kind of amount and bin: the members' sum in that and the feature's lower bins."""
-        cells = self.of_rows[members]
-        weights = np.repeat(amounts[:, members], cells.shape[1], axis=1)
-        sums = np.cumsum([np.bincount(cells.ravel(), w, len(self.feature)) for w in weights], 1)
-        return sums - sums[:, -1:] / cells.shape[1] * self.feature
+    def sums_up_to(self, cuts: np.ndarray, members: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        """Per kind of amount and cut: the members' sum in that bin and its feature's lower ones."""
+        cells, own = self.of_rows[members], amounts[:, members]
+        # Bins between two cuts are summed as one, so that small nodes have short histograms.
+        widths = np.diff(np.concatenate([[-1], cuts, [len(self.feature)]]))
+        merged = np.arange(len(cuts) + 1).repeat(widths).take(cells.ravel())
+        weights = own.repeat(cells.shape[1], axis=1)
+        sums = [np.bincount(merged, row, len(cuts) + 1)[:-1] for row in weights]
+        return np.cumsum(sums, axis=1) - own.sum(axis=1)[:, None] * self.feature[cuts]
 
     def grow_tree(
         self, members: np.ndarray, amounts: np.ndarray, features: np.ndarray, plan: Schedule
     ) -> np.ndarray:
-        """A tree of Newton steps. ``amounts`` holds each row's slope, curvature and a 1."""
-        nodes, candidates, allowed = [], [], np.isin(self.feature, features)
+        """A tree of Newton steps. ``amounts`` holds each row's slope, curvature and a 1.
 
-        def add_leaf(inside: np.ndarray, below: np.ndarray, level: int) -> None:
-            slope, curvature, size = below[:, -1]
+        A node hands down only the cuts that divide its own rows in distinct and permitted ways.
+        The smaller child's sums are counted, and the larger one's are what is left.
+        """
+        nodes, candidates = [], []
+
+        def add_leaf(inside: np.ndarray) -> int:
+            slope, curvature, _ = amounts[:, inside].sum(axis=1)
             nodes.append((0, np.inf, len(nodes), -slope / (curvature + _LEAF_PENALTY), 0))
-            cuts = np.flatnonzero(allowed & (abs(below[2] - size / 2) <= size / 2 - plan.leaf_size))
-            if level == plan.depth or not len(cuts):
+            return len(nodes) - 1
+
+        def offer(node: int, level: int, inside: np.ndarray, cuts: np.ndarray, below: np.ndarray):
+            sizes, least = below[2], plan.leaf_size
+            useful = (sizes >= least) & (sizes <= len(inside) - least)
+            running = sizes + len(inside) * self.feature[cuts]
+            useful[1:] &= running[1:] != running[:-1]
+            cuts, below = cuts.compress(useful), below.compress(useful, axis=1)
+            if not len(cuts):
                 return
-            low_slope, low_curvature = below[0][cuts], below[1][cuts]
-            merits = _merit(low_slope, low_curvature)
-            merits += _merit(slope - low_slope, curvature - low_curvature)
+            totals = amounts[:2, inside].sum(axis=1)
+            merits = _merit(*below[:2]) + _merit(*totals[:, None] - below[:2])
             best = merits.argmax()
-            if (gain := merits[best] - _merit(slope, curvature)) > _LEAST_GAIN:
+            if (gain := merits[best] - _merit(*totals)) > _LEAST_GAIN:
                 # With no limit on leaves any order will do, and depth first holds the fewest sums.
-                order = (-gain if plan.leaves else -level, len(nodes) - 1)
-                heapq.heappush(candidates, (*order, gain, cuts[best], inside, below, level))
+                order = (-gain if plan.leaves else -level, node)
+                heapq.heappush(candidates, (*order, level, gain, cuts[best], inside, cuts, below))
 
-        add_leaf(members, self.sums_up_to(members, amounts), 0)
+        cuts = np.flatnonzero(np.isin(self.feature, features))
+        offer(add_leaf(members), 1, members, cuts, self.sums_up_to(cuts, members, amounts))
         while candidates and len(nodes) // 2 + 1 != plan.leaves:
-            _, node, gain, cut, inside, below, level = heapq.heappop(candidates)
+            _, node, level, gain, cut, inside, cuts, below = heapq.heappop(candidates)
             nodes[node] = (self.feature[cut], self.upper_end[cut], len(nodes), 0, gain)
             goes_left = self.of_rows[inside, self.feature[cut]] <= cut
-            sides = inside[goes_left], inside[~goes_left]
-            smaller = min(sides, key=len)
-            counted = self.sums_up_to(smaller, amounts)
-            for side in sides:
-                add_leaf(side, counted if side is smaller else below - counted, level + 1)
+            children = {add_leaf(side): side for side in (inside[goes_left], inside[~goes_left])}
+            smaller, larger = sorted(children.values(), key=len)
+            if level == plan.depth or len(larger) < 2 * plan.leaf_size:
+                continue
+            counted = self.sums_up_to(cuts, smaller, amounts)
+            for child, side in children.items():
+                offer(child, level + 1, side, cuts, counted if side is smaller else below - counted)
         return np.array(nodes, NODE)
 
 
