@@ -30,18 +30,24 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, data_roo
 
 
 @pytest.mark.slow
-def test_each_stage_of_the_pipeline_takes_effect(spark, data_root, monkeypatch):
+def test_each_stage_of_the_pipeline_takes_effect(spark, data_root, tmp_path, monkeypatch):
     results = []
 
     def recorded(frame):
         results.append(to_pandas(table := stored(frame)))
         return table
 
-    monkeypatch.setattr(corpus_pipeline, "stored", recorded)
-    corpus_pipeline.run(spark, str(data_root / "sf0.01"))
-    harmless, distinct, unlike, mixed, encoded = results
     given = pd.read_parquet(data_root / "sf0.01" / "documents.parquet")
     labels = pd.read_parquet(data_root / "sf0.01" / "labels.parquet")
+    # Near copies, made up for the test.
+    longest = given.nlargest(10, "n_chars")
+    echoes = longest.assign(doc_id=longest.doc_id + len(given), text=longest.text + " coda")
+    pd.concat([given, echoes]).to_parquet(tmp_path / "documents.parquet", index=False)
+    labels.to_parquet(tmp_path / "labels.parquet")
+
+    monkeypatch.setattr(corpus_pipeline, "stored", recorded)
+    corpus_pipeline.run(spark, str(tmp_path))
+    harmless, distinct, unlike, mixed, encoded = results
     staying = labels.doc_id.isin(harmless.doc_id).groupby(labels.toxic).mean()
 
     assert all(list(table) == list(given) for table in results[:-1])
