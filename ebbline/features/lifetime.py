@@ -52,8 +52,10 @@ _TOTALS = {
     **LABEL_AGGREGATES,
 }
 _SCATTER_WITHIN = "sum(pow(std_song_length, 2) * (plays - 1))"
-_SCATTER_BETWEEN = """IF(stddev_pop(IF(plays > 0, avg_song_length, NULL)) > 1e-9,
-    sum(total_listen_time * avg_song_length) - pow(sum(total_listen_time), 2) / sum(plays), 0)"""
+# Written with covariances, since a difference of squared sums would lose small deviations.
+_SCATTER_BETWEEN = """regr_sxy(total_listen_time, IF(plays > 0, avg_song_length, NULL))
+    - regr_sxy(plays, IF(plays > 0, avg_song_length, NULL))
+    * try_divide(sum(total_listen_time), sum(plays))"""
 _MERGED_TOTALS = {
     **{name: f"sum({name})" for name in _TOTALS},
     "avg_song_length": ratio_or_zero("sum(total_listen_time)", "sum(plays)"),
