@@ -38,7 +38,8 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
 
     Args:
         messages: ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
-        per_tree: How many branches to choose from each tree; ``None`` chooses all.
+        per_tree: How many branches to choose from each tree; ``None`` chooses all, and then
+            one task ranks all the leaves of a tree.
 
     Returns:
         ``conv_id``, ``branch`` (from 1), ``branch_score``, ``turn`` (from 0), ``role``, ``text``.

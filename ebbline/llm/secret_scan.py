@@ -79,6 +79,7 @@ def find_secrets(text: str, max_expansion: int) -> list[tuple[str, int, int, tup
             continue
         seen.add(identity)
         if len(layer.text) > allowance:
+            # Halving bounds the work for any number of bombs, and leaves room for the other layers.
             matches, allowance = [(UNSCANNED, *whole)], allowance // 2
         else:
             matches, allowance = _matches(layer.text), allowance - len(layer.text)

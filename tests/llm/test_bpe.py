@@ -61,10 +61,10 @@ def test_short_long_and_cached_pieces_merge_alike(ranks):
 
 
 def test_odd_documents_encode_with_offsets_and_decode_again(spark, ranks):
-    rows, reference, expected = [*ODD, (13, "<|endoftext|>")], encoding(ranks), Counter()
+    rows, library, expected = [*ODD, (13, "<|endoftext|>")], encoding(ranks), Counter()
     for doc_id, text in rows:
-        ids = reference.encode_ordinary(text or "")
-        *offsets, _ = accumulate(map(len, reference.decode_tokens_bytes(ids)), initial=0)
+        ids = library.encode_ordinary(text or "")
+        *offsets, _ = accumulate(map(len, library.decode_tokens_bytes(ids)), initial=0)
         expected[doc_id, str(ids), str(offsets), (text or "").encode()] += 1
 
     encoded = bpe.encode(documents(spark, rows), ranks, round_trip=True)

@@ -63,7 +63,7 @@ def test_neither_neighbours_nor_partitions_change_a_score(spark, model):
     texts = [prose(seed, 40 * seed) for seed in range(1, 9)]
     assert list(bits(model, *texts)) == pytest.approx([bits(model, text)[0] for text in texts])
     again = context_mixing.ContextMixer.fit(documents(spark, TRAINING[::-1]).coalesce(1), 14)
-    assert np.array_equal(again.logits, model.mixer.logits)
+    assert np.array_equal(again.table, model.mixer.table)
 
 
 def test_an_untrained_model_spends_eight_bits_a_byte(spark):
