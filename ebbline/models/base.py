@@ -100,7 +100,7 @@ def training_table(vectors: DataFrame, *steps: Callable[[DataFrame], DataFrame])
         table = step(table)
     few = min(_PARTITIONS_WHEN_SMALL, rows // _SMALLEST_PARTITION)
     partitions = max(few, math.ceil(rows / _LARGEST_PARTITION))
-    order = [name for name in ("user_id", "slice") if name in vectors.columns]
+    order = [name for name in ("user_id", "slice", "cutoff") if name in vectors.columns]
     return materialize(table.repartition(partitions, "user_id").sortWithinPartitions(*order))
 
 

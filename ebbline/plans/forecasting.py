@@ -66,7 +66,7 @@ def forecast_job(
     def forecast(known: DataFrame, users: DataFrame) -> DataFrame:
         coded = encode_categories(known, users, fit_on=[known])
         examples, vectors = map(Design(SNAPSHOT_FEATURES).vectors, coded)
-        model = forest.fit(training_table(examples.withColumnRenamed("cutoff", "slice")))
+        model = forest.fit(training_table(examples))
         return flag_threshold(model.score(vectors), threshold).drop("features", "churn")
 
     def backtest(cutoff: str) -> list[DataFrame]:
