@@ -30,6 +30,11 @@ class Ragged:
         """Cut the values into rows of the given lengths."""
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> "Ragged":
+        """The rows of a matrix."""
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     @classmethod
     def of_bytes(cls, texts: pa.Array) -> "Ragged":
         """The bytes of a string or binary array without nulls; they are not copied."""

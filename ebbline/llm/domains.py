@@ -34,7 +34,7 @@ def _features(texts: pa.Array) -> np.ndarray:
 
 
 def _as_lists(matrix: np.ndarray) -> list[pa.Array]:
-    return [Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_lists()]
+    return [Ragged.of_matrix(matrix).to_lists()]
 
 
 def _posteriors(features: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ebbline.llm.batches import Ragged, chunks, map_last_column
 from ebbline.llm.characters import NUMBER, class_table, code_points
 from ebbline.llm.texts import text_or_empty
-from ebbline.llm.training import ParameterMixing, labelled_sample
+from ebbline.llm.training import ParameterMixing, labelled_sample, without_echoes
 from ebbline.operators.sampling import SEED
 from ebbline.runtime import stored
 
@@ -159,11 +159,11 @@ class FactorizationMachine:
     def fit(self, documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-        Rows with a null id or label are left out, and copies of a text count once. Without both
+        Rows with a null id or label are left out, and near copies count as one text. Without both
         classes nothing can be learned, and every text gets the same score of at most one half.
         """
         marks = labels.selectExpr("doc_id", "int(boolean(toxic)) AS label")
-        sample = labelled_sample(documents, marks, self.max_examples, self.seed)
+        sample = without_echoes(labelled_sample(documents, marks, self.max_examples, self.seed))
         clean, toxic = sample.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
         if not (clean and toxic):
             bias = np.full((1, 1), -math.log1p(clean))

@@ -6,9 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.llm.batches import Ragged, map_last_column
 from ebbline.llm.texts import readable_texts
 from ebbline.operators.sampling import SEED
 from ebbline.runtime import stored
@@ -32,6 +34,31 @@ def labelled_sample(
     return stored(distinct.select(F.xxhash64(F.lit(seed), "label", "text").alias("draw"), "*"))
 
 
+def without_echoes(sample: DataFrame) -> DataFrame:
+    """Thin a ``labelled_sample`` to about one text of each family of near copies with one label.
+
+    A large family would make each of its chance words look like evidence of its label.
+    """
+    sketched = map_last_column(sample, _sketches, "sketches array<bigint>")
+    keyed = sketched.selectExpr("draw", "label", "explode(sketches) AS sketch")
+    led = keyed.selectExpr("draw", "min(draw) OVER (PARTITION BY label, sketch) AS leader")
+    echoes = stored(led.where("draw > leader").select("draw"))
+    return sample.join(F.broadcast(echoes), "draw", "left_anti")
+
+
+def _sketches(texts: pa.Array) -> list[pa.Array]:
+    """Four numbers per text, each from the smallest of two hashes of all its 32-byte windows."""
+    data = Ragged.of_bytes(pc.utf8_rpad(texts, 33))
+    windows = np.ndarray((len(data.values) - 31, 4), "<u8", data.values, strides=(1, 8))
+    factors = np.random.default_rng(0).integers(0, 1 << 64, 12, np.uint64) | 1
+    hashes = windows @ factors[:4]
+    hashes ^= hashes >> 32
+    inside = np.column_stack([data.bounds[:-1], data.bounds[1:] - 32]).ravel()
+    least = np.column_stack([np.minimum.reduceat(hashes * f, inside)[::2] for f in factors[4:]])
+    paired = (least[:, :4] ^ least[:, 4:]).view(np.int64)
+    return [Ragged.of_matrix(paired).to_lists()]
+
+
 @dataclass(frozen=True)
 class ParameterMixing:
     """Mini-batch Adam on slices of the examples side by side, averaged after every pass.

@@ -49,6 +49,15 @@ def test_every_odd_row_gets_the_score_of_its_text(spark, model):
     assert scores(model, spark, []) == []
 
 
+def test_a_family_of_toxic_near_copies_does_not_taint_its_harmless_words(spark, corpus):
+    passage = prose(0, 150, "tsu rho wy ef")
+    family = [(n, f"{passage} grakba {n}") for n in range(1000, 1200)]
+    rows, marks = documents(spark, family), labels(spark, [(n, 1) for n, _ in family])
+    fitted = FactorizationMachine().fit(corpus[0].union(rows), corpus[1].union(marks))
+    quoting, member = scores(fitted, spark, [passage, family[0][1]])
+    assert quoting < 0.5 and member >= 0.7
+
+
 def test_the_layout_does_not_change_the_model(corpus, model):
     again = FactorizationMachine().fit(corpus[0].repartition(5), corpus[1])
     assert (again.parameters == model.parameters).all()
