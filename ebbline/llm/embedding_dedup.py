@@ -29,7 +29,7 @@ _MOST_TASKS = 1 << 16
 
 
 class NearDuplicates(NamedTuple):
-    """The verdict on every vector, and the beam and recall of each search that found links."""
+    """The result for every vector, and the beam and recall of each search that found links."""
 
     vectors: DataFrame
     audits: DataFrame
@@ -152,7 +152,7 @@ class GraphSearch:
         links = findings.join(ids, "node").join(ids.toDF("root", "root_id"), "root")
         components = connected_components(links.select("first_id", "root_id"))
         partners = findings.groupBy("node").agg(F.sum("partners").alias("partners"))
-        verdicts = (
+        outcomes = (
             distinct.join(partners, "node", "left")
             .join(components.withColumnRenamed("node", "first_id"), "first_id", "left")
             .selectExpr(
@@ -161,7 +161,7 @@ class GraphSearch:
                 "coalesce(component_id, first_id) AS smallest",
             )
         )
-        vectors = rows.join(stored(verdicts), "key", "left").selectExpr(
+        vectors = rows.join(stored(outcomes), "key", "left").selectExpr(
             "vec_id",
             "coalesce(n_links, 0) AS n_links",
             "coalesce(smallest, vec_id) AS component_id",

@@ -30,7 +30,7 @@ def exact_duplicates(
     partial aggregation, so one of them may hold any share of the corpus.
 
     A null text equals the empty text, and texts of any length are compared whole. Repeated rows
-    all count and share one verdict. A row without an id is kept only if no equal row has one. An
+    all count and share one result. A row without an id is kept only if no equal row has one. An
     empty table gives no rows, and other columns are ignored.
 
     Args:

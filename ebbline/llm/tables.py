@@ -19,8 +19,8 @@ def keep_once(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     the ids that go or repeat are joined, so no text is shuffled while those can be broadcast.
     """
     key = F.struct("doc_id").alias("key")
-    verdicts = decisions.groupBy(key).agg(F.expr("any(kept) AS kept"), F.expr("count(*) AS rows"))
-    exceptions = stored(verdicts.where("NOT kept OR rows > 1"))
+    per_id = decisions.groupBy(key).agg(F.expr("any(kept) AS kept"), F.expr("count(*) AS rows"))
+    exceptions = stored(per_id.where("NOT kept OR rows > 1"))
     keyed = documents.select(key, whole_row())
     kept = join_lookup(keyed, exceptions.select("key"), ["key"], "left_anti").select("row")
     repeated = exceptions.where("kept").select("key")

@@ -20,26 +20,26 @@ from tests.comparing import physical_plan
 from tests.llm.corpora import ODD, documents, folded, prose, smallest_reachable, words_of
 
 
-def exact_verdicts(rows, choose, normalise) -> Counter:
-    verdicts = Counter()
+def exact_results(rows, choose, normalise) -> Counter:
+    results = Counter()
     for doc_id, text in rows:
         equal = [other for other, other_text in rows if normalise(other_text) == normalise(text)]
         keeper = choose((other for other in equal if other is not None), default=None)
         digest = hashlib.sha256(normalise(text)).hexdigest()
-        verdicts[doc_id, keeper, len(equal), doc_id == keeper, digest] += 1
-    return verdicts
+        results[doc_id, keeper, len(equal), doc_id == keeper, digest] += 1
+    return results
 
 
 def test_the_smallest_id_of_identical_texts_stays(spark):
     found = exact_duplicates(documents(spark, ODD))
-    assert Counter(found.collect()) == exact_verdicts(ODD, min, lambda text: (text or "").encode())
+    assert Counter(found.collect()) == exact_results(ODD, min, lambda text: (text or "").encode())
     assert not re.search("Python|Pandas|Arrow", physical_plan(found))
 
 
 def test_colliding_hashes_never_merge_different_texts(spark_at_scale):
     rows = documents(spark_at_scale, ODD)
     found = exact_duplicates(rows, "largest", True, lambda content: F.length(content) % 2)
-    assert Counter(found.collect()) == exact_verdicts(ODD, max, folded)
+    assert Counter(found.collect()) == exact_results(ODD, max, folded)
 
 
 @pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
