@@ -6,7 +6,9 @@ size. A mixer adds their log-odds with weights chosen by a gate, and an adaptive
 refines the sum. Both start afresh in each text and learn from it while they read it, so a score
 depends on neither the other texts being scored nor the partitioning.
 
-A table slot holds one context and half a byte: sixteen cells, one per value of those four bits.
+A table slot serves one context and half a byte. Its sixteen cells first count the values of those
+four bits. Then they hold whether the context is known, and the log-odds at the fifteen forks of
+the bits' binary tree.
 """
 
 from collections.abc import Iterator
@@ -53,38 +55,46 @@ def _surroundings(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     for known in range(8):
         early = texts.bounds[:-1][texts.lengths > known] + known
         history[early] &= np.uint64((1 << 64) - (1 << 64 - 8 * known))
-    begins = padded[7 : size + 7] == SPACE
-    begins[texts.bounds[:-1]] = True
-    depth = places(np.diff(np.flatnonzero(begins), append=size))
-    return history, np.minimum(depth, 7).astype(np.uint8)
+    inside = padded[7 : size + 7] != SPACE
+    inside[texts.bounds[:-1]] = False
+    depth = np.zeros(size, np.uint8)
+    for _ in range(7):
+        depth[1:] = (depth[:-1] + 1) * inside[1:].view(np.uint8)
+    return history, depth
 
 
-def _cells(values: np.ndarray, history: np.ndarray, depth: np.ndarray, bits: int) -> np.ndarray:
-    """The table cell of each predictor, half of a byte, and byte."""
+def _halves(values: np.ndarray) -> np.ndarray:
+    return np.stack([values >> 4, values & 15])
+
+
+def _slots(values: np.ndarray, history: np.ndarray, depth: np.ndarray, bits: int) -> np.ndarray:
+    """The first cell of the slot of each predictor, half of a byte, and byte."""
     contexts = [history >> 64 - 8 * order for order in _ORDERS] + [history >> 56 - 8 * depth]
-    high, low = (values >> 4).astype(np.uint32), values & 15
-    second_half = (high + 1) * np.uint32(0x85EBCA6B)
-    cells = np.empty((_PREDICTORS, 2, len(values)), np.intp)
+    second_half = ((values >> 4) + 1).astype(np.uint32) * np.uint32(0x85EBCA6B)
+    hashes = np.empty((_PREDICTORS, 2, len(values)), np.uint32)
     for predictor, context in enumerate(contexts):
         salted = context + np.uint64(predictor * 0x2545F4914F6CDD1D)
-        hashed = (salted * np.uint64(0x9E3779B97F4A7C15) >> 32).astype(np.uint32)
-        cells[predictor, 0] = hashed >> 32 - bits << 4 | high
-        cells[predictor, 1] = (hashed ^ second_half) * np.uint32(0xC2B2AE35) >> 32 - bits << 4 | low
-    return cells
+        hashes[predictor, 0] = salted * np.uint64(0x9E3779B97F4A7C15) >> 32
+    hashes[:, 1] = (hashes[:, 0] ^ second_half) * np.uint32(0xC2B2AE35)
+    return hashes >> 32 - bits << 4
 
 
-def _path_logits(counts: np.ndarray) -> np.ndarray:
-    """Per cell, the log-odds of each of its four bits given those before, as signed bytes."""
-    logits = np.empty((len(counts), 4), np.int8)
+def _predictions(counts: np.ndarray) -> np.ndarray:
+    """Turn slots of counts into signed bytes. Fork ``i`` leads to ``2i`` and ``2i + 1``."""
+    slots = counts.reshape(-1, 16)
+    cells = [slots.sum(axis=1, keepdims=True) >= _SEEN_FROM]
     for bit in range(4):
-        sides = counts.reshape(-1, 2, 8 >> bit).sum(axis=2) + 0.2
-        odds = np.rint(np.log(sides / sides[:, ::-1]) / _LOGIT_UNIT)
-        logits[:, bit] = np.repeat(np.clip(odds, -127, 127), 8 >> bit)
-    return logits
+        sides = slots.reshape(len(slots), 1 << bit, 2, -1).sum(axis=3) + 0.2
+        cells.append(np.log(sides[..., 1] / sides[..., 0]) / _LOGIT_UNIT)
+    return np.hstack(cells).round().clip(-127, 127).astype(np.int8).ravel()
 
 
 def _first_weights() -> np.ndarray:
-    """Per predictor and gate. A gate's low bits tell which of the two long contexts are known."""
+    """Per predictor and gate.
+
+    A gate's bits tell whether each of the two long contexts is known, and whether the word so far
+    has four bytes or more.
+    """
     gates = np.arange(_GATES)
     weights = np.tile(_TRUST[:, None], _GATES)
     weights[-2:] *= np.array([gates & 1, gates >> 1 & 1], np.float32)
@@ -93,14 +103,13 @@ def _first_weights() -> np.ndarray:
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """The predictors' table: four packed log-odds per cell, and which slots training has seen."""
+    """The predictors' table."""
 
-    logits: np.ndarray
-    seen: np.ndarray
+    table: np.ndarray
 
     @classmethod
     def fit(cls, documents: DataFrame, slot_bits: int = 20) -> "ContextMixer":
-        """Count every byte of every ``text`` into ``2**slot_bits`` slots of 65 bytes each.
+        """Count every byte of every ``text`` into ``2**slot_bits`` slots of 16 bytes each.
 
         Tasks send their counts in stripes of the table, which are summed side by side.
         """
@@ -114,8 +123,9 @@ class ContextMixer:
                 texts = spelled(chunk["text"])
                 columns = (texts.values, *_surroundings(texts))
                 for start in range(0, len(texts.values), _BYTES_AT_ONCE):
-                    part = (column[start : start + _BYTES_AT_ONCE] for column in columns)
-                    np.add.at(counts, _cells(*part, slot_bits).ravel(), np.uint32(1))
+                    part = [column[start : start + _BYTES_AT_ONCE] for column in columns]
+                    cells = _slots(*part, slot_bits) | _halves(part[0]).astype(np.uint32)
+                    np.add.at(counts, cells.ravel().astype(np.intp), np.uint32(1))
                 counted += len(texts.values)
                 if counted >= _COUNTED_BEFORE_FLUSH:
                     yield from _stripes(counts)
@@ -124,15 +134,11 @@ class ContextMixer:
                 yield from _stripes(counts)
 
         counts = readable_texts(documents).mapInArrow(count, "stripe bigint, counts binary")
-        stripes = counts.groupBy("stripe").applyInArrow(
-            _sum_stripe, "stripe bigint, logits binary, seen binary"
-        )
-        logits = np.zeros((size // _STRIPE_CELLS, _STRIPE_CELLS), np.int32)
-        seen = np.zeros((len(logits), _STRIPE_CELLS // 16), np.uint8)
-        for row in stripes.collect():
-            logits[row.stripe] = np.frombuffer(row.logits, np.int32)
-            seen[row.stripe] = np.frombuffer(row.seen, np.uint8)
-        return cls(logits.ravel(), seen.ravel())
+        stripes = counts.groupBy("stripe").applyInArrow(_sum_stripe, "stripe bigint, cells binary")
+        table = np.zeros((size // _STRIPE_CELLS, _STRIPE_CELLS), np.int8)
+        for stripe, cells in stripes.collect():
+            table[stripe] = np.frombuffer(cells, np.int8)
+        return cls(table.ravel())
 
     def code_lengths(self, texts: Ragged) -> np.ndarray:
         """The bits that the model needs for each of some texts of at least one byte."""
@@ -154,6 +160,20 @@ class ContextMixer:
             read += stretch
         return bits
 
+    def _predict(
+        self, values: np.ndarray, history: np.ndarray, depth: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each predictor's log-odds of each bit of each byte, and whether it knows the context."""
+        # A slot is read as two 64-bit words, which takes far fewer lookups than cell by cell.
+        slots = _slots(values, history, depth, len(self.table).bit_length() - 5)
+        words, first = self.table.view("<u8"), (slots >> 3).astype(np.intp)
+        upper, lower, paths = words.take(first), words[1:].take(first), _halves(values) | 16
+        logits = np.empty((_PREDICTORS, 2, 4, len(values)), np.int8)
+        for bit, forks in enumerate((upper, upper, upper, lower)):
+            logits[:, :, bit] = forks >> (8 * (paths >> 4 - bit & 7)).astype(np.uint64)
+            logits[:, :, bit] *= 2 * (paths >> 3 - bit & 1).view(np.int8) - 1
+        return logits.astype(np.float32).reshape(_PREDICTORS, 8, -1), upper[:, 0].astype(np.uint8)
+
     def _advance(
         self, columns: list[np.ndarray], sizes: np.ndarray, weights: np.ndarray, maps: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,12 +183,8 @@ class ContextMixer:
         see earlier bytes only, so the chances of a bit's two values still add up to 1.
         """
         owners = np.repeat(np.arange(len(sizes)), sizes)
-        cells = _cells(*columns, len(self.seen).bit_length() - 1)
-        packed = self.logits.take(cells).view(np.int8).reshape(_PREDICTORS, 2, -1, 4)
-        inputs = packed.swapaxes(2, 3).astype(np.float32, order="C").reshape(_PREDICTORS, 8, -1)
-
-        known = self.seen.take(cells[-2:, 0] >> 4)
-        gates = owners * _GATES + (known[0] + 2 * known[1] + 4 * (columns[2] >= 4).view(np.uint8))
+        inputs, known = self._predict(*columns)
+        gates = owners * _GATES + (known[-2] + 2 * known[-1] + (columns[2] & 4))
         chosen = weights.reshape(_PREDICTORS, -1).take(gates, axis=1) * np.float32(_LOGIT_UNIT)
         mixed = np.einsum("pbn,pn->bn", inputs, chosen).clip(*_LEVELS[[0, -1]].tolist())
 
@@ -204,6 +220,4 @@ def _sum_stripe(
         for packed in batch["counts"].to_pylist():
             planes = np.frombuffer(pa.decompress(packed, 4 * _STRIPE_CELLS, "zstd"), np.uint8)
             total += planes.reshape(4, -1).T.ravel().view(np.uint32)
-    seen = total.reshape(-1, 16).sum(axis=1) >= _SEEN_FROM
-    tables = {"logits": _path_logits(total).tobytes(), "seen": seen.tobytes()}
-    yield pa.RecordBatch.from_pylist([{"stripe": key[0].as_py(), **tables}])
+    yield pa.record_batch({"stripe": [key[0].as_py()], "cells": [_predictions(total).tobytes()]})

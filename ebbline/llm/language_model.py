@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.formulas import number
-from ebbline.llm.batches import CHUNK_SIZE, Ragged, map_last_column
+from ebbline.llm.batches import CHUNK_SIZE, Ragged, broadcast, map_last_column
 from ebbline.llm.context_mixing import ContextMixer
 from ebbline.llm.texts import readable_texts
 from ebbline.llm.token_counts import spelled, split_tokens, token_counts
@@ -74,11 +74,10 @@ class LanguageModel:
         """One pass over the texts gives all but the counts of their ``rare`` tokens."""
         log_counts = np.append(np.log10(common["count"].to_numpy() + 1), 0)
         common_tokens = common["token"].combine_chunks().cast(pa.binary())
-        tables = (self.mixer.logits, self.mixer.seen, common_tokens, log_counts)
-        shared = documents.sparkSession.sparkContext.broadcast(tables)
+        shared = broadcast(documents.sparkSession, (self.mixer, common_tokens, log_counts))
 
         def measures(column: pa.Array) -> list[pa.Array | np.ndarray]:
-            logits, seen, listed, logs = shared.value
+            mixer, listed, logs = shared.value
             texts = spelled(column)
             tokens, bounds = split_tokens(texts)
             found = Ragged(pc.index_in(tokens, listed).fill_null(-1).to_numpy(), bounds)
@@ -86,7 +85,7 @@ class LanguageModel:
             rare_bounds = np.append(0, np.cumsum(found.lengths - n_common)).astype(np.int32)
             return [
                 texts.lengths,
-                ContextMixer(logits, seen).code_lengths(texts),
+                mixer.code_lengths(texts),
                 found.lengths,
                 n_common,
                 found.sums(logs[found.values]),
