@@ -173,7 +173,8 @@ def ordered_signals(
     last known plan. ``activity_trend`` is the growth from the first half of the history's span to
     the second. ``cancel_page_visits`` counts the Cancel views that do not give the label away.
 
-    A hot account is cut into pieces of a minute, which are counted apart and joined at the seams.
+    A history is cut into pieces at its midpoint, with odd numbers after it, and a hot account at
+    every minute too. The pieces are counted apart and then joined at the seams.
     """
     minute = f"({micros_between(EPOCH, 'ts')} DIV {MINUTE})"
     midpoint = shifted("first_ts", f"{micros_between('first_ts', 'last_ts')} DIV 2")
@@ -181,38 +182,37 @@ def ordered_signals(
     hot = hot_keys(totals, keys, "total_events", always_whole)
     placed = join_in_lanes(user_events(events), landmarks, hot, minute).selectExpr(
         *(*keys, "_lane", "ts", "event_id", "level"),
-        f"IF(_lane = 0, 0, {minute}) AS piece",
-        "ts <= midpoint AS early",
+        f"IF(_lane = 0, 0, 2 * {minute}) + int(ts > midpoint) AS piece",
         f"{is_safe_cancel_visit(cancel_cutoff_hours)} AS safe_cancel",
     )
 
     piece = [*keys, "_lane", "piece"]
-    in_piece = f"OVER (PARTITION BY {', '.join(piece)} ORDER BY ts, event_id)"
+    in_piece = f"PARTITION BY {', '.join(piece)} ORDER BY ts, event_id"
+    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     marks = {
-        "place": f"row_number() {in_piece}",
-        "differs": f"NOT level <=> lag(level) {in_piece}",
-        "ends_half": f"NOT early <=> lead(early) {in_piece}",
+        "events": f"count(*) OVER ({in_piece} {whole})",
+        "starts_run": f"NOT struct(level) <=> lag(struct(level)) OVER ({in_piece})",
     }
     pieces = summarize(
-        derive(placed, marks).where("place = 1 OR differs OR ends_half OR safe_cancel"),
+        derive(placed, marks).where("starts_run OR safe_cancel"),
         piece,
         {
-            "events": "max(place)",
-            "early": "max(IF(early, place, 0))",
+            "events": "max(events)",
             "safe_cancels": "count_if(safe_cancel)",
-            "changes": "count_if(differs AND place > 1)",
-            "opening": "min_by(level, place)",
-            "closing": "max_by(level, place)",
-            "last_level": last_known("level", "place"),
+            "changes": "count_if(starts_run) - 1",
+            "opening": f"min_by(level, {EVENT_POSITION})",
+            "closing": f"max_by(level, {EVENT_POSITION})",
+            "last_level": last_known("level", EVENT_POSITION),
         },
     )
 
     in_history = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY piece)"
     at_seam = f"lag(piece) {in_history} IS NOT NULL AND NOT opening <=> lag(closing) {in_history}"
+    early = "sum(IF(piece % 2 = 0, events, 0))"
     signals = {
         "level_changes": "sum(changes) + count_if(changes_at_seam)",
         "is_paid": flag(f"{last_known('last_level', 'piece')} = 'paid'"),
-        "activity_trend": "IF(sum(events) = 1, 0, sum(events - early - early) / sum(early))",
+        "activity_trend": f"IF(sum(events) = 1, 0, (sum(events) - 2 * {early}) / {early})",
         "cancel_page_visits": "sum(safe_cancels)",
     }
     return summarize(derive(pieces, {"changes_at_seam": at_seam}), keys, signals)
