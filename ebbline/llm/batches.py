@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 CHUNK_SIZE = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # What a row counts for besides its values, so that a chunk of empty rows is bounded too.
 _ROW_SIZE = 128
 
@@ -104,7 +106,13 @@ def map_last_column(
     columns: str,
     size: int = CHUNK_SIZE,
 ) -> DataFrame:
-    """Replace the last column, chunk by chunk, with the ``columns`` that a function makes of it."""
+    """Replace the last column, chunk by chunk, with the ``columns`` that a function makes of it.
+
+    Unless the session has set the size of Arrow batches, it is lowered: Spark's default suits
+    short rows, and with texts the buffers on both sides take hundreds of megabytes per executor.
+    """
+    if frame.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        frame.sparkSession.conf.set(_BATCH_SETTING, 8 * CHUNK_SIZE)
     schema = StructType([*frame.schema.fields[:-1], *StructType.fromDDL(columns).fields])
     names = schema.names
 
