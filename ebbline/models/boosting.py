@@ -1,9 +1,8 @@
 """Gradient-boosted trees on log loss.
 
-Boosting is a long chain of small steps. Spread over tasks, it takes a Spark job for every level of
-every tree, and hundreds of thousands for a search. So by default Spark spreads the fits instead:
-it draws a bounded sample of the labelled users, and one shuffle hands that to a task for every
-setting and fold. Scoring always covers all users. ``fit_rows=None`` asks for the other way.
+Boosting is a long chain of small steps, and has two plans that give the same trees. Large fits share
+one distributed histogram pass per level (``shared_passes``). Where a fit's rows fit one task, those
+thousands of jobs would be all overhead, so one shuffle hands every setting and fold its own task.
 """
 
 import itertools
@@ -13,15 +12,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from ebbline.functions.events import seeded_share
-from ebbline.functions.formulas import number
-from ebbline.models.base import Classifier, ClassSizes, Scorer, fit_estimator, weighted
+from ebbline.functions.formulas import derive, number
+from ebbline.models.base import ClassSizes
 from ebbline.models.growing import NODE, Schedule, boost, leaf_values, sigmoid
-from ebbline.models.trees import UNLIMITED_DEPTH
+from ebbline.models.shared_passes import boost_across_tasks
 from ebbline.operators.matrices import as_matrix, map_rows
 from ebbline.operators.sampling import SEED
 
@@ -64,9 +62,9 @@ class Boosting:
         depth: The most levels of a tree; ``None`` for any.
         leaves: The most leaves of a tree, which then takes its best splits first.
         balanced: Whether the churners weigh as much as the stayers in total.
-        fit_rows: The bound on the labelled rows that a fit learns from: of more, a seeded sample
-            of about this size is drawn. With ``None``, MLlib fits on all rows across the cluster.
-            It has no limit on leaves and does not shrink its first tree.
+        fit_rows: An optional bound on the labelled rows that a fit learns from: of more, a seeded
+            sample of about this size is drawn. Scoring always covers all users.
+        task_rows: The most rows of a fit that runs in one task. It has no effect on the model.
     """
 
     rounds: int = 100
@@ -78,46 +76,25 @@ class Boosting:
     feature_share: float = 1.0
     balanced: bool = False
     bins: int = 255
-    fit_rows: int | None = 200_000
+    fit_rows: int | None = None
+    task_rows: int = 200_000
     seed: int = SEED
 
-    def fit(self, examples: DataFrame) -> Scorer:
+    def fit(self, examples: DataFrame) -> BoostedTrees:
         return self.fit_together([self], examples, ["true"])[0][0]
 
     @staticmethod
     def fit_together(
         boosters: Sequence["Boosting"], examples: DataFrame, subsets: Sequence[str]
-    ) -> list[list[Scorer]]:
-        """Every booster on every subset. All the bounded ones share one scan and one job."""
+    ) -> list[list[BoostedTrees]]:
+        """Every booster on every subset. All of them share their scans and jobs."""
         sizes = ClassSizes.of_subsets(examples, subsets)
         fits = [
             _Fit(booster, subset, sum(size))
             for booster in boosters
             for subset, size in zip(subsets, sizes, strict=True)
         ]
-        grown = iter(_run(examples, [fit for fit in fits if fit.booster.fit_rows]))
-        models = [
-            next(grown) if fit.booster.fit_rows else fit.booster._spread(examples.where(fit.subset))
-            for fit in fits
-        ]
-        return [list(row) for row in itertools.batched(models, len(subsets))]
-
-    def _spread(self, examples: DataFrame) -> Classifier:
-        if self.leaves is not None:
-            raise ValueError("a limit on leaves needs a bound on the fitted rows")
-        booster = GBTClassifier(
-            maxIter=self.rounds,
-            maxDepth=self.depth or UNLIMITED_DEPTH,
-            stepSize=self.rate,
-            minInstancesPerNode=self.leaf_size,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
-            maxBins=self.bins,
-            weightCol="weight",
-            seed=self.seed,
-        )
-        weight = ClassSizes.of(examples).churner_weight() if self.balanced else "1"
-        return Classifier(fit_estimator(booster, weighted(examples, weight)))
+        return [list(row) for row in itertools.batched(_run(examples, fits), len(subsets))]
 
 
 @dataclass(frozen=True)
@@ -137,9 +114,7 @@ class EarlyStopping:
     patience: int = 50
 
     def fit(self, examples: DataFrame, validation: DataFrame) -> BoostedTrees:
-        """One fit, cut at its best tree. The booster's bound covers both tables together."""
-        if self.booster.fit_rows is None:
-            raise ValueError("early stopping needs a bound on the fitted rows")
+        """One fit, cut at its best tree. The booster's bounds cover both tables together."""
         columns = ("user_id", "churn", "features")
         both = examples.selectExpr(*columns, "false AS held_out").union(
             validation.selectExpr(*columns, "true")
@@ -160,32 +135,49 @@ class _Fit(NamedTuple):
         settings = asdict(self.booster) | {"patience": self.patience}
         return Schedule(*(settings[name] for name in Schedule._fields))
 
+    def rows(self) -> int:
+        return min(self.size, self.booster.fit_rows or self.size)
+
+    def condition(self) -> str:
+        return f"(({self.subset}) AND draw < {number(self.rows() / self.size)})"
+
+    def fits_a_task(self) -> bool:
+        return self.rows() <= self.booster.task_rows
+
 
 def _run(examples: DataFrame, fits: list[_Fit], held_out: str = "false") -> list[BoostedTrees]:
-    """Deal each fit its sample in a partition of its own, and collect the models."""
-    if not fits:
-        return []
     draw = seeded_share(SEED, "boosting sample", "user_id", "x")
-    takers = [
-        f"IF(({fit.subset}) AND draw < {number(fit.booster.fit_rows / fit.size)}, {place}, NULL)"
-        for place, fit in enumerate(fits)
-    ]
-    dealt = (
-        examples.withColumn("x", vector_to_array("features"))
-        .selectExpr("*", f"{draw} AS draw")
-        .selectExpr("*", f"explode(array_compact(array({', '.join(takers)}))) AS fit")
-        .selectExpr("fit", "draw", "churn", "x", f"{held_out} AS held_out")
-        .repartitionById(len(fits), "fit")
-    )
+    unpacked = examples.withColumn("x", vector_to_array("features"))
+    rows = derive(unpacked, {"draw": draw, "held_out": held_out})
+    models = {}
+    for small, plan in ((True, _each_in_a_task), (False, _all_across_tasks)):
+        if chosen := [fit for fit in fits if fit.fits_a_task() == small]:
+            models.update(zip(chosen, plan(rows, chosen), strict=True))
+    return [models[fit] for fit in fits]
+
+
+def _all_across_tasks(rows: DataFrame, fits: list[_Fit]) -> list[BoostedTrees]:
+    conditions, schedules = [fit.condition() for fit in fits], [fit.schedule() for fit in fits]
+    width = rows.selectExpr("size(x)").first()[0]
+    grown = boost_across_tasks(rows, conditions, schedules)
+    return [BoostedTrees(*model, width) for model in grown]
+
+
+def _each_in_a_task(rows: DataFrame, fits: list[_Fit]) -> list[BoostedTrees]:
+    """Deal each fit its rows in a partition of its own, and collect the models."""
+    takers = [f"IF({fit.condition()}, {place}, NULL)" for place, fit in enumerate(fits)]
+    fit_numbers = f"explode(array_compact(array({', '.join(takers)}))) AS fit"
+    repeated = rows.selectExpr(fit_numbers, "draw", "churn", "x", "held_out")
+    dealt = repeated.repartitionById(len(fits), "fit")
     schedules = [fit.schedule() for fit in fits]
 
     def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sample = pa.Table.from_batches(batches)
-        sample = sample.sort_by([("held_out", "ascending"), ("draw", "ascending")])
-        place, rows = sample["fit"][0].as_py(), as_matrix(sample["x"].combine_chunks())
-        fitted = len(rows) - sample["held_out"].to_numpy().sum()
-        prior, nodes, roots = boost(rows, sample["churn"].to_numpy(), fitted, schedules[place])
-        model = {"prior": prior, "nodes": nodes.tobytes(), "roots": roots, "width": rows.shape[1]}
+        own = pa.Table.from_batches(batches)
+        own = own.sort_by([("held_out", "ascending"), ("draw", "ascending")])
+        place, x = own["fit"][0].as_py(), as_matrix(own["x"].combine_chunks())
+        churn, draws, held_out = (own[name].to_numpy() for name in ("churn", "draw", "held_out"))
+        prior, nodes, roots = boost(x, churn, draws, len(x) - held_out.sum(), schedules[place])
+        model = {"prior": prior, "nodes": nodes.tobytes(), "roots": roots, "width": x.shape[1]}
         yield pa.RecordBatch.from_pylist([{"fit": place, **model}])
 
     layout = "fit bigint, prior double, nodes binary, roots array<bigint>, width bigint"

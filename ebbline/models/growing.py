@@ -1,4 +1,4 @@
-"""Second-order boosting of histogram trees on one bounded sample (Chen and Guestrin 2016)."""
+"""Second-order boosting of histogram trees (Chen and Guestrin 2016) on rows that fit one task."""
 
 import heapq
 import math
@@ -14,8 +14,11 @@ NODE = np.dtype(
     [("feature", "i4"), ("threshold", "f8"), ("left", "i4"), ("value", "f4"), ("gain", "f4")]
 )
 
-_LEAF_PENALTY = 1.0
-_LEAST_GAIN = 1e-9
+LEAF_PENALTY = 1.0
+LEAST_GAIN = 1e-9
+
+# Slopes and curvatures are multiples of this, so that their sums are the same in any order.
+_GRAIN = 2.0**-24
 
 
 class Schedule(NamedTuple):
@@ -33,12 +36,50 @@ class Schedule(NamedTuple):
     seed: int
     patience: int
 
+    def start(self, stayers: int, churners: int) -> tuple[float, float]:
+        """The prior log-odds, and the weight of a churner."""
+        odds = max(churners, 1) / max(stayers, 1)
+        return (0.0, 1 / odds) if self.balanced else (math.log(odds), 1.0)
+
+    def takes_rows(self, tree: int, draws: np.ndarray) -> np.ndarray:
+        """Which rows a tree learns from. Each decides by its own draw, in whichever task it is."""
+        factor = np.random.default_rng([self.seed, tree, 1]).integers(1 << 64, dtype=np.uint64) | 1
+        return (draws * 2.0**53).astype(np.uint64) * factor >> 11 < self.row_share * 2.0**53
+
+    def takes_features(self, tree: int, width: int) -> np.ndarray:
+        """The features on which a tree may split."""
+        shuffled = np.random.default_rng([self.seed, tree, 2]).permutation(width)
+        return shuffled[: math.ceil(self.feature_share * width)]
+
+    def is_over(self, trees: int, losses: Sequence[float]) -> bool:
+        """Whether all trees are grown, or the held-out losses have exhausted the patience."""
+        stale = bool(losses) and trees - best_length(losses, self.patience) >= self.patience
+        return stale or trees >= self.rounds
+
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """The probabilities that go with log-odds."""
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
+def newton_amounts(log_odds: np.ndarray, churn: np.ndarray, churner_weight: float) -> np.ndarray:
+    """The slope and the curvature of each row's loss, and a 1 to count it by."""
+    risk, weights = sigmoid(log_odds), np.where(churn, churner_weight, 1)
+    amounts = np.array([weights * (risk - churn), weights * risk * (1 - risk), np.ones(len(risk))])
+    return np.rint(amounts / _GRAIN) * _GRAIN
+
+
+def log_loss(log_odds: np.ndarray, churn: np.ndarray, churner_weight: float) -> float:
+    """The weighted sum of the rows' losses."""
+    losses = np.logaddexp(0, log_odds) - churn * log_odds
+    return (np.where(churn, churner_weight, 1) * losses).sum()
+
+
+def leaf(number: int, slope: float, curvature: float) -> tuple:
+    """The ``NODE`` that takes a Newton step for rows with these sums."""
+    return 0, np.inf, number, -slope / (curvature + LEAF_PENALTY), 0
+
+
 def leaf_values(nodes: np.ndarray, roots: Sequence[int], rows: np.ndarray) -> np.ndarray:
     """The value that each row reaches from each root."""
     reached, numbers = np.tile(roots, (len(rows), 1)), np.arange(len(rows))[:, None]
@@ -64,6 +105,11 @@ class Bins:
             group = (counts.cumsum() - counts) * most // len(rows) if len(values) > most else values
             last = np.flatnonzero(np.diff(group))
             ends.append(np.append(values[last] / 2 + values[last + 1] / 2, np.inf))
+        return cls.ending_at(ends, rows)
+
+    @classmethod
+    def ending_at(cls, ends: Sequence[np.ndarray], rows: np.ndarray) -> "Bins":
+        """The bins with the given upper ends per feature."""
         sizes = np.array([*map(len, ends)])
         placed = np.column_stack([*map(np.searchsorted, ends, rows.T)]) + sizes.cumsum() - sizes
         return cls(np.repeat(np.arange(len(ends)), sizes), np.concatenate(ends), placed)
@@ -89,8 +135,7 @@ class Bins:
         nodes, candidates = [], []
 
         def add_leaf(inside: np.ndarray) -> int:
-            slope, curvature, _ = amounts[:, inside].sum(axis=1)
-            nodes.append((0, np.inf, len(nodes), -slope / (curvature + _LEAF_PENALTY), 0))
+            nodes.append(leaf(len(nodes), *amounts[:2, inside].sum(axis=1)))
             return len(nodes) - 1
 
         def offer(node: int, level: int, inside: np.ndarray, cuts: np.ndarray, below: np.ndarray):
@@ -104,7 +149,7 @@ class Bins:
             totals = amounts[:2, inside].sum(axis=1)
             merits = _merit(*below[:2]) + _merit(*totals[:, None] - below[:2])
             best = merits.argmax()
-            if (gain := merits[best] - _merit(*totals)) > _LEAST_GAIN:
+            if (gain := merits[best] - _merit(*totals)) > LEAST_GAIN:
                 # With no limit on leaves any order will do, and depth first holds the fewest sums.
                 order = (-gain if plan.leaves else -level, node)
                 heapq.heappush(candidates, (*order, level, gain, cuts[best], inside, cuts, below))
@@ -126,44 +171,44 @@ class Bins:
 
 
 def _merit(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    return slope * slope / (curvature + _LEAF_PENALTY)
+    return slope * slope / (curvature + LEAF_PENALTY)
 
 
 def boost(
-    rows: np.ndarray, churn: np.ndarray, fitted: int, plan: Schedule
+    rows: np.ndarray, churn: np.ndarray, draws: np.ndarray, fitted: int, plan: Schedule
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The prior log-odds, nodes and roots learned from the first ``fitted`` rows.
 
     Any further rows are held out, and only decide how many trees are kept.
     """
-    random, width = np.random.default_rng(plan.seed), rows.shape[1]
-    stayers, churners = np.maximum(np.bincount(churn[:fitted], minlength=2), 1)
-    weights = np.where(churn & plan.balanced, stayers / churners, 1)
-    prior = 0.0 if plan.balanced else math.log(churners / stayers)
+    prior, weight = plan.start(*np.bincount(churn[:fitted], minlength=2))
     bins, log_odds = Bins.of(rows[:fitted], plan.bins), np.full(len(rows), prior)
 
     trees, losses = [], []
-    while len(trees) < plan.rounds:
-        risk = sigmoid(log_odds)
+    while not plan.is_over(len(trees), losses):
         tree = bins.grow_tree(
-            np.sort(random.permutation(fitted)[: math.ceil(plan.row_share * fitted)]),
-            np.array([weights * (risk - churn), weights * risk * (1 - risk), np.ones(len(rows))]),
-            random.permutation(width)[: math.ceil(plan.feature_share * width)],
+            np.flatnonzero(plan.takes_rows(len(trees), draws[:fitted])),
+            newton_amounts(log_odds, churn, weight),
+            plan.takes_features(len(trees), rows.shape[1]),
             plan,
         )
         tree["value"] *= plan.rate
         log_odds += leaf_values(tree, [0], rows)[:, 0]
         trees.append(tree)
         if fitted < len(rows):
-            losses.append((weights * (np.logaddexp(0, log_odds) - churn * log_odds))[fitted:].sum())
-            if len(trees) - best_length(losses, plan.patience) >= plan.patience:
-                break
+            losses.append(log_loss(log_odds[fitted:], churn[fitted:], weight))
+    return prior, *kept_nodes(trees, losses, plan.patience)
+
 
-    kept = trees[: best_length(losses, plan.patience)] if losses else trees
+def kept_nodes(
+    trees: Sequence[np.ndarray], losses: Sequence[float], patience: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the trees up to the best one, numbered in one series, and their roots."""
+    kept = trees[: best_length(losses, patience)] if losses else trees
     nodes, sizes = np.concatenate(kept), [*map(len, kept)]
     roots = np.cumsum(sizes) - sizes
     nodes["left"] += np.repeat(roots, sizes)
-    return prior, nodes, roots
+    return nodes, roots
 
 
 def best_length(losses: Sequence[float], patience: int) -> int:

@@ -1,10 +1,13 @@
 """Boosted trees against a direct search over all splits, and the limits that they must keep."""
 
 import math
+from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from ebbline.models import shared_passes
 from ebbline.models.boosting import BoostedTrees, Boosting, EarlyStopping
 from ebbline.models.growing import best_length, leaf_values
 from ebbline.models.recipes import FULL
@@ -90,6 +93,45 @@ def test_early_stopping_keeps_the_best_prefix_of_a_long_fit(vectors):
     assert (stopped.nodes == long.nodes[: long.roots[stopped.rounds]]).all()
 
 
+def assert_same_trees(found: BoostedTrees, expected: BoostedTrees) -> None:
+    assert (found.prior, found.width) == (expected.prior, expected.width)
+    assert list(found.roots) == list(expected.roots)
+    assert found.nodes.tolist() == expected.nodes.tolist()
+
+
+def test_fits_across_tasks_grow_the_same_trees_as_fits_in_one(vectors, monkeypatch):
+    monkeypatch.setattr(shared_passes, "_TREES_REPLAYED", 2)
+    boosters = [
+        Boosting(3, depth=2, balanced=True, row_share=0.7, feature_share=0.6),
+        Boosting(2, depth=None, leaves=6, leaf_size=9),
+        Boosting(1, depth=None, leaf_size=25, bins=16, fit_rows=200),
+    ]
+    spread = [replace(booster, task_rows=0) for booster in boosters]
+    subsets = ["user_id % 3 != 0", "user_id < 600"]
+    models = Boosting.fit_together(spread + boosters, vectors.repartition(3), subsets)
+    for found, expected in zip(models[:3], models[3:], strict=True):
+        for pair in zip(found, expected, strict=True):
+            assert_same_trees(*pair)
+
+
+@pytest.mark.parametrize(("boosters", "cells", "passes"), [(6, 1 << 22, 2), (1, 1, 3)])
+def test_a_pass_serves_all_leaves_that_have_room(vectors, monkeypatch, boosters, cells, passes):
+    best_cuts = mock.Mock(wraps=shared_passes._best_cuts)
+    monkeypatch.setattr(shared_passes, "_best_cuts", best_cuts)
+    monkeypatch.setattr(shared_passes, "_CELLS_AT_ONCE", cells)
+    settings = [Boosting(1, 2, leaf_size=20 + extra, task_rows=0) for extra in range(boosters)]
+    models = Boosting.fit_together(settings, vectors, ["true"])
+    assert best_cuts.call_count == passes and {len(model.nodes) for [model] in models} == {7}
+
+
+def test_early_stopping_across_tasks_stops_at_the_same_tree(vectors):
+    train, valid = vectors.where("user_id < 700"), vectors.where("user_id >= 700")
+    booster = Boosting(rounds=12, depth=1, rate=2.5)
+    spread = EarlyStopping(replace(booster, task_rows=0), patience=1).fit(train, valid)
+    assert_same_trees(spread, EarlyStopping(booster, patience=1).fit(train, valid))
+    assert spread.rounds < 12
+
+
 def test_the_recipes_have_their_full_size():
     assert FULL.blend_booster == Boosting(400, 7, 0.03, leaf_size=3, row_share=0.85, bins=255)
     assert FULL.contenders()["weighted_boosted"] == Boosting(100, 6, 0.1, balanced=True)

@@ -29,7 +29,7 @@ LEARNERS = {
         balanced_forest=BalancedForest(Forest(trees=30, depth=6), samples=2),
         adaboost=AdaBoost(rounds=10, rate=0.5),
     ).contenders(),
-    "boosted_on_all_rows": Boosting(rounds=3, depth=3, rate=0.3, balanced=True, fit_rows=None),
+    "boosted_across_tasks": Boosting(rounds=3, depth=3, rate=0.3, balanced=True, task_rows=0),
     "logistic": Logistic(),
     "forest": Forest(trees=20, depth=4),
     "network": Network(hidden=(8,), passes=15),
