@@ -80,7 +80,7 @@ def stream_risk_job(
     if not folders.is_complete(spark, path):
         train = labelled_window_features(read_log(spark, train_log), compact_features, window_days)
         fitted = forest.fit(training_table(Design(COMPACT_FEATURES).vectors(train)))
-        fitted.model.write().overwrite().save(path)
+        fitted.model.save(folders.vacated(spark, path))
         folders.mark_complete(spark, path)
     model = Classifier(RandomForestClassificationModel.load(path))
     events = read_log_stream(spark, arrivals, files_per_batch)

@@ -1,8 +1,12 @@
 """The few file operations that jobs need, on whichever file system a path names."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 _COMPLETE = "_COMPLETE"
+# Spark's readers skip a folder whose name starts with an underscore.
+_SUPERSEDED = "_superseded"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -35,6 +39,17 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return system.exists(marker)
 
 
+def vacated(spark: SparkSession, path: str) -> str:
+    """The path, free to be written. What it held is kept under ``_superseded`` beside it."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        shelf = f"{location.getParent().toString()}/{_SUPERSEDED}/{uuid.uuid4().hex}"
+        _, kept = _locate(spark, f"{shelf}/{location.getName()}")
+        if not (system.mkdirs(kept.getParent()) and system.rename(location, kept)):
+            raise OSError(f"{path} could not be set aside")
+    return path
+
+
 def remove_at_exit(spark: SparkSession, folder: str) -> None:
     """Have a folder that this run has just made removed when the application ends."""
     system, location = _locate(spark, folder)

@@ -21,7 +21,8 @@ class JobOutput:
     """Writes each result of a job to a subfolder of its own, replacing that of an earlier run.
 
     The folder must be new, empty or the output of an earlier job, so that a mistyped path can
-    never replace someone else's files.
+    never replace someone else's files. Nothing is deleted: a replaced result is kept under
+    ``_superseded``, so it also outlives a rerun that fails.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,20 +40,23 @@ class JobOutput:
                 raise ValueError(f"{name!r} is not a plain file name")
         return "/".join([self.folder, *names])
 
+    def _vacated(self, *names: str) -> str:
+        return folders.vacated(self.spark, self.path(*names))
+
     def table(self, name: str, frame: DataFrame) -> DataFrame:
         """Store a frame as Parquet and return the stored table."""
-        frame.write.parquet(self.path(name), mode="overwrite")
+        frame.write.parquet(self._vacated(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def predictions(self, name: str, flagged: DataFrame, per: Sequence[str] = ()) -> None:
         """Write ``id,target`` as CSV with a header, in one subfolder per value of ``per``."""
         rows = flagged.selectExpr("user_id AS id", "target", *per)
-        rows.write.partitionBy(*per).csv(self.path(name), mode="overwrite", header=True)
+        rows.write.partitionBy(*per).csv(self._vacated(name), header=True)
 
     def report(self, name: str, frame: DataFrame) -> None:
         """Write a report as CSV with a header under ``reports``, and log its first rows."""
-        path = self.path("reports", name)
-        frame.write.csv(path, mode="overwrite", **_CSV)
+        path = self._vacated("reports", name)
+        frame.write.csv(path, **_CSV)
         if logger.isEnabledFor(logging.INFO):
             stored = self.spark.read.csv(path, frame.schema, multiLine=True, **_CSV)
             preview = stored.limit(_LOGGED_ROWS).toPandas().to_string(index=False)

@@ -1,7 +1,7 @@
 """Parquet tables that grow by numbered versions, so that a write can be repeated safely.
 
 A version is a subfolder, and counts once a marker follows its data. A job that stops half way
-leaves a folder that readers ignore and that its restart writes again. A table has one writer.
+leaves a folder that readers ignore and that its restart sets aside. A table has one writer.
 """
 
 from collections.abc import Sequence
@@ -35,8 +35,8 @@ class AppendTable:
 
     def write(self, version: int, rows: DataFrame) -> DataFrame:
         """Store the rows as a version and return them as stored."""
-        folder = self._folder(version)
-        rows.write.parquet(folder, mode="overwrite")
+        folder = folders.vacated(self.spark, self._folder(version))
+        rows.write.parquet(folder)
         folders.mark_complete(self.spark, folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 

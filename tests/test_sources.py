@@ -52,6 +52,15 @@ def test_a_rerun_replaces_results_and_reports_keep_white_space(spark, tmp_path):
     assert list(read_csv(tmp_path / "reports" / "pages").page) == [" Home "]
 
 
+def test_an_earlier_result_outlives_a_rerun_that_fails(spark, tmp_path):
+    JobOutput(spark, tmp_path).table("users", spark.range(5))
+    with pytest.raises(Exception, match="made-up failure"):
+        failing = spark.range(1).where("assert_true(id > 0, 'made-up failure') IS NULL")
+        JobOutput(spark, tmp_path).table("users", failing)
+    [kept] = tmp_path.glob("_superseded/*/users")
+    assert sorted(pq.read_table(kept)["id"].to_pylist()) == [0, 1, 2, 3, 4]
+
+
 def test_a_folder_of_other_files_is_never_used_as_output(spark, tmp_path):
     (tmp_path / "predictions").write_text("someone else's")
     with pytest.raises(FileExistsError):
