@@ -20,8 +20,6 @@ Pairs = tuple[np.ndarray, np.ndarray]
 
 _USABLE = """exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
-_INDEX = """dimension int, shard bigint, place bigint, node bigint, copies bigint,
-    vector array<double>, links array<int>"""
 _FINDINGS = """node bigint, root bigint, partners bigint,
     queried bigint, searched bigint, beam bigint, recall double"""
 _SCANNED_AT_ONCE = 64
@@ -36,7 +34,7 @@ class NearDuplicates(NamedTuple):
 
 
 def _unit_rows(vectors: pa.ChunkedArray) -> np.ndarray:
-    matrix = Ragged.of_lists(vectors).values.reshape(len(vectors), -1)
+    matrix = Ragged.of_lists(vectors).values.reshape(len(vectors), -1).astype(float)
     matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
@@ -138,11 +136,12 @@ class GraphSearch:
             Per input row ``vec_id``, ``n_links`` (the other rows linked directly),
             ``component_id`` (the smallest id reachable) and ``kept`` (the row has that id).
         """
-        typed = embeddings.selectExpr(
-            "bigint(vec_id) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector"
-        )
+        # Single-precision vectors travel as they are, and are widened only inside the tasks.
+        typed = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector")
+        if dict(typed.dtypes)["vector"] != "array<float>":
+            typed = typed.withColumn("vector", F.col("vector").cast("array<double>"))
         key = f"IF(vec_id IS NOT NULL AND {_USABLE}, unhex(sha2(string(vector), 256)), NULL)"
-        rows = stored(typed.withColumn("key", F.expr(key)))
+        rows = typed.withColumn("key", F.expr(key))
         facts = ("min(vec_id) AS first_id", "count(*) AS copies", "first(vector) AS vector")
         grouped = rows.where("key IS NOT NULL").groupBy("key").agg(*map(F.expr, facts))
         distinct = stored(grouped.withColumn("node", F.monotonically_increasing_id()))
@@ -175,11 +174,12 @@ class GraphSearch:
         dealt = distinct.selectExpr(
             "*", "size(vector) AS dimension", f"pmod(xxhash64(key), {shards}) AS shard"
         )
-        index = _per_group(dealt, ["dimension", "shard"], shards, self._index, _INDEX)
+        layout = f"{dealt.drop('key').schema.toNullable().toDDL()}, place bigint, links array<int>"
+        index = _per_group(dealt, ["dimension", "shard"], shards, self._index, layout)
         paired = index.withColumn("other", F.expr(f"explode(sequence(0L, {shards - 1}))"))
         ends = {"first": F.least("shard", "other"), "second": F.greatest("shard", "other")}
         keys, pairs = ["dimension", *ends], math.comb(shards + 1, 2)
-        return _per_group(paired.withColumns(ends), keys, pairs, self._meet, _FINDINGS)
+        return stored(_per_group(paired.withColumns(ends), keys, pairs, self._meet, _FINDINGS))
 
     def _index(self, rows: pa.Table) -> pa.Table:
         """A shard's rows in graph order, each with its links in its layers from the bottom up."""
@@ -237,7 +237,7 @@ def _per_group(
 ) -> DataFrame:
     """The groups are small in bytes but long in work, so they are kept from being coalesced."""
     spread = rows.repartition(min(8 * groups, _MOST_TASKS), *keys).groupBy(*keys)
-    return stored(spread.applyInArrow(lambda group: work(group), schema))
+    return spread.applyInArrow(lambda group: work(group), schema)
 
 
 def _each_link_once(

@@ -62,6 +62,14 @@ def test_a_shard_that_fails_every_audit_is_scanned_exactly(spark, vectors):
     assert list(found.n_links) == list(links) and list(found.component_id) == roots
 
 
+def test_single_precision_vectors_are_compared_in_double(spark):
+    rows = embeddings(spark, [(0, [1.0, 0.0]), (1, [3.0, 1.0])])
+    narrow = rows.selectExpr("vec_id", "CAST(embedding AS ARRAY<FLOAT>) AS embedding")
+    for margin, links in ((-1e-12, 1), (1e-12, 0)):
+        found = GraphSearch(threshold=3 / math.sqrt(10) + margin).near_duplicates(narrow).vectors
+        assert [row.n_links for row in found.collect()] == [links, links]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     usable = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e200, 2e200]), (22, [1e-200, 2e-200])]
