@@ -186,12 +186,16 @@ def ordered_signals(
         f"{is_safe_cancel_visit(cancel_cutoff_hours)} AS safe_cancel",
     )
 
-    piece = [*keys, "_lane", "piece"]
+    # Spark sorts by a prefix of the first key and compares whole rows only where that ties. A hash
+    # in front keeps the pieces of one account from all tying.
+    placed = derive(placed, {"piece_hash": f"xxhash64({', '.join(keys)}, piece)"})
+    piece = ["piece_hash", *keys, "_lane", "piece"]
     in_piece = f"PARTITION BY {', '.join(piece)} ORDER BY ts, event_id"
     whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    opens_piece = f"lag(ts) OVER ({in_piece}) IS NULL"
     marks = {
         "events": f"count(*) OVER ({in_piece} {whole})",
-        "starts_run": f"NOT struct(level) <=> lag(struct(level)) OVER ({in_piece})",
+        "starts_run": f"{opens_piece} OR NOT level <=> lag(level) OVER ({in_piece})",
     }
     pieces = summarize(
         derive(placed, marks).where("starts_run OR safe_cancel"),
