@@ -44,20 +44,22 @@ def format_reply_trees(
         ``conv_id``, ``branch``, ``branch_score``, ``text``, and ``loss_spans``: the ``start`` and
         exclusive ``end``, in UTF-8 bytes as for token offsets, of each text of a trained role.
     """
+    return format_branches(best_branches(messages, per_tree), trained_roles)
+
+
+def format_branches(
+    branches: DataFrame, trained_roles: Sequence[str] = ("assistant",)
+) -> DataFrame:
+    """The same for branches already chosen. Rows that share a turn go by role and then text."""
     one_line_role = _replace(escape(F.col("role")), "\n", "<\\n")
-    turns = best_branches(messages, per_tree).select(
-        *_BRANCH,
-        "branch_score",
-        "turn",
-        F.col("role").isin(*trained_roles).alias("trained"),
-        F.concat(F.lit(TURN_START), one_line_role, F.lit("\n")).alias("head"),
-        escape(F.col("text")).alias("body"),
-    )
-    rendered = F.concat("head", "body", F.lit(TURN_END))
-    so_far = Window.partitionBy(*_BRANCH).orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
-    placed = turns.withColumn("end", F.sum(F.octet_length(rendered)).over(so_far) - len(TURN_END))
-    span = F.expr("IF(trained, struct(end - octet_length(body) AS start, end), NULL)")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", rendered.alias("text"))))
+    body = escape(F.col("text"))
+    rendered = F.concat(F.lit(TURN_START), one_line_role, F.lit("\n"), body, F.lit(TURN_END))
+    order = Window.partitionBy(*_BRANCH).orderBy("turn", "role", "text")
+    so_far = F.sum(F.octet_length(rendered)).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    placed = branches.withColumn("end", so_far - len(TURN_END))
+    start = (F.col("end") - F.octet_length(body)).alias("start")
+    span = F.when(F.col("role").isin(*trained_roles), F.struct(start, "end"))
+    in_order = F.sort_array(F.collect_list(F.struct("end", rendered.alias("text"))))
     return placed.groupBy(*_BRANCH).agg(
         F.max("branch_score").alias("branch_score"),
         F.array_join(in_order["text"], "").alias("text"),

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.llm import bpe
-from ebbline.llm.chat_template import format_reply_trees, read_loss_texts, read_turns
+from ebbline.llm.chat_template import format_branches, read_loss_texts, read_turns
 from ebbline.llm.embedding_dedup import GraphSearch
 from ebbline.llm.exact_dedup import exact_duplicates
 from ebbline.llm.language_model import LanguageModel
 from ebbline.llm.mixing import Mixture, fit_mixture
-from ebbline.llm.reply_trees import as_reply_chains
+from ebbline.llm.reply_trees import chained_branches
 from ebbline.llm.secret_scan import DETECTORS, describe_spans, scan_secrets
 from ebbline.llm.sharding import assign_shards
 from ebbline.llm.simhash import simhash_duplicates
@@ -61,7 +61,7 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and describe what can be read back from the text and its mask."""
     text = F.col("text")
-    read_back = format_reply_trees(as_reply_chains(turns)).select(
+    read_back = format_branches(chained_branches(turns)).select(
         "conv_id",
         read_turns(text).alias("turns"),
         F.array_join(read_loss_texts(text, F.col("loss_spans")), "").alias("trained"),

@@ -1,6 +1,6 @@
 """The best root-to-leaf branches of reply trees, by iterative self-joins in Spark SQL alone."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.llm.texts import text_or_empty
@@ -8,19 +8,19 @@ from ebbline.operators.joins import union_all
 from ebbline.runtime import stored
 
 _MESSAGE = ["conv_id", "message_id"]
+_LAST_TURN = (1 << 63) - 1
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees of a single branch each.
+def chained_branches(turns: DataFrame) -> DataFrame:
+    """The ``best_branches`` of rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Every row answers the one before it. Rows without a turn come last, ties go by role and then
-    text, and repeated rows all stay. A null role or text is empty.
+    Every turn answers the one before it, so each tree has one branch. Rows without a turn come
+    last. Rows that share a turn, repeated ones too, all stay and share their place on the branch.
     """
-    filled = [text_or_empty(name).alias(name) for name in ("role", "text")]
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = turns.select("conv_id", "turn", *filled).withColumn("id", F.row_number().over(order))
-    ids = ("conv_id", "id AS message_id", "nullif(id - 1, 0) AS parent_id")
-    return numbered.selectExpr(*ids, "role", "text", "0D AS score")
+    said = _said(turns, F.expr(f"coalesce(turn, {_LAST_TURN}) AS message_id"))
+    before = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
+    links = said.select(*_MESSAGE).distinct().withColumn("parent_id", before)
+    return _along_best_paths(said, links.withColumn("score", F.lit(0.0)), per_tree=1)
 
 
 def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
@@ -44,10 +44,28 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     Returns:
         ``conv_id``, ``branch`` (from 1), ``branch_score``, ``turn`` (from 0), ``role``, ``text``.
     """
-    unique = stored(_one_row_per_message(messages))
-    ancestors, rooted = _climb(unique)
+    score = F.expr("coalesce(nanvl(double(score), 0), 0) AS score")
+    said = _said(messages.where("message_id IS NOT NULL"), "message_id", "parent_id", score)
+
+    def best_row(*columns: str) -> DataFrame:
+        best = F.max(F.struct("score", "parent_id", *columns)).alias("best")
+        return said.groupBy(*_MESSAGE).agg(best).select(*_MESSAGE, "best.*")
+
+    return _along_best_paths(best_row("role", "text"), best_row(), per_tree)
+
+
+def _said(rows: DataFrame, *columns: str | Column) -> DataFrame:
+    """``conv_id`` becomes a struct, because structs that hold null still join."""
+    filled = [text_or_empty(name).alias(name) for name in ("role", "text")]
+    return rows.select(F.struct("conv_id").alias("conv_id"), *columns, *filled)
 
-    answered = unique.selectExpr("conv_id", "parent_id AS message_id").distinct()
+
+def _along_best_paths(said: DataFrame, links: DataFrame, per_tree: int | None) -> DataFrame:
+    """Choose paths from the ids and scores of ``links``. Texts take part only in the last join."""
+    links = stored(links)
+    ancestors, rooted = _climb(links)
+
+    answered = links.selectExpr("conv_id", "parent_id AS message_id").distinct()
     leaves = rooted.join(answered, _MESSAGE, "left_anti")
     merit = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("turn"), "message_id")
     ranked = leaves.selectExpr(*_MESSAGE, "total / length AS score", "length - 1 AS turn")
@@ -62,23 +80,11 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
             "conv_id", "ancestor AS message_id", "score", "turn - length AS turn", "branch"
         )
         paths = paths.unionByName(stored(above))
-    return paths.join(unique.select(*_MESSAGE, "role", "text"), _MESSAGE).selectExpr(
+    return paths.join(said.select(*_MESSAGE, "role", "text"), _MESSAGE).selectExpr(
         "conv_id.conv_id", "branch", "score AS branch_score", "turn", "role", "text"
     )
 
 
-def _one_row_per_message(messages: DataFrame) -> DataFrame:
-    """``conv_id`` becomes a struct, because structs that hold null still join."""
-    content = F.struct(
-        F.expr("coalesce(nanvl(double(score), 0), 0) AS score"),
-        "parent_id",
-        *(text_or_empty(name).alias(name) for name in ("role", "text")),
-    )
-    named = messages.where("message_id IS NOT NULL")
-    best = named.groupBy(*_MESSAGE).agg(F.max(content).alias("content"))
-    return best.selectExpr("struct(conv_id) AS conv_id", "message_id", "content.*")
-
-
 def _climb(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """The tables of ancestors at distance 1, 2, 4 and so on, and the messages that have a root.
 

@@ -7,8 +7,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.llm.chat_template import format_reply_trees, read_loss_texts, read_turns
-from ebbline.llm.reply_trees import as_reply_chains, best_branches
+from ebbline.llm.chat_template import (
+    format_branches,
+    format_reply_trees,
+    read_loss_texts,
+    read_turns,
+)
+from ebbline.llm.reply_trees import best_branches, chained_branches
 from ebbline.runtime import small_table
 from tests.comparing import physical_plan
 from tests.llm.corpora import with_clashing_columns
@@ -85,6 +90,13 @@ def test_the_best_reply_is_formatted_and_masked(spark):
     assert not re.search("Python|Pandas|Arrow|Cartesian", physical_plan(formatted))
 
 
+def test_texts_are_shuffled_only_to_their_path_and_to_their_branch(spark_at_scale):
+    rows = [(1, 1, None, "user", "hello", 0.0), (2, 1, None, "user", "goodbye", 0.0)]
+    plan = physical_plan(format_reply_trees(messages(spark_at_scale, rows)))
+    shuffled = re.findall(r"\) Exchange\nInput(.*)", plan)
+    assert sum(bool(re.search("text#|max#|best#", columns)) for columns in shuffled) == 2
+
+
 def test_hostile_turns_read_back_unchanged(spark):
     rng = random.Random(0)
     bits = ["<|im_end|>", "<|im_start|>", "assistant", *"<|\\\nn> $", "\N{GRINNING FACE}"]
@@ -100,7 +112,7 @@ def test_hostile_turns_read_back_unchanged(spark):
     rows += [rows[0], (80, 0, "assistant", "<|" * 200_000)]
     turns = small_table(spark, rows, {"conv_id": "bigint", "turn": "bigint", **SAID})
     text, spans = F.col("text"), F.col("loss_spans")
-    formatted = format_reply_trees(as_reply_chains(with_clashing_columns(turns)))
+    formatted = format_branches(chained_branches(with_clashing_columns(turns)))
     read = formatted.select("conv_id", text, read_turns(text), read_loss_texts(text, spans))
 
     filled = sorted((c, 9 if t is None else t, role or "", said or "") for c, t, role, said in rows)
