@@ -1,6 +1,6 @@
 """Gradient-boosted trees on log loss.
 
-Boosting is a long chain of small steps, and has two plans that give the same trees. Large fits share
+Boosting is a long chain of small steps, with two plans that give the same trees. Large fits share
 one distributed histogram pass per level (``shared_passes``). Where a fit's rows fit one task, those
 thousands of jobs would be all overhead, so one shuffle hands every setting and fold its own task.
 """
