@@ -1,10 +1,13 @@
 """A bitwise language model by online logistic context mixing (Mahoney 2005).
 
 Three predictors give the odds of each bit: from the last two bytes, the last four, and the word so
-far. Their statistics are summed over the whole training corpus into one hashed table of fixed
-size. A mixer adds their log-odds with weights chosen by a gate, and an adaptive probability map
-refines the sum. Both start afresh in each text and learn from it while they read it, so a score
-depends on neither the other texts being scored nor the partitioning.
+far. Their statistics are summed over the whole training corpus, for each context apart. A mixer
+adds their log-odds with weights chosen by a gate, and an adaptive probability map refines the sum.
+Both start afresh in each text and learn from it while they read it, so a score depends on neither
+the other texts being scored nor the partitioning.
+
+A context goes by a tag of 56 bits. The commonest contexts are broadcast as a table. The counts of
+all others stay in Spark, and are joined to the texts in which those contexts occur.
 
 A table slot serves one context and half a byte. Its sixteen cells first count the values of those
 four bits. Then they hold whether the context is known, and the log-odds at the fifteen forks of
@@ -13,14 +16,20 @@ the bits' binary tree.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ebbline.llm.batches import Ragged, chunks, places
+from ebbline.llm.batches import Ragged, chunks, map_last_column, places
 from ebbline.llm.texts import readable_texts
 from ebbline.llm.token_counts import SPACE, spelled
+from ebbline.runtime import stored
 
 # The predictors' context lengths, before the word's, and every predictor's first weight.
 _ORDERS = (2, 4)
@@ -42,8 +51,8 @@ _BANDS = np.sign(_LEVELS) * (np.minimum(abs(_LEVELS), 7).astype(int) == np.arang
 
 _LOGIT_UNIT = 1 / 12
 _SEEN_FROM = 2
-_STRIPE_CELLS = 1 << 14
-_COUNTED_BEFORE_FLUSH = 1 << 28
+_PAIRS_BEFORE_FLUSH = 1 << 21
+_CONTEXTS_AT_ONCE = 1 << 12
 _BYTES_AT_ONCE = 1 << 14
 
 
@@ -67,16 +76,27 @@ def _halves(values: np.ndarray) -> np.ndarray:
     return np.stack([values >> 4, values & 15])
 
 
-def _slots(values: np.ndarray, history: np.ndarray, depth: np.ndarray, bits: int) -> np.ndarray:
-    """The first cell of the slot of each predictor, half of a byte, and byte."""
+def _tags(history: np.ndarray, depth: np.ndarray) -> np.ndarray:
+    """The tag of each predictor's context of each byte. ``tag << 8 | byte`` is their pair."""
     contexts = [history >> 64 - 8 * order for order in _ORDERS] + [history >> 56 - 8 * depth]
-    second_half = ((values >> 4) + 1).astype(np.uint32) * np.uint32(0x85EBCA6B)
-    hashes = np.empty((_PREDICTORS, 2, len(values)), np.uint32)
+    hashes = np.empty((_PREDICTORS, len(history)), np.uint64)
     for predictor, context in enumerate(contexts):
         salted = context + np.uint64(predictor * 0x2545F4914F6CDD1D)
-        hashes[predictor, 0] = salted * np.uint64(0x9E3779B97F4A7C15) >> 32
-    hashes[:, 1] = (hashes[:, 0] ^ second_half) * np.uint32(0xC2B2AE35)
-    return hashes >> 32 - bits << 4
+        hashes[predictor] = salted * np.uint64(0x9E3779B97F4A7C15)
+    return hashes.view(np.int64) >> 8
+
+
+def _tagged(texts: Ragged) -> Iterator[tuple[slice, np.ndarray]]:
+    """Consecutive parts of the texts' bytes, with their tags."""
+    history, depth = _surroundings(texts)
+    for start in range(0, len(history), _BYTES_AT_ONCE):
+        part = slice(start, start + _BYTES_AT_ONCE)
+        yield part, _tags(history[part], depth[part])
+
+
+def _changes(ordered: np.ndarray) -> np.ndarray:
+    """Whether each value is the first of its run."""
+    return np.diff(ordered, prepend=~ordered[:1]) != 0
 
 
 def _predictions(counts: np.ndarray) -> np.ndarray:
@@ -102,46 +122,129 @@ def _first_weights() -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class ContextMixer:
-    """The predictors' table."""
+class Slots:
+    """The table of some contexts. Slot 0 is blank, and stands for whatever was never seen.
 
+    A context has a slot for the first half of a byte, then one for each first half that followed
+    it. Its entry holds the number of its first slot above sixteen bits that mark those halves.
+    """
+
+    tags: np.ndarray
+    entries: np.ndarray
     table: np.ndarray
 
+    @classmethod
+    def of(cls, pairs: np.ndarray, counts: np.ndarray) -> "Slots":
+        """From the counts of all pairs of the contexts. A pair may be listed more than once."""
+        pairs, listed = np.unique(pairs, return_index=True)
+        counts, opens, highs = counts[listed], _changes(pairs >> 8), pairs >> 4 & 15
+        seconds = np.cumsum(opens) + np.cumsum(_changes(pairs >> 4))
+        firsts, starts = np.maximum.accumulate(opens * (seconds - 1)), np.flatnonzero(opens)
+        table = np.zeros(16 * (seconds.max(initial=0) + 1), np.int8)
+        for start, stop in pairwise([*starts[::_CONTEXTS_AT_ONCE], len(pairs)]):
+            own, low, high = slice(start, stop), 16 * firsts[start], 16 * (seconds[stop - 1] + 1)
+            cells = np.append(firsts[own] << 4 | highs[own], seconds[own] << 4 | pairs[own] & 15)
+            sums = np.bincount(cells - low, np.tile(counts[own], 2), high - low)
+            table[low:high] = _predictions(sums)
+        entries = firsts[starts] << 16 | np.bitwise_or.reduceat(1 << highs, starts)
+        return cls(pairs[starts] >> 8, np.append(entries, 0), table)
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.tags)
+
+    def find(self, tags: np.ndarray) -> np.ndarray:
+        """The number of each context, or -1 if it is not here."""
+        return self._index.get_indexer(tags.ravel()).reshape(tags.shape)
+
+    def read(self, numbers: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The upper and the lower eight cells for both halves of bytes in the numbered contexts."""
+        entries, mark = self.entries.take(numbers), np.uint16(1) << (values >> 4)
+        marks, first = entries.astype(np.uint16), entries >> 16
+        second = (first + (np.bitwise_count(marks & mark - 1) + 1)) * (marks & mark != 0)
+        # A slot is read as two 64-bit words, which takes far fewer lookups than cell by cell.
+        words, at = self.table.view("<u8"), 2 * np.stack([first, second], axis=-2)
+        return words.take(at), words[1:].take(at)
+
+
+@dataclass(frozen=True)
+class ContextMixer:
+    """The slots of the common contexts, and each ``pair`` and ``count`` of any others."""
+
+    common: Slots
+    rare: DataFrame | None = None
+
+    @property
+    def table(self) -> np.ndarray:
+        """The cells that are broadcast."""
+        return self.common.table
+
     @classmethod
     def fit(cls, documents: DataFrame, slot_bits: int = 20) -> "ContextMixer":
-        """Count every byte of every ``text`` into ``2**slot_bits`` slots of 16 bytes each.
+        """Count every byte of every ``text`` in each of its contexts.
 
-        Tasks send their counts in stripes of the table, which are summed side by side.
+        The commonest contexts are set apart for broadcast, as long as they have no more than
+        ``2**slot_bits`` pairs. A pair takes at most two slots, a tag and an entry, or 48 bytes.
+        The setting changes the plan and never a result.
         """
-        size = 16 << slot_bits
-        if not _STRIPE_CELLS <= size <= 1 << 28:
+        if not 10 <= slot_bits <= 24:
             raise ValueError("slot_bits must lie from 10 to 24")
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts, counted = np.zeros(size, np.uint32), 0
-            for chunk in chunks(batches):
-                texts = spelled(chunk["text"])
-                columns = (texts.values, *_surroundings(texts))
-                for start in range(0, len(texts.values), _BYTES_AT_ONCE):
-                    part = [column[start : start + _BYTES_AT_ONCE] for column in columns]
-                    cells = _slots(*part, slot_bits) | _halves(part[0]).astype(np.uint32)
-                    np.add.at(counts, cells.ravel().astype(np.intp), np.uint32(1))
-                counted += len(texts.values)
-                if counted >= _COUNTED_BEFORE_FLUSH:
-                    yield from _stripes(counts)
-                    counts[:], counted = 0, 0
-            if counted:
-                yield from _stripes(counts)
-
-        counts = readable_texts(documents).mapInArrow(count, "stripe bigint, counts binary")
-        stripes = counts.groupBy("stripe").applyInArrow(_sum_stripe, "stripe bigint, cells binary")
-        table = np.zeros((size // _STRIPE_CELLS, _STRIPE_CELLS), np.int8)
-        for stripe, cells in stripes.collect():
-            table[stripe] = np.frombuffer(cells, np.int8)
-        return cls(table.ravel())
-
-    def code_lengths(self, texts: Ragged) -> np.ndarray:
-        """The bits that the model needs for each of some texts of at least one byte."""
+        tallies = readable_texts(documents).mapInArrow(_tally, "pair bigint, count bigint")
+        context = F.shiftright("pair", 8)
+        summed = tallies.repartition(context).groupBy(context.alias("tag"), "pair")
+        counts = stored(
+            summed.agg(F.sum("count").alias("count")).selectExpr(
+                "pair", "count", "int(8 * log2(sum(count) OVER (PARTITION BY tag))) AS level"
+            )
+        )
+        room, highest_rare = 1 << slot_bits, -1
+        for level, size in sorted(counts.groupBy("level").count().collect(), reverse=True):
+            if (room := room - size) < 0:
+                highest_rare = level
+                break
+        common = counts.where(f"level > {highest_rare}").drop("level").toArrow()
+        rare = counts.where(f"level <= {highest_rare}").drop("level") if room < 0 else None
+        return cls(Slots.of(*(column.to_numpy() for column in common.columns)), rare)
+
+    def with_rare_counts(self, texts: DataFrame, common: Broadcast) -> DataFrame:
+        """Put the ``counts`` of each row's rare contexts between its ``doc_id`` and ``text``."""
+        if self.rare is None:
+            nothing = F.lit(None).cast("array<struct<pair bigint, count bigint>>")
+            return texts.select("doc_id", nothing.alias("counts"), "text")
+
+        def lacking(column: pa.Array) -> list[pa.Array]:
+            spelling, rows, tags = spelled(column), [], []
+            for part, met in _tagged(spelling):
+                predictors, at = np.nonzero(common.value.find(met) < 0)
+                rows.append(np.searchsorted(spelling.bounds, part.start + at, "right") - 1)
+                tags.append(met[predictors, at])
+            numbers, distinct = pd.factorize(np.concatenate(tags))
+            wanted = np.sort(np.concatenate(rows) << 32 | numbers)
+            wanted = wanted[_changes(wanted)]
+            sizes = np.bincount(wanted >> 32, minlength=len(spelling))
+            return [Ragged.of_lengths(distinct[wanted & 0xFFFFFFFF], sizes).to_lists()]
+
+        # Rows that share a key get each other's counts too, which they never look up.
+        keyed = texts.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
+        found = (
+            map_last_column(keyed.drop("doc_id"), lacking, "tags array<bigint>")
+            .selectExpr("key", "explode(tags) AS tag")
+            .join(self.rare.hint("merge"), F.expr("tag = shiftright(pair, 8)"))
+            .groupBy("key")
+            .agg(F.expr("collect_set(struct(pair, count)) AS counts"))
+        )
+        return keyed.join(found.hint("merge"), "key", "left").select("doc_id", "counts", "text")
+
+    def code_lengths(self, texts: Ragged, counts: pa.Array | None = None) -> np.ndarray:
+        """The bits that the model needs for each of some texts of at least one byte.
+
+        ``counts`` is their column from ``with_rare_counts``.
+        """
+        if counts is None and self.rare is not None:
+            raise ValueError("this model needs the counts of the texts' rare contexts")
+        rare = None
+        if counts is not None:
+            rare = Slots.of(*(field.to_numpy() for field in counts.flatten().flatten()))
         columns, lengths = (texts.values, *_surroundings(texts)), texts.lengths
         weights = np.tile(_first_weights()[:, None, :], (1, len(texts), 1))
         maps, bits, read = np.zeros((len(texts), len(_BANDS))), np.zeros(len(texts)), 0
@@ -154,20 +257,23 @@ class ContextMixer:
                 at = np.repeat(texts.bounds[rows] + read, sizes) + places(sizes)
                 part = [column.take(at) for column in columns]
                 spent, weights[:, rows], maps[rows] = self._advance(
-                    part, sizes, weights[:, rows], maps[rows]
+                    part, rare, sizes, weights[:, rows], maps[rows]
                 )
                 bits[rows] += spent
             read += stretch
         return bits
 
     def _predict(
-        self, values: np.ndarray, history: np.ndarray, depth: np.ndarray
+        self, values: np.ndarray, history: np.ndarray, depth: np.ndarray, rare: Slots | None
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each predictor's log-odds of each bit of each byte, and whether it knows the context."""
-        # A slot is read as two 64-bit words, which takes far fewer lookups than cell by cell.
-        slots = _slots(values, history, depth, len(self.table).bit_length() - 5)
-        words, first = self.table.view("<u8"), (slots >> 3).astype(np.intp)
-        upper, lower, paths = words.take(first), words[1:].take(first), _halves(values) | 16
+        tags, paths = _tags(history, depth), _halves(values) | 16
+        numbers = self.common.find(tags)
+        upper, lower = self.common.read(numbers, values)
+        if rare is not None:
+            which, at = np.nonzero(numbers < 0)
+            cells = rare.read(rare.find(tags[which, at]), values[at])
+            upper[which, :, at], lower[which, :, at] = cells[0].T, cells[1].T
         logits = np.empty((_PREDICTORS, 2, 4, len(values)), np.int8)
         for bit, forks in enumerate((upper, upper, upper, lower)):
             logits[:, :, bit] = forks >> (8 * (paths >> 4 - bit & 7)).astype(np.uint64)
@@ -175,7 +281,12 @@ class ContextMixer:
         return logits.astype(np.float32).reshape(_PREDICTORS, 8, -1), upper[:, 0].astype(np.uint8)
 
     def _advance(
-        self, columns: list[np.ndarray], sizes: np.ndarray, weights: np.ndarray, maps: np.ndarray
+        self,
+        columns: list[np.ndarray],
+        rare: Slots | None,
+        sizes: np.ndarray,
+        weights: np.ndarray,
+        maps: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Predict the next bytes of some texts, then learn from them.
 
@@ -183,7 +294,7 @@ class ContextMixer:
         see earlier bytes only, so the chances of a bit's two values still add up to 1.
         """
         owners = np.repeat(np.arange(len(sizes)), sizes)
-        inputs, known = self._predict(*columns)
+        inputs, known = self._predict(*columns, rare)
         gates = owners * _GATES + (known[-2] + 2 * known[-1] + (columns[2] & 4))
         chosen = weights.reshape(_PREDICTORS, -1).take(gates, axis=1) * np.float32(_LOGIT_UNIT)
         mixed = np.einsum("pbn,pn->bn", inputs, chosen).clip(*_LEVELS[[0, -1]].tolist())
@@ -203,21 +314,28 @@ class ContextMixer:
         return spent, weights + steps, np.clip(maps + shifts, -15, 15)
 
 
-def _stripes(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts are mostly small, so they compress far better with their bytes laid out in planes."""
-    stripes = counts.reshape(-1, _STRIPE_CELLS)
-    used = np.flatnonzero(stripes.any(axis=1))
-    planes = (stripes[stripe].view(np.uint8).reshape(-1, 4).T.tobytes() for stripe in used)
-    packed = [pa.compress(plane, "zstd", asbytes=True) for plane in planes]
-    yield pa.record_batch({"stripe": used, "counts": pa.array(packed, pa.binary())})
-
-
-def _sum_stripe(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(_STRIPE_CELLS, np.int64)
-    for batch in batches:
-        for packed in batch["counts"].to_pylist():
-            planes = np.frombuffer(pa.decompress(packed, 4 * _STRIPE_CELLS, "zstd"), np.uint8)
-            total += planes.reshape(4, -1).T.ravel().view(np.uint32)
-    yield pa.record_batch({"stripe": [key[0].as_py()], "cells": [_predictions(total).tobytes()]})
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's count of each pair. It sends them on whenever they fill its room."""
+    held = []
+    for chunk in chunks(batches):
+        texts = spelled(chunk["text"])
+        pairs = [(tags << 8 | texts.values[part]).ravel() for part, tags in _tagged(texts)]
+        held.append(np.unique(np.concatenate(pairs), return_counts=True))
+        if sum(len(counts) for _, counts in held[1:]) >= _PAIRS_BEFORE_FLUSH // 2:
+            held = [_summed(held)]
+            if len(held[0][0]) >= _PAIRS_BEFORE_FLUSH:
+                yield from _as_batches(*held.pop())
+    if held:
+        yield from _as_batches(*_summed(held))
+
+
+def _summed(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    pairs, counts = map(np.concatenate, zip(*tallies, strict=True))
+    order = np.argsort(pairs, kind="stable")
+    pairs = pairs[order]
+    starts = np.flatnonzero(_changes(pairs))
+    return pairs[starts], np.add.reduceat(counts[order], starts)
+
+
+def _as_batches(pairs: np.ndarray, counts: np.ndarray) -> list[pa.RecordBatch]:
+    return pa.table({"pair": pairs, "count": counts}).to_batches(1 << 16)

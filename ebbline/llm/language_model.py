@@ -30,7 +30,10 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, documents: DataFrame, slot_bits: int = 20) -> "LanguageModel":
-        """Learn from every whole ``text``. Without any, every byte costs eight bits."""
+        """Learn from every whole ``text``. Without any, every byte costs eight bits.
+
+        Every context keeps its own counts; ``slot_bits`` only bounds those that are broadcast.
+        """
         return cls(ContextMixer.fit(documents, slot_bits), stored(token_counts(documents)))
 
     def score(self, documents: DataFrame, common_tokens: int = 1 << 21) -> DataFrame:
@@ -71,13 +74,14 @@ class LanguageModel:
         )
 
     def _measure(self, documents: DataFrame, common: pa.Table) -> DataFrame:
-        """One pass over the texts gives all but the counts of their ``rare`` tokens."""
+        """All measures of the texts but the counts of their ``rare`` tokens."""
         log_counts = np.append(np.log10(common["count"].to_numpy() + 1), 0)
         common_tokens = common["token"].combine_chunks().cast(pa.binary())
-        shared = broadcast(documents.sparkSession, (self.mixer, common_tokens, log_counts))
+        shared = broadcast(documents.sparkSession, (common_tokens, log_counts))
+        slots = broadcast(documents.sparkSession, self.mixer.common)
 
-        def measures(column: pa.Array) -> list[pa.Array | np.ndarray]:
-            mixer, listed, logs = shared.value
+        def measures(rare_counts: pa.Array, column: pa.Array) -> list[pa.Array | np.ndarray]:
+            listed, logs = shared.value
             texts = spelled(column)
             tokens, bounds = split_tokens(texts)
             found = Ragged(pc.index_in(tokens, listed).fill_null(-1).to_numpy(), bounds)
@@ -85,12 +89,12 @@ class LanguageModel:
             rare_bounds = np.append(0, np.cumsum(found.lengths - n_common)).astype(np.int32)
             return [
                 texts.lengths,
-                mixer.code_lengths(texts),
+                ContextMixer(slots.value).code_lengths(texts, rare_counts),
                 found.lengths,
                 n_common,
                 found.sums(logs[found.values]),
                 pa.ListArray.from_arrays(rare_bounds, tokens.filter(found.values < 0)),
             ]
 
-        texts = readable_texts(documents, "doc_id")
-        return map_last_column(texts, measures, _MEASURES, 2 * CHUNK_SIZE)
+        texts = self.mixer.with_rare_counts(readable_texts(documents, "doc_id"), slots)
+        return map_last_column(texts, measures, _MEASURES, 2 * CHUNK_SIZE, inputs=2)

@@ -1,6 +1,7 @@
 """The baseline against its formula, and the context mixer by what a probability model must do."""
 
 import math
+import string
 from collections import Counter
 
 import numpy as np
@@ -13,6 +14,8 @@ from ebbline.llm.language_model import LanguageModel
 from tests.llm.corpora import ODD, documents, prose, words_of
 
 TRAINING = [*ODD[:-3], *((seed, prose(seed, 200)) for seed in range(100, 160))]
+# Made-up words of any letters, with far more contexts than a small table has slots.
+VARIED = [(seed, prose(seed, 300, " ".join(string.ascii_lowercase))) for seed in range(200, 240)]
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +69,35 @@ def test_neither_neighbours_nor_partitions_change_a_score(spark, model):
     assert np.array_equal(again.table, model.mixer.table)
 
 
+def test_scores_are_the_same_however_many_contexts_are_broadcast(spark_at_scale):
+    training = documents(spark_at_scale, [*TRAINING, *VARIED[:30]])
+    scored = documents(spark_at_scale, [*ODD, *VARIED])
+    joined, whole = LanguageModel.fit(training, slot_bits=10), LanguageModel.fit(training)
+    found, expected = (
+        Counter((row.doc_id, round(row.score, 6)) for row in fitted.score(scored).collect())
+        for fitted in (joined, whole)
+    )
+    assert found == expected and found.total() == len(ODD) + len(VARIED)
+    assert joined.mixer.table.nbytes <= 32 << 10 < whole.mixer.table.nbytes
+    with pytest.raises(ValueError, match="rare contexts"):
+        bits(joined, "text")
+
+
+def test_unseen_contexts_borrow_no_counts(spark):
+    fitted = LanguageModel.fit(documents(spark, VARIED), slot_bits=10)
+    rows = [(1, "0" + string.digits * 5), (2, "0" + string.digits[::-1] * 5)]
+    first, second = fitted.score(documents(spark, rows)).collect()
+    assert first.score == pytest.approx(second.score)
+
+
+def test_counts_sent_in_parts_add_up(spark, monkeypatch):
+    rows = [(seed, text * 100) for seed, text in VARIED]
+    whole = context_mixing.ContextMixer.fit(documents(spark, rows))
+    monkeypatch.setattr(context_mixing, "_PAIRS_BEFORE_FLUSH", 16)
+    parted = context_mixing.ContextMixer.fit(documents(spark, rows).coalesce(1))
+    assert np.array_equal(parted.table, whole.table)
+
+
 def test_an_untrained_model_spends_eight_bits_a_byte(spark):
     untrained = LanguageModel.fit(documents(spark, []), slot_bits=10)
     [row] = untrained.score(documents(spark, [(1, " Ab  c")])).collect()
