@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.batches import Ragged, chunks, map_last_column
+from ebbline.llm.batches import CHUNK_SIZE, Ragged, chunks, map_last_column
 from ebbline.llm.characters import NUMBER, class_table, code_points
 from ebbline.llm.texts import text_or_empty
 from ebbline.llm.training import ParameterMixing, labelled_sample, without_echoes
@@ -28,6 +28,9 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _TERM_BITS = 48
 _BASE = 0x9E3779B97F4A7C15
 
+# Each term of a chunk gets a copy of its vector, so chunks are smaller than usual.
+_BYTES_AT_ONCE = CHUNK_SIZE // 8
+
 
 def hashed_terms(texts: pa.Array, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The text number and the hash of every lower-cased word and stem, repeats included."""
@@ -57,26 +60,49 @@ def _distinct(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
 
 @dataclass(frozen=True)
 class Terms:
-    """The hashed terms that have parameters: first ``cues`` of toxicity, then common context."""
+    """The hashed terms with parameters of their own: ``cues`` of toxicity, then common context.
+
+    Every other term has those of one of the ``buckets``, which are numbered after them.
+    """
 
     hashes: np.ndarray
     cues: int
+    buckets: int
     classes: np.ndarray
 
     def found_in(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
         """The numbers of the terms that each text holds, and their inputs to the model.
 
         A cue's input grows slowly with its count, and no length of text dilutes it. The context
-        terms of a text share a unit length.
+        terms of a text share a unit length, and so do its buckets.
         """
+        return self.unpacked(*self.packed(texts))
+
+    @property
+    def _number_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self.hashes) + self.buckets)
+
+    def packed(self, texts: pa.Array) -> list[pa.Array]:
+        """Each text's term numbers in as few bytes as they need, and the counts of its cues."""
         rows, hashes = hashed_terms(texts, self.classes)
         numbers = pd.Index(self.hashes).get_indexer(hashes)
-        known = np.flatnonzero(numbers >= 0)
-        rows, numbers, counts = _distinct(rows[known], numbers[known])
-        found = Ragged.of_lengths(numbers.astype(np.int32), np.bincount(rows, minlength=len(texts)))
-        context = numbers >= self.cues
-        shares = np.maximum(found.sums(context), 1) ** -0.5
-        inputs = np.where(context, shares[rows], 1 + np.log(counts))
+        numbers = np.where(numbers >= 0, numbers, len(self.hashes) + hashes % self.buckets)
+        rows, numbers, counts = _distinct(rows, numbers)
+        cue, narrow = numbers < self.cues, numbers.astype(self._number_type)
+        sizes, cues = (np.bincount(owners, minlength=len(texts)) for owners in (rows, rows[cue]))
+        return [
+            Ragged.of_lengths(narrow.view(np.uint8), sizes * narrow.itemsize).to_binary(),
+            Ragged.of_lengths(counts[cue], cues).to_lists(),
+        ]
+
+    def unpacked(self, numbers: pa.Array, cue_counts: pa.Array) -> tuple[Ragged, Ragged]:
+        """What ``found_in`` gives for texts that were ``packed``."""
+        data, kind = Ragged.of_bytes(numbers), self._number_type
+        found = Ragged(data.values.view(kind).astype(np.intp), data.bounds // kind.itemsize)
+        context = found.values >= self.cues
+        groups = 2 * found.owners() + (found.values >= len(self.hashes))
+        inputs = (np.maximum(np.bincount(groups, context), 1) ** -0.5)[groups]
+        inputs[~context] = 1 + np.log(Ragged.of_lists(cue_counts).values)
         return found, Ragged(inputs.astype(np.float32), found.bounds)
 
 
@@ -92,8 +118,10 @@ def _forward(parameters: np.ndarray, found: Ragged, inputs: Ragged) -> tuple[np.
     return np.exp(-np.logaddexp(0, -log_odds)), scaled, sums
 
 
-def _gradient(decay: np.ndarray, parameters: np.ndarray, batch: pa.Table) -> np.ndarray:
-    found, inputs = Ragged.of_lists(batch["terms"]), Ragged.of_lists(batch["inputs"])
+def _gradient(
+    terms: Terms, decay: np.ndarray, parameters: np.ndarray, batch: pa.Table
+) -> np.ndarray:
+    found, inputs = terms.unpacked(batch["terms"].combine_chunks(), batch["cue_counts"])
     probability, scaled, sums = _forward(parameters, found, inputs)
     errors, owners = (probability - batch["label"].to_numpy()) / len(found), found.owners()
     slopes = sums.take(owners, axis=0) - scaled
@@ -120,7 +148,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            parts = chunks([pa.record_batch({"text": texts})])
+            parts = chunks([pa.record_batch({"text": texts})], _BYTES_AT_ONCE)
             found = (self.terms.found_in(part["text"]) for part in parts)
             scores = [_forward(self.parameters, *terms)[0] for terms in found]
             return pa.array(np.concatenate([np.empty(0), *scores]))
@@ -140,16 +168,18 @@ class FactorizationMachine:
         max_examples: The bound on the labelled documents that are fitted on.
         max_cues: The most terms chosen for being at least twice as common in toxic texts.
         min_evidence: The G statistic that a cue needs. One chance term in 1,000 has the default.
-        context_terms: How many of the most common other terms take part as well.
+        context_terms: How many of the most common other terms have their own parameters too.
+        buckets: The shared rows of parameters into which all remaining terms are hashed.
         factors: The length of a term's vector. With 0 the model is additive.
         weight_penalty: The L2 penalty on the weights, against the summed log loss.
-        factor_penalty: The same for the vectors.
+        factor_penalty: The same for the vectors, and for the weights of the buckets.
     """
 
     max_examples: int = 50_000
     max_cues: int = 16_384
     min_evidence: float = 10.83
     context_terms: int = 1_024
+    buckets: int = 32_768
     factors: int = 8
     weight_penalty: float = 0.02
     factor_penalty: float = 2.0
@@ -166,20 +196,18 @@ class FactorizationMachine:
         sample = without_echoes(labelled_sample(documents, marks, self.max_examples, self.seed))
         clean, toxic = sample.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
         if not (clean and toxic):
-            bias = np.full((1, 1), -math.log1p(clean))
-            return ToxicityModel(Terms(np.empty(0, np.int64), 0, class_table()), bias)
+            bias = np.array([[0], [-math.log1p(clean)]])
+            return ToxicityModel(Terms(np.empty(0, np.int64), 0, 1, class_table()), bias)
 
         terms = self._choose_terms(sample, clean, toxic)
-        examples = map_last_column(
-            sample,
-            lambda texts: [part.to_lists() for part in terms.found_in(texts)],
-            "terms array<int>, inputs array<float>",
-        )
-        shape = (len(terms.hashes) + 1, 1 + self.factors)
+        columns = "terms binary, cue_counts array<bigint>"
+        examples = map_last_column(sample, terms.packed, columns, _BYTES_AT_ONCE)
+        shape = (len(terms.hashes) + self.buckets + 1, 1 + self.factors)
         start = np.random.default_rng(self.seed).normal(0, 0.01, shape)
         start[:, 0], start[-1, 0] = 0, math.log(toxic / clean)
-        penalties = np.array([self.weight_penalty] + [self.factor_penalty] * self.factors)
-        gradient = partial(_gradient, penalties / (clean + toxic))
+        penalties = np.full(shape, self.factor_penalty, float)
+        penalties[: len(terms.hashes), 0] = self.weight_penalty
+        gradient = partial(_gradient, terms, penalties / (clean + toxic))
         return ToxicityModel(terms, self.optimizer.minimize(stored(examples), start, gradient))
 
     def _choose_terms(self, sample: DataFrame, clean: int, toxic: int) -> Terms:
@@ -208,7 +236,7 @@ class FactorizationMachine:
 
         cues = best(is_cue, evidence, self.max_cues)
         context = best(~is_cue, F.expr("clean + toxic"), self.context_terms)
-        return Terms(np.array(cues + context, np.int64), len(cues), classes)
+        return Terms(np.array(cues + context, np.int64), len(cues), self.buckets, classes)
 
 
 def _log_likelihood(first: Column, second: Column) -> Column:

@@ -3,10 +3,12 @@
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.llm.toxicity import FactorizationMachine
+from ebbline.llm.toxicity import FactorizationMachine, hashed_terms
 from ebbline.llm.training import ParameterMixing, labelled_sample
 from ebbline.runtime import small_table
 from tests.llm.corpora import ODD, documents, prose, with_clashing_columns
@@ -79,6 +81,22 @@ def test_only_factors_learn_what_is_toxic_in_combination(spark, factors, lowest,
     assert lowest <= sum((score >= 0.5) == label for score, label in held_out) / 300 <= highest
 
 
+def test_a_rare_group_word_interacts_in_a_large_vocabulary(spark):
+    """Each of twelve groups is neutral alone, and rarer than some 1,500 other terms."""
+    rng = random.Random(0)
+    words = [f"{n:03}zorbs" for n in range(264)]
+    insults, groups, filler = words[:2], words[2:14], words[14:]
+    drawn = [(n % 2, n // 2 % 12) for n in range(6300)]
+    texts = [" ".join([insults[i], *rng.sample(filler, 32), groups[g]]) for i, g in drawn]
+    toxic = [int(insult == group % 2) for insult, group in drawn]
+    marks = labels(spark, enumerate(toxic[:6000]))
+    fitted = FactorizationMachine().fit(documents(spark, enumerate(texts)), marks)
+    _, mentions = hashed_terms(pa.array(groups), fitted.terms.classes)
+    assert not np.isin(mentions, fitted.terms.hashes).any()
+    held_out = zip(scores(fitted, spark, texts[6000:]), toxic[6000:], strict=True)
+    assert sum((score >= 0.5) == label for score, label in held_out) / 300 >= 0.95
+
+
 def test_without_both_classes_nothing_is_rejected(spark, corpus):
     for rows, marks in [(corpus[0].limit(0), corpus[1]), (corpus[0], corpus[1].where("toxic = 1"))]:
         [score] = set(scores(FactorizationMachine().fit(rows, marks), spark, ["grakba", None]))
