@@ -7,7 +7,7 @@ import re
 import sys
 import unicodedata
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -30,6 +30,12 @@ _COMPRESSIONS = {
     "bzip2": ((b"BZh",), bz2.BZ2Decompressor),
     "xz": ((b"\xfd7zXZ\x00",), lambda: lzma.LZMADecompressor(memlimit=1 << 27)),
 }
+_MAGIC = re.compile(b"|".join(re.escape(m) for magic, _ in _COMPRESSIONS.values() for m in magic))
+_DAMAGED = (zlib.error, lzma.LZMAError, OSError)
+_PROBED_BYTES = 1 << 12
+
+# A character of several bytes, in a text that has a surrogate for each broken byte.
+_WIDE = re.compile(r"[^\x00-\x7f\udc80-\udcff]")
 
 
 @dataclass(frozen=True)
@@ -54,7 +60,9 @@ class Layer:
             lines = [line.span() for line in re.compile(r"\S+").finditer(self.text, *run.span())]
             # Long lines may be one wrapped value or a value each.
             for start, end in dict.fromkeys([run.span(), *lines]):
-                yield from self._from_base64(start, end, limit)
+                # A value may begin anywhere in a run, as it does behind the path of a URL.
+                for first in range(start, min(start + 4, end)):
+                    yield from self._from_base64(first, end, limit)
         yield from self._rewritten("url", PERCENT_ESCAPE, _percent_character)
         yield from self._rewritten("unicode", UNICODE_ESCAPE, _unicode_character)
 
@@ -86,17 +94,25 @@ class Layer:
         encoded = self.text[first:last].rstrip("=")
         digits = "".join(encoded.split()).replace("-", "+").replace("_", "/")
         data = binascii.a2b_base64((digits[:-1] if len(digits) % 4 == 1 else digits) + "==")
-        data, formats = _decompress(data, limit)
-        text = data.decode("latin-1") if len(data) > limit else data.decode(errors="replace")
-        aligned = not formats and len(digits) == len(encoded) and len(text) == len(data)
 
-        def to_parent(start: int, end: int) -> Span:
-            if not aligned:
+        def digits_of(start: int, end: int) -> Span:
+            if len(digits) != len(encoded):
                 return first, last
-            return first + start * 4 // 3, last if end == len(text) else first - (-end * 4 // 3)
+            return first + start * 4 // 3, last if end == len(data) else first - (-end * 4 // 3)
+
+        def layer(begin: int, stop: int, content: bytes, formats: list[str]) -> "Layer":
+            text, offset = _decoded(content, limit)
+
+            def to_parent(start: int, end: int) -> Span:
+                if formats:
+                    return digits_of(begin, stop)
+                return digits_of(begin + offset(start), begin + offset(end))
 
-        if text:
-            yield self._inner(text, to_parent, "base64", *formats)
+            return self._inner(text, to_parent, "base64", *formats)
+
+        for begin, stop, content, formats in _pieces(data, limit):
+            if content:
+                yield layer(begin, stop, content, formats)
 
 
 def _percent_character(escape: str) -> str:
@@ -111,27 +127,79 @@ def _unicode_character(escape: str) -> str:
     return chr(point if point <= sys.maxunicode and not 0xD800 <= point < 0xE000 else 0xFFFD)
 
 
-def _decompress(data: bytes, limit: int) -> tuple[bytes, list[str]]:
-    """Undo nested compression, until the data is plain, too large, or one that was seen before."""
-    formats, seen = [], set()
-    while len(data) <= limit and hash(data) not in seen:
+def _decoded(data: bytes, limit: int) -> tuple[str, Callable[[int], int]]:
+    """The text of some bytes, with ``?`` for a broken one, and a map of its offsets to theirs."""
+    if len(data) > limit or data.isascii():
+        return data.decode("latin-1"), lambda at: at
+    text = data.decode(errors="surrogateescape")
+    extra = [wide.start() for wide in _WIDE.finditer(text) for _ in wide[0].encode()[1:]]
+    return text.encode(errors="replace").decode(), lambda at: at + bisect_left(extra, at)
+
+
+def _pieces(data: bytes, limit: int) -> Iterator[tuple[int, int, bytes, list[str]]]:
+    """The start, end, content and formats of each compressed stream, and of the bytes between.
+
+    Plain bytes can pass for the beginning of a stream, so one that breaks off is read both ways.
+    """
+    done = 0
+    for start in (magic.start() for magic in _MAGIC.finditer(data)):
+        if start < done or not _begins_soundly(data[start : start + _PROBED_BYTES]):
+            continue
+        content, formats, used = _decompress(data[start:], limit)
+        if used:
+            yield done, start, data[done:start], []
+            done = start + used
+        if formats:
+            yield start, done if used else len(data), content, formats
+        if formats and len(content) > limit and not used:
+            # All the rest is reported as too large, so the streams in it need no inflating.
+            yield done, start, data[done:start], []
+            return
+    yield done, len(data), data[done:], []
+
+
+def _format_of(data: bytes) -> str | None:
+    names = (name for name, (magic, _) in _COMPRESSIONS.items() if data.startswith(magic))
+    return next(names, None)
+
+
+def _begins_soundly(head: bytes) -> bool:
+    """Rules out most chance magic bytes, without a copy of all the data behind each."""
+    try:
+        _COMPRESSIONS[_format_of(head)][1]().decompress(head, _PROBED_BYTES)
+    except _DAMAGED:
+        return False
+    return True
+
+
+def _decompress(data: bytes, limit: int) -> tuple[bytes, list[str], int]:
+    """Undo nested compression, until the data is plain, too large, or one that was seen before.
+
+    The number is that of ``_inflate`` for the outermost format.
+    """
+    formats, seen, outermost = [], set(), 0
+    while len(data) <= limit and hash(data) not in seen and (name := _format_of(data)):
         seen.add(hash(data))
-        for name, (magic, _) in _COMPRESSIONS.items():
-            if data.startswith(magic) and (inflated := _inflate(name, data, limit)):
-                data = inflated
-                formats.append(name)
-                break
-    return data, formats
+        inflated, used = _inflate(name, data, limit)
+        if inflated:
+            data, outermost = inflated, outermost if formats else used
+            formats.append(name)
+    return data, formats, outermost
+
 
+def _inflate(name: str, data: bytes, limit: int) -> tuple[bytes, int]:
+    """What can be read of the concatenated streams of one format, and the bytes that they take.
 
-def _inflate(name: str, data: bytes, limit: int) -> bytes:
-    """What can be read of the concatenated streams of one format."""
-    (magic, open_stream), inflated = _COMPRESSIONS[name], bytearray()
+    That is 0 if the last stream was not read to its end.
+    """
+    (magic, open_stream), inflated, size = _COMPRESSIONS[name], bytearray(), len(data)
     while data.startswith(magic) and len(inflated) <= limit:
         stream = open_stream()
         try:
             inflated += stream.decompress(data, limit + 1 - len(inflated))
-        except (zlib.error, lzma.LZMAError, OSError):
+        except _DAMAGED:
             break
+        if not stream.eof:
+            return bytes(inflated), 0
         data = stream.unused_data
-    return bytes(inflated)
+    return bytes(inflated), size - len(data)

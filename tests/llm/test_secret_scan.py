@@ -88,6 +88,26 @@ def test_a_span_covers_just_what_encodes_the_secret(text, secret):
     assert [text[start:end] for _, start, end, _ in findings(text)] == [secret]
 
 
+@pytest.mark.parametrize("path", ["", "c/", "cb/", "cbs/", "a_", "ab-", "state", "w6nDqQ/"])
+@pytest.mark.parametrize("encodings", [names for names in WRAPPERS if "base64" in names])
+def test_a_value_is_found_behind_any_prefix_of_its_run(path, encodings):
+    prefix, hidden = f"https://example.com/{path}", WRAPPERS[encodings](KEY)
+    assert findings(prefix + hidden) == [("access", len(prefix), len(prefix + hidden), encodings)]
+
+
+def test_each_value_of_a_path_gets_its_own_span():
+    kinds = [("base64", "gzip"), ("base64", "bzip2"), ("base64",)]
+    values = [WRAPPERS[kind](KEY).rstrip("=") for kind in kinds]
+    text = "https://example.com/cb/" + "/".join(values)
+    assert [text[start:end] for _, start, end, _ in findings(text)] == values
+
+
+def test_chance_magic_bytes_hide_nothing():
+    # Made up to look like a zlib stream that breaks off in the middle of the assignment.
+    hidden = base64.b64encode(b"token=notarealx\x01\x01\xff\x00\x00\xffrest").decode()
+    assert findings(hidden) == [("assign", 8, 20, ("base64",))]
+
+
 def test_a_secret_across_wrapped_base64_lines_is_found():
     text = base64.encodebytes(f"{'word ' * 10}{KEY} end".encode()).decode()
     assert findings(text) == [("access", 0, len(text) - 1, ("base64",))]
