@@ -146,7 +146,7 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: counts and a digest of those in plain view, and all spans."""
-    found = scan_secrets(read_table(spark, data_dir))
+    found = scan_secrets(read_table(spark, data_dir), whole_matches=True)
     counts = [
         F.expr(f"bigint(size(filter(plain, span -> span.kind = '{kind}'))) AS n_{kind}")
         for kind in DETECTORS

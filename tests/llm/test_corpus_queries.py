@@ -1,5 +1,7 @@
 """The queries and the pipeline on the sample tables, and every stage on odd and empty ones."""
 
+import hashlib
+
 import duckdb
 import pandas as pd
 import pytest
@@ -20,6 +22,15 @@ def test_exact_copies_match_their_sql(spark, data_root):
     assert_same_table(queries.exact_copies(spark, str(folder)), expected)
 
 
+def test_secret_spans_cover_whole_matches(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f"\N{GRINNING FACE} Token = '{'0a' * 16}' secret=short passwd%3Dnotarealone"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    base = "assign:2:43,hex:11:43"
+    expected = (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},assign:58:78")
+    assert queries.secret_spans(spark, str(tmp_path)).collect() == [expected]
+
+
 @pytest.mark.slow
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, data_root):
     folder = data_root / "sf0.1"
