@@ -2,7 +2,7 @@
 
 import heapq
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +19,8 @@ LEAST_GAIN = 1e-9
 
 # Slopes and curvatures are multiples of this, so that their sums are the same in any order.
 _GRAIN = 2.0**-24
+_EXACT_BELOW = _GRAIN * 2**53
+_SUMMED_AT_ONCE = 1 << 15
 
 
 class Schedule(NamedTuple):
@@ -47,9 +49,9 @@ class Schedule(NamedTuple):
         return (draws * 2.0**53).astype(np.uint64) * factor >> 11 < self.row_share * 2.0**53
 
     def takes_features(self, tree: int, width: int) -> np.ndarray:
-        """The features on which a tree may split."""
+        """The features on which a tree may split, ascending."""
         shuffled = np.random.default_rng([self.seed, tree, 2]).permutation(width)
-        return shuffled[: math.ceil(self.feature_share * width)]
+        return np.sort(shuffled[: math.ceil(self.feature_share * width)])
 
     def is_over(self, trees: int, losses: Sequence[float]) -> bool:
         """Whether all trees are grown, or the held-out losses have exhausted the patience."""
@@ -63,9 +65,9 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def newton_amounts(log_odds: np.ndarray, churn: np.ndarray, churner_weight: float) -> np.ndarray:
-    """The slope and the curvature of each row's loss, and a 1 to count it by."""
-    risk, weights = sigmoid(log_odds), np.where(churn, churner_weight, 1)
-    amounts = np.array([weights * (risk - churn), weights * risk * (1 - risk), np.ones(len(risk))])
+    """The slope and the curvature of each row's loss."""
+    risk, weights = sigmoid(log_odds), np.array([1, churner_weight]).take(churn)
+    amounts = np.array([weights * (risk - churn), weights * risk * (1 - risk)])
     return np.rint(amounts / _GRAIN) * _GRAIN
 
 
@@ -88,92 +90,172 @@ def leaf_values(nodes: np.ndarray, roots: Sequence[int], rows: np.ndarray) -> np
     return nodes["value"][reached].astype(float)
 
 
+def leaves_reached(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The leaf that each row reaches, from one array per feature.
+
+    Where node numbers fit a byte, putting every question to all rows beats following each row.
+    """
+    if len(tree) > 256:
+        numbered = tree.copy()
+        numbered["value"] = np.arange(len(tree))
+        return leaf_values(numbered, [0], columns.T)[:, 0].astype(np.int32)
+    return _leaves_under(0, tree.tolist(), columns) + np.zeros(columns.shape[1], np.uint8)
+
+
+def _leaves_under(node: int, nodes: list[tuple], columns: np.ndarray) -> np.ndarray | int:
+    feature, threshold, left, *_ = nodes[node]
+    if left == node:
+        return node
+    low, high = _leaves_under(left, nodes, columns), _leaves_under(left + 1, nodes, columns)
+    return (columns[feature] > int(threshold)).view(np.uint8) * (high - low) + low
+
+
+def advanced(log_odds: np.ndarray, trees: Iterable[np.ndarray], columns: np.ndarray) -> np.ndarray:
+    """The log-odds of binned rows after some more trees."""
+    return sum((tree["value"].take(leaves_reached(tree, columns)) for tree in trees), log_odds)
+
+
+def ordered(values: np.ndarray) -> np.ndarray:
+    """The values with NaN as the lowest number, since it passes no threshold either."""
+    return np.fmax(values, np.finfo(float).min)
+
+
+def histogram(
+    columns: np.ndarray, amounts: np.ndarray, starts: np.ndarray, size: int
+) -> np.ndarray:
+    """The slope, curvature and number of the rows in each of ``size`` bins.
+
+    Each column's bins begin at its start. One complex addition serves all three sums: a row counts
+    in the imaginary part by a unit above all curvatures together, for few enough rows to be exact.
+    """
+    rows, unit = columns.shape[1], 2.0 ** math.frexp(amounts[1].sum() + 1)[1]
+    if rows > _SUMMED_AT_ONCE or (rows > 1 and unit * (rows + 1) > _EXACT_BELOW):
+        halves = (slice(rows // 2), slice(rows // 2, rows))
+        return sum(histogram(columns[:, half], amounts[:, half], starts, size) for half in halves)
+    packed, sums = np.empty(rows, complex), np.zeros(size, complex)
+    packed.real, packed.imag = amounts[0], amounts[1] + unit
+    for start, column in zip(starts.tolist(), columns, strict=True):
+        np.add.at(sums[start:], column.astype(np.intp), packed)
+    counts = np.floor(sums.imag / unit)
+    return np.array([sums.real, sums.imag - counts * unit, counts])
+
+
+def best_cut(below: np.ndarray, totals: np.ndarray) -> tuple[int, float]:
+    """Of cuts with these sums below them, the first of the highest gain, and that gain."""
+    merits = _merit(*below[:2]) + _merit(*totals[:2, None] - below[:2])
+    best = merits.argmax()
+    return best, merits[best] - _merit(*totals[:2])
+
+
+def _merit(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    return slope * slope / (curvature + LEAF_PENALTY)
+
+
 @dataclass(frozen=True)
 class Bins:
-    """Equal-frequency bins of all features, numbered in one series, and each row's bins."""
+    """Equal-frequency bins of all features, numbered in one series, and where each one's start.
+
+    Binned rows count the bins of each feature from 0, as do the thresholds of growing trees.
+    """
 
     feature: np.ndarray
     upper_end: np.ndarray
-    of_rows: np.ndarray
+    starts: np.ndarray
 
     @classmethod
     def of(cls, rows: np.ndarray, most: int) -> "Bins":
         """A feature with at most ``most`` values gets a bin for each. Ends lie between values."""
         ends = []
         for column in rows.T:
-            values, counts = np.unique(column, return_counts=True)
+            values, counts = np.unique(ordered(column), return_counts=True)
             group = (counts.cumsum() - counts) * most // len(rows) if len(values) > most else values
             last = np.flatnonzero(np.diff(group))
             ends.append(np.append(values[last] / 2 + values[last + 1] / 2, np.inf))
-        return cls.ending_at(ends, rows)
+        return cls.ending_at(ends)
 
     @classmethod
-    def ending_at(cls, ends: Sequence[np.ndarray], rows: np.ndarray) -> "Bins":
+    def ending_at(cls, ends: Sequence[np.ndarray]) -> "Bins":
         """The bins with the given upper ends per feature."""
         sizes = np.array([*map(len, ends)])
-        placed = np.column_stack([*map(np.searchsorted, ends, rows.T)]) + sizes.cumsum() - sizes
-        return cls(np.repeat(np.arange(len(ends)), sizes), np.concatenate(ends), placed)
-
-    def sums_up_to(self, cuts: np.ndarray, members: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        """Per kind of amount and cut: the members' sum in that bin and its feature's lower ones."""
-        cells, own = self.of_rows[members], amounts[:, members]
-        # Bins between two cuts are summed as one, so that small nodes have short histograms.
-        widths = np.diff(np.concatenate([[-1], cuts, [len(self.feature)]]))
-        merged = np.arange(len(cuts) + 1).repeat(widths).take(cells.ravel())
-        weights = own.repeat(cells.shape[1], axis=1)
-        sums = [np.bincount(merged, row, len(cuts) + 1)[:-1] for row in weights]
-        return np.cumsum(sums, axis=1) - own.sum(axis=1)[:, None] * self.feature[cuts]
+        return cls(np.arange(len(ends)).repeat(sizes), np.concatenate(ends), sizes.cumsum() - sizes)
+
+    def place(self, rows: np.ndarray) -> np.ndarray:
+        """Per feature, the bin of each row."""
+        ends = np.split(self.upper_end, self.starts[1:])
+        columns = np.empty(rows.shape[::-1], np.min_scalar_type(max(map(len, ends)) - 1))
+        for placed, own, values in zip(columns, ends, rows.T, strict=True):
+            placed[:] = np.searchsorted(own, ordered(values))
+        return columns
+
+    def question(self, cut: int) -> tuple[int, int]:
+        """The feature and the threshold that divide binned rows at a cut."""
+        return int(self.feature[cut]), int(cut - self.starts[self.feature[cut]])
+
+    def unbinned(self, tree: np.ndarray) -> np.ndarray:
+        """A tree with the ends of bins as its thresholds."""
+        nodes, inner = tree.copy(), np.isfinite(tree["threshold"])
+        cuts = self.starts[tree["feature"][inner]] + tree["threshold"][inner].astype(int)
+        nodes["threshold"][inner] = self.upper_end[cuts]
+        return nodes
+
+    def sums_below(self, sums: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """From a histogram of some features, ascending: the sums up to each bin of a feature."""
+        starts, steps = self.starts[features], sums.copy()
+        steps[:, starts[1:]] -= sums[:, starts[-1] :].sum(axis=1, keepdims=True)
+        return steps.cumsum(axis=1, out=steps)
 
     def grow_tree(
-        self, members: np.ndarray, amounts: np.ndarray, features: np.ndarray, plan: Schedule
+        self, columns: np.ndarray, amounts: np.ndarray, features: np.ndarray, plan: Schedule
     ) -> np.ndarray:
-        """A tree of Newton steps. ``amounts`` holds each row's slope, curvature and a 1.
+        """A tree of Newton steps, from the binned ``columns`` of the features that it may use.
 
         A node hands down only the cuts that divide its own rows in distinct and permitted ways.
         The smaller child's sums are counted, and the larger one's are what is left.
         """
         nodes, candidates = [], []
+        by_feature = dict(zip(features.tolist(), columns, strict=True))
 
-        def add_leaf(inside: np.ndarray) -> int:
-            nodes.append(leaf(len(nodes), *amounts[:2, inside].sum(axis=1)))
-            return len(nodes) - 1
+        def count(*rows: np.ndarray) -> np.ndarray:
+            sums = histogram(*rows, self.starts[features], len(self.feature))
+            return self.sums_below(sums, features)
 
-        def offer(node: int, level: int, inside: np.ndarray, cuts: np.ndarray, below: np.ndarray):
+        def offer(
+            level: int, inside: np.ndarray, totals: np.ndarray, cuts: np.ndarray, below: np.ndarray
+        ) -> None:
             sizes, least = below[2], plan.leaf_size
             useful = (sizes >= least) & (sizes <= len(inside) - least)
-            running = sizes + len(inside) * self.feature[cuts]
+            running = sizes + len(inside) * self.feature.take(cuts)
             useful[1:] &= running[1:] != running[:-1]
-            cuts, below = cuts.compress(useful), below.compress(useful, axis=1)
-            if not len(cuts):
+            if not len(kept := np.flatnonzero(useful)):
                 return
-            totals = amounts[:2, inside].sum(axis=1)
-            merits = _merit(*below[:2]) + _merit(*totals[:, None] - below[:2])
-            best = merits.argmax()
-            if (gain := merits[best] - _merit(*totals)) > LEAST_GAIN:
+            cuts, below = cuts.take(kept), below.take(kept, axis=1)
+            best, gain = best_cut(below, totals)
+            if gain > LEAST_GAIN:
                 # With no limit on leaves any order will do, and depth first holds the fewest sums.
-                order = (-gain if plan.leaves else -level, node)
-                heapq.heappush(candidates, (*order, level, gain, cuts[best], inside, cuts, below))
+                order = (-gain if plan.leaves else -level, len(nodes) - 1)
+                heapq.heappush(candidates, (*order, level, gain, best, inside, totals, cuts, below))
 
-        cuts = np.flatnonzero(np.isin(self.feature, features))
-        offer(add_leaf(members), 1, members, cuts, self.sums_up_to(cuts, members, amounts))
+        cuts, below = np.flatnonzero(np.isin(self.feature, features)), count(columns, amounts)
+        nodes.append(leaf(0, *below[:2, -1]))
+        offer(1, np.arange(columns.shape[1]), below[:, -1], cuts, below.take(cuts, axis=1))
         while candidates and len(nodes) // 2 + 1 != plan.leaves:
-            _, node, level, gain, cut, inside, cuts, below = heapq.heappop(candidates)
-            nodes[node] = (self.feature[cut], self.upper_end[cut], len(nodes), 0, gain)
-            goes_left = self.of_rows[inside, self.feature[cut]] <= cut
-            children = {add_leaf(side): side for side in (inside[goes_left], inside[~goes_left])}
-            smaller, larger = sorted(children.values(), key=len)
-            if level == plan.depth or len(larger) < 2 * plan.leaf_size:
+            _, node, level, gain, best, inside, totals, cuts, below = heapq.heappop(candidates)
+            feature, threshold = self.question(cuts[best])
+            nodes[node] = (feature, threshold, len(nodes), 0, gain)
+            sums = (below[:, best], totals - below[:, best])
+            if level == plan.depth or max(side[2] for side in sums) < 2 * plan.leaf_size:
+                nodes += [leaf(len(nodes) + place, *side[:2]) for place, side in enumerate(sums)]
                 continue
-            counted = self.sums_up_to(cuts, smaller, amounts)
-            for child, side in children.items():
-                offer(child, level + 1, side, cuts, counted if side is smaller else below - counted)
+            goes_left = by_feature[feature].take(inside) <= threshold
+            sides = (inside.compress(goes_left), inside.compress(~goes_left))
+            smaller = min(sides, key=len)
+            counted = count(columns.take(smaller, 1), amounts.take(smaller, 1)).take(cuts, 1)
+            for side, own in zip(sides, sums, strict=True):
+                nodes.append(leaf(len(nodes), *own[:2]))
+                offer(level + 1, side, own, cuts, counted if side is smaller else below - counted)
         return np.array(nodes, NODE)
 
 
-def _merit(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    return slope * slope / (curvature + LEAF_PENALTY)
-
-
 def boost(
     rows: np.ndarray, churn: np.ndarray, draws: np.ndarray, fitted: int, plan: Schedule
 ) -> tuple[float, np.ndarray, np.ndarray]:
@@ -183,18 +265,17 @@ def boost(
     """
     prior, weight = plan.start(*np.bincount(churn[:fitted], minlength=2))
     bins, log_odds = Bins.of(rows[:fitted], plan.bins), np.full(len(rows), prior)
+    columns = bins.place(rows)
 
     trees, losses = [], []
     while not plan.is_over(len(trees), losses):
-        tree = bins.grow_tree(
-            np.flatnonzero(plan.takes_rows(len(trees), draws[:fitted])),
-            newton_amounts(log_odds, churn, weight),
-            plan.takes_features(len(trees), rows.shape[1]),
-            plan,
-        )
+        members = np.flatnonzero(plan.takes_rows(len(trees), draws[:fitted]))
+        features = plan.takes_features(len(trees), len(columns))
+        amounts = newton_amounts(log_odds.take(members), churn.take(members), weight)
+        tree = bins.grow_tree(columns[features].take(members, axis=1), amounts, features, plan)
         tree["value"] *= plan.rate
-        log_odds += leaf_values(tree, [0], rows)[:, 0]
-        trees.append(tree)
+        log_odds = advanced(log_odds, [tree], columns)
+        trees.append(bins.unbinned(tree))
         if fitted < len(rows):
             losses.append(log_loss(log_odds[fitted:], churn[fitted:], weight))
     return prior, *kept_nodes(trees, losses, plan.patience)

@@ -1,43 +1,56 @@
 """Boosting on more rows than a task holds, with one pass over them serving all fits.
 
-In a pass, every task sends its rows down each fit's unfinished tree and sums them per open leaf
-and bin. Spark merges those histograms and picks each leaf's best cut, which is all that is
-collected. The number of passes thus follows the levels of the longest fit, not the number of
-settings and folds, as long as the histograms of their open leaves fit a task together.
+The rows are binned once, and cached in blocks of a byte per feature. In a pass, every task sends
+its rows down each fit's unfinished tree and sums them per open leaf and bin. Only those histograms
+are collected, whose size does not follow the rows. The number of passes follows the levels of the
+longest fit, not the number of settings and folds, as long as the histograms fit a task together.
+
+A fit makes thousands of passes, so they run on an RDD, where none of them has to be planned.
 """
 
 import heapq
 import math
-from collections.abc import Iterator, Sequence
+import operator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
-
-from ebbline.functions.formulas import derive, number, summarize
-from ebbline.models import growing
-from ebbline.models.growing import NODE, Bins, Schedule, leaf_values
-from ebbline.operators.matrices import as_matrix, map_rows, sum_over_rows
-from ebbline.operators.ordering import running_totals
-from ebbline.runtime import concurrently, materialize
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+
+from ebbline.models.binning import exact_bins
+from ebbline.models.growing import (
+    LEAST_GAIN,
+    NODE,
+    Bins,
+    Schedule,
+    advanced,
+    best_cut,
+    histogram,
+    kept_nodes,
+    leaf,
+    leaves_reached,
+    log_loss,
+    newton_amounts,
+)
+from ebbline.operators.matrices import as_matrix
 
 # The histogram cells that a task fills in one pass, at 24 bytes each. Further leaves wait.
 _CELLS_AT_ONCE = 1 << 22
-# Tasks replay the latest trees on the stored log-odds, which are rewritten after so many.
+# If the tasks have more cells than this among them, a shuffle merges them before they are fetched.
+_CELLS_UNMERGED = 1 << 21
+# Tasks replay the latest trees on the cached log-odds, which are renewed after so many.
 _TREES_REPLAYED = 16
 
-# A working row holds these, then its log-odds in each fit or else null, then its features.
-_FACTS = ("draw", "churn", "held_out")
-_AMOUNTS = ("slope", "curvature", "users")
+_BLOCK_ROWS = 1 << 17
+_SMALLEST_TASK = 1 << 16
+_LARGEST_TASK = 1 << 20
 
-
-class _Users(NamedTuple):
-    draws: np.ndarray
-    churn: np.ndarray
-    log_odds: np.ndarray
-    features: np.ndarray
+_KEPT = StorageLevel.MEMORY_AND_DISK_DESER
+# Stands in for a leaf in the key of a fit's held-out loss.
+_LOSS = -1
 
 
 @dataclass(frozen=True)
@@ -45,100 +58,117 @@ class _View:
     """What a task needs of one fit."""
 
     place: int
+    binning: int
     plan: Schedule
     churner_weight: float
-    ends: Sequence[np.ndarray]
+    starts: np.ndarray
+    cells: int
     grown: int = 0
     latest: tuple[np.ndarray, ...] = ()
 
-    def log_odds(self, rows: np.ndarray) -> np.ndarray:
-        steps = (leaf_values(tree, [0], rows[:, -len(self.ends) :])[:, 0] for tree in self.latest)
-        return sum(steps, rows[:, len(_FACTS) + self.place])
-
-    def users(self, rows: np.ndarray, held_out: bool) -> _Users:
-        takes_part = ~np.isnan(rows[:, len(_FACTS) + self.place])
-        own = rows[takes_part & (rows[:, _FACTS.index("held_out")] == held_out)]
-        draws, churn, _ = own[:, : len(_FACTS)].T
-        return _Users(draws, churn, self.log_odds(own), own[:, -len(self.ends) :])
-
-    def held_out_loss(self, rows: np.ndarray) -> float:
-        users = self.users(rows, held_out=True)
-        return growing.log_loss(users.log_odds, users.churn, self.churner_weight)
-
-    def tally(self, rows: np.ndarray, router: np.ndarray, histograms: np.ndarray) -> None:
-        """Add each row to the histogram whose slot is the value of its leaf, unless that is -1."""
-        users = self.users(rows, held_out=False)
-        slots = leaf_values(router, [0], users.features).astype(int)
-        taken = (slots[:, 0] >= 0) & self.plan.takes_rows(self.grown, users.draws)
-        features = self.plan.takes_features(self.grown, len(self.ends))
-        bins = Bins.ending_at(self.ends, users.features[taken]).of_rows[:, features]
-        cells = (slots[taken] * histograms.shape[-1] + bins).ravel()
-        amounts = growing.newton_amounts(users.log_odds, users.churn, self.churner_weight)
-        for sums, amount in zip(histograms, amounts[:, taken], strict=True):
-            np.add.at(sums.reshape(-1), cells, amount.repeat(len(features)))
+    def features(self) -> np.ndarray:
+        return self.plan.takes_features(self.grown, len(self.starts))
+
+    def tally(self, block: dict, router: np.ndarray, wanted: Sequence[int]) -> Iterator[tuple]:
+        """A block's share of the histograms of the wanted leaves, or of the held-out loss."""
+        columns, churn, log_odds = block["columns"], block["churn"], block["log_odds"][self.place]
+        if block["held_out"]:
+            if _LOSS in wanted:
+                log_odds = advanced(log_odds, self.latest, columns)
+                yield _LOSS, log_loss(log_odds, churn, self.churner_weight)
+            return
+        leaves = [place for place in wanted if place != _LOSS]
+        reached = leaves_reached(router, columns)
+        taken = self.plan.takes_rows(self.grown, block["draws"])
+        members = [np.flatnonzero((reached == place) & taken) for place in leaves]
+        rows, features = np.concatenate(members), self.features()
+        columns = columns.take(rows, axis=1)
+        log_odds = advanced(log_odds.take(rows), self.latest, columns)
+        amounts = newton_amounts(log_odds, churn.take(rows), self.churner_weight)
+        spans = pairwise(np.cumsum([0, *map(len, members)]))
+        for place, (start, stop) in zip(leaves, spans, strict=True):
+            own = columns[features, start:stop], amounts[:, start:stop]
+            yield place, histogram(*own, self.starts[features], self.cells)
 
 
 @dataclass
 class _Node:
-    """The sums of a node's rows and, once a pass has examined it, its best cut if there is one."""
+    """The sums of a node's rows and, once a pass has examined it, its best cut if there is one.
+
+    A node that holds its parent's histogram is not counted: it gets what its sibling leaves.
+    """
 
     sums: Sequence[float] = (0, 0, math.inf)
+    with_sibling: np.ndarray | None = None
     examined: bool = False
     cut: int = 0
     gain: float = 0
     children: list["_Node"] = field(default_factory=list)
 
-    def learn(self, best: Row | None) -> None:
-        self.examined = True
-        if best is not None:
-            self.sums, self.cut, self.gain = best.totals, best.cut, best.gain
-        if self.gain > growing.LEAST_GAIN:
-            self.children = [_Node(best.below), _Node(np.subtract(best.totals, best.below))]
-
 
 class _Growth:
     """The finished trees of one fit, and what is known of its next."""
 
-    def __init__(self, view: _View, validated: bool):
-        self.view, self.validated = view, validated
-        self.bins = Bins.ending_at(view.ends, np.empty((0, len(view.ends))))
+    def __init__(self, view: _View, bins: Bins, prior: float, validated: bool, room: int):
+        self.view, self.bins, self.prior, self.validated = view, bins, prior, validated
         self.root, self.trees, self.losses = _Node(), [], []
+        self.room, self.cells_held = room, 0
+
+    def lacks_loss(self) -> bool:
+        return self.validated and len(self.losses) < len(self.trees)
 
     def is_over(self) -> bool:
-        return self.view.plan.is_over(len(self.trees), self.losses)
+        return not self.lacks_loss() and self.view.plan.is_over(len(self.trees), self.losses)
 
     def outline(self) -> tuple[np.ndarray, dict[int, _Node]]:
         """The best tree of the known cuts, and its open leaves. Without those it is final."""
         plan, nodes, candidates, open_leaves = self.view.plan, [], [], {}
 
-        def add_leaf(node: _Node, level: int) -> None:
+        def add_leaf(node: _Node, level: int, has_room: bool = True) -> None:
             divisible = level <= (plan.depth or level) and node.sums[2] >= 2 * plan.leaf_size
             if node.children:
                 order = (-node.gain if plan.leaves else -level, len(nodes))
                 heapq.heappush(candidates, (*order, level, node))
-            elif divisible and not node.examined:
+            elif divisible and has_room and not node.examined:
                 open_leaves[len(nodes)] = node
-            nodes.append(growing.leaf(len(nodes), *node.sums[:2]))
+            nodes.append(leaf(len(nodes), *node.sums[:2]))
 
         add_leaf(self.root, 1)
-        while candidates and len(nodes) // 2 + 1 != plan.leaves:
+        while candidates and (leaves := len(nodes) // 2 + 1) != plan.leaves:
             _, place, level, node = heapq.heappop(candidates)
-            question = self.bins.feature[node.cut], self.bins.upper_end[node.cut]
-            nodes[place] = (*question, len(nodes), 0, node.gain)
+            nodes[place] = (*self.bins.question(node.cut), len(nodes), 0, node.gain)
             for child in node.children:
-                add_leaf(child, level + 1)
+                add_leaf(child, level + 1, leaves + 1 != plan.leaves)
         return np.array(nodes, NODE), open_leaves
 
-    def keep_if_final(self, table: DataFrame) -> None:
+    def learn(self, node: _Node, counted: np.ndarray, features: np.ndarray) -> None:
+        """Find a node's best cut, from its histogram or its sibling's."""
+        sums = counted if node.with_sibling is None else node.with_sibling - counted
+        below, least = self.bins.sums_below(sums, features), self.view.plan.leaf_size
+        node.sums, node.with_sibling, node.examined = below[:, -1].copy(), None, True
+        permitted = (below[2] >= least) & (below[2] <= node.sums[2] - least)
+        if len(cuts := np.flatnonzero(permitted & (sums[2] > 0))):
+            best, node.gain = best_cut(below.take(cuts, axis=1), node.sums)
+            node.cut = cuts[best]
+        if node.gain > LEAST_GAIN:
+            left = below[:, node.cut].copy()
+            node.children = [_Node(left), _Node(node.sums - left)]
+            self.cells_held += self.view.cells
+            if self.cells_held <= self.room:
+                max(node.children, key=lambda child: child.sums[2]).with_sibling = sums
+
+    def keep_if_final(self) -> None:
         tree, open_leaves = self.outline()
-        if open_leaves:
+        if open_leaves or self.is_over():
             return
         tree["value"] *= self.view.plan.rate
         self.trees.append(tree)
-        self.root = _Node()
+        self.root, self.cells_held = _Node(), 0
         self.view = replace(self.view, grown=len(self.trees), latest=(*self.view.latest, tree))
-        if self.validated:
-            self.losses.append(sum_over_rows(table, self.view.held_out_loss, [1])[0])
+
+    def model(self) -> tuple[float, np.ndarray, np.ndarray]:
+        trees = [*map(self.bins.unbinned, self.trees)]
+        return self.prior, *kept_nodes(trees, self.losses, self.view.plan.patience)
 
 
 def boost_across_tasks(
@@ -148,118 +178,154 @@ def boost_across_tasks(
 
     ``rows`` has ``draw``, ``churn``, ``held_out`` and the features as the array ``x``.
     """
-    binnings = [(condition, plan.bins) for condition, plan in zip(conditions, plans, strict=True)]
-    distinct = list(dict.fromkeys(binnings))
-    found = concurrently(rows.sparkSession, lambda binning: _bin_ends(rows, *binning), distinct)
-    ends = dict(zip(distinct, found, strict=True))
-
+    wanted = [(condition, plan.bins) for condition, plan in zip(conditions, plans, strict=True)]
+    binnings = list(dict.fromkeys(wanted))
+    subsets, limits = zip(*binnings, strict=True)
     kinds = ("churn = 0 AND NOT held_out", "churn = 1 AND NOT held_out", "held_out")
-    counts = [f"count_if({kind} AND {condition})" for condition in conditions for kind in kinds]
+    counts = [f"count_if({kind} AND {subset})" for subset in subsets for kind in kinds]
     sizes = np.reshape(rows.selectExpr(*counts).first(), (-1, len(kinds)))
-    priors, growths, cells = [], [], [f"double({name})" for name in _FACTS]
-    for place, (stayers, churners, held_out) in enumerate(sizes):
+
+    raw = _raw_blocks(rows, subsets, int(sizes.sum()))
+    fitted = raw.map(lambda block: (block["rows"], block["masks"] & ~block["held_out"]))
+    bins, growths = exact_bins(fitted, limits), []
+    for place, binning in enumerate(map(binnings.index, wanted)):
+        (stayers, churners, held_out), own = sizes[binning], bins[binning]
         prior, weight = plans[place].start(stayers, churners)
-        view = _View(place, plans[place], weight, ends[binnings[place]])
-        priors.append(prior)
-        growths.append(_Growth(view, validated=held_out > 0))
-        cells.append(f"IF({conditions[place]}, {number(prior)}, NULL)")
-
-    used = rows.where(" OR ".join(dict.fromkeys(conditions)))
-    table = materialize(used.selectExpr(f"concat(array({', '.join(cells)}), x) AS row"))
-    while unfinished := [growth for growth in growths if not growth.is_over()]:
-        _examine_open_leaves(table, unfinished)
-        for growth in unfinished:
-            growth.keep_if_final(table)
-        if any(len(growth.view.latest) >= _TREES_REPLAYED for growth in growths):
-            table = _store_log_odds(table, growths)
-    return [
-        (prior, *growing.kept_nodes(growth.trees, growth.losses, growth.view.plan.patience))
-        for prior, growth in zip(priors, growths, strict=True)
-    ]
-
-
-def _bin_ends(rows: DataFrame, condition: str, most: int) -> list[np.ndarray]:
-    """The ends of ``Bins.of``, from exact ranks. Two values per bin are collected."""
-    values = rows.where(f"{condition} AND NOT held_out").selectExpr("posexplode(x) AS (feature, x)")
-    tally = summarize(values, ["feature", "x"], {"copies": "count(*)"})
-    ranked = running_totals(tally, ["x"], {"seen": "copies", "rank": "1"}, ["feature"])
-    place = f"IF(rank_total > {most}, (seen - copies) * {most} DIV seen_total, rank)"
-    extent = {"low": "min(x)", "high": "max(x)"}
-    bins = summarize(derive(ranked, {"bin": place}), ["feature", "bin"], extent).toPandas()
-    return [
-        np.append(own.high.to_numpy()[:-1] / 2 + own.low.to_numpy()[1:] / 2, np.inf)
-        for _, own in bins.sort_values("bin").groupby("feature")
-    ]
-
-
-def _examine_open_leaves(table: DataFrame, growths: Sequence[_Growth]) -> None:
-    """One pass, which finds the best cut of as many open leaves as a task has room for."""
-    stride = max(len(growth.bins.feature) for growth in growths)
-    room = max(_CELLS_AT_ONCE // stride, 1)
-    examined, features, requests = [], [], []
-    for growth in growths:
-        router, open_leaves = growth.outline()
-        if chosen := list(open_leaves)[: room - len(examined)]:
-            router["value"] = -1
-            router["value"][chosen] = len(examined) + np.arange(len(chosen))
-            examined += [open_leaves[place] for place in chosen]
-            features += [np.resize(growth.bins.feature, stride).astype(np.int32)] * len(chosen)
-            requests.append((growth.view, router, len(chosen)))
-    leaf_sizes = np.concatenate([[view.plan.leaf_size] * slots for view, _, slots in requests])
-
-    def task_histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        histograms = np.zeros((len(_AMOUNTS), len(leaf_sizes), stride))
-        for batch in batches:
-            rows = as_matrix(batch.column(0))
-            for view, router, _ in requests:
-                view.tally(rows, router, histograms)
-        slots, cuts = np.nonzero(histograms[-1])
-        keys = {"slot": slots, "leaf_size": leaf_sizes[slots], "cut": cuts}
-        sums = dict(zip(_AMOUNTS, histograms[:, slots, cuts], strict=True))
-        yield pa.record_batch({**keys, "feature": np.array(features)[slots, cuts], **sums})
-
-    amounts = ", ".join(f"{name} double" for name in _AMOUNTS)
-    layout = f"slot bigint, leaf_size bigint, cut bigint, feature int, {amounts}"
-    best = dict(_best_cuts(table.mapInArrow(task_histograms, layout)).collect())
-    for slot, node in enumerate(examined):
-        node.learn(best.get(slot))
-
-
-def _best_cuts(histograms: DataFrame) -> DataFrame:
-    """Per slot, the first cut of the highest merit. Its gain is negative if none is permitted."""
-
-    def merit(slope: str, curvature: str) -> str:
-        return f"({slope}) * ({slope}) / ({curvature} + {number(growing.LEAF_PENALTY)})"
-
-    def sums(frame: str) -> str:
-        over = f"OVER (PARTITION BY slot, feature ORDER BY cut ROWS {frame})"
-        return f"array({', '.join(f'sum({name}) {over}' for name in _AMOUNTS)})"
-
-    merged = summarize(
-        histograms.repartition("slot", "feature"),
-        ["slot", "feature", "cut", "leaf_size"],
-        {name: f"sum({name})" for name in _AMOUNTS},
+        view = _View(place, binning, plans[place], weight, own.starts, len(own.feature))
+        growths.append(_Growth(view, own, prior, held_out > 0, _CELLS_AT_ONCE // len(plans)))
+
+    binned = raw.flatMap(lambda block: _binned(block, bins)).persist(_KEPT)
+    blocks = _with_log_odds(binned, growths)
+    try:
+        while unfinished := [growth for growth in growths if not growth.is_over()]:
+            if any(len(growth.view.latest) >= _TREES_REPLAYED for growth in unfinished):
+                blocks.unpersist()
+                blocks = _with_log_odds(binned, unfinished)
+            _examine_open_leaves(blocks, unfinished)
+    finally:
+        blocks.unpersist()
+        binned.unpersist()
+    return [growth.model() for growth in growths]
+
+
+def _raw_blocks(rows: DataFrame, subsets: Sequence[str], size: int) -> RDD:
+    """The rows in blocks, dealt so that the ``size`` rows of all subsets fill the cores evenly."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(size / (cores * _LARGEST_TASK))
+    tasks = max(min(waves * cores, size // _SMALLEST_TASK), 2)
+    facts = [f"double({fact})" for fact in ("draw", "churn", "held_out", *subsets)]
+
+    def as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cells = as_matrix(batch.column(0)).tobytes()
+            yield pa.record_batch({"size": [len(batch)], "cells": [cells]})
+
+    def block(matrices: list[np.ndarray]) -> dict:
+        known, features = np.hsplit(np.vstack(matrices), [len(facts)])
+        churn, held_out, *masks = known.T[1:] == 1
+        marks = {"churn": churn.astype(np.uint8), "held_out": held_out, "masks": np.array(masks)}
+        return {"rows": features, "draws": known[:, 0], **marks}
+
+    def as_blocks(batches: Iterable[tuple[int, bytes]]) -> Iterator[dict]:
+        held = []
+        for length, cells in batches:
+            held.append(np.frombuffer(cells).reshape(length, -1))
+            if sum(map(len, held)) >= _BLOCK_ROWS:
+                full, held = block(held), []
+                yield full
+        if held:
+            yield block(held)
+
+    return (
+        rows.where(" OR ".join(subsets))
+        .repartition(tasks, "draw")
+        .selectExpr(f"concat(array({', '.join(facts)}), x) AS row")
+        .mapInArrow(as_bytes, "size bigint, cells binary")
+        .rdd.mapPartitions(as_blocks)
     )
-    sides = {
-        "below": sums("UNBOUNDED PRECEDING"),
-        "totals": sums("BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"),
-    }
-    permitted = "least(below[2], totals[2] - below[2]) >= leaf_size"
-    left, whole = merit("below[0]", "below[1]"), merit("totals[0]", "totals[1]")
-    right = merit("totals[0] - below[0]", "totals[1] - below[1]")
-    rated = derive(derive(merged, sides), {"merit": f"IF({permitted}, {left} + {right}, -1)"})
-    best = f"max_by(struct(cut, below, totals, merit - {whole} AS gain), struct(merit, -cut))"
-    return summarize(rated, ["slot"], {"best": best})
-
-
-def _store_log_odds(table: DataFrame, growths: Sequence[_Growth]) -> DataFrame:
-    """The working rows with the latest trees added, which the fits then no longer replay."""
-    views = [growth.view for growth in growths]
-
-    def advanced(rows: np.ndarray) -> np.ndarray:
-        facts, _, features = np.hsplit(rows, [len(_FACTS), len(_FACTS) + len(views)])
-        return np.column_stack([facts, *(view.log_odds(rows) for view in views), features])
+
+
+def _binned(block: dict, bins: Sequence[Bins]) -> Iterator[dict]:
+    """A block for the fitted rows of each subset, and one for its held-out rows."""
+    for binning, mask in enumerate(block["masks"]):
+        columns = bins[binning].place(block["rows"])
+        for held_out in (False, True):
+            if len(own := np.flatnonzero(mask & (block["held_out"] == held_out))):
+                facts = {name: block[name].take(own) for name in ("draws", "churn")}
+                kind = {"binning": binning, "held_out": held_out}
+                yield {"columns": columns.take(own, axis=1), **facts, **kind}
+
+
+def _with_log_odds(binned: RDD, growths: Sequence[_Growth]) -> RDD:
+    """The blocks with their log-odds after all finished trees, which fits then no longer replay.
+
+    They follow from the bins and the trees alone, so the lineage does not grow.
+    """
+    fits = binned.context.broadcast(
+        [(growth.view.place, growth.view.binning, growth.prior, growth.trees) for growth in growths]
+    )
+
+    def scored(block: dict) -> dict:
+        log_odds = {
+            place: advanced(np.full(len(block["churn"]), prior), trees, block["columns"])
+            for place, binning, prior, trees in fits.value
+            if binning == block["binning"]
+        }
+        return block | {"log_odds": log_odds}
 
     for growth in growths:
         growth.view = replace(growth.view, latest=())
-    return materialize(table.select(map_rows(table.row, advanced).alias("row")))
+    return binned.map(scored).persist(_KEPT)
+
+
+def _counted_for(place: int, node: _Node) -> int:
+    """The leaf whose histogram a node needs. Left children have odd numbers."""
+    if node.with_sibling is None:
+        return place
+    return place + 1 if place % 2 else place - 1
+
+
+def _examine_open_leaves(blocks: RDD, growths: Sequence[_Growth]) -> None:
+    """One pass, which finds the best cut of as many open leaves as a task has room for."""
+    room = max(_CELLS_AT_ONCE // max(growth.view.cells for growth in growths), 1)
+    examined, requests = {}, []
+    for growth in growths:
+        router, open_leaves = growth.outline()
+        examined[growth] = chosen = list(open_leaves.items())[:room]
+        wanted = sorted({_counted_for(*entry) for entry in chosen})
+        requests.append((growth.view, router, wanted + [_LOSS] * bool(growth.lacks_loss())))
+        if not (room := room - len(chosen)):
+            break
+
+    def task_sums(own: Iterable[dict]) -> Iterable[tuple]:
+        shares = (
+            ((view.place, place), sums)
+            for block in own
+            for view, router, wanted in requests
+            if view.binning == block["binning"]
+            for place, sums in view.tally(block, router, wanted)
+        )
+        return _added_up(shares).items()
+
+    partial, tasks = blocks.mapPartitions(task_sums), blocks.getNumPartitions()
+    if tasks * sum(view.cells * len(wanted) for view, _, wanted in requests) > _CELLS_UNMERGED:
+        partial = partial.reduceByKey(operator.add, tasks)
+    _best_cuts(examined, _added_up(partial.collect()))
+
+
+def _added_up(shares: Iterable[tuple]) -> dict:
+    totals = {}
+    for key, share in shares:
+        totals[key] = totals[key] + share if key in totals else share
+    return totals
+
+
+def _best_cuts(examined: Mapping[_Growth, list[tuple[int, _Node]]], sums: Mapping) -> None:
+    """Hand each fit what a pass has summed for it."""
+    for growth, leaves in examined.items():
+        fit, features = growth.view.place, growth.view.features()
+        if growth.lacks_loss():
+            growth.losses.append(sums[fit, _LOSS])
+        for place, node in leaves:
+            growth.learn(node, sums[fit, _counted_for(place, node)], features)
+        growth.keep_if_final()

@@ -7,9 +7,9 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from ebbline.models import shared_passes
+from ebbline.models import binning, shared_passes
 from ebbline.models.boosting import BoostedTrees, Boosting, EarlyStopping
-from ebbline.models.growing import best_length, leaf_values
+from ebbline.models.growing import Bins, best_length, histogram, leaf_values, newton_amounts
 from ebbline.models.recipes import FULL
 from ebbline.plans.steps import as_vectors
 from tests.comparing import to_pandas
@@ -132,6 +132,37 @@ def test_early_stopping_across_tasks_stops_at_the_same_tree(vectors):
     assert spread.rounds < 12
 
 
+@pytest.mark.parametrize("churner_weight", [1, 3.7, 9000.1])
+def test_a_histogram_is_exact_for_many_rows_and_heavy_weights(churner_weight):
+    rng = np.random.default_rng(0)
+    columns = rng.integers(3, size=(2, 70_000), dtype=np.uint8)
+    amounts = newton_amounts(rng.normal(size=70_000), rng.integers(2, size=70_000), churner_weight)
+    expected = [[np.bincount(column, amount) for amount in (*amounts, None)] for column in columns]
+    assert np.array_equal(histogram(columns, amounts, np.array([0, 3]), 6), np.hstack(expected))
+
+
+def test_bins_from_ranges_in_many_tasks_are_those_of_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(binning, "_RANGE_STEP", 4)
+    rows = np.column_stack([ROWS, ROWS[:, 0].round(1), np.where(CHURN, np.nan, ROWS[:, 1])])
+    masks, limits = np.array([CHURN >= 0, ROWS[:, 0] > 0]), [255, 16]
+    blocks = spark.sparkContext.parallelize(zip(np.vsplit(rows, 6), np.hsplit(masks, 6)), 3)
+    for found, mask, most in zip(binning.exact_bins(blocks, limits), masks, limits, strict=True):
+        assert np.array_equal(found.upper_end, Bins.of(rows[mask], most).upper_end)
+
+
+def test_a_level_and_the_validation_loss_share_one_job(spark, vectors):
+    train, valid = vectors.where("user_id < 700"), vectors.where("user_id >= 700")
+    context = spark.sparkContext
+
+    def jobs(rounds: int) -> int:
+        context.setLocalProperty("spark.jobGroup.id", f"{rounds} trees")
+        EarlyStopping(Boosting(rounds, depth=2, task_rows=0)).fit(train, valid)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"{rounds} trees"))
+
+    assert jobs(4) - jobs(1) == 3 * 2
+
+
 def test_the_recipes_have_their_full_size():
     assert FULL.blend_booster == Boosting(400, 7, 0.03, leaf_size=3, row_share=0.85, bins=255)
     assert FULL.contenders()["weighted_boosted"] == Boosting(100, 6, 0.1, balanced=True)
