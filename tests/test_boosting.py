@@ -7,7 +7,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from ebbline.models import binning, shared_passes
+from ebbline.models import binning, boosting, shared_passes
 from ebbline.models.boosting import BoostedTrees, Boosting, EarlyStopping
 from ebbline.models.growing import Bins, best_length, histogram, leaf_values, newton_amounts
 from ebbline.models.recipes import FULL
@@ -163,6 +163,18 @@ def test_a_level_and_the_validation_loss_share_one_job(spark, vectors):
     assert jobs(4) - jobs(1) == 3 * 2
 
 
+def test_settings_share_a_copy_of_their_rows_and_keep_their_trees(vectors, monkeypatch):
+    boosters, subsets = [Boosting(2, 2), Boosting(3, 3, bins=16)], ["user_id < 500", "true"]
+    apart = Boosting.fit_together(boosters, vectors, subsets)
+    monkeypatch.setattr(boosting, "_TASKS_PER_CORE", 0)
+    deal = mock.create_autospec(method := type(vectors).repartitionById, side_effect=method)
+    monkeypatch.setattr(type(vectors), "repartitionById", deal)
+    teamed = Boosting.fit_together(boosters, vectors, subsets)
+    assert deal.call_args.args[0].count() == 500 + len(USERS)
+    for pair in zip(sum(teamed, []), sum(apart, []), strict=True):
+        assert_same_trees(*pair)
+
+
 def test_the_recipes_have_their_full_size():
     assert FULL.blend_booster == Boosting(400, 7, 0.03, leaf_size=3, row_share=0.85, bins=255)
     assert FULL.contenders()["weighted_boosted"] == Boosting(100, 6, 0.1, balanced=True)
