@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ebbline.models import trees, validation
 from ebbline.models.adaboost import AdaBoost
 from ebbline.models.base import SingleClassError, fit_all, training_table, with_folds, with_holdout
 from ebbline.models.boosting import Boosting
@@ -85,6 +86,18 @@ def test_a_forest_ignores_the_input_layout_and_ranks_the_signal_first(spark, vec
     assert [row.feature for row in ranked.collect()] == ["x0", "x1"]
 
 
+def test_a_deep_forest_votes_grove_by_grove_with_all_its_trees(split, monkeypatch):
+    forest = Forest(trees=5, depth=trees.UNLIMITED_DEPTH)
+    assert forest.groves(720) == [forest]
+    monkeypatch.setattr(trees, "_NODES_AT_ONCE", 5000)
+    groves = forest.groves(720)
+    assert [grove.trees for grove in groves] == [3, 2] and groves[0].seed != groves[1].seed
+    first, second = (to_pandas(holdout_scores(grove, split), "user_id") for grove in groves)
+    found = to_pandas(validation.deep_forest_scores(forest, split), "user_id")
+    assert found.drop(columns="score").equals(first.drop(columns="score"))
+    assert list(found.score) == pytest.approx(list(0.6 * first.score + 0.4 * second.score))
+
+
 def test_the_layout_for_training_ignores_the_number_of_cores(spark, monkeypatch):
     users, layouts = from_pandas(spark, planted_users(2500)), []
     for cores in (2, 4):
