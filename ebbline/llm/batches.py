@@ -100,29 +100,31 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_SIZE) -> Iterato
             yield batch.slice(start, stop - start)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches, unless the session has set it.
+
+    Spark's default suits short rows. With texts, the buffers on both sides take hundreds of
+    megabytes per executor.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 8 * CHUNK_SIZE)
+
+
 def map_last_column(
     frame: DataFrame,
-    function: Callable[..., Sequence[pa.Array | np.ndarray]],
+    function: Callable[[pa.Array], Sequence[pa.Array | np.ndarray]],
     columns: str,
     size: int = CHUNK_SIZE,
-    inputs: int = 1,
 ) -> DataFrame:
-    """Replace the last column, chunk by chunk, with the ``columns`` that a function makes of it.
-
-    With more ``inputs``, the function takes and replaces so many of the last columns.
-
-    Unless the session has set the size of Arrow batches, it is lowered: Spark's default suits
-    short rows, and with texts the buffers on both sides take hundreds of megabytes per executor.
-    """
-    if frame.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        frame.sparkSession.conf.set(_BATCH_SETTING, 8 * CHUNK_SIZE)
-    schema = StructType([*frame.schema.fields[:-inputs], *StructType.fromDDL(columns).fields])
+    """Replace the last column, chunk by chunk, with the ``columns`` that a function makes of it."""
+    use_small_batches(frame.sparkSession)
+    schema = StructType([*frame.schema.fields[:-1], *StructType.fromDDL(columns).fields])
     names = schema.names
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, size):
-            kept, last = chunk.columns[:-inputs], chunk.columns[-inputs:]
-            yield pa.record_batch([*kept, *function(*last)], names=names)
+            *kept, last = chunk.columns
+            yield pa.record_batch([*kept, *function(last)], names=names)
 
     return frame.mapInArrow(mapped, schema)
 

@@ -6,28 +6,40 @@ adds their log-odds with weights chosen by a gate, and an adaptive probability m
 Both start afresh in each text and learn from it while they read it, so a score depends on neither
 the other texts being scored nor the partitioning.
 
-A context goes by a tag of 56 bits. The commonest contexts are broadcast as a table. The counts of
-all others stay in Spark, and are joined to the texts in which those contexts occur.
+A context goes by a tag of 56 bits, and ``tag << 8 | byte`` is its pair with a byte that follows.
+The commonest contexts are broadcast as a table. The counts of all others stay in Spark, in shards.
+Texts are scored in blocks: a block asks the shards once for each of its other pairs, and gets back
+nine bytes of odds, however much the corpus has taught about that context.
 
 A table slot serves one context and half a byte. Its sixteen cells first count the values of those
 four bits. Then they hold whether the context is known, and the log-odds at the fifteen forks of
 the bits' binary tree.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-
-from ebbline.llm.batches import Ragged, chunks, map_last_column, places
-from ebbline.llm.texts import readable_texts
+from pyspark.sql.types import StructType
+
+from ebbline.llm import parcels
+from ebbline.llm.batches import (
+    CHUNK_SIZE,
+    Ragged,
+    broadcast,
+    chunks,
+    map_last_column,
+    use_small_batches,
+)
+from ebbline.llm.texts import readable_texts, text_or_empty
 from ebbline.llm.token_counts import SPACE, spelled
 from ebbline.runtime import stored
 
@@ -49,12 +61,22 @@ _LEVELS_PER_UNIT, _TOP_LEVEL = 4, 48
 _LEVELS = np.arange(-_TOP_LEVEL, _TOP_LEVEL + 1) / _LEVELS_PER_UNIT
 _BANDS = np.sign(_LEVELS) * (np.minimum(abs(_LEVELS), 7).astype(int) == np.arange(8)[:, None])
 
+_SALT, _SPREAD = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9E3779B97F4A7C15)
 _LOGIT_UNIT = 1 / 12
 _SEEN_FROM = 2
 _PAIRS_BEFORE_FLUSH = 1 << 21
 _CONTEXTS_AT_ONCE = 1 << 12
 _BYTES_AT_ONCE = 1 << 14
 
+# A pair's odds: the log-odds of each of the byte's bits, then whether the context is known.
+_ODDS = 9
+
+# Contexts are summed in shards that follow the size of the texts. Shards then join up to answer.
+_TEXT_PER_SHARD = 1 << 24
+_PAIRS_PER_SHARD = 1 << 20
+_TEXT_PER_BLOCK = 1 << 22
+_BYTES_PER_ROW = 128
+
 
 def _surroundings(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """Per byte, the eight bytes before it in its text, latest highest, and its place in a word."""
@@ -76,22 +98,65 @@ def _halves(values: np.ndarray) -> np.ndarray:
     return np.stack([values >> 4, values & 15])
 
 
-def _tags(history: np.ndarray, depth: np.ndarray) -> np.ndarray:
-    """The tag of each predictor's context of each byte. ``tag << 8 | byte`` is their pair."""
-    contexts = [history >> 64 - 8 * order for order in _ORDERS] + [history >> 56 - 8 * depth]
-    hashes = np.empty((_PREDICTORS, len(history)), np.uint64)
-    for predictor, context in enumerate(contexts):
-        salted = context + np.uint64(predictor * 0x2545F4914F6CDD1D)
-        hashes[predictor] = salted * np.uint64(0x9E3779B97F4A7C15)
-    return hashes.view(np.int64) >> 8
-
+def _situations(texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each byte's situation, and per situation each predictor's pair and the place in the word.
 
-def _tagged(texts: Ragged) -> Iterator[tuple[slice, np.ndarray]]:
-    """Consecutive parts of the texts' bytes, with their tags."""
+    A situation is a byte in its longest context, of which the other contexts are the ends.
+    """
     history, depth = _surroundings(texts)
-    for start in range(0, len(history), _BYTES_AT_ONCE):
+    keys = history >> 56 - 8 * np.maximum(depth, max(_ORDERS) - 1)
+    for start in range(0, len(keys), _BYTES_AT_ONCE):
         part = slice(start, start + _BYTES_AT_ONCE)
-        yield part, _tags(history[part], depth[part])
+        keys[part] += (depth[part].astype(np.uint16) << 8 | texts.values[part]) * _SALT
+        keys[part] *= _SPREAD
+    numbers, at = _repeats(keys)
+    history, depth = history.take(at), depth.take(at)
+    contexts = [history >> 64 - 8 * order for order in _ORDERS] + [history >> 56 - 8 * depth]
+    pairs = (contexts + np.arange(_PREDICTORS, dtype=np.uint64)[:, None] * _SALT) * _SPREAD
+    pairs.view(np.uint8)[:, ::8] = texts.values.take(at)
+    return numbers, pairs.view(np.int64), depth
+
+
+def _repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each hash, and a place where each number occurs.
+
+    Unequal hashes never share a number. Equal ones do, unless another has taken their cell.
+    """
+    bits, own = len(hashes).bit_length(), np.arange(len(hashes), dtype=np.int32)
+    holders, chosen = np.empty(1 << bits, np.int32), np.empty_like(own)
+    parts = [slice(start, start + _BYTES_AT_ONCE) for start in range(0, len(own), _BYTES_AT_ONCE)]
+    for part in parts:
+        holders[(hashes[part] >> 64 - bits).view(np.int64)] = own[part]
+    for part in parts:
+        holder = holders.take((hashes[part] >> 64 - bits).view(np.int64))
+        chosen[part] = np.where(hashes.take(holder) == hashes[part], holder, own[part])
+    at = np.flatnonzero(chosen == own)
+    own[at] = np.arange(len(at))
+    for part in parts:
+        chosen[part] = own.take(chosen[part])
+    return chosen, at
+
+
+def _distinct(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs, ascending, and the place of each given pair among them."""
+    flat, bits = pairs.ravel(), pairs.size.bit_length()
+    # Sorting values that end in their places is much faster than argsort, and leaves it little.
+    rough = (flat >> bits + 8 << 8 | flat & 255) << bits | np.arange(len(flat))
+    order = np.sort(rough) & (1 << bits) - 1
+    nearly = flat.take(order)
+    mended = np.argsort(nearly, kind="stable")
+    ascending, numbers = nearly.take(mended), np.empty(len(flat), np.int32)
+    opens = _changes(ascending)
+    numbers[order.take(mended)] = opens.cumsum(dtype=np.int32) - 1
+    return ascending.compress(opens), numbers.reshape(pairs.shape)
+
+
+def _counted(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of the texts, ascending, and their counts."""
+    situations, pairs, _ = _situations(texts)
+    pairs, numbers = _distinct(pairs)
+    counts = np.bincount(numbers.ravel(), np.tile(np.bincount(situations), _PREDICTORS))
+    return pairs, counts.astype(np.int64)
 
 
 def _changes(ordered: np.ndarray) -> np.ndarray:
@@ -166,13 +231,25 @@ class Slots:
         words, at = self.table.view("<u8"), 2 * np.stack([first, second], axis=-2)
         return words.take(at), words[1:].take(at)
 
+    def odds(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A row of odds for each pair, and whether its context is missing here."""
+        numbers, values = self.find(pairs >> 8), pairs.astype(np.uint8)
+        (upper, lower), paths = self.read(numbers, values), _halves(values) | 16
+        odds = np.empty((_ODDS, len(pairs)), np.int8)
+        for bit, forks in enumerate((upper, upper, upper, lower)):
+            odds[bit:8:4] = forks >> (8 * (paths >> 4 - bit & 7)).astype(np.uint64)
+            odds[bit:8:4] *= 2 * (paths >> 3 - bit & 1).view(np.int8) - 1
+        odds[8] = upper[0]
+        return odds.T.copy(), numbers < 0
+
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """The slots of the common contexts, and each ``pair`` and ``count`` of any others."""
+    """The slots of the common contexts, and the counts of any others by ``shard``."""
 
     common: Slots
     rare: DataFrame | None = None
+    shard_bits: int = 0
 
     @property
     def table(self) -> np.ndarray:
@@ -189,63 +266,84 @@ class ContextMixer:
         """
         if not 10 <= slot_bits <= 24:
             raise ValueError("slot_bits must lie from 10 to 24")
-        tallies = readable_texts(documents).mapInArrow(_tally, "pair bigint, count bigint")
-        context = F.shiftright("pair", 8)
-        summed = tallies.repartition(context).groupBy(context.alias("tag"), "pair")
-        counts = stored(
-            summed.agg(F.sum("count").alias("count")).selectExpr(
-                "pair", "count", "int(8 * log2(sum(count) OVER (PARTITION BY tag))) AS level"
-            )
+        use_small_batches(documents.sparkSession)
+        bits = parcels.shard_bits(_size(documents), _TEXT_PER_SHARD)
+        tallies = readable_texts(documents).mapInArrow(
+            lambda batches: _tally(batches, bits), "shard bigint, parcel binary"
         )
+        layout = "shard bigint, level bigint, pairs bigint, parcel binary"
+        counts = stored(tallies.groupBy("shard").applyInArrow(_by_level, layout))
+        sizes = dict(counts.groupBy("level").sum("pairs").collect())
         room, highest_rare = 1 << slot_bits, -1
-        for level, size in sorted(counts.groupBy("level").count().collect(), reverse=True):
-            if (room := room - size) < 0:
+        for level in sorted(sizes, reverse=True):
+            if (room := room - sizes[level]) < 0:
                 highest_rare = level
                 break
-        common = counts.where(f"level > {highest_rare}").drop("level").toArrow()
-        rare = counts.where(f"level <= {highest_rare}").drop("level") if room < 0 else None
-        return cls(Slots.of(*(column.to_numpy() for column in common.columns)), rare)
+        commonest = counts.where(f"level > {highest_rare}").select("parcel").toArrow()
+        common = Slots.of(*_merged(commonest["parcel"].to_pylist()))
+        if room >= 0:
+            return cls(common)
+        fewer = min(parcels.shard_bits(sum(sizes.values()), _PAIRS_PER_SHARD), bits)
+        shard = F.shiftright("shard", bits - fewer).alias("shard")
+        return cls(common, counts.where(f"level <= {highest_rare}").select(shard, "parcel"), fewer)
+
+    def measure(
+        self,
+        documents: DataFrame,
+        others: Callable[[Ragged], Sequence[pa.Array | np.ndarray]],
+        columns: str,
+    ) -> DataFrame:
+        """Per row, ``doc_id``, ``bits``, and the ``columns`` that ``others`` makes of its text."""
+        texts, columns = readable_texts(documents, "doc_id"), f"bits double, {columns}"
+        common = broadcast(documents.sparkSession, self.common)
+
+        def measures(column: pa.Array, rare_odds: np.ndarray | None = None) -> list:
+            spelling = spelled(column)
+            return [ContextMixer(common.value).code_lengths(spelling, rare_odds), *others(spelling)]
 
-    def with_rare_counts(self, texts: DataFrame, common: Broadcast) -> DataFrame:
-        """Put the ``counts`` of each row's rare contexts between its ``doc_id`` and ``text``."""
         if self.rare is None:
-            nothing = F.lit(None).cast("array<struct<pair bigint, count bigint>>")
-            return texts.select("doc_id", nothing.alias("counts"), "text")
-
-        def lacking(column: pa.Array) -> list[pa.Array]:
-            spelling, rows, tags = spelled(column), [], []
-            for part, met in _tagged(spelling):
-                predictors, at = np.nonzero(common.value.find(met) < 0)
-                rows.append(np.searchsorted(spelling.bounds, part.start + at, "right") - 1)
-                tags.append(met[predictors, at])
-            numbers, distinct = pd.factorize(np.concatenate(tags))
-            wanted = np.sort(np.concatenate(rows) << 32 | numbers)
-            wanted = wanted[_changes(wanted)]
-            sizes = np.bincount(wanted >> 32, minlength=len(spelling))
-            return [Ragged.of_lengths(distinct[wanted & 0xFFFFFFFF], sizes).to_lists()]
-
-        # Rows that share a key get each other's counts too, which they never look up.
-        keyed = texts.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
-        found = (
-            map_last_column(keyed.drop("doc_id"), lacking, "tags array<bigint>")
-            .selectExpr("key", "explode(tags) AS tag")
-            .join(self.rare.hint("merge"), F.expr("tag = shiftright(pair, 8)"))
-            .groupBy("key")
-            .agg(F.expr("collect_set(struct(pair, count)) AS counts"))
+            return map_last_column(texts, measures, columns, 2 * CHUNK_SIZE)
+        schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(columns).fields])
+
+        def measure_block(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            parts = [*map(parcels.expanded, answers.sort_by("shard")["odds"].to_pylist())]
+            odds = np.concatenate([np.empty(0, np.int8), *parts]).reshape(-1, _ODDS)
+            measured = measures(rows["text"].combine_chunks(), odds)
+            return pa.table([rows["doc_id"], *measured], names=schema.names)
+
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_size(documents) // _TEXT_PER_BLOCK + 1))
+        # Asking and scoring group the same rows in the same way, so they share one shuffle.
+        blocks = texts.withColumn("block", block).groupBy("block")
+        answers = self._rare_odds(blocks, common).groupBy("block")
+        return blocks.cogroup(answers).applyInArrow(measure_block, schema)
+
+    def _rare_odds(self, blocks: GroupedData, common: Broadcast) -> DataFrame:
+        """Per ``block`` and ``shard``, the ``odds`` of the distinct rare pairs, in their order."""
+        bits = self.shard_bits
+
+        def ask(rows: pa.Table) -> pa.Table:
+            _, met, _ = _situations(spelled(rows["text"].combine_chunks()))
+            pairs = np.sort(np.concatenate([pd.unique(met[0]), *met[1:]]))
+            pairs = pairs[_changes(pairs)]
+            asked = parcels.by_shard(bits, pairs[common.value.find(pairs >> 8) < 0])
+            return pa.table(asked | {"block": pa.repeat(rows["block"][0], len(asked["shard"]))})
+
+        requests = blocks.applyInArrow(ask, "shard bigint, parcel binary, block bigint")
+        return (
+            requests.unionByName(self.rare, allowMissingColumns=True)
+            .repartition("shard")
+            .sortWithinPartitions("shard", F.asc_nulls_first("block"))
+            .mapInArrow(_answer, "block bigint, shard bigint, odds binary")
         )
-        return keyed.join(found.hint("merge"), "key", "left").select("doc_id", "counts", "text")
 
-    def code_lengths(self, texts: Ragged, counts: pa.Array | None = None) -> np.ndarray:
+    def code_lengths(self, texts: Ragged, rare_odds: np.ndarray | None = None) -> np.ndarray:
         """The bits that the model needs for each of some texts of at least one byte.
 
-        ``counts`` is their column from ``with_rare_counts``.
+        ``rare_odds`` has a row for each of their distinct pairs with a rare context, ascending.
         """
-        if counts is None and self.rare is not None:
-            raise ValueError("this model needs the counts of the texts' rare contexts")
-        rare = None
-        if counts is not None:
-            rare = Slots.of(*(field.to_numpy() for field in counts.flatten().flatten()))
-        columns, lengths = (texts.values, *_surroundings(texts)), texts.lengths
+        if rare_odds is None and self.rare is not None:
+            raise ValueError("this model needs the odds of the texts' rare contexts")
+        (situations, table), lengths = self._predict(texts, rare_odds), texts.lengths
         weights = np.tile(_first_weights()[:, None, :], (1, len(texts), 1))
         maps, bits, read = np.zeros((len(texts), len(_BANDS))), np.zeros(len(texts)), 0
         while len(unfinished := np.flatnonzero(lengths > read)):
@@ -254,79 +352,83 @@ class ContextMixer:
             for start in range(0, len(unfinished), together):
                 rows = unfinished[start : start + together]
                 sizes = np.minimum(lengths[rows] - read, stretch)
-                at = np.repeat(texts.bounds[rows] + read, sizes) + places(sizes)
-                part = [column.take(at) for column in columns]
+                spans = zip((texts.bounds[rows] + read).tolist(), sizes.tolist(), strict=True)
+                met = np.concatenate([situations[at : at + size] for at, size in spans])
                 spent, weights[:, rows], maps[rows] = self._advance(
-                    part, rare, sizes, weights[:, rows], maps[rows]
+                    table.take(met, axis=0), sizes, weights[:, rows], maps[rows]
                 )
                 bits[rows] += spent
             read += stretch
         return bits
 
     def _predict(
-        self, values: np.ndarray, history: np.ndarray, depth: np.ndarray, rare: Slots | None
+        self, texts: Ragged, rare_odds: np.ndarray | None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each predictor's log-odds of each bit of each byte, and whether it knows the context."""
-        tags, paths = _tags(history, depth), _halves(values) | 16
-        numbers = self.common.find(tags)
-        upper, lower = self.common.read(numbers, values)
-        if rare is not None:
-            which, at = np.nonzero(numbers < 0)
-            cells = rare.read(rare.find(tags[which, at]), values[at])
-            upper[which, :, at], lower[which, :, at] = cells[0].T, cells[1].T
-        logits = np.empty((_PREDICTORS, 2, 4, len(values)), np.int8)
-        for bit, forks in enumerate((upper, upper, upper, lower)):
-            logits[:, :, bit] = forks >> (8 * (paths >> 4 - bit & 7)).astype(np.uint64)
-            logits[:, :, bit] *= 2 * (paths >> 3 - bit & 1).view(np.int8) - 1
-        return logits.astype(np.float32).reshape(_PREDICTORS, 8, -1), upper[:, 0].astype(np.uint8)
+        """Each byte's row in a table that holds every predictor's log-odds, and then the gate."""
+        situations, pairs, depth = _situations(texts)
+        pairs, numbers = _distinct(pairs)
+        odds, missing = self.common.odds(pairs)
+        if rare_odds is not None:
+            odds[missing] = rare_odds
+        met = odds.take(numbers, axis=0)
+        gates = met[-2, :, 8] + 2 * met[-1, :, 8] + (depth & 4).view(np.int8)
+        words = [np.ascontiguousarray(logits).view("<i8") for logits in met[..., :8]]
+        return situations, np.column_stack([*words, gates])
 
     def _advance(
-        self,
-        columns: list[np.ndarray],
-        rare: Slots | None,
-        sizes: np.ndarray,
-        weights: np.ndarray,
-        maps: np.ndarray,
+        self, rows: np.ndarray, sizes: np.ndarray, weights: np.ndarray, maps: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Predict the next bytes of some texts, then learn from them.
+        """Mix the predictors' odds of the next bytes of some texts, then learn from them.
 
         All log-odds are those of the bit that came. Mixer and map are odd functions, and gates
         see earlier bytes only, so the chances of a bit's two values still add up to 1.
         """
-        owners = np.repeat(np.arange(len(sizes)), sizes)
-        inputs, known = self._predict(*columns, rare)
-        gates = owners * _GATES + (known[-2] + 2 * known[-1] + (columns[2] & 4))
+        texts = np.arange(len(sizes))
+        words = rows.T.copy()
+        inputs = words[:-1, :, None].view(np.int8).transpose(0, 2, 1).astype(np.float32, order="C")
+        gates = (texts * _GATES).repeat(sizes) + words[-1]
         chosen = weights.reshape(_PREDICTORS, -1).take(gates, axis=1) * np.float32(_LOGIT_UNIT)
-        mixed = np.einsum("pbn,pn->bn", inputs, chosen).clip(*_LEVELS[[0, -1]].tolist())
-
-        rounded = np.rint(mixed * _LEVELS_PER_UNIT).astype(np.int32)
-        rounded += (owners * len(_LEVELS) + _TOP_LEVEL).astype(np.int32)
-        met = np.bincount(rounded.ravel(), minlength=len(sizes) * len(_LEVELS))
+        mixed = np.einsum("pbn,pn->bn", inputs, chosen)
+        mixed.clip(*_LEVELS[[0, -1]].tolist(), out=mixed)
+
+        # Bit by bit, the working arrays stay in the processor's cache.
+        middles = (texts * len(_LEVELS) + _TOP_LEVEL).astype(np.float32).repeat(sizes)
+        met, errors = np.zeros(len(sizes) * len(_LEVELS), np.int64), np.empty_like(mixed)
+        for logits, error in zip(mixed, errors, strict=True):
+            np.rint(np.multiply(logits, _LEVELS_PER_UNIT, out=error), out=error)
+            np.add.at(met, np.add(error, middles, out=error).astype(np.intp), 1)
+            np.exp(logits, out=error)
+        np.reciprocal(np.add(errors, 1, out=errors), out=errors)
         met = met.reshape(len(sizes), -1)
         refined = 1 / (1 + np.exp(-_LEVELS - maps @ _BANDS))
         spent = -np.vecdot(met, np.log2(refined))
 
-        pulls = np.einsum("pbn,bn->pn", inputs, 1 / (1 + np.exp(mixed)))
-        slopes = np.array([np.bincount(gates, pull, weights[0].size) for pull in pulls])
+        pulls = np.einsum("pbn,bn->pn", inputs, errors)
+        slopes = np.zeros((_PREDICTORS, weights[0].size))
+        for slope, pull in zip(slopes, pulls, strict=True):
+            np.add.at(slope, gates, pull.astype(float))
         pace = sizes[:, None] ** -0.5
         steps = np.clip(_MIXER_RATE * _LOGIT_UNIT * pace * slopes.reshape(weights.shape), -0.1, 0.1)
         shifts = np.clip(_MAP_RATE * pace * ((met * (1 - refined)) @ _BANDS.T), -1, 1)
         return spent, weights + steps, np.clip(maps + shifts, -15, 15)
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _size(documents: DataFrame) -> int:
+    size = F.octet_length(text_or_empty()).cast("bigint") + _BYTES_PER_ROW
+    return documents.select(F.sum(size)).first()[0] or 0
+
+
+def _tally(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """A task's count of each pair. It sends them on whenever they fill its room."""
     held = []
-    for chunk in chunks(batches):
-        texts = spelled(chunk["text"])
-        pairs = [(tags << 8 | texts.values[part]).ravel() for part, tags in _tagged(texts)]
-        held.append(np.unique(np.concatenate(pairs), return_counts=True))
+    for chunk in chunks(batches, _TEXT_PER_BLOCK):
+        held.append(_counted(spelled(chunk["text"])))
         if sum(len(counts) for _, counts in held[1:]) >= _PAIRS_BEFORE_FLUSH // 2:
             held = [_summed(held)]
             if len(held[0][0]) >= _PAIRS_BEFORE_FLUSH:
-                yield from _as_batches(*held.pop())
+                yield pa.record_batch(parcels.by_shard(bits, *held.pop()))
     if held:
-        yield from _as_batches(*_summed(held))
+        yield pa.record_batch(parcels.by_shard(bits, *_summed(held)))
 
 
 def _summed(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -337,5 +439,46 @@ def _summed(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, n
     return pairs[starts], np.add.reduceat(counts[order], starts)
 
 
-def _as_batches(pairs: np.ndarray, counts: np.ndarray) -> list[pa.RecordBatch]:
-    return pa.table({"pair": pairs, "count": counts}).to_batches(1 << 16)
+def _merged(packed: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of some parcels of counts."""
+    nothing = (np.empty(0, np.int64),) * 2
+    return _summed([nothing, *(parcels.unpack(parcel, 2) for parcel in packed)])
+
+
+def _by_level(tallies: pa.Table) -> pa.Table:
+    """A shard's counts, in a parcel for each level of how common their contexts are."""
+    pairs, counts = _merged(tallies["parcel"].to_pylist())
+    opens = _changes(pairs >> 8)
+    totals = np.add.reduceat(counts, np.flatnonzero(opens))
+    levels = (8 * np.log2(totals)).astype(np.int16)[opens.cumsum() - 1]
+    found, sizes = np.unique(levels, return_counts=True)
+    members = np.split(np.argsort(levels, kind="stable"), sizes.cumsum()[:-1])
+    return pa.table(
+        {
+            "shard": pa.repeat(tallies["shard"][0], len(found)),
+            "level": found.astype(np.int64),
+            "pairs": sizes,
+            "parcel": [parcels.pack(pairs[own], counts[own]) for own in members],
+        }
+    )
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer the requests to each shard from its counts, which come first and have no block."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    answers, size = [], 0
+    for shard, own in groupby(rows, itemgetter("shard")):
+        counts, slots = [], None
+        for row in own:
+            if row["block"] is None:
+                counts.append(row["parcel"])
+                continue
+            slots = slots or Slots.of(*_merged(counts))
+            odds, _ = slots.odds(*parcels.unpack(row["parcel"]))
+            answer = parcels.compressed(odds)
+            answers.append({"block": row["block"], "shard": shard, "odds": answer})
+            if (size := size + len(answer)) >= CHUNK_SIZE:
+                yield pa.RecordBatch.from_pylist(answers)
+                answers, size = [], 0
+    if answers:
+        yield pa.RecordBatch.from_pylist(answers)

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.formulas import number
-from ebbline.llm.batches import CHUNK_SIZE, Ragged, broadcast, map_last_column
+from ebbline.llm.batches import Ragged, broadcast
 from ebbline.llm.context_mixing import ContextMixer
-from ebbline.llm.texts import readable_texts
-from ebbline.llm.token_counts import spelled, split_tokens, token_counts
+from ebbline.llm.token_counts import split_tokens, token_counts
 from ebbline.runtime import stored
 
 _LONGEST_COMMON_TOKEN = 32
-_MEASURES = """n_bytes bigint, bits double, n_tokens bigint, n_common bigint,
+_MEASURES = """n_bytes bigint, n_tokens bigint, n_common bigint,
     common_log_counts double, rare array<binary>"""
 
 
@@ -56,9 +55,11 @@ class LanguageModel:
         common = f"count > {total // common_tokens} AND length(token) <= {_LONGEST_COMMON_TOKEN}"
         measured = self._measure(documents, self.counts.where(common).toArrow())
         rows = stored(measured.withColumn("row", F.monotonically_increasing_id()))
+        # Only the hash is a key, since numbers sort much faster. The bytes still have to agree.
+        same = F.expr("xxhash64(met) = xxhash64(token) AND met >= token AND met <= token")
         rare = (
-            rows.selectExpr("row", "explode(rare) AS token")
-            .join(self.counts, "token")
+            rows.selectExpr("row", "explode(rare) AS met")
+            .join(self.counts, same)
             .groupBy("row")
             .agg(F.expr("count(*) AS known"), F.expr("sum(log10(count + 1)) AS log_counts"))
         )
@@ -78,23 +79,19 @@ class LanguageModel:
         log_counts = np.append(np.log10(common["count"].to_numpy() + 1), 0)
         common_tokens = common["token"].combine_chunks().cast(pa.binary())
         shared = broadcast(documents.sparkSession, (common_tokens, log_counts))
-        slots = broadcast(documents.sparkSession, self.mixer.common)
 
-        def measures(rare_counts: pa.Array, column: pa.Array) -> list[pa.Array | np.ndarray]:
+        def measures(texts: Ragged) -> list[pa.Array | np.ndarray]:
             listed, logs = shared.value
-            texts = spelled(column)
             tokens, bounds = split_tokens(texts)
             found = Ragged(pc.index_in(tokens, listed).fill_null(-1).to_numpy(), bounds)
             n_common = found.sums(found.values >= 0)
             rare_bounds = np.append(0, np.cumsum(found.lengths - n_common)).astype(np.int32)
             return [
                 texts.lengths,
-                ContextMixer(slots.value).code_lengths(texts, rare_counts),
                 found.lengths,
                 n_common,
                 found.sums(logs[found.values]),
                 pa.ListArray.from_arrays(rare_bounds, tokens.filter(found.values < 0)),
             ]
 
-        texts = self.mixer.with_rare_counts(readable_texts(documents, "doc_id"), slots)
-        return map_last_column(texts, measures, _MEASURES, 2 * CHUNK_SIZE, inputs=2)
+        return self.mixer.measure(documents, measures, _MEASURES)

@@ -16,6 +16,8 @@ from ebbline.llm.texts import readable_texts
 
 SPACE, END = b" \n"
 
+_BYTES_BEFORE_FLUSH = 1 << 24
+
 
 def spelled(texts: pa.Array) -> Ragged:
     """The bytes of each text's tokens, one after another."""
@@ -38,10 +40,21 @@ def split_tokens(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
 def token_counts(documents: DataFrame) -> DataFrame:
     """Every ``token`` of every ``text`` with its ``count``, summed in tasks before the shuffle."""
 
+    def summed(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        by_token = pa.Table.from_batches(held).group_by("token", use_threads=False)
+        sums = by_token.aggregate([("count", "sum")])
+        return sums.rename_columns({"count_sum": "count"}).to_batches(1 << 16)
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for chunk in chunks(batches, 4 * CHUNK_SIZE):
             tokens, _ = split_tokens(spelled(chunk["text"]))
-            yield pa.record_batch(tokens.value_counts().flatten(), names=["token", "count"])
+            held.append(pa.record_batch(tokens.value_counts().flatten(), names=["token", "count"]))
+            if sum(part.nbytes for part in held) >= _BYTES_BEFORE_FLUSH:
+                yield from summed(held)
+                held = []
+        if held:
+            yield from summed(held)
 
     tallies = readable_texts(documents).mapInArrow(tally, "token binary, count bigint")
     return tallies.groupBy("token").agg(F.sum("count").alias("count"))

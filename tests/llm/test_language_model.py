@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ebbline.llm import context_mixing
+from ebbline.llm import context_mixing, parcels
 from ebbline.llm.batches import Ragged
 from ebbline.llm.language_model import LanguageModel
 from tests.llm.corpora import ODD, documents, prose, words_of
@@ -83,6 +83,34 @@ def test_scores_are_the_same_however_many_contexts_are_broadcast(spark_at_scale)
         bits(joined, "text")
 
 
+def test_blocks_and_shards_change_no_score_and_texts_are_shuffled_once(spark, monkeypatch):
+    training, scored = documents(spark, VARIED[:30]), documents(spark, [*ODD[:-3], *VARIED])
+
+    def measured(slot_bits: int):
+        mixer = context_mixing.ContextMixer.fit(training, slot_bits)
+        return mixer.measure(scored, lambda texts: [texts.lengths], "n_bytes bigint")
+
+    whole = measured(20)
+    monkeypatch.setattr(context_mixing, "_TEXT_PER_BLOCK", 1 << 13)
+    monkeypatch.setattr(context_mixing, "_TEXT_PER_SHARD", 1 << 8)
+    dealt = measured(10)
+    found, expected = (
+        Counter((row.doc_id, round(row.bits, 6), row.n_bytes) for row in frame.collect())
+        for frame in (dealt, whole)
+    )
+    assert found == expected
+    assert "ReusedExchange" in dealt._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_parcel_returns_its_hashes_and_counts_from_less_than_half_their_bytes():
+    rng, limits = np.random.default_rng(0), np.iinfo(np.int64)
+    hashes = np.sort([limits.min, limits.max, *rng.integers(limits.min, limits.max, 50_000)])
+    counts = rng.geometric(0.7, len(hashes))
+    parcel = parcels.pack(hashes, counts)
+    assert np.array_equal(parcels.unpack(parcel, 2), [hashes, counts])
+    assert len(parcel) < hashes.nbytes
+
+
 def test_unseen_contexts_borrow_no_counts(spark):
     fitted = LanguageModel.fit(documents(spark, VARIED), slot_bits=10)
     rows = [(1, "0" + string.digits * 5), (2, "0" + string.digits[::-1] * 5)]
