@@ -11,13 +11,14 @@ A fit makes thousands of passes, so they run on an RDD, where none of them has t
 import heapq
 import math
 import operator
+import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
 from ebbline.models.binning import exact_bins
@@ -42,7 +43,9 @@ _CELLS_AT_ONCE = 1 << 22
 # If the tasks have more cells than this among them, a shuffle merges them before they are fetched.
 _CELLS_UNMERGED = 1 << 21
 # Tasks replay the latest trees on the cached log-odds, which are renewed after so many.
-_TREES_REPLAYED = 16
+_TREES_REPLAYED = 4
+# A renewal builds on the one before. After so many, one starts afresh to keep the lineage short.
+_RENEWALS_CHAINED = 16
 
 _BLOCK_ROWS = 1 << 17
 _SMALLEST_TASK = 1 << 16
@@ -53,37 +56,52 @@ _KEPT = StorageLevel.MEMORY_AND_DISK_DESER
 _LOSS = -1
 
 
+class _Sealed:
+    """Arrives in a task as the value itself, which is serialised once for any number of jobs."""
+
+    def __init__(self, value: object):
+        self.pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.pickled,)
+
+
 @dataclass(frozen=True)
 class _View:
-    """What a task needs of one fit."""
+    """What a task needs of one fit, apart from its trees."""
 
     place: int
     binning: int
     plan: Schedule
+    prior: float
     churner_weight: float
     starts: np.ndarray
     cells: int
-    grown: int = 0
-    latest: tuple[np.ndarray, ...] = ()
 
-    def features(self) -> np.ndarray:
-        return self.plan.takes_features(self.grown, len(self.starts))
+    def features(self, grown: int) -> np.ndarray:
+        return self.plan.takes_features(grown, len(self.starts))
 
-    def tally(self, block: dict, router: np.ndarray, wanted: Sequence[int]) -> Iterator[tuple]:
-        """A block's share of the histograms of the wanted leaves, or of the held-out loss."""
-        columns, churn, log_odds = block["columns"], block["churn"], block["log_odds"][self.place]
+    def tally(
+        self, block: dict, grown: int, latest: list, router: np.ndarray, wanted: Sequence[int]
+    ) -> Iterator[tuple]:
+        """A block's share of the histograms of the wanted leaves, or of the held-out loss.
+
+        Of the trees ``grown`` so far, the block's log-odds lack the ``latest``.
+        """
+        columns, churn = block["columns"], block["churn"]
+        log_odds = _log_odds(block, self.place, self.prior)
         if block["held_out"]:
             if _LOSS in wanted:
-                log_odds = advanced(log_odds, self.latest, columns)
+                log_odds = advanced(log_odds, latest, columns)
                 yield _LOSS, log_loss(log_odds, churn, self.churner_weight)
             return
         leaves = [place for place in wanted if place != _LOSS]
         reached = leaves_reached(router, columns)
-        taken = self.plan.takes_rows(self.grown, block["draws"])
+        taken = self.plan.takes_rows(grown, block["draws"])
         members = [np.flatnonzero((reached == place) & taken) for place in leaves]
-        rows, features = np.concatenate(members), self.features()
+        rows, features = np.concatenate(members), self.features(grown)
         columns = columns.take(rows, axis=1)
-        log_odds = advanced(log_odds.take(rows), self.latest, columns)
+        log_odds = advanced(log_odds.take(rows), latest, columns)
         amounts = newton_amounts(log_odds, churn.take(rows), self.churner_weight)
         spans = pairwise(np.cumsum([0, *map(len, members)]))
         for place, (start, stop) in zip(leaves, spans, strict=True):
@@ -109,9 +127,9 @@ class _Node:
 class _Growth:
     """The finished trees of one fit, and what is known of its next."""
 
-    def __init__(self, view: _View, bins: Bins, prior: float, validated: bool, room: int):
-        self.view, self.bins, self.prior, self.validated = view, bins, prior, validated
-        self.root, self.trees, self.losses = _Node(), [], []
+    def __init__(self, view: _View, bins: Bins, validated: bool, room: int):
+        self.view, self.bins, self.validated = view, bins, validated
+        self.root, self.trees, self.latest, self.losses = _Node(), [], [], []
         self.room, self.cells_held = room, 0
 
     def lacks_loss(self) -> bool:
@@ -163,12 +181,12 @@ class _Growth:
             return
         tree["value"] *= self.view.plan.rate
         self.trees.append(tree)
+        self.latest.append(tree)
         self.root, self.cells_held = _Node(), 0
-        self.view = replace(self.view, grown=len(self.trees), latest=(*self.view.latest, tree))
 
     def model(self) -> tuple[float, np.ndarray, np.ndarray]:
         trees = [*map(self.bins.unbinned, self.trees)]
-        return self.prior, *kept_nodes(trees, self.losses, self.view.plan.patience)
+        return self.view.prior, *kept_nodes(trees, self.losses, self.view.plan.patience)
 
 
 def boost_across_tasks(
@@ -191,20 +209,22 @@ def boost_across_tasks(
     for place, binning in enumerate(map(binnings.index, wanted)):
         (stayers, churners, held_out), own = sizes[binning], bins[binning]
         prior, weight = plans[place].start(stayers, churners)
-        view = _View(place, binning, plans[place], weight, own.starts, len(own.feature))
-        growths.append(_Growth(view, own, prior, held_out > 0, _CELLS_AT_ONCE // len(plans)))
+        view = _View(place, binning, plans[place], prior, weight, own.starts, len(own.feature))
+        growths.append(_Growth(view, own, held_out > 0, _CELLS_AT_ONCE // len(plans)))
 
     binned = raw.flatMap(lambda block: _binned(block, bins)).persist(_KEPT)
-    blocks = _with_log_odds(binned, growths)
+    views, held, renewals = _Sealed([growth.view for growth in growths]), [binned], 0
     try:
         while unfinished := [growth for growth in growths if not growth.is_over()]:
-            if any(len(growth.view.latest) >= _TREES_REPLAYED for growth in unfinished):
-                blocks.unpersist()
-                blocks = _with_log_odds(binned, unfinished)
-            _examine_open_leaves(blocks, unfinished)
+            if any(len(growth.latest) >= _TREES_REPLAYED for growth in unfinished):
+                afresh, renewals = renewals % _RENEWALS_CHAINED == 0, renewals + 1
+                held.append(_with_log_odds(binned if afresh else held[-1], unfinished, afresh))
+            _examine_open_leaves(held[-1], views, unfinished)
+            if len(held) > 2:
+                held.pop(1).unpersist()
     finally:
-        blocks.unpersist()
-        binned.unpersist()
+        for blocks in held:
+            blocks.unpersist()
     return [growth.model() for growth in growths]
 
 
@@ -256,26 +276,31 @@ def _binned(block: dict, bins: Sequence[Bins]) -> Iterator[dict]:
                 yield {"columns": columns.take(own, axis=1), **facts, **kind}
 
 
-def _with_log_odds(binned: RDD, growths: Sequence[_Growth]) -> RDD:
+def _log_odds(block: dict, place: int, prior: float) -> np.ndarray:
+    return block["log_odds"][place] if "log_odds" in block else np.full(len(block["churn"]), prior)
+
+
+def _with_log_odds(blocks: RDD, growths: Sequence[_Growth], afresh: bool) -> RDD:
     """The blocks with their log-odds after all finished trees, which fits then no longer replay.
 
-    They follow from the bins and the trees alone, so the lineage does not grow.
+    The given blocks lack only the latest trees, or ``afresh`` all of them.
     """
-    fits = binned.context.broadcast(
-        [(growth.view.place, growth.view.binning, growth.prior, growth.trees) for growth in growths]
+    lacking = [(growth.view, growth.trees if afresh else growth.latest) for growth in growths]
+    fits = blocks.context.broadcast(
+        [(view.place, view.binning, view.prior, trees) for view, trees in lacking]
     )
 
     def scored(block: dict) -> dict:
         log_odds = {
-            place: advanced(np.full(len(block["churn"]), prior), trees, block["columns"])
+            place: advanced(_log_odds(block, place, prior), trees, block["columns"])
             for place, binning, prior, trees in fits.value
             if binning == block["binning"]
         }
         return block | {"log_odds": log_odds}
 
     for growth in growths:
-        growth.view = replace(growth.view, latest=())
-    return binned.map(scored).persist(_KEPT)
+        growth.latest = []
+    return blocks.map(scored).persist(_KEPT)
 
 
 def _counted_for(place: int, node: _Node) -> int:
@@ -285,30 +310,32 @@ def _counted_for(place: int, node: _Node) -> int:
     return place + 1 if place % 2 else place - 1
 
 
-def _examine_open_leaves(blocks: RDD, growths: Sequence[_Growth]) -> None:
+def _examine_open_leaves(blocks: RDD, views: _Sealed, growths: Sequence[_Growth]) -> None:
     """One pass, which finds the best cut of as many open leaves as a task has room for."""
     room = max(_CELLS_AT_ONCE // max(growth.view.cells for growth in growths), 1)
-    examined, requests = {}, []
+    examined, requests, cells = {}, {}, 0
     for growth in growths:
         router, open_leaves = growth.outline()
         examined[growth] = chosen = list(open_leaves.items())[:room]
         wanted = sorted({_counted_for(*entry) for entry in chosen})
-        requests.append((growth.view, router, wanted + [_LOSS] * bool(growth.lacks_loss())))
+        wanted += [_LOSS] * bool(growth.lacks_loss())
+        requests[growth.view.place] = (len(growth.trees), growth.latest, router, wanted)
+        cells += growth.view.cells * len(wanted)
         if not (room := room - len(chosen)):
             break
 
     def task_sums(own: Iterable[dict]) -> Iterable[tuple]:
         shares = (
-            ((view.place, place), sums)
+            ((fit, place), sums)
             for block in own
-            for view, router, wanted in requests
-            if view.binning == block["binning"]
-            for place, sums in view.tally(block, router, wanted)
+            for fit, request in requests.items()
+            if views[fit].binning == block["binning"]
+            for place, sums in views[fit].tally(block, *request)
         )
         return _added_up(shares).items()
 
     partial, tasks = blocks.mapPartitions(task_sums), blocks.getNumPartitions()
-    if tasks * sum(view.cells * len(wanted) for view, _, wanted in requests) > _CELLS_UNMERGED:
+    if tasks * cells > _CELLS_UNMERGED:
         partial = partial.reduceByKey(operator.add, tasks)
     _best_cuts(examined, _added_up(partial.collect()))
 
@@ -323,7 +350,7 @@ def _added_up(shares: Iterable[tuple]) -> dict:
 def _best_cuts(examined: Mapping[_Growth, list[tuple[int, _Node]]], sums: Mapping) -> None:
     """Hand each fit what a pass has summed for it."""
     for growth, leaves in examined.items():
-        fit, features = growth.view.place, growth.view.features()
+        fit, features = growth.view.place, growth.view.features(len(growth.trees))
         if growth.lacks_loss():
             growth.losses.append(sums[fit, _LOSS])
         for place, node in leaves:

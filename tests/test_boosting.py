@@ -180,3 +180,16 @@ def test_the_recipes_have_their_full_size():
     assert FULL.contenders()["weighted_boosted"] == Boosting(100, 6, 0.1, balanced=True)
     stopping = FULL.early_stopping
     assert (stopping.booster.rounds, stopping.booster.rate, stopping.patience) == (500, 0.05, 50)
+
+
+def test_log_odds_are_renewed_from_the_last_ones_within_a_short_lineage(vectors, monkeypatch):
+    examine = mock.Mock(wraps=shared_passes._examine_open_leaves)
+    monkeypatch.setattr(shared_passes, "_examine_open_leaves", examine)
+    monkeypatch.setattr(shared_passes, "_TREES_REPLAYED", 1)
+    monkeypatch.setattr(shared_passes, "_RENEWALS_CHAINED", 3)
+    booster = Boosting(rounds=6, depth=1, row_share=0.8)
+    assert_same_trees(replace(booster, task_rows=0).fit(vectors), booster.fit(vectors))
+    read = [call.args[0] for call in examine.call_args_list]
+    steps = [blocks.toDebugString().count(b"PythonRDD[") for blocks in read]
+    assert [count - steps[0] for count in steps] == [0, 1, 2, 3, 1, 2]
+    assert not any(blocks.is_cached for blocks in read)
