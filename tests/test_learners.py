@@ -1,6 +1,7 @@
 """Models with randomness, measured on users that they were not fitted on."""
 
 from dataclasses import dataclass, replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -253,3 +254,12 @@ def test_one_network_learns_several_outcomes(spark, split):
     valid = to_pandas(model.score(examples.where("part = 'valid'")).drop("features"))
     assert roc_auc(valid.churn, valid.churn_score) > 0.8
     assert roc_auc(valid.upset, valid.upset_score) > 0.95
+
+
+def test_each_fold_is_scored_by_a_job_that_carries_only_its_model(folded, monkeypatch):
+    store = mock.Mock(wraps=validation.materialize)
+    monkeypatch.setattr(validation, "materialize", store)
+    assert out_of_fold_scores(Fixed(0.5), folded.repartition(6)).count() == 900
+    stored = [call.args[0] for call in store.call_args_list]
+    assert sorted([*to_pandas(frame).fold.unique()] for frame in stored) == [[0], [1], [2]]
+    assert [frame.rdd.getNumPartitions() for frame in stored] == [2, 2, 2]
