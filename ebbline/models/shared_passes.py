@@ -10,7 +10,6 @@ A fit makes thousands of passes, so they run on an RDD, where none of them has t
 
 import heapq
 import math
-import operator
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -41,7 +40,8 @@ from ebbline.operators.matrices import as_matrix
 # The histogram cells that a task fills in one pass, at 24 bytes each. Further leaves wait.
 _CELLS_AT_ONCE = 1 << 22
 # If the tasks have more cells than this among them, a shuffle merges them before they are fetched.
-_CELLS_UNMERGED = 1 << 21
+_CELLS_UNMERGED = 1 << 22
+_CELLS_PER_MERGER = 1 << 21
 # Tasks replay the latest trees on the cached log-odds, which are renewed after so many.
 _TREES_REPLAYED = 4
 # A renewal builds on the one before. After so many, one starts afresh to keep the lineage short.
@@ -332,12 +332,41 @@ def _examine_open_leaves(blocks: RDD, views: _Sealed, growths: Sequence[_Growth]
             if views[fit].binning == block["binning"]
             for place, sums in views[fit].tally(block, *request)
         )
-        return _added_up(shares).items()
+        return [(key, _packed(sums)) for key, sums in _added_up(shares).items()]
 
     partial, tasks = blocks.mapPartitions(task_sums), blocks.getNumPartitions()
     if tasks * cells > _CELLS_UNMERGED:
-        partial = partial.reduceByKey(operator.add, tasks)
-    _best_cuts(examined, _added_up(partial.collect()))
+        mergers = min(math.ceil(tasks * cells / _CELLS_PER_MERGER), tasks)
+        partial = partial.partitionBy(mergers).mapPartitions(
+            lambda own: [(key, _packed(sums)) for key, sums in _unpacked(own).items()]
+        )
+    _best_cuts(examined, _unpacked(partial.collect()))
+
+
+def _packed(sums: np.ndarray | float) -> tuple | float:
+    """A histogram as its size, its filled cells and their sums. A deep leaf fills few of them."""
+    if np.isscalar(sums):
+        return sums
+    filled, size = np.flatnonzero(sums[2] > 0), sums.shape[1]
+    slopes, curvatures, counts = sums.take(filled, axis=1)
+    counts = counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+    return size, filled.astype(np.min_scalar_type(size)), slopes, curvatures, counts
+
+
+def _unpacked(shares: Iterable[tuple]) -> dict:
+    """Per key, the sum of its losses or of its packed histograms."""
+    totals = {}
+    for key, share in shares:
+        if np.isscalar(share):
+            totals[key] = totals.get(key, 0) + share
+            continue
+        size, filled, *sums = share
+        if key not in totals:
+            totals[key] = np.zeros((len(sums), size))
+        filled = filled.astype(np.intp)
+        for total, own in zip(totals[key], sums, strict=True):
+            np.add.at(total, filled, own.astype(float))
+    return totals
 
 
 def _added_up(shares: Iterable[tuple]) -> dict:

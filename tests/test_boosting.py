@@ -1,6 +1,7 @@
 """Boosted trees against a direct search over all splits, and the limits that they must keep."""
 
 import math
+import pickle
 from dataclasses import replace
 from unittest import mock
 
@@ -193,3 +194,19 @@ def test_log_odds_are_renewed_from_the_last_ones_within_a_short_lineage(vectors,
     steps = [blocks.toDebugString().count(b"PythonRDD[") for blocks in read]
     assert [count - steps[0] for count in steps] == [0, 1, 2, 3, 1, 2]
     assert not any(blocks.is_cached for blocks in read)
+
+
+def test_only_the_filled_cells_of_a_histogram_travel():
+    sums = np.zeros((3, 70_000))
+    sums[:, [3, 69_999]] = [[0, -0.5], [0.25, 0], [300, 1]]
+    packed = [shared_passes._packed(share) for share in (sums, 0 * sums, sums)]
+    assert len(pickle.dumps(packed)) < sums.nbytes / 100
+    assert np.array_equal(shared_passes._unpacked((0, share) for share in packed)[0], 2 * sums)
+
+
+def test_histograms_and_losses_merged_by_a_shuffle_give_the_same_trees(vectors, monkeypatch):
+    monkeypatch.setattr(shared_passes, "_CELLS_UNMERGED", 0)
+    monkeypatch.setattr(shared_passes, "_CELLS_PER_MERGER", 1)
+    parts = vectors.where("user_id < 700"), vectors.where("user_id >= 700")
+    spread = EarlyStopping(Boosting(2, 3, task_rows=0)).fit(*parts)
+    assert_same_trees(spread, EarlyStopping(Boosting(2, 3)).fit(*parts))
