@@ -1,5 +1,7 @@
 """Random forests."""
 
+import threading
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -14,6 +16,11 @@ UNLIMITED_DEPTH = 30
 # MLlib keeps every node as several objects in one process, so a grove may have only so many.
 _NODES_AT_ONCE = 1 << 23
 
+# MLlib caches a draw and several node numbers per row and tree. Forests with more such pairs than
+# this grow two at a time, as more of them would push each other's caches to disk.
+_LARGE_FIT = 1 << 26
+_LARGE_FITS = threading.BoundedSemaphore(2)
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -35,7 +42,8 @@ class Forest:
 
     def fit(self, examples: DataFrame) -> Classifier:
         sizes = ClassSizes.of(examples)
-        return self.grow(examples, sizes.balanced_weight() if self.balanced else "1")
+        with _LARGE_FITS if sum(sizes) * self.trees > _LARGE_FIT else nullcontext():
+            return self.grow(examples, sizes.balanced_weight() if self.balanced else "1")
 
     def groves(self, rows: int) -> list["Forest"]:
         """The trees in groups that fit in memory, however far so many rows let them grow."""

@@ -1,5 +1,6 @@
 """Models with randomness, measured on users that they were not fitted on."""
 
+import threading
 from dataclasses import dataclass, replace
 from unittest import mock
 
@@ -263,3 +264,13 @@ def test_each_fold_is_scored_by_a_job_that_carries_only_its_model(folded, monkey
     stored = [call.args[0] for call in store.call_args_list]
     assert sorted([*to_pandas(frame).fold.unique()] for frame in stored) == [[0], [1], [2]]
     assert [frame.rdd.getNumPartitions() for frame in stored] == [2, 2, 2]
+
+
+def test_small_forests_grow_together_but_no_three_large_ones(folded, monkeypatch):
+    meeting, subsets = threading.Barrier(3), ["true"] * 3
+    monkeypatch.setattr(trees, "_LARGE_FIT", 900)
+    monkeypatch.setattr(Forest, "grow", lambda *_: meeting.wait(60))
+    assert sorted(*fit_all([Forest(trees=1)], folded, subsets)) == [0, 1, 2]
+    monkeypatch.setattr(Forest, "grow", lambda *_: meeting.wait(2))
+    with pytest.raises(threading.BrokenBarrierError):
+        fit_all([Forest(trees=2)], folded, subsets)
