@@ -182,6 +182,16 @@ def _teams(fits: list[_Fit], tasks: int) -> list[list[int]]:
     return teams
 
 
+def _in_drawn_order(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The rows by draw, held-out ones last. Their ``x`` is copied just once, into a matrix."""
+    order = np.lexsort([rows[name].to_numpy() for name in ("draw", "held_out")])
+    batches, x = rows["x"].chunks, np.empty((len(rows), len(rows["x"][0])))
+    places = np.split(order.argsort(), np.cumsum([*map(len, batches)])[:-1])
+    for batch, own in zip(batches, places, strict=True):
+        x[own] = as_matrix(batch)
+    return rows.drop_columns("x").take(order), x
+
+
 def _each_in_a_task(rows: DataFrame, fits: list[_Fit]) -> list[BoostedTrees]:
     """Deal each team of fits its rows in a partition of its own, and collect the models."""
     teams = _teams(fits, _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
@@ -192,11 +202,9 @@ def _each_in_a_task(rows: DataFrame, fits: list[_Fit]) -> list[BoostedTrees]:
     schedules = [fit.schedule() for fit in fits]
 
     def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = pa.Table.from_batches(batches)
-        own = own.sort_by([("held_out", "ascending"), ("draw", "ascending")])
-        team, x = teams[own["team"][0].as_py()], as_matrix(own["x"].combine_chunks())
+        own, x = _in_drawn_order(pa.Table.from_batches(batches))
         churn, draws, held_out = (own[name].to_numpy() for name in ("churn", "draw", "held_out"))
-        for place in team:
+        for place in teams[own["team"][0].as_py()]:
             fitted = len(x) - held_out.sum()
             prior, nodes, roots = boost(x, churn, draws, fitted, schedules[place])
             model = {"prior": prior, "nodes": nodes.tobytes(), "roots": roots, "width": x.shape[1]}

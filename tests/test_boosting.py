@@ -2,10 +2,12 @@
 
 import math
 import pickle
+import tracemalloc
 from dataclasses import replace
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ebbline.models import binning, boosting, shared_passes
@@ -210,3 +212,16 @@ def test_histograms_and_losses_merged_by_a_shuffle_give_the_same_trees(vectors,
     parts = vectors.where("user_id < 700"), vectors.where("user_id >= 700")
     spread = EarlyStopping(Boosting(2, 3, task_rows=0)).fit(*parts)
     assert_same_trees(spread, EarlyStopping(Boosting(2, 3)).fit(*parts))
+
+
+def test_a_task_orders_its_rows_with_a_single_copy_of_their_features():
+    x = np.random.default_rng(0).random((4000, 100))
+    rows = pa.table({"draw": x[:, 0].round(2), "held_out": x[:, 1] < 0.2, "x": [*x]})
+    batched, before = pa.Table.from_batches(rows.to_batches(300)), pa.total_allocated_bytes()
+    tracemalloc.start()
+    facts, matrix = boosting._in_drawn_order(batched)
+    used = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    expected = rows.sort_by([("held_out", "ascending"), ("draw", "ascending")])
+    assert facts.equals(expected.drop_columns("x")) and matrix.tolist() == expected["x"].to_pylist()
+    assert used < 1.5 * x.nbytes
