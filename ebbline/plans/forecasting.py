@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,7 +68,8 @@ def forecast_job(
         coded = encode_categories(known, users, fit_on=[known])
         examples, vectors = map(Design(SNAPSHOT_FEATURES).vectors, coded)
         model = forest.fit(training_table(examples))
-        return flag_threshold(model.score(vectors), threshold).drop("features", "churn")
+        flagged = flag_threshold(model.score(vectors), threshold)
+        return materialize(flagged.drop("features", "churn"))
 
     def backtest(cutoff: str) -> list[DataFrame]:
         try:
@@ -75,10 +77,11 @@ def forecast_job(
         except SingleClassError:
             return []
 
-    ahead, keys = materialize(forecast(past, present)), ["cutoff", "user_id"]
+    fits = [partial(forecast, past, present), *(partial(backtest, moment(at)) for at in cutoffs)]
+    ahead, *earlier = concurrently(spark, lambda fit: fit(), fits)
     publish(out, name, ahead)
-    earlier = sum(concurrently(spark, backtest, map(moment, cutoffs)), [ahead.limit(0)])
-    tested = past.join(materialize(union_all(earlier)), keys, "left")
+    keys = ["cutoff", "user_id"]
+    tested = past.join(materialize(union_all(sum(earlier, [ahead.limit(0)]))), keys, "left")
     out.report("backtest", score_metrics(tested.where("score IS NOT NULL"), ["cutoff"]))
     return union_tagged({"train": tested, "test": present.join(ahead, keys)}).selectExpr(
         *("split", *keys, "total_events", "days_since_last_activity"),

@@ -1,12 +1,17 @@
 """The jobs that look ahead from a fixed moment, against pandas on the same logs."""
 
+import threading
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from ebbline import schema
 from ebbline.models.trees import Forest
 from ebbline.plans import forecasting, log_scoring
 from ebbline.queries.windows import COMPACT_WINDOW_FEATURES_SQL
+from tests import made_up
 from tests.comparing import read_csv, roc_auc, run_sql, to_pandas
 
 pytestmark = pytest.mark.slow
@@ -94,3 +99,17 @@ def test_survival_follows_the_baseline_hazard_to_each_users_horizon(spark, odd_d
     assert list(table.survival) == pytest.approx(list(survival))
     assert list(table.target) == list(survival < 0.7) and table.target.nunique() == 2
     assert dict(read_csv(tmp_path / "predictions").values) == table.target.to_dict()
+
+
+def test_the_forecast_and_its_backtests_are_fitted_side_by_side(spark, tmp_path):
+    log = made_up.arrow_table(made_up.odd_events(), schema.LOG)
+    made_up.write_tables(tmp_path, {"train_log": log, "test_log": log})
+    meeting = threading.Barrier(2)
+
+    def fit(examples):
+        meeting.wait(120)
+        return mock.Mock(score=lambda frame: frame.selectExpr("*", "0.5D AS score"))
+
+    options = {"horizon_days": 7, "backtests": 2, "forest": mock.Mock(fit=fit)}
+    table = forecasting.forecast_job(spark, *logs(tmp_path), str(tmp_path / "out"), **options)
+    assert set(to_pandas(table.where("score = 0.5")).split) == {"train", "test"}
