@@ -14,7 +14,11 @@ from ebbline.functions.events import seeded_share
 from ebbline.functions.formulas import derive, named
 from ebbline.models.base import Classifier, ClassSizes, fit_estimator
 from ebbline.operators.sampling import SEED, VALID_SHARE
-from ebbline.runtime import concurrently
+from ebbline.runtime import concurrently, materialize
+
+# MLlib's loss is a mean over blocks of so many consecutive rows of a partition.
+_BLOCK_ROWS = 128
+_SMALLEST_TASK = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -55,13 +59,29 @@ class Network:
             featuresCol="_standardised",
             layers=[inputs, *self.hidden, classes],
             maxIter=self.passes,
+            blockSize=_BLOCK_ROWS,
             seed=self.seed,
         )
-        repeated = derive(
-            scaling.transform(centring.transform(examples)),
-            {"label": f"explode(array_repeat(double({label}), {copies}))"},
-        )
-        return PipelineModel([centring, scaling, fit_estimator(perceptron, repeated)])
+        repeated = derive(examples, {"label": f"explode(array_repeat(double({label}), {copies}))"})
+        spread = _over_all_cores(repeated.select("features", "label"), rows)
+        standardised = scaling.transform(centring.transform(spread))
+        return PipelineModel([centring, scaling, fit_estimator(perceptron, standardised)])
+
+
+def _over_all_cores(examples: DataFrame, rows: int) -> DataFrame:
+    """Cut a few large partitions into tasks that fill the cores evenly.
+
+    Blocks stay whole and in order, so the loss is that of the partitions as they were.
+    """
+    partitions = examples.rdd.getNumPartitions()
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    pieces = min(cores // math.gcd(cores, partitions), rows // (partitions * _SMALLEST_TASK))
+    if pieces < 2 or partitions >= 2 * cores:
+        return examples
+    numbered = derive(examples, {"_row": "monotonically_increasing_id()"})
+    task = f"int(spark_partition_id() * {pieces} + (_row DIV {_BLOCK_ROWS}) % {pieces})"
+    dealt = derive(numbered, {"_task": task}).repartitionById(partitions * pieces, "_task")
+    return materialize(dealt.sortWithinPartitions("_row").select(*examples.columns))
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.models import trees, validation
+from ebbline.models import networks, trees, validation
 from ebbline.models.adaboost import AdaBoost
 from ebbline.models.base import SingleClassError, fit_all, training_table, with_folds, with_holdout
 from ebbline.models.boosting import Boosting
@@ -274,3 +274,15 @@ def test_small_forests_grow_together_but_no_three_large_ones(folded, monkeypatch
     monkeypatch.setattr(Forest, "grow", lambda *_: meeting.wait(2))
     with pytest.raises(threading.BrokenBarrierError):
         fit_all([Forest(trees=2)], folded, subsets)
+
+
+def test_a_network_fills_the_cores_and_keeps_its_weights(spark, monkeypatch):
+    examples = training_table(as_vectors(from_pandas(spark, planted_users(1100))))
+    fit, weights = mock.Mock(wraps=networks.fit_estimator), []
+    monkeypatch.setattr(networks, "fit_estimator", fit)
+    monkeypatch.setattr(networks, "_SMALLEST_TASK", 100)
+    for cores in (2, 3):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        weights.append(Network(hidden=(4,), passes=3).fit(examples).model.stages[-1].weights)
+    assert [call.args[1].rdd.getNumPartitions() for call in fit.call_args_list] == [2, 6]
+    assert weights[1].toArray() == pytest.approx(weights[0].toArray(), rel=0, abs=1e-9)
