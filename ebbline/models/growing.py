@@ -84,9 +84,11 @@ def leaf(number: int, slope: float, curvature: float) -> tuple:
 
 def leaf_values(nodes: np.ndarray, roots: Sequence[int], rows: np.ndarray) -> np.ndarray:
     """The value that each row reaches from each root."""
-    reached, numbers = np.tile(roots, (len(rows), 1)), np.arange(len(rows))[:, None]
-    while np.isfinite(thresholds := nodes["threshold"][reached]).any():
-        reached = nodes["left"][reached] + (rows[numbers, nodes["feature"][reached]] > thresholds)
+    feature, left = (nodes[name].astype(np.intp) for name in ("feature", "left"))
+    threshold, cells = nodes["threshold"].copy(), rows.ravel()
+    reached, starts = np.tile(roots, (len(rows), 1)), np.arange(len(rows))[:, None] * rows.shape[1]
+    while np.isfinite(limits := threshold.take(reached)).any():
+        reached = left.take(reached) + (cells.take(starts + feature.take(reached)) > limits)
     return nodes["value"][reached].astype(float)
 
 

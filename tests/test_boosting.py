@@ -9,6 +9,7 @@ from unittest import mock
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from ebbline.models import binning, boosting, shared_passes
 from ebbline.models.boosting import BoostedTrees, Boosting, EarlyStopping
@@ -225,3 +226,15 @@ def test_a_task_orders_its_rows_with_a_single_copy_of_their_features():
     expected = rows.sort_by([("held_out", "ascending"), ("draw", "ascending")])
     assert facts.equals(expected.drop_columns("x")) and matrix.tolist() == expected["x"].to_pylist()
     assert used < 1.5 * x.nbytes
+
+
+def test_the_code_of_a_fit_is_serialised_once_for_all_its_passes(vectors, monkeypatch):
+    reduce, seen = cloudpickle.Pickler.reducer_override, []
+
+    def watched(pickler, value):
+        seen.append(value is shared_passes._View)
+        return reduce(pickler, value)
+
+    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", watched)
+    Boosting(2, depth=2, balanced=True, task_rows=0).fit(vectors)
+    assert sum(seen) == 1
