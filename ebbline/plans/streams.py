@@ -79,7 +79,7 @@ def stream_risk_job(
     path = JobOutput(spark, output).path("model")
     if not folders.is_complete(spark, path):
         train = labelled_window_features(read_log(spark, train_log), compact_features, window_days)
-        fitted = forest.fit(training_table(Design(COMPACT_FEATURES).vectors(train)))
+        fitted = forest.fit_mllib(training_table(Design(COMPACT_FEATURES).vectors(train)))
         fitted.model.save(folders.vacated(spark, path))
         folders.mark_complete(spark, path)
     model = Classifier(RandomForestClassificationModel.load(path))
