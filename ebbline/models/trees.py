@@ -21,6 +21,7 @@ from ebbline.models.forest_passes import Planting, grow_across_tasks
 from ebbline.models.growing import leaf_values
 from ebbline.operators.matrices import map_rows
 from ebbline.operators.sampling import SEED
+from ebbline.runtime import concurrently
 
 # MLlib grows no deeper.
 UNLIMITED_DEPTH = 30
@@ -84,6 +85,25 @@ class Forest:
             return self._fit_by_passes(examples, {"true": sizes})["true"]
         return self.fit_mllib(examples, sizes)
 
+    @staticmethod
+    def fit_together(
+        forests: Sequence["Forest"], examples: DataFrame, subsets: Sequence[str]
+    ) -> list[list[Classifier | VotingTrees]]:
+        """Every forest on every subset. A forest's large subsets share their scans and passes."""
+        spark = examples.sparkSession
+        sizes = dict(zip(subsets, ClassSizes.of_subsets(examples, subsets), strict=True))
+
+        def fit_subsets(forest: Forest) -> list[Classifier | VotingTrees]:
+            large = {subset: own for subset, own in sizes.items() if forest._suits_passes(own)}
+            grown = forest._fit_by_passes(examples, large) if large else {}
+
+            def model(subset: str) -> Classifier | VotingTrees:
+                return grown.get(subset) or forest.fit_mllib(examples.where(subset), sizes[subset])
+
+            return concurrently(spark, model, subsets)
+
+        return concurrently(spark, fit_subsets, forests)
+
     def fit_mllib(self, examples: DataFrame, sizes: ClassSizes | None = None) -> Classifier:
         """Fit MLlib's forest at any size, for a model that MLlib can save and load."""
         sizes = sizes or ClassSizes.of(examples)

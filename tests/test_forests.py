@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ebbline.models import forest_passes, shared_passes, trees
-from ebbline.models.base import Classifier
+from ebbline.models.base import Classifier, fit_all
 from ebbline.models.forest_passes import Planting
 from ebbline.models.growing import leaf_values
 from ebbline.models.trees import Forest, VotingTrees
@@ -115,3 +115,13 @@ def test_a_large_forest_takes_one_pass_per_level_however_many_its_trees(vectors,
     monkeypatch.setattr(forest_passes, "_grow_level", passes)
     assert len(Forest(trees=250, depth=3).fit(vectors).trees) == 250
     assert passes.call_count == 3 and not passes.call_args.args[0].is_cached
+
+
+def test_large_folds_share_their_passes_and_keep_their_own_trees(vectors, monkeypatch):
+    forest, subsets = Forest(trees=3, depth=2), ["user_id % 3 != 0", "user_id < 90", "user_id > 99"]
+    apart = [forest.fit(vectors.where(subset)) for subset in subsets[::2]]
+    passes = mock.Mock(wraps=forest_passes._grow_level)
+    monkeypatch.setattr(forest_passes, "_grow_level", passes)
+    [together] = fit_all([forest], vectors, subsets)
+    assert passes.call_count == 2 and isinstance(together[1], Classifier)
+    assert [*map(nodes_of, together[::2])] == [*map(nodes_of, apart)]
