@@ -1,16 +1,19 @@
 """Class-balanced logistic regression."""
 
+import itertools
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ebbline.functions.formulas import number, sigmoid
 from ebbline.models.base import ClassSizes, score_by_formula
-from ebbline.models.newton import Expansion, minimize
+from ebbline.models.newton import Expansion, minimize_together
 from ebbline.operators.matrices import sum_over_rows
 from ebbline.runtime import cached
 
@@ -46,34 +49,69 @@ class Logistic:
     standardize: bool = True
 
     def fit(self, examples: DataFrame) -> LogisticModel:
-        weight = ClassSizes.of(examples).balanced_weight()
-        centre, scale = self._scaling(examples)
-        size = len(centre) + 1
-        row = F.concat(F.expr(f"array(double(churn), {weight})"), vector_to_array("features"))
-
-        def expand(coefficients: np.ndarray) -> Expansion:
+        return self.fit_together([self], examples, ["true"])[0][0]
+
+    @staticmethod
+    def fit_together(
+        learners: Sequence["Logistic"], examples: DataFrame, subsets: Sequence[str]
+    ) -> list[list[LogisticModel]]:
+        """Every learner on every subset. All share one cached copy of the rows, and each pass."""
+        sizes = ClassSizes.of_subsets(examples, subsets)
+        members = [F.expr(f"IF({subset}, 1D, 0D)") for subset in subsets]
+        metrics = Summarizer.metrics("count", "mean", "variance", "min", "max")
+        summaries = examples.select([metrics.summary(F.col("features"), own) for own in members])
+        fits = [
+            _Fit(place, sizes[place].balanced_weights(), learner.penalty, *learner._scaling(own))
+            for learner, (place, own) in itertools.product(learners, enumerate(summaries.first()))
+        ]
+        size = len(fits[0].centre) + 1
+        row = F.concat(F.array(F.expr("double(churn)"), *members), vector_to_array("features"))
+
+        def expand(points: Mapping[int, np.ndarray]) -> list[Expansion]:
             def terms(batch: np.ndarray) -> np.ndarray:
-                churn, weights = batch[:, 0], batch[:, 1]
-                inputs = np.column_stack([np.ones(len(batch)), (batch[:, 2:] - centre) * scale])
-                log_odds = inputs @ coefficients
-                normaliser = np.logaddexp(0, log_odds)
-                risk = np.exp(log_odds - normaliser)
-                loss = weights @ (normaliser - churn * log_odds)
-                gradient = (weights * (risk - churn)) @ inputs
-                hessian = (inputs.T * (weights * risk * (1 - risk))) @ inputs
-                return np.concatenate([[loss], gradient, hessian.ravel()])
-
-            sums = sum_over_rows(rows, terms, [1 + size + size * size])
-            return Expansion(sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size))
+                return np.array([fits[place].terms(batch, own) for place, own in points.items()])
 
-        with cached(examples.select(row)) as rows:
-            optimum = minimize(expand, np.array([0.0] + [self.penalty] * len(centre)))
-        return LogisticModel(optimum[0], optimum[1:], centre, scale)
+            return [
+                Expansion(sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size))
+                for sums in sum_over_rows(rows, terms, [len(points), 1 + size + size * size])
+            ]
 
-    def _scaling(self, examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        penalties = [np.array([0.0] + [fit.penalty] * len(fit.centre)) for fit in fits]
+        with cached(examples.select(row)) as rows:
+            optima = minimize_together(expand, penalties)
+        models = [
+            LogisticModel(optimum[0], optimum[1:], fit.centre, fit.scale)
+            for fit, optimum in zip(fits, optima, strict=True)
+        ]
+        return [list(own) for own in itertools.batched(models, len(subsets))]
+
+    def _scaling(self, summary: Row) -> tuple[np.ndarray, np.ndarray]:
         """Means and scale factors. A constant feature is scaled to 0, and so gets no weight."""
-        metrics = Summarizer.metrics("count", "mean", "variance", "min", "max")
-        count, *vectors = examples.select(metrics.summary(F.col("features"))).first()[0]
+        count, *vectors = summary
         mean, variance, low, high = (vector.toArray() for vector in vectors)
         spread = np.sqrt(variance * (count - 1) / count) if self.standardize else np.ones_like(mean)
         return mean, np.divide(1, spread, out=np.zeros_like(mean), where=low < high)
+
+
+class _Fit(NamedTuple):
+    """What a task needs of one learner on one subset."""
+
+    subset: int
+    weights: tuple[float, float]
+    penalty: float
+    centre: np.ndarray
+    scale: np.ndarray
+
+    def terms(self, batch: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+        """The loss, gradient and Hessian, from rows of label, a flag per subset, and features."""
+        own = batch[batch[:, 1 + self.subset] == 1]
+        churn, features = own[:, 0], own[:, -len(self.centre) :]
+        weights = np.where(churn == 1, self.weights[1], self.weights[0])
+        inputs = np.column_stack([np.ones(len(own)), (features - self.centre) * self.scale])
+        log_odds = inputs @ coefficients
+        normaliser = np.logaddexp(0, log_odds)
+        risk = np.exp(log_odds - normaliser)
+        loss = weights @ (normaliser - churn * log_odds)
+        gradient = (weights * (risk - churn)) @ inputs
+        hessian = (inputs.T * (weights * risk * (1 - risk))) @ inputs
+        return np.concatenate([[loss], gradient, hessian.ravel()])

@@ -1,6 +1,6 @@
 """Newton's method for the smooth convex losses of models with few coefficients."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Generator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,19 +23,44 @@ def minimize(expand: Callable[[np.ndarray], Expansion], penalties: np.ndarray) -
     Every call of ``expand`` is a pass over the data, and under ten usually reach the optimum. A
     step that does not lower the loss is halved.
     """
+    return minimize_together(lambda points: [expand(points[0])], [penalties])[0]
 
-    def penalised(point: np.ndarray) -> Expansion:
-        loss, gradient, hessian = expand(point)
+
+def minimize_together(
+    expand: Callable[[Mapping[int, np.ndarray]], Sequence[Expansion]],
+    penalties: Sequence[np.ndarray],
+) -> list[np.ndarray]:
+    """``minimize`` for several losses, with one pass serving a step of all that are unfinished.
+
+    ``expand`` gets their points under their places, and answers in the same order.
+    """
+    searches, optima = [*map(_search, penalties)], {}
+    points = dict(enumerate(map(next, searches)))
+    while points:
+        for place, expansion in zip([*points], expand(dict(points)), strict=True):
+            try:
+                points[place] = searches[place].send(expansion)
+            except StopIteration as end:
+                optima[place] = end.value
+                del points[place]
+    return [optima[place] for place in range(len(searches))]
+
+
+def _search(penalties: np.ndarray) -> Generator[np.ndarray, Expansion, np.ndarray]:
+    """Yields the points to try, is sent the loss at each, and returns the best."""
+
+    def penalised(point: np.ndarray) -> Generator[np.ndarray, Expansion, Expansion]:
+        loss, gradient, hessian = yield point
         pull = penalties * point
         return Expansion(loss + pull @ point / 2, gradient + pull, hessian + np.diag(penalties))
 
     point = np.zeros(len(penalties))
-    here, scale = penalised(point), 1.0
+    here, scale = (yield from penalised(point)), 1.0
     for _ in range(_MOST_PASSES):
         step = -np.linalg.solve(here.hessian, here.gradient)
         if -here.gradient @ step <= _RELATIVE_GAIN * max(abs(here.loss), 1):
             return point + step
-        there = penalised(point + scale * step)
+        there = yield from penalised(point + scale * step)
         if np.isfinite(there.loss) and there.loss < here.loss:
             point, here, scale = point + scale * step, there, 1.0
         else:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.models import networks, trees, validation
+from ebbline.models import linear, networks, trees, validation
 from ebbline.models.adaboost import AdaBoost
 from ebbline.models.base import SingleClassError, fit_all, training_table, with_folds, with_holdout
 from ebbline.models.boosting import Boosting
@@ -286,3 +286,17 @@ def test_a_network_fills_the_cores_and_keeps_its_weights(spark, monkeypatch):
         weights.append(Network(hidden=(4,), passes=3).fit(examples).model.stages[-1].weights)
     assert [call.args[1].rdd.getNumPartitions() for call in fit.call_args_list] == [2, 6]
     assert weights[1].toArray() == pytest.approx(weights[0].toArray(), rel=0, abs=1e-9)
+
+
+def test_logistic_folds_share_their_passes_and_keep_their_coefficients(folded, monkeypatch):
+    passes = mock.Mock(wraps=linear.sum_over_rows)
+    monkeypatch.setattr(linear, "sum_over_rows", passes)
+    subsets, alone = ["fold != 0", "nullif(fold, 1) = 0 AND user_id < 150"], []
+    [together], shared = fit_all([Logistic()], folded, subsets), passes.call_count
+    for found, subset in zip(together, subsets, strict=True):
+        passes.reset_mock()
+        expected = Logistic().fit(folded.where(subset))
+        alone.append(passes.call_count)
+        for name, value in vars(expected).items():
+            assert getattr(found, name) == pytest.approx(value, rel=0, abs=1e-10)
+    assert shared == max(alone)
