@@ -68,6 +68,14 @@ def out_of_fold_scores(learner: Learner, examples: DataFrame) -> DataFrame:
         return _out_of_fold([learner], examples, _folds(examples))[0]
 
 
+def validated_fit(learner: Learner, examples: DataFrame) -> tuple[Scorer, DataFrame]:
+    """A model of all users and the ``out_of_fold_scores``, from fits that share what they can."""
+    with cached(examples):
+        folds = _folds(examples)
+        [[model, *per_fold]] = fit_all([learner], examples, ["true", *_other_folds(folds)])
+        return model, _unseen_scores([per_fold], examples, folds)[0]
+
+
 def compare_models(
     trials: Mapping[tuple, Trial], labels: Layout, tolerate_failures: bool = False
 ) -> DataFrame:
@@ -141,7 +149,17 @@ def _folds(examples: DataFrame) -> list[int]:
     return sorted(row.fold for row in examples.select("fold").distinct().collect())
 
 
+def _other_folds(folds: list[int]) -> list[str]:
+    return [f"fold != {fold}" for fold in folds]
+
+
 def _out_of_fold(learners: list[Learner], examples: DataFrame, folds: list[int]) -> list[DataFrame]:
+    return _unseen_scores(fit_all(learners, examples, _other_folds(folds)), examples, folds)
+
+
+def _unseen_scores(
+    fitted: list[list[Scorer]], examples: DataFrame, folds: list[int]
+) -> list[DataFrame]:
     """Each fold's scores are stored at once, so that no later task has to carry its model.
 
     Every task unpacks all the models of its job, which for a forest takes longer than scoring a
@@ -154,7 +172,6 @@ def _out_of_fold(learners: list[Learner], examples: DataFrame, folds: list[int])
         unseen = examples.where(f"fold = {fold}").coalesce(tasks)
         return materialize(model.score(unseen).drop("features"))
 
-    fitted = fit_all(learners, examples, [f"fold != {fold}" for fold in folds])
     pairs = [pair for models in fitted for pair in zip(models, folds, strict=True)]
     scores = concurrently(examples.sparkSession, score, pairs)
     return [*map(union_all, itertools.batched(scores, len(folds)))]

@@ -14,7 +14,7 @@ from ebbline.functions.formulas import derive, flag, summarize
 from ebbline.models.base import SingleClassError, training_table, with_folds
 from ebbline.models.recipes import FOREST, WINDOW_FOREST
 from ebbline.models.trees import Forest
-from ebbline.models.validation import out_of_fold_scores
+from ebbline.models.validation import validated_fit
 from ebbline.operators.decisions import THRESHOLD, flag_threshold
 from ebbline.operators.joins import union_all, union_tagged
 from ebbline.operators.metrics import fold_summary, score_metrics
@@ -122,9 +122,10 @@ def survivor_window_job(
         signs = {periods.index(period): sign for period, sign in DESIGNS[design].items()}
         lasting = outlasting(labels, train_events, max(period.until for period in DESIGNS[design]))
         examples = with_folds(attach_labels(_signed_sums(train, signs), lasting))
-        scores = materialize(forest.fit(examples).score(_signed_sums(test, signs)).drop("features"))
+        model, held_out = validated_fit(forest, examples)
+        scores = materialize(model.score(_signed_sums(test, signs)).drop("features"))
         publish(out, f"{name}_{design}", flag_threshold(scores, threshold))
-        return union_tagged({"train": out_of_fold_scores(forest, examples), "test": scores})
+        return union_tagged({"train": held_out, "test": scores})
 
     results = dict(zip(designs, concurrently(spark, run, designs), strict=True))
     scored = flag_threshold(union_tagged(results, "design"), threshold)

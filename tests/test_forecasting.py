@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from ebbline import schema
+from ebbline.models import forest_passes, trees
 from ebbline.models.trees import Forest
 from ebbline.plans import forecasting, log_scoring
 from ebbline.queries.windows import COMPACT_WINDOW_FEATURES_SQL
@@ -113,3 +114,17 @@ def test_the_forecast_and_its_backtests_are_fitted_side_by_side(spark, tmp_path)
     options = {"horizon_days": 7, "backtests": 2, "forest": mock.Mock(fit=fit)}
     table = forecasting.forecast_job(spark, *logs(tmp_path), str(tmp_path / "out"), **options)
     assert set(to_pandas(table.where("score = 0.5")).split) == {"train", "test"}
+
+
+def test_a_design_grows_its_final_forest_in_the_passes_of_its_folds(
+    spark, data_root, tmp_path, monkeypatch
+):
+    passes = mock.Mock(wraps=forest_passes._grow_level)
+    monkeypatch.setattr(forest_passes, "_grow_level", passes)
+    monkeypatch.setattr(trees, "_MLLIB_ROWS", 0)
+    paths, forest = (*logs(data_root / "sf0.01"), str(tmp_path)), Forest(trees=4, depth=2)
+    result = forecasting.survivor_window_job(spark, *paths, designs=["days_3"], forest=forest)
+    assert passes.call_count == forest.depth
+    assert len(passes.call_args_list[0].args[2]) == 6 * forest.trees
+    table = to_pandas(result)
+    assert set(table.split) == {"train", "test"} and table.score.between(0, 1).all()
